@@ -1,0 +1,13 @@
+"""Naming an intermediate value inside one expression."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]

@@ -1,0 +1,91 @@
+"""Checks that find lost, repeated and reordered changes by following each row through the log."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.maps import or_empty
+from millrace.functions.text import mark_blank
+from millrace.operators.changes import DELETE, INSERT, KEY_COLUMN, UPDATE, is_op, key_of, source_position, written_columns
+from millrace.operators.frames import COORDINATES, LOG_ORDER
+from millrace.operators.history import last_in_log
+from millrace.operators.ordered import OrderedGroups, Span, highest
+from millrace.scratch import materialize
+
+# What an operation means after the row's last insert or delete; pairs that are in order aren't listed.
+FINDINGS = {
+    (None, UPDATE): "update_without_insert",
+    (None, DELETE): "delete_without_insert",
+    (INSERT, INSERT): "insert_on_live",
+    (DELETE, INSERT): "insert_after_delete",
+    (DELETE, UPDATE): "update_after_delete",
+    (DELETE, DELETE): "repeated_delete",
+}
+
+
+def unexpected_operations(changes: DataFrame) -> DataFrame:
+    """The changes that don't fit their row's life so far, with the offset of the change that they contradict."""
+    changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type"), "operations")
+    life_event = F.when(is_op(INSERT, DELETE), F.col("op_type"))
+    followed = OrderedGroups(changes, ["row_key"], LOG_ORDER).scan(changes, state=last_in_log(life_event, Span.BEFORE))
+    finding = F.coalesce(
+        *[F.when(F.col("state.value").eqNullSafe(state) & is_op(operation), name) for (state, operation), name in FINDINGS.items()]
+    )
+    return followed.select(
+        *COORDINATES, "row_key", finding.alias("finding"), F.col("state.log_offset").alias("state_offset")
+    ).where(F.col("finding").isNotNull())
+
+
+def unsafe_keys(changes: DataFrame) -> DataFrame:
+    """The keys whose changes span log partitions or arrive against the source's commit order."""
+    changes = materialize(changes.select("row_key", *LOG_ORDER, source_position().alias("source_pos")), "positions")
+    position = F.col("source_pos")
+    return (
+        OrderedGroups(changes, ["row_key"], LOG_ORDER)
+        .scan(changes, reached=highest(position, Span.BEFORE))
+        .groupBy("row_key", "log_partition")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(position < F.col("reached")).alias("out_of_order"),
+            F.count_if(position.isNull()).alias("without_pos"),
+        )
+        .groupBy("row_key")
+        .agg(
+            F.sum("changes").alias("changes"),
+            F.count("*").alias("partition_count"),
+            F.sum("out_of_order").alias("out_of_order"),
+            F.sum("without_pos").alias("without_pos"),
+        )
+        .where((F.col("partition_count") > 1) | (F.col("out_of_order") > 0))
+    )
+
+
+def before_image_conflicts(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
+    """The columns of before images that differ from what earlier changes had written to the same cell."""
+    describes_own_row = is_op(UPDATE, DELETE) & (key_of(F.col("before"), key_columns) == F.col("row_key"))
+    claimed, written = (
+        F.transform_values(image, lambda _, value: mark_blank(value))
+        for image in (or_empty(F.when(describes_own_row, F.col("before"))), written_columns())
+    )
+    changes = materialize(changes.select("row_key", *LOG_ORDER, claimed.alias("claimed"), written.alias("written")), "images")
+
+    both = F.map_zip_with("claimed", "written", lambda _, old, new: F.struct(old.alias("before_value"), new.alias("written")))
+    touches = changes.select("row_key", *LOG_ORDER, F.explode(both).alias("qualifier", "touch")).select(
+        "row_key", *LOG_ORDER, "qualifier", "touch.*"
+    )
+    return (
+        OrderedGroups(changes, ["row_key"], LOG_ORDER)
+        .scan(touches, per=["qualifier"], replica=last_in_log(F.col("written"), Span.BEFORE))
+        .where(F.col("before_value") != F.col("replica.value"))
+        .select(
+            *COORDINATES,
+            "qualifier",
+            "row_key",
+            "before_value",
+            F.col("replica.value").alias("replica_value"),
+            F.col("replica.log_offset").alias("written_offset"),
+        )
+    )

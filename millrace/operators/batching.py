@@ -1,0 +1,69 @@
+"""Collecting the records of a time window into one batch, and unpacking batches again.
+
+A window can hold any number of records, so its batch is a set of *pages* rather than one list.
+A page holds the records of one partition within a fixed range of offsets, in offset order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import floor_to
+from millrace.functions.times import plus_seconds, window_start
+from millrace.operators.ordered import OrderedGroups, Span, total
+from millrace.scratch import materialize
+
+PAGE_OFFSETS = 4096
+PAGE = ("window_start", "log_partition", "page_start")
+
+
+def single_pages(records: DataFrame, window_seconds: int, *carry: str) -> DataFrame:
+    """Each record as a page of its own in its window of ``log_time``, with the columns to ``carry``."""
+    return records.select(
+        window_start(F.col("log_time"), window_seconds).alias("window_start"),
+        "log_partition",
+        floor_to(F.col("log_offset"), PAGE_OFFSETS).alias("page_start"),
+        F.array(F.struct("log_offset", *carry)).alias("items"),
+    )
+
+
+def merge_pages(pages: DataFrame) -> DataFrame:
+    """Join the parts of each page, whenever they arrived."""
+    in_order = F.array_sort(
+        F.flatten(F.collect_list("items")), lambda left, right: F.sign(left["log_offset"] - right["log_offset"]).cast("int")
+    )
+    return pages.groupBy(*PAGE).agg(in_order.alias("items"))
+
+
+def unpack_batches(pages: DataFrame) -> DataFrame:
+    """One row per record of merged pages, with its window's ``batch_size`` and its own ``batch_position``."""
+    pages = materialize(pages, "pages")
+    size = F.size("items")
+    placed = OrderedGroups(pages, ["window_start"], ["page_start", "log_partition"]).scan(
+        pages, earlier=total(size, Span.BEFORE), batch_size=total(size, Span.WHOLE)
+    )
+    position = F.coalesce("earlier", F.lit(0)) + F.col("place")
+    return placed.select(*PAGE, "earlier", "batch_size", F.posexplode("items").alias("place", "item")).select(
+        "log_partition", "window_start", "batch_size", position.alias("batch_position"), "item.*"
+    )
+
+
+def describe_partition_batches(pages: DataFrame, window_seconds: int) -> DataFrame:
+    """One row per partition and window of merged pages of changes, listing their offsets and operations."""
+    page_text = F.struct(
+        "page_start",
+        F.array_join(F.col("items.log_offset").cast("array<string>"), ",").alias("offsets"),
+        F.array_join("items.op_type", "").alias("ops"),
+    )
+    batches = pages.groupBy("log_partition", "window_start").agg(
+        F.sum(F.size("items")).alias("changes"), F.sort_array(F.collect_list(page_text)).alias("texts")
+    )
+    return batches.select(
+        "log_partition",
+        "window_start",
+        plus_seconds(F.col("window_start"), window_seconds).alias("window_end"),
+        "changes",
+        F.array_join("texts.offsets", ",").alias("offsets"),
+        F.array_join("texts.ops", "").alias("ops"),
+    )

@@ -1,0 +1,62 @@
+"""Index actions as the newline-delimited JSON of a search engine's bulk requests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import floor_div
+from millrace.operators.documents import DEFAULT_INDEX, replaces
+from millrace.operators.frames import COORDINATES
+from millrace.operators.ordered import OrderedGroups, Span, total
+from millrace.scratch import materialize
+
+# How many actions one bulk request holds at most.
+REQUEST_SIZE = 40
+
+# Spark numbers the files of one folder with three digits, so more than 1000 wouldn't sort by name.
+_FILES_PER_FOLDER = 100
+
+
+def with_bulk_lines(actions: DataFrame, index_name: str = DEFAULT_INDEX) -> DataFrame:
+    """Add each action's two lines: ``action_line`` names the document and ``body_line`` holds its fields."""
+    target = F.struct(F.lit(index_name).alias("_index"), F.col("doc_id").alias("_id"))
+    return actions.withColumns(
+        {
+            "action_line": F.to_json(F.create_map("action", target)),
+            "body_line": F.when(replaces(), F.to_json("doc")).otherwise(F.to_json(F.struct("doc"))),
+        }
+    )
+
+
+def bulk_requests(actions: DataFrame, index_name: str = DEFAULT_INDEX, request_size: int = REQUEST_SIZE) -> DataFrame:
+    """Cut each log partition's actions, in offset order, into numbered requests that are full but for the last."""
+    actions = materialize(actions.select(*COORDINATES, "doc_id", "action", "doc"), "actions")
+    partitions = OrderedGroups(actions, ["log_partition"], ["log_offset"])
+    numbered = partitions.scan(actions, action_no=total(F.lit(1), Span.THROUGH))
+    earlier = F.col("action_no") - 1
+    return with_bulk_lines(numbered, index_name).select(
+        *COORDINATES,
+        floor_div(earlier, request_size).alias("request_no"),
+        (earlier % request_size).cast("int").alias("request_position"),
+        "action_line",
+        "body_line",
+    )
+
+
+def write_bulk_files(requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int = 1) -> None:
+    """Write requests under ``log_partition=P/folder_no=N``, where file names sort in offset order.
+
+    By default each file is one request, ready to post. Raise ``requests_per_file`` for very
+    large exports; a sender then posts ``2 * request_size`` lines at a time.
+    """
+    folders = ("log_partition", "folder_no")
+    (
+        requests.withColumn("folder_no", floor_div(F.col("request_no"), _FILES_PER_FOLDER * requests_per_file))
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "log_offset")
+        .select(*folders, F.concat_ws("\n", "action_line", "body_line").alias("lines"))
+        .write.partitionBy(*folders)
+        .option("maxRecordsPerFile", request_size * requests_per_file)
+        .text(path)
+    )

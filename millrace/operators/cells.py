@@ -1,0 +1,118 @@
+"""Wide-column tables in long form: one row per ``row_key``, ``cell_family`` and ``qualifier``."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.functions.cell_bytes import from_cell_bytes, plain_types, to_cell_bytes
+from millrace.functions.maps import collect_map
+from millrace.functions.text import has_text, mark_blank
+from millrace.operators.changes import written_columns
+from millrace.operators.frames import column, latest
+from millrace.operators.rejects import reject_where
+
+CELL = ("row_key", "cell_family", "qualifier")
+
+# The column family that jobs write to unless told otherwise.
+DEFAULT_FAMILY = "info"
+
+
+def cell_writes(changes: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row for each cell that each change writes, blanks marked, with the columns to ``keep``."""
+    writes = changes.select("row_key", *keep, F.explode(written_columns()).alias("qualifier", "cell_value"))
+    return writes.withColumn("cell_value", mark_blank(F.col("cell_value")))
+
+
+def current_cells(versions: DataFrame, family: str | None = None) -> DataFrame:
+    """The newest version, by ``written_at``, of each cell of one family or of all."""
+    if family is not None:
+        versions = versions.where(F.col("cell_family") == family)
+    return latest(versions, CELL, "written_at")
+
+
+def compact_versions(versions: DataFrame) -> DataFrame:
+    """The newest version of each cell, with the number of older ones as ``versions_dropped``."""
+    distinct = latest(versions, [*CELL, "written_at"], "cell_value")
+    return distinct.groupBy(*CELL).agg(
+        F.max_by("cell_value", "written_at").alias("cell_value"),
+        F.max("written_at").alias("written_at"),
+        (F.count("*") - 1).alias("versions_dropped"),
+    )
+
+
+def in_key_range(cells: DataFrame, family: str, start: str | None = None, stop: str | None = None) -> DataFrame:
+    """One family's cells from key ``start`` up to but excluding ``stop``, in byte order.
+
+    The bounds reach the file scan, so apply this before reducing versions.
+    """
+    cells = cells.where(F.col("cell_family") == family)
+    if start is not None:
+        cells = cells.where(F.col("row_key") >= start)
+    if stop is not None:
+        cells = cells.where(F.col("row_key") < stop)
+    return cells
+
+
+def concatenate_rows(cells: DataFrame, separator: str = "_") -> DataFrame:
+    """Each row and family of current cells as ``row_text``: its values in qualifier order."""
+    ordered = F.sort_array(F.collect_list(F.struct("qualifier", "cell_value")))
+    return cells.groupBy("row_key", "cell_family").agg(
+        F.array_join(ordered["cell_value"], separator).alias("row_text"), F.count("*").alias("cells")
+    )
+
+
+def stored_rows(cells: DataFrame) -> DataFrame:
+    """Each key's current cells as one map, ``stored``. Of two families with a qualifier, the later wins."""
+    winners = latest(cells.select(*CELL, "cell_value"), ["row_key", "qualifier"], "cell_family")
+    return winners.groupBy("row_key").agg(collect_map("qualifier", "cell_value").alias("stored"))
+
+
+def require_key(rows: DataFrame, key: str) -> DataFrame:
+    """Reject, as ``missing_key``, the rows whose key column is null or empty."""
+    return reject_where(rows, ~has_text(column(key).cast("string")), "missing_key")
+
+
+def cells_from_rows(rows: DataFrame, key: str, values: Mapping[str, Column], order: Column, family: str) -> DataFrame:
+    """The cells that rows leave behind: per key and qualifier, the last non-null value by ``order``.
+
+    Rows are reduced while they are still wide, so only the winners are turned into cells.
+    """
+    writes = [F.max(F.when(value.isNotNull(), F.struct(order.alias("seq"), value.alias("cell_value")))) for value in values.values()]
+    return (
+        rows.groupBy(column(key).cast("string").alias("row_key"))
+        .agg(F.map_from_arrays(F.lit(list(values)), F.array(*writes)).alias("writes"))
+        .select("row_key", F.lit(family).alias("cell_family"), F.explode("writes").alias("qualifier", "write"))
+        .where(F.col("write").isNotNull())
+        .select(*CELL, "write.cell_value", "write.seq")
+    )
+
+
+def typed_cells(
+    rows: DataFrame, key: str, columns: Sequence[str] | Mapping[str, str], order: Column, family: str = DEFAULT_FAMILY
+) -> DataFrame:
+    """Typed rows as binary cells. A null writes nothing, so the cell's older value stays.
+
+    ``columns`` lists the columns to store under their own names, or maps each to its qualifier.
+    """
+    qualifiers = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    types = plain_types(rows.schema, qualifiers)
+    encoded = rows.select(
+        column(key).alias("key"),
+        order.alias("seq"),
+        F.array(*[to_cell_bytes(column(name), types[name]) for name in qualifiers]).alias("bytes"),
+    )
+    values = {qualifier: F.col("bytes")[place] for place, qualifier in enumerate(qualifiers.values())}
+    return cells_from_rows(encoded, "key", values, F.col("seq"), family)
+
+
+def typed_rows(cells: DataFrame, schema: str, family: str = DEFAULT_FAMILY) -> DataFrame:
+    """Current binary cells as typed rows: ``row_key`` and the columns of ``schema``, null if unset."""
+    declared = StructType.fromDDL(schema)
+    types = plain_types(declared, declared.names)
+    raw = [F.max(F.when(F.col("qualifier") == name, F.col("cell_value"))).alias(name) for name in types]
+    wide = cells.where(F.col("cell_family") == family).groupBy("row_key").agg(*raw)
+    return wide.select("row_key", *[from_cell_bytes(column(name), kind).alias(name) for name, kind in types.items()])

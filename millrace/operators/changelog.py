@@ -1,0 +1,92 @@
+"""The flat changelog: one keyed, all-text JSON record per change, stamped with where it came from."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.json_text import sorted_json
+from millrace.functions.maps import TEXT_MAP, map_of, or_empty
+from millrace.functions.text import mark_blank, utf8_text
+from millrace.functions.times import format_time
+from millrace.operators.changes import KEY_COLUMN, key_of, written_columns
+from millrace.operators.frames import COORDINATES, log_seq, with_computed
+from millrace.operators.skew import lookup
+
+# The fields that say where a record came from. They replace source columns of the same names.
+LINEAGE_FIELDS = ("op_topic", "op_key", "op_offset", "op_partition", "op_time")
+
+
+def with_lineage(columns: Column, clock: Column) -> Column:
+    """A map of columns with the lineage of the log record at hand; ``clock`` gives its ``op_time``."""
+    origin = (
+        F.col("topic"),
+        utf8_text(F.col("msg_key")),
+        F.col("log_offset").cast("string"),
+        F.col("log_partition").cast("string"),
+        format_time(clock),
+    )
+    return F.map_concat(without_lineage(columns), map_of(dict(zip(LINEAGE_FIELDS, origin))))
+
+
+def without_lineage(members: Column) -> Column:
+    """A map without the entries that are named like lineage fields."""
+    return F.map_filter(members, lambda name, _: ~name.isin(*LINEAGE_FIELDS))
+
+
+def changelog_records(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), clock: Column | None = None) -> DataFrame:
+    """Each valid change as ``record_key`` and ``record_json``, with its coordinates and ``row_key``.
+
+    The key is taken from the finished record and is null if there are no key columns. The clock
+    is ``log_time`` unless another is given, so that a replay writes the same records again.
+    """
+    marked = F.transform_values(written_columns(), lambda _, value: mark_blank(value))
+    records = changes.withColumn("record", with_lineage(marked, F.col("log_time") if clock is None else clock))
+    key = key_of(F.col("record"), key_columns) if key_columns else F.lit(None).cast("string")
+    return records.select(*COORDINATES, "row_key", key.alias("record_key"), sorted_json(F.col("record")).alias("record_json"))
+
+
+def enrich_with_stored_rows(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each cached or stored change, its key's ``stored`` row and its own lineage as ``record_json``.
+
+    The change's own values aren't merged in, so a key that isn't ``found`` gives lineage alone.
+    """
+    requests = changes.select(*COORDINATES, "row_key", "topic", "msg_key", "log_time")
+    stored = F.col("stored")
+    return lookup(requests, rows, ["row_key"], COORDINATES).select(
+        *COORDINATES,
+        "row_key",
+        stored.isNotNull().alias("found"),
+        sorted_json(with_lineage(or_empty(stored), F.col("log_time"))).alias("record_json"),
+    )
+
+
+def read_records(records: DataFrame) -> DataFrame:
+    """Changelog records with their ``members`` as a map, and the topic and coordinates that these name."""
+    members = F.col("members")
+    return with_computed(records, "members", F.from_json("record_json", TEXT_MAP)).select(
+        "record_key",
+        members,
+        members["op_topic"].alias("topic"),
+        members["op_partition"].cast("int").alias("log_partition"),
+        members["op_offset"].cast("bigint").alias("log_offset"),
+    )
+
+
+def record_writes(records: DataFrame) -> DataFrame:
+    """The cell writes that read records stand for, in the form that ``merge_record_writes`` takes."""
+    return records.select(
+        "record_key",
+        F.explode(without_lineage(F.col("members"))).alias("qualifier", "cell_value"),
+        log_seq().alias("seq"),
+        F.lit(1).cast("bigint").alias("writes"),
+    )
+
+
+def merge_record_writes(writes: DataFrame) -> DataFrame:
+    """Per key and qualifier, the last value written and the number of ``writes``."""
+    return writes.groupBy("record_key", "qualifier").agg(
+        F.max_by("cell_value", "seq").alias("cell_value"), F.max("seq").alias("seq"), F.sum("writes").alias("writes")
+    )

@@ -1,0 +1,107 @@
+"""From raw log records to judged, keyed changes.
+
+A change is an insert (``I``), an update (``U``) or a delete (``D``) of one source row. Its row
+images are maps rather than structs, because a column that is absent means "unchanged" while a
+column that is null means "set to nothing".
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.binding import let
+from millrace.functions.json_text import parse_object
+from millrace.functions.maps import TEXT_MAP, has_unique_names, map_of, overlay
+from millrace.functions.numbers import WIDE_INTEGER, parse_number
+from millrace.functions.text import has_text
+from millrace.operators.frames import with_computed
+from millrace.operators.rejects import REASON, accepted
+
+INSERT, UPDATE, DELETE = "I", "U", "D"
+
+# A delete removes nothing from a target: it writes this column with this text.
+DELETE_FLAG, FLAG_SET = "DELETE_FLAG", "true"
+
+# The key of source rows unless a job names another, and what stands between the parts of a composite key.
+KEY_COLUMN = "seq_no"
+KEY_SEPARATOR = "_"
+
+ENVELOPE = (
+    "struct<table:string,op_type:string,op_ts:string,current_ts:string,pos:string,"
+    f"before:{TEXT_MAP},after:{TEXT_MAP}>"
+)
+UNDECODABLE = ("tombstone", "malformed")
+
+
+def decode_changes(log: DataFrame) -> DataFrame:
+    """Add the envelope's members and the change's ``image`` to each log record, and judge it.
+
+    The first reason that applies is given: ``tombstone``, ``malformed``, ``unknown_op``, ``no_image``.
+    """
+    readable = let(
+        parse_object(F.col("payload"), ENVELOPE),
+        lambda parsed: F.when(has_unique_names(parsed["before"]) & has_unique_names(parsed["after"]), parsed),
+    )
+    envelope = F.col("_envelope")
+    decoded = with_computed(log, "_envelope", readable).select(
+        *log.columns,
+        envelope["table"].alias("source_table"),
+        *[f"_envelope.{member}" for member in ("op_type", "op_ts", "current_ts", "pos", "before", "after")],
+        F.when(F.col("payload").isNull(), "tombstone").when(envelope.isNull(), "malformed").alias(REASON),
+    )
+    return with_image(decoded, row_image())
+
+
+def row_image() -> Column:
+    """The image that describes a change's row: ``before`` for a delete, otherwise ``after``."""
+    return F.when(is_op(DELETE), F.col("before")).otherwise(F.col("after"))
+
+
+def with_image(envelopes: DataFrame, image: Column) -> DataFrame:
+    """Add the ``image`` column, and reject envelopes that lack it or a known operation."""
+    unknown_op = F.col("op_type").isNull() | ~is_op(INSERT, UPDATE, DELETE)
+    verdict = F.when(unknown_op, "unknown_op").when(image.isNull(), "no_image")
+    return envelopes.withColumns({"image": image, REASON: F.coalesce(REASON, verdict)})
+
+
+def is_op(*operations: str) -> Column:
+    """Whether a change is one of these operations."""
+    return F.col("op_type").isin(*operations)
+
+
+def key_of(image: Column, key_columns: Sequence[str], separator: str = KEY_SEPARATOR) -> Column:
+    """The key columns' values joined in the listed order, unescaped; null if any is absent or null."""
+    if isinstance(key_columns, str) or not key_columns:
+        raise ValueError("key columns must be a list of at least one name")
+    parts = [part for name in key_columns for part in (F.lit(separator), image[name])]
+    return F.concat(*parts[1:])
+
+
+def with_row_key(changes: DataFrame, key: Column) -> DataFrame:
+    """Give accepted changes their ``row_key``, or the reason ``missing_key`` if it is null or empty."""
+    keyed = with_computed(changes, "row_key", F.when(F.col(REASON).isNull() & has_text(key), key))
+    return keyed.withColumn(REASON, F.when(F.col("row_key").isNull(), F.coalesce(REASON, F.lit("missing_key"))))
+
+
+def judge_changes(log: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), separator: str = KEY_SEPARATOR) -> DataFrame:
+    """Every log record, decoded, with either a ``row_key`` or a ``reject_reason``."""
+    return with_row_key(decode_changes(log), key_of(F.col("image"), key_columns, separator))
+
+
+def valid_changes(log: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
+    """The changes that can be applied."""
+    return accepted(judge_changes(log, key_columns))
+
+
+def written_columns() -> Column:
+    """What a change writes to a row, blanks not yet marked: its image, plus the flag for a delete."""
+    image = F.col("image")
+    return F.when(is_op(DELETE), overlay(image, map_of({DELETE_FLAG: F.lit(FLAG_SET)}))).otherwise(image)
+
+
+def source_position() -> Column:
+    """A change's place in the source's commit order; null unless ``pos`` is 1 to 38 digits."""
+    return parse_number(F.col("pos"), "[0-9]{1,38}", WIDE_INTEGER)

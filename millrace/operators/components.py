@@ -1,0 +1,101 @@
+"""Connected components of a graph of any size and diameter."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.scratch import materialize
+
+# A node's edges are spread over this many join keys, so that a hub doesn't land in one task.
+_SALTS = 256
+
+# How many Arrow batches of edges a task holds in memory at a time.
+_BATCHES_AT_ONCE = 50
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the non-null text edges ``(a, b)`` with one node of its ``component``.
+
+    Each step merges every node into whichever of its neighbours ranks first in a fresh random
+    order. That removes a constant share of the nodes whatever the graph's shape, so even a chain
+    needs only a logarithmic number of steps, and finished components drop out at once. Every step
+    is stored, which keeps plans short and survives lost executors.
+    """
+    merges = []
+    for step in itertools.count():
+        edges = materialize(_shortcut(edges, step), "edges")
+        if merges and edges.isEmpty():
+            break
+        ends = edges.select(F.inline(F.array(_end("a", "b"), _end("b", "a"))))
+        nearest = F.least(*[F.struct(_rank(name, step).alias("rank"), F.col(name).alias("node")) for name in ("node", "other")])
+        merged = materialize(
+            ends.groupBy("node", "salt")
+            .agg(F.min(nearest).alias("nearest"))
+            .select("node", "salt", F.min("nearest").over(Window.partitionBy("node"))["node"].alias("into")),
+            "merges",
+        )
+        merges.append(merged)
+        edges = _contract(edges, merged)
+
+    labels = merges.pop().select("node", F.col("into").alias("component")).distinct()
+    for merged in reversed(merges):
+        labels = (
+            merged.join(labels.withColumnRenamed("node", "into"), "into", "left")
+            .select("node", F.coalesce("component", "into").alias("component"))
+            .distinct()
+        )
+    return labels
+
+
+def _rank(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node)
+
+
+def _salt(other: str) -> Column:
+    return F.pmod(F.hash(other), F.lit(_SALTS))
+
+
+def _end(node: str, other: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(other).alias("other"), _salt(other).alias("salt"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges between what the nodes were merged into, without loops and repeats."""
+    edges = edges.select("a", "b", _salt("b").alias("a_salt"), _salt("a").alias("b_salt"))
+    for end in ("a", "b"):
+        edges = edges.join(merged.toDF(end, f"{end}_salt", f"{end}_into"), [end, f"{end}_salt"])
+    return (
+        edges.where(F.col("a_into") != F.col("b_into"))
+        .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+        .distinct()
+    )
+
+
+def _shortcut(edges: DataFrame, step: int) -> DataFrame:
+    """Before the shuffle, replace the paths that a task can see by edges to their first-ranking node."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+            coded = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk]).dictionary_encode()
+            codes = coded.indices.to_numpy()
+            ranks = np.empty(len(coded.dictionary), np.int64)
+            ranks[codes] = np.concatenate([batch[end].to_numpy() for end in ("a_rank", "b_rank") for batch in chunk])
+            by_rank = np.argsort(ranks)
+            a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+
+            root = np.arange(len(ranks))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            nodes = coded.dictionary.take(by_rank)
+            yield pa.record_batch([nodes, nodes.take(root)], names=["a", "b"])
+
+    ranked = edges.select("a", "b", _rank("a", step).alias("a_rank"), _rank("b", step).alias("b_rank"))
+    return ranked.mapInArrow(to_stars, "a string, b string")

@@ -1,0 +1,169 @@
+"""Search documents: the actions that changes become and the documents that actions leave.
+
+An ``index`` action replaces a document. An ``update`` action merges fields into a document that
+exists and is skipped otherwise. Both are reduced to a document's *state*: its last replacement and
+the last update of each field. States merge in any order, so they can be reduced before a shuffle
+and stored batch by batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.json_text import parse_flat_object
+from millrace.functions.maps import TEXT_MAP, map_of, or_empty, overlay
+from millrace.functions.text import NULL_MARK, mark_blank
+from millrace.operators.changes import DELETE_FLAG, FLAG_SET, INSERT, UPDATE, is_op
+from millrace.operators.frames import COORDINATES, SEQ_TYPE, initial_seq, log_seq, with_computed
+from millrace.operators.skew import lookup
+
+# The index that jobs write to, and the source columns that it holds, unless they are told otherwise.
+DEFAULT_INDEX = "test_index"
+DEFAULT_FIELDS = ("seq_no", "is_hit", "is_hit2")
+
+STATE_SCHEMA = (
+    f"doc_id string, replaced_at {SEQ_TYPE}, replacement {TEXT_MAP}, "
+    f"updates map<string,struct<seq:{SEQ_TYPE},value:string>>"
+)
+
+
+def checked_fields(fields: Sequence[str]) -> list[str]:
+    """An index's field list without repeats. Refuses a list that is empty or has a blank name."""
+    if isinstance(fields, str) or not fields or not all(name.strip() for name in fields):
+        raise ValueError(f"index fields must be a list of one or more non-blank names, not {fields!r}")
+    return list(dict.fromkeys(fields))
+
+
+def with_flag(fields: Sequence[str]) -> list[str]:
+    """Every field that actions can write: the listed ones and the delete flag."""
+    return checked_fields([*checked_fields(fields), DELETE_FLAG])
+
+
+def replaces() -> Column:
+    """Whether an action replaces its whole document."""
+    return F.col("action") == "index"
+
+
+def index_actions(changes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+    """Each valid change as a ``doc_id``, an ``action`` and the ``doc`` fields that it writes.
+
+    An insert writes every listed field, an update those that it names, a delete only the flag.
+    """
+    image = F.col("image")
+    listed = map_of({name: mark_blank(image[name]) for name in checked_fields(fields)})
+    doc = F.when(
+        is_op(INSERT, UPDATE), F.map_filter(listed, lambda name, _: is_op(INSERT) | F.map_contains_key(image, name))
+    ).otherwise(map_of({DELETE_FLAG: F.lit(FLAG_SET)}))
+    return changes.select(
+        *COORDINATES,
+        "op_type",
+        F.col("row_key").alias("doc_id"),
+        F.when(is_op(INSERT), "index").otherwise("update").alias("action"),
+        doc.alias("doc"),
+    )
+
+
+def parse_documents(exported: DataFrame) -> DataFrame:
+    """An export's ``doc_json`` as the map ``doc``. Unreadable JSON gives a document without fields."""
+    return with_computed(exported, "doc", or_empty(parse_flat_object(F.col("doc_json")))).select("doc_id", "doc")
+
+
+def action_states(actions: DataFrame, *keep: str) -> DataFrame:
+    """The state that each action would leave on its own."""
+    stamped = F.transform_values("doc", lambda _, value: F.struct(log_seq().alias("seq"), value.alias("value")))
+    return actions.select(
+        "doc_id",
+        *keep,
+        F.when(replaces(), log_seq()).alias("replaced_at"),
+        F.when(replaces(), F.col("doc")).alias("replacement"),
+        F.when(~replaces(), stamped).alias("updates"),
+    )
+
+
+def initial_states(documents: DataFrame) -> DataFrame:
+    """The states of documents that exist before any action."""
+    return documents.select(
+        "doc_id", initial_seq().alias("replaced_at"), F.col("doc").alias("replacement"), F.lit(None).alias("updates")
+    )
+
+
+def merge_states(states: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, per: Sequence[str] = ()) -> DataFrame:
+    """One state per document, from any number of states of an index with these fields."""
+    return states.groupBy("doc_id", *per).agg(
+        F.max("replaced_at").alias("replaced_at"),
+        F.max_by("replacement", "replaced_at").alias("replacement"),
+        map_of({name: F.max(F.col("updates")[name]) for name in with_flag(fields)}).alias("updates"),
+    )
+
+
+def current_documents(states: DataFrame, *keep: str) -> DataFrame:
+    """The ``doc`` of every merged state that was ever created: its replacement plus later updates."""
+    later = F.map_filter("updates", lambda _, update: update["seq"] > F.col("replaced_at"))
+    return (
+        states.where(F.col("replaced_at").isNotNull())
+        .withColumn("later", F.transform_values(later, lambda _, update: update["value"]))
+        .select("doc_id", *keep, overlay(F.col("replacement"), F.col("later")).alias("doc"))
+    )
+
+
+def apply_actions(actions: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, per: Sequence[str] = ()) -> DataFrame:
+    """The documents that actions leave in an empty index, or in one for each value of the ``per`` columns."""
+    return current_documents(merge_states(action_states(actions, *per), fields, per), *per)
+
+
+def missing_documents(actions: DataFrame, existing: DataFrame) -> DataFrame:
+    """The updates, among cached or stored actions, that come before their document exists.
+
+    ``existing`` holds the ``doc_id`` of documents that were there before the first action.
+    ``inserted_later`` tells disorder in the log from a document that was never loaded.
+    """
+    inserts = actions.where(replaces()).select("doc_id", log_seq().alias("seq"))
+    creations = inserts.unionByName(existing.select("doc_id", initial_seq().alias("seq")))
+    created = creations.groupBy("doc_id").agg(F.min("seq").alias("created_at"))
+    updates = actions.where(~replaces()).select(*COORDINATES, "doc_id", "op_type")
+    created_at = F.col("created_at")
+    return (
+        lookup(updates, created, ["doc_id"], COORDINATES)
+        .where(created_at.isNull() | (created_at > log_seq()))
+        .select(*updates.columns, created_at.isNotNull().alias("inserted_later"))
+    )
+
+
+def documents_from_cells(versions: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:
+    """A ``doc`` for every stored row of a family, as if its cells had arrived in one insert."""
+    fields = checked_fields(fields)
+    stored = F.col("stored")
+    listed = map_of({name: mark_blank(stored[name]) for name in fields})
+    flag = F.map_filter(stored, lambda name, value: (name == DELETE_FLAG) & (value == FLAG_SET))
+    return _stored_fields(versions, family, fields).select(F.col("row_key").alias("doc_id"), overlay(listed, flag).alias("doc"))
+
+
+def reconcile(versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+    """Every ``issue`` between a store and its index: missing_document, orphan_document or a field's mismatch.
+
+    An absent value, a null and the null mark all agree with each other.
+    """
+    stored, doc = F.col("stored"), F.col("doc")
+
+    def issue(kind: str, name: str | None = None) -> Column:
+        field = F.lit(name).cast("string")
+        in_store, in_index = (F.nullif(side[field], F.lit(NULL_MARK)) for side in (stored, doc))
+        return F.struct(field.alias("field"), F.lit(kind).alias("issue"), in_store.alias("store_value"), in_index.alias("index_value"))
+
+    compared = F.array(*[issue("mismatch", name) for name in with_flag(fields)])
+    issues = (
+        F.when(doc.isNull(), F.array(issue("missing_document")))
+        .when(stored.isNull(), F.array(issue("orphan_document")))
+        .otherwise(F.filter(compared, lambda pair: ~pair["store_value"].eqNullSafe(pair["index_value"])))
+    )
+    paired = _stored_fields(versions, family, fields).join(documents.withColumnRenamed("doc_id", "row_key"), "row_key", "full")
+    return paired.select("row_key", F.inline(issues))
+
+
+def _stored_fields(versions: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:
+    """Per row of a family, the map ``stored`` of the newest value of each field and of the flag."""
+    newest = {name: F.max_by("cell_value", F.when(F.col("qualifier") == name, F.col("written_at"))) for name in with_flag(fields)}
+    return versions.where(F.col("cell_family") == family).groupBy("row_key").agg(map_of(newest).alias("stored"))

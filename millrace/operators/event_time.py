@@ -1,0 +1,100 @@
+"""Event time: watermarks, windows and late events.
+
+Spark's own watermark is shared by all partitions and moves only between micro-batches, so what it
+calls late depends on how the stream was cut. A partition's *clock*, the highest event time at its
+lower offsets, depends on the log alone and gives the same answer on every replay.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import WIDE_INTEGER, floor_to
+from millrace.operators.frames import COORDINATES
+from millrace.operators.metrics import timed
+from millrace.operators.ordered import OrderedGroups, Span, highest
+from millrace.scratch import materialize
+
+# How far the watermark trails the highest event time, and how long a window is.
+WATERMARK_DELAY_MS = 5000
+WINDOW_MS = 10_000
+
+CLOCK_SCHEMA = "log_partition int, timestamp_op bigint"
+
+
+def partition_clocks(events: DataFrame) -> DataFrame:
+    """The highest ``timestamp_op`` of each partition."""
+    return events.groupBy("log_partition").agg(F.max("timestamp_op").alias("timestamp_op"))
+
+
+def with_clock(events: DataFrame, earlier_clocks: DataFrame | None = None) -> DataFrame:
+    """Add ``clock_ms`` to cached or stored events; it is null for a partition's first.
+
+    ``earlier_clocks`` is where each partition stood before these events.
+    """
+    partitions = OrderedGroups(events, ["log_partition"], ["log_offset"])
+    clocked = partitions.scan(events, clock_ms=highest(F.col("timestamp_op"), Span.BEFORE))
+    if earlier_clocks is None:
+        return clocked
+    # The earlier clocks are one number per log partition, however long the log is.
+    earlier = F.broadcast(earlier_clocks.withColumnRenamed("timestamp_op", "earlier_ms"))
+    return clocked.join(earlier, "log_partition", "left").select(*events.columns, F.greatest("clock_ms", "earlier_ms").alias("clock_ms"))
+
+
+def monotonic_times(clocked: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Move each event that is behind its partition's clock up to it, so that none is ever late."""
+    event_ms = F.greatest("timestamp_op", "clock_ms")
+    return clocked.withColumns(
+        {"event_ms": event_ms, "watermark_ms": F.try_subtract(event_ms, F.lit(delay_ms)), "moved": event_ms > F.col("timestamp_op")}
+    ).drop("clock_ms")
+
+
+def with_lateness(clocked: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Add each timed event's ``window_start``, and ``is_late`` if its partition's watermark had closed that window."""
+    start_ms = floor_to(F.col("timestamp_op"), window_ms)
+    closed = start_ms + window_ms <= F.col("clock_ms") - delay_ms
+    return clocked.withColumns({"window_start": F.timestamp_millis(start_ms), "is_late": F.coalesce(closed, F.lit(False))})
+
+
+def window_figures(judged: DataFrame) -> DataFrame:
+    """What each event, timely or late, adds to its partition's window."""
+    late = F.col("is_late")
+    return judged.select(
+        "log_partition",
+        "window_start",
+        (~late).cast("bigint").alias("timely"),
+        late.cast("bigint").alias("late"),
+        F.when(~late, F.col("num").cast(WIDE_INTEGER)).alias("timely_sum"),
+    )
+
+
+def merge_window_figures(figures: DataFrame) -> DataFrame:
+    """One row of figures per partition and window."""
+    return figures.groupBy("log_partition", "window_start").agg(*[F.sum(name).alias(name) for name in ("timely", "late", "timely_sum")])
+
+
+def closed_windows(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Per metric and window of a stream, its count and sum. In append mode a window appears once, when it closes."""
+    return (
+        timed(events)
+        .withWatermark("event_time", f"{delay_ms} milliseconds")
+        .groupBy("id", F.window("event_time", f"{window_ms} milliseconds"))
+        .agg(F.count("*").alias("events"), F.sum(F.col("num").cast(WIDE_INTEGER)).alias("num_sum"))
+        .select("id", F.col("window.start").alias("window_start"), "events", "num_sum")
+    )
+
+
+def delay_profile(events: DataFrame, delays_ms: Sequence[int]) -> DataFrame:
+    """Per partition and candidate watermark delay, how many events trail the clock by more than that."""
+    clocked = with_clock(materialize(timed(events).select(*COORDINATES, "timestamp_op"), "event-times"))
+    lateness = F.greatest(F.col("clock_ms") - F.col("timestamp_op"), F.lit(0))
+    candidates = [F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), F.count_if(lateness > delay).alias("late_events")) for delay in delays_ms]
+    return (
+        clocked.groupBy("log_partition")
+        .agg(F.count("*").alias("events"), F.max(lateness).alias("max_lateness_ms"), F.array(*candidates).alias("candidates"))
+        .select("*", F.inline("candidates"))
+        .select("log_partition", "delay_ms", "events", "late_events", (F.col("late_events") / F.col("events")).alias("late_share"), "max_lateness_ms")
+    )

@@ -1,0 +1,131 @@
+"""Triage of failed index writes, and what the failures mean for the index."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.maps import map_of
+from millrace.functions.times import millis_between
+from millrace.operators.changes import KEY_COLUMN
+from millrace.operators.documents import DEFAULT_FIELDS, apply_actions, replaces, with_flag
+from millrace.operators.frames import COORDINATES, log_seq
+from millrace.operators.skew import lookup
+from millrace.scratch import materialize
+
+RETRY, DROP, FAIL = "retry", "drop", "fail"
+
+# The kinds of cause that decide a failure, strongest first. Any other failure must stop the job.
+DECIDING_KINDS = {"queue_rejected": RETRY, "socket_timeout": DROP}
+
+
+def with_disposition(failures: DataFrame) -> DataFrame:
+    """Add each failure's ``disposition`` and, as ``cause_depth``, the place of the cause that decides it."""
+    disposition, depth = [], []
+    for kind, outcome in DECIDING_KINDS.items():
+        place = F.array_position(F.col("causes.kind"), kind)
+        disposition.append(F.when(place > 0, outcome))
+        depth.append(F.when(place > 0, (place - 1).cast("int")))
+    return failures.withColumns({"disposition": F.coalesce(*disposition, F.lit(FAIL)), "cause_depth": F.coalesce(*depth)})
+
+
+def route_failures(failures: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per failure, with its disposition. With ``strict``, one that must fail the job does so."""
+    routed = with_disposition(failures)
+    if strict:
+        complaint = F.raise_error(F.format_string("index write failed for good: failure %d", "failure_id"))
+        routed = routed.where(F.when(F.col("disposition") != FAIL, True).otherwise(complaint))
+    return routed.select("failure_id", "doc_id", *COORDINATES, "disposition", "cause_depth").distinct()
+
+
+def failures_marked(failures: DataFrame, disposition: str) -> DataFrame:
+    """The id and coordinates of each failure with this disposition, once."""
+    return with_disposition(failures).where(F.col("disposition") == disposition).select("failure_id", *COORDINATES).distinct()
+
+
+def retry_actions(
+    actions: DataFrame, retries: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, key_columns: Sequence[str] = (KEY_COLUMN,)
+) -> DataFrame:
+    """The stored actions that ``retries`` name, with their number of ``failures``.
+
+    An action is ``stale`` if replaying it now would undo a later one: either of the two replaces
+    the document, or they write a common field other than the key.
+    """
+    counts = retries.groupBy(*COORDINATES).agg(F.count("*").alias("failures"))
+    wanted = materialize(actions.join(counts, list(COORDINATES)), "retried-actions")
+
+    contested = [name for name in with_flag(fields) if name not in key_columns]
+    last_writes = actions.groupBy("doc_id").agg(
+        F.max(log_seq()).alias("last_action"),
+        F.max(F.when(replaces(), log_seq())).alias("last_replacement"),
+        map_of({name: F.max(F.when(F.map_contains_key("doc", name), log_seq())) for name in contested}).alias("last_of_field"),
+    )
+    last_of_own_fields = F.array_max(F.transform(F.map_keys("doc"), lambda name: F.col("last_of_field")[name]))
+    last_conflict = F.when(replaces(), F.col("last_action")).otherwise(F.greatest("last_replacement", last_of_own_fields))
+    return lookup(wanted, last_writes, ["doc_id"], COORDINATES, "inner").select(
+        *COORDINATES,
+        "doc_id",
+        "action",
+        F.to_json("doc").alias("doc_json"),
+        "failures",
+        F.coalesce(last_conflict > log_seq(), F.lit(False)).alias("stale"),
+    )
+
+
+def unmatched_failures(failures: DataFrame, matched: DataFrame) -> DataFrame:
+    """The stored failures whose coordinates are null or not among those of the ``matched`` changes."""
+    found = matched.select(*COORDINATES, F.lit(True).alias("found"))
+    return lookup(failures, found, COORDINATES, ["failure_id"]).where(F.col("found").isNull()).select(*failures.columns)
+
+
+def lost_write_damage(actions: DataFrame, dropped: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+    """The fields on which an index that got every action differs from one that missed the ``dropped`` ones."""
+    losses = dropped.select(*COORDINATES, F.lit(True).alias("lost")).distinct()
+    reaches = F.when(F.col("lost"), F.lit(["expected"])).otherwise(F.lit(["expected", "actual"]))
+    delivered = actions.join(losses, list(COORDINATES), "left").withColumn("index", F.explode(reaches))
+    pairs = (
+        apply_actions(delivered, fields, per=["index"])
+        .groupBy("doc_id")
+        .agg(*[F.first(F.when(F.col("index") == side, F.col("doc")), ignorenulls=True).alias(side) for side in ("expected", "actual")])
+    )
+    field = F.col("field")
+    return (
+        pairs.withColumn("field", F.explode(F.lit(with_flag(fields))))
+        .select(
+            "doc_id",
+            field,
+            F.col("expected")[field].alias("expected_value"),
+            F.col("actual")[field].alias("actual_value"),
+            F.col("actual").isNull().alias("document_lost"),
+        )
+        .where(~F.col("expected_value").eqNullSafe(F.col("actual_value")))
+    )
+
+
+def match_failure_stream(failures: DataFrame, changes: DataFrame, within_seconds: int = 600, lateness: str = "1 day") -> DataFrame:
+    """Join a stream of failures to the stream of valid changes that caused them shortly before.
+
+    Both sides carry a watermark, so state is released once rows are ``lateness`` behind the newest.
+    """
+    alerts = (
+        with_disposition(failures)
+        .select("failure_id", "failed_at", "disposition", *[F.col(name).alias(f"failed_{name}") for name in COORDINATES])
+        .dropna()
+        .withWatermark("failed_at", lateness)
+        .dropDuplicates(["failure_id", "failed_at"])
+    )
+    causes = changes.select(*COORDINATES, "log_time", "row_key", "op_type", "source_table").withWatermark("log_time", lateness)
+    same_record = [F.col(name) == F.col(f"failed_{name}") for name in COORDINATES]
+    failed_at, log_time = F.col("failed_at"), F.col("log_time")
+    in_time = (failed_at >= log_time) & (failed_at <= log_time + F.expr(f"INTERVAL {within_seconds:d} SECONDS"))
+    return alerts.join(causes, [*same_record, in_time]).select(
+        "failure_id",
+        *COORDINATES,
+        "row_key",
+        "op_type",
+        "source_table",
+        millis_between(log_time, failed_at).alias("delay_ms"),
+        "disposition",
+    )

@@ -1,0 +1,65 @@
+"""Building blocks that most operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+COORDINATES = ("log_partition", "log_offset")
+LOG_ORDER = ("log_offset", "log_partition")
+SEQ_TYPE = "struct<position:bigint,tiebreak:int>"
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name, even if the name holds dots or backticks."""
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A name spelled for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def seq(position: Column, tiebreak: Column | None = None) -> Column:
+    """The order of a write. Rows carry it because no shuffle keeps their order."""
+    return F.struct(position.cast("bigint").alias("position"), F.lit(tiebreak).cast("int").alias("tiebreak"))
+
+
+def log_seq() -> Column:
+    """Log order: by offset, then by partition."""
+    return seq(F.col("log_offset"), F.col("log_partition"))
+
+
+def initial_seq() -> Column:
+    """The order of data that was there before any write: below every other ``seq``."""
+    return seq(F.lit(None))
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is evaluated exactly once per row.
+
+    Catalyst copies an ordinary column's expression into every filter that it pushes down.
+    It can't push a filter through a generator, so the value goes through one.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The row with the highest ``order`` for each key. Tasks reduce their rows before the shuffle."""
+    others = [column(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_winner")).select(*keys, "_winner.*")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same column names."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).limit(0).select(F.inline(F.array(F.lit(None).cast(fields))))

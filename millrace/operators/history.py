@@ -1,0 +1,85 @@
+"""How rows and cells developed, change by change, in log order."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.json_text import sorted_json
+from millrace.functions.maps import collect_map
+from millrace.functions.text import mark_blank
+from millrace.operators.cells import cell_writes
+from millrace.operators.changes import written_columns
+from millrace.operators.frames import COORDINATES, LOG_ORDER
+from millrace.operators.ordered import OrderedGroups, Running, Span, highest, lowest, total
+from millrace.operators.skew import lookup
+from millrace.scratch import materialize
+
+
+def last_in_log(value: Column, span: Span) -> Running:
+    """The span's last non-null value in log order, as a struct of its coordinates and ``value``."""
+    return highest(F.when(value.isNotNull(), F.struct(*LOG_ORDER, value.alias("value"))), span)
+
+
+def cell_history(changes: DataFrame) -> DataFrame:
+    """Every version of every cell with its validity interval. Consecutive equal writes are one version."""
+    changes = materialize(changes.select("row_key", *LOG_ORDER, "log_time", "op_type", "image"), "changes")
+    rows = OrderedGroups(changes, ["row_key"], LOG_ORDER)
+    value = F.col("cell_value")
+    writes = rows.scan(
+        cell_writes(changes, *LOG_ORDER, "log_time"),
+        per=["qualifier"],
+        previous=last_in_log(value, Span.BEFORE),
+        write_no=total(F.lit(1), Span.THROUGH),
+        all_writes=total(F.lit(1), Span.WHOLE),
+    )
+    versions = rows.scan(
+        writes.where(~value.eqNullSafe(F.col("previous.value"))),
+        per=["qualifier"],
+        version_no=total(F.lit(1), Span.THROUGH),
+        successor=lowest(F.struct("write_no", "log_time"), Span.AFTER),
+    )
+    return versions.select(
+        "row_key",
+        "qualifier",
+        "version_no",
+        value,
+        (F.coalesce("successor.write_no", F.col("all_writes") + 1) - F.col("write_no")).alias("writes"),
+        F.col("log_offset").alias("from_offset"),
+        F.col("log_time").alias("valid_from"),
+        F.col("successor.log_time").alias("valid_to"),
+    )
+
+
+def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFrame:
+    """Each change with ``row_json``: its whole row just afterwards, starting from one family's current cells.
+
+    A change is spread over the columns that its row ever has, and each column carries its last
+    value forward. The work therefore grows with the result, not with the length of a row's history.
+    """
+    changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type", "image"), "changes")
+    initial = initial_cells.select("row_key", "qualifier", F.col("cell_value").alias("initial_value"))
+    row_columns = (
+        cell_writes(changes)
+        .select("row_key", "qualifier")
+        .distinct()
+        .join(initial, ["row_key", "qualifier"], "full")
+        .groupBy("row_key")
+        .agg(collect_map("qualifier", "initial_value").alias("columns"))
+    )
+    marked = F.transform_values(written_columns(), lambda _, value: mark_blank(value))
+    both = F.map_zip_with("columns", marked, lambda _, first, written: F.struct(first.alias("first"), written.alias("written")))
+    slots = (
+        lookup(changes, row_columns, ["row_key"], COORDINATES, "inner")
+        .select("row_key", *LOG_ORDER, "op_type", F.explode(both).alias("qualifier", "slot"))
+        .select("row_key", *LOG_ORDER, "op_type", "qualifier", "slot.*")
+    )
+    filled = OrderedGroups(changes, ["row_key"], LOG_ORDER).scan(
+        slots, per=["qualifier"], carried=last_in_log(F.col("written"), Span.THROUGH)
+    )
+    return (
+        filled.withColumn("cell_value", F.coalesce("carried.value", "first"))
+        .where(F.col("cell_value").isNotNull())
+        .groupBy(*COORDINATES, "row_key", "op_type")
+        .agg(sorted_json(collect_map("qualifier", "cell_value")).alias("row_json"))
+    )

@@ -1,0 +1,69 @@
+"""Between JSON payloads and typed rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, IntegralType, StringType, StructType
+
+from millrace.functions.cell_bytes import plain_types
+from millrace.functions.json_text import parse_object, record_json
+from millrace.functions.numbers import parse_integer
+from millrace.operators.frames import column, quoted, with_computed
+from millrace.operators.rejects import REASON
+
+
+def decode_rows(records: DataFrame, schema: str, payload: str = "payload") -> DataFrame:
+    """Add the columns of a declared flat schema, read from each record's JSON payload, and judge it.
+
+    Absent members are null, unknown members are ignored and numbers may be quoted. A null payload
+    is a ``tombstone``. A payload that is no JSON object, or has a value that doesn't fit its type,
+    is ``malformed``. Rejected records get null in every added column.
+    """
+    fields = StructType.fromDDL(schema).fields
+    clashes = {field.name.lower() for field in fields} & {name.lower() for name in [*records.columns, REASON]}
+    if clashes:
+        raise ValueError(f"the schema's columns {sorted(clashes)} clash with the records' own")
+
+    shape = "struct<" + ",".join(f"{quoted(field.name)}:string" for field in fields) + ">"
+    texts, values = F.col("_texts"), F.col("_values")
+    typed = F.struct(*[_typed(texts[field.name], field.dataType).alias(field.name) for field in fields])
+    parsed = with_computed(with_computed(records, "_texts", parse_object(F.col(payload), shape)), "_values", typed)
+
+    readable = texts.isNotNull()
+    for field in fields:
+        if not isinstance(field.dataType, StringType):
+            readable &= texts[field.name].isNull() | values[field.name].isNotNull()
+    return parsed.select(
+        *map(column, records.columns),
+        *[F.when(readable, values[field.name]).alias(field.name) for field in fields],
+        F.when(F.col(payload).isNull(), "tombstone").when(~readable, "malformed").alias(REASON),
+    )
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    if not isinstance(data_type, AtomicType):
+        raise TypeError(f"a declared column can't be {data_type.simpleString()}; declare it as string to get its JSON")
+    return parse_integer(text, data_type) if isinstance(data_type, IntegralType) else text.try_cast(data_type)
+
+
+def json_document(rows: DataFrame, fields: Sequence[str]) -> Column:
+    """The listed columns of typed rows as an index document: numbers unquoted, nulls written out."""
+    if not fields:
+        raise ValueError("a document needs at least one field")
+    return record_json(*map(column, plain_types(rows.schema, fields)), keep_nulls=True)
+
+
+def unkeyed_records(rows: DataFrame) -> DataFrame:
+    """Each row as a record to publish: no ``record_key``, and ``record_json`` without null members."""
+    return rows.select(
+        F.lit(None).cast("string").alias("record_key"), record_json(*map(column, rows.columns)).alias("record_json")
+    )
+
+
+def query_as_table(rows: DataFrame, table_name: str, statement: str) -> DataFrame:
+    """Register a table or a stream under a name and run an SQL statement over it."""
+    rows.createOrReplaceTempView(table_name)
+    return rows.sparkSession.sql(statement)

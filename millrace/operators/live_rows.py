@@ -1,0 +1,120 @@
+"""One source table as ordinary typed rows, and totals over those rows that follow its changes.
+
+Here a delete really hides a row, and only a later insert brings it back. A row's *state* is its
+last insert, its last delete and the last write of each column, which merge in any order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StructField, StructType, TimestampType
+
+from millrace.functions.numbers import parse_integer, parse_number
+from millrace.functions.text import blank_to_null
+from millrace.functions.times import DAY, SECOND, day_of, parse_time
+from millrace.operators.changes import DELETE, INSERT, UPDATE, is_op
+from millrace.operators.frames import SEQ_TYPE, column, log_seq, quoted
+
+
+@dataclass(frozen=True)
+class SourceTable:
+    """A table of the source database: its ``name`` in the log and the ``schema`` of the columns wanted."""
+
+    name: str
+    schema: str
+
+    @cached_property
+    def _fields(self) -> list[StructField]:
+        return StructType.fromDDL(self.schema).fields
+
+    @property
+    def state_schema(self) -> str:
+        writes = ", ".join(f"{quoted(field.name)} struct<seq:{SEQ_TYPE},text:string>" for field in self._fields)
+        return f"row_key string, _inserted_at {SEQ_TYPE}, _deleted_at {SEQ_TYPE}, {writes}"
+
+    def states_of(self, changes: DataFrame) -> DataFrame:
+        """The state that each of this table's valid changes would leave on its own."""
+        order = log_seq()
+
+        def write(name: str) -> Column:
+            writes = is_op(INSERT) | (is_op(UPDATE) & F.map_contains_key("image", name))
+            return F.when(writes, F.struct(order.alias("seq"), F.col("image")[name].alias("text"))).alias(name)
+
+        return changes.where(F.col("source_table") == self.name).select(
+            "row_key",
+            F.when(is_op(INSERT), order).alias("_inserted_at"),
+            F.when(is_op(DELETE), order).alias("_deleted_at"),
+            *[write(field.name) for field in self._fields],
+        )
+
+    def merge(self, states: DataFrame) -> DataFrame:
+        """One state per row."""
+        return states.groupBy("row_key").agg(*[F.max(column(name)).alias(name) for name in states.columns if name != "row_key"])
+
+    def rows(self, states: DataFrame, *keep: str) -> DataFrame:
+        """The typed rows of merged states that are alive. Blank and unreadable values are null."""
+        deleted_at = F.col("_deleted_at")
+        typed = [_typed(blank_to_null(column(field.name)["text"]), field.dataType).alias(field.name) for field in self._fields]
+        return states.where(deleted_at.isNull() | (F.col("_inserted_at") > deleted_at)).select("row_key", *keep, *typed)
+
+    def live_rows(self, changes: DataFrame) -> DataFrame:
+        """The typed rows that a whole log of valid changes leaves."""
+        return self.rows(self.merge(self.states_of(changes)))
+
+    def row_moves(self, old_states: DataFrame, new_states: DataFrame) -> DataFrame:
+        """Each row as it was, with ``sign`` -1, and as it is once the new states are merged in, with 1."""
+        parts = [name for name in new_states.columns if name != "row_key"]
+        states = old_states.withColumn("_old", F.lit(True)).unionByName(new_states.withColumn("_old", F.lit(False)))
+        before = F.struct(F.lit(-1).alias("sign"), *[F.max(F.when(F.col("_old"), column(name))).alias(name) for name in parts])
+        after = F.struct(F.lit(1).alias("sign"), *[F.max(column(name)).alias(name) for name in parts])
+        both = states.groupBy("row_key").agg(F.when(F.bool_or("_old"), F.array(before, after)).otherwise(F.array(after)).alias("both"))
+        return self.rows(both.select("row_key", F.inline("both")), "sign")
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DecimalType):
+        fraction = rf"(?:\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
+        return parse_number(text, f"-?[0-9]{{1,{max(data_type.precision - data_type.scale, 1)}}}{fraction}", data_type)
+    if isinstance(data_type, IntegralType):
+        return parse_integer(text, data_type)
+    if isinstance(data_type, DateType):
+        return day_of(parse_time(text, DAY))
+    if isinstance(data_type, TimestampType):
+        return parse_time(text, SECOND)
+    return text.try_cast(data_type)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Per value of the ``groups`` columns, ``live_rows`` and the named ``sums`` of exact SQL expressions.
+
+    Totals are kept as signed adjustments, so a batch costs as much as the rows that it touches.
+    """
+
+    groups: Sequence[str]
+    sums: Mapping[str, str]
+
+    def adjustments(self, moves: DataFrame) -> DataFrame:
+        """What signed rows add to or take from each group."""
+        sign = F.col("sign")
+        figures = [sign.alias("live_rows")]
+        for name, expression in self.sums.items():
+            value = F.expr(expression)
+            figures.append(F.when(sign > 0, value).otherwise(-value).alias(name))
+            figures.append(F.when(value.isNotNull(), sign).alias(f"{name}_terms"))
+        return self.merge(moves.select(*self.groups, *figures))
+
+    def merge(self, adjustments: DataFrame) -> DataFrame:
+        """One adjustment per group."""
+        figures = [name for name in adjustments.columns if name not in self.groups]
+        return adjustments.groupBy(*self.groups).agg(*[F.sum(name).alias(name) for name in figures])
+
+    def result(self, merged: DataFrame) -> DataFrame:
+        """The groups that still have rows. A sum whose terms have all left is null again."""
+        sums = [F.when(F.col(f"{name}_terms") > 0, F.col(name)).alias(name) for name in self.sums]
+        return merged.where(F.col("live_rows") > 0).select(*self.groups, "live_rows", *sums)

@@ -1,0 +1,69 @@
+"""Turning student records and positional rows into cells of a wide-column table."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from millrace.operators.cells import DEFAULT_FAMILY, cells_from_rows, require_key, typed_cells
+from millrace.operators.frames import column, seq, with_computed
+from millrace.operators.json_rows import decode_rows
+from millrace.operators.rejects import reject_where
+
+# The members of a JSON student record; the first is its row key.
+STUDENT_SCHEMA = "sid string, name string, age int, sex string"
+STUDENT_FIELDS = ("sid", "name", "age", "sex")
+
+# The qualifiers of the fields after the key, in delimited lines and in positional rows.
+POSITIONAL_QUALIFIERS = ("name", "age")
+
+
+def judge_whole_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Judge rows that must set every cell. The first field is the key, and no text field may be null."""
+    rows = require_key(rows, fields[0])
+    for name in fields[1:]:
+        if isinstance(rows.schema[name].dataType, StringType):
+            rows = reject_where(rows, column(name).isNull(), "missing_field")
+    return rows
+
+
+def whole_row_cells(
+    rows: DataFrame, fields: Sequence[str], qualifiers: Sequence[str], order: Column, family: str = DEFAULT_FAMILY
+) -> DataFrame:
+    """Accepted rows as binary cells: the fields after the key go to ``qualifiers``, null numbers as 0."""
+    key, *values = fields
+    return typed_cells(rows.fillna(0, values), key, dict(zip(values, qualifiers, strict=True)), order, family)
+
+
+def judge_students(records: DataFrame) -> DataFrame:
+    """Decode and judge the JSON student record in each ``body``."""
+    return judge_whole_rows(decode_rows(records, STUDENT_SCHEMA, payload="body"), STUDENT_FIELDS)
+
+
+def student_cells(students: DataFrame, family: str) -> DataFrame:
+    """The binary cells of each student's last accepted record."""
+    return whole_row_cells(students, STUDENT_FIELDS, STUDENT_FIELDS[1:], seq(F.col("arrival_no")), family)
+
+
+def judge_lines(records: DataFrame, qualifiers: Sequence[str] = POSITIONAL_QUALIFIERS, delimiter: str = ",") -> DataFrame:
+    """Split each ``body`` into ``fields`` and judge it.
+
+    Quotes mean nothing and nothing is trimmed. Empty fields at the end don't count, so a line is
+    a ``short_line`` unless it has text in or after its last expected field.
+    """
+    fields = F.col("fields")
+    split = with_computed(records, "fields", F.split("body", re.escape(delimiter)))
+    text_at_end = F.filter(fields, lambda field, place: (place >= len(qualifiers)) & (field != ""))
+    judged = reject_where(split, fields.isNull(), "tombstone")
+    judged = reject_where(judged, F.size(text_at_end) == 0, "short_line")
+    return require_key(judged.withColumn("row_key", F.get(fields, 0)), "row_key")
+
+
+def line_cells(lines: DataFrame, family: str, qualifiers: Sequence[str] = POSITIONAL_QUALIFIERS) -> DataFrame:
+    """The text cells of each key's last accepted line. Fields beyond the qualifiers are ignored."""
+    values = {qualifier: F.get("fields", place) for place, qualifier in enumerate(qualifiers, start=1)}
+    return cells_from_rows(lines, "row_key", values, seq(F.col("arrival_no")), family)

@@ -1,0 +1,29 @@
+"""Exact medians of groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.ordered import OrderedGroups, Span, total
+from millrace.scratch import materialize
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per non-null key, the ``median`` of the non-null values, as doubles, and the number of ``values``.
+
+    Spark's own exact median holds all of a group's distinct values in one task's memory. This one
+    counts each distinct value and finds the middle with a running total.
+    """
+    number = F.col("value")
+    counts = rows.select(*keys, value.cast("double").alias("value")).where(number.isNotNull()).groupBy(*keys, "value").count()
+    counts = materialize(counts, "value-counts")
+    count, reached, size = F.col("count"), F.col("reached"), F.col("values")
+    ranked = OrderedGroups(counts, keys, ["value"]).scan(counts, reached=total(count, Span.THROUGH), values=total(count, Span.WHOLE))
+    return (
+        ranked.where((2 * reached >= size) & (2 * (reached - count) <= size))
+        .groupBy(*keys)
+        .agg(((F.min(number) + F.max(number)) / 2).alias("median"), F.max(size).alias("values"))
+    )

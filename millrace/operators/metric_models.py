@@ -1,0 +1,115 @@
+"""Models of each metric's normal behaviour: a baseline for spotting spikes, and a daily cycle.
+
+A model is a table with one row per metric, so it is fitted by aggregation and applied by a join.
+"""
+
+from __future__ import annotations
+
+import math
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.frames import COORDINATES
+from millrace.operators.medians import exact_medians
+from millrace.operators.metrics import named, timed, valued
+from millrace.operators.skew import lookup
+from millrace.scratch import materialize
+
+MIN_HISTORY = 5
+
+# The modified z-score of Iglewicz and Hoaglin (1993): its scale factor and its outlier threshold.
+SCORE_FACTOR = 0.6745
+SCORE_THRESHOLD = 3.5
+
+_DAY_MS = 86_400_000
+
+# Values further from the median than this many scales are spikes and don't shape the cycle.
+_SPIKE_SCALES = 1.5
+
+# Pulls the cycle's amplitude towards 0 when a metric was seen at only a few times of day.
+_RIDGE = 0.05
+
+# Terms are summed as whole millionths, so that a fit doesn't depend on the order of its rows.
+_FIXED_POINT = 1_000_000
+
+
+def observations(events: DataFrame) -> DataFrame:
+    """The events that a model can learn from or be applied to."""
+    return timed(valued(named(events))).select(*COORDINATES, "id", "timestamp_op", "event_time", "num")
+
+
+def is_history(cutoff: datetime) -> Column:
+    """Whether an observation is one to learn from."""
+    return F.col("event_time") < cutoff
+
+
+def fit_baselines(history: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Per metric with enough stored history, its median ``center`` and the median distance from it, ``spread``."""
+    medians = exact_medians(history, ["id"], F.col("num")).where(F.col("values") >= min_history)
+    centers = materialize(medians.select("id", F.col("median").alias("center")), "centers")
+    centered = lookup(history, centers, ["id"], COORDINATES, "inner")
+    spreads = exact_medians(centered, ["id", "center"], F.abs(F.col("num") - F.col("center")))
+    return spreads.select("id", "center", F.col("median").alias("spread"))
+
+
+def score_spikes(events: DataFrame, baselines: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
+    """Score cached or stored observations. One without a usable baseline has no score and isn't anomalous."""
+    score = F.try_divide(SCORE_FACTOR * (F.col("num") - F.col("center")), F.col("spread"))
+    return lookup(events, baselines, ["id"], COORDINATES).select(
+        *COORDINATES,
+        "id",
+        "num",
+        "center",
+        "spread",
+        score.alias("score"),
+        F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("anomalous"),
+    )
+
+
+def fit_daily_cycles(history: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Per metric with enough stored history, its median ``baseline`` and one sine wave per day.
+
+    The wave is ``level + sine * sin(t) + cosine * cos(t)``, fitted by ridge regression without spikes.
+    """
+    center, scale = F.col("center"), F.col("scale")
+    baselines = fit_baselines(history, min_history).withColumn("scale", F.greatest(F.abs(center), 3 * F.col("spread"), F.lit(1.0)))
+    sine, cosine = _time_of_day()
+    points = lookup(history, baselines, ["id"], COORDINATES, "inner").select(
+        "id", center, scale, sine.alias("s"), cosine.alias("c"), ((F.col("num") - center) / scale).alias("y")
+    )
+
+    def summed(term: str) -> Column:
+        fixed = F.when(F.abs("y") <= _SPIKE_SCALES, F.rint(F.expr(term) * _FIXED_POINT).cast("bigint"))
+        return (F.sum(fixed) / _FIXED_POINT).alias("n" if term == "1" else term.replace("*", ""))
+
+    sums = points.groupBy("id", "center", "scale").agg(*map(summed, ("1", "s", "c", "y", "s*s", "c*c", "s*c", "s*y", "c*y")))
+
+    def scatter(first: str, second: str) -> Column:
+        return F.col(first + second) - F.col(first) * F.col(second) / F.col("n")
+
+    ss, cc, sc = scatter("s", "s") + _RIDGE, scatter("c", "c") + _RIDGE, scatter("s", "c")
+    determinant = ss * cc - sc * sc
+    solved = sums.withColumns(
+        {
+            "sine": (cc * scatter("s", "y") - sc * scatter("c", "y")) / determinant * scale,
+            "cosine": (ss * scatter("c", "y") - sc * scatter("s", "y")) / determinant * scale,
+        }
+    )
+    level = center + (F.col("y") * scale - F.col("s") * F.col("sine") - F.col("c") * F.col("cosine")) / F.col("n")
+    return solved.select("id", center.alias("baseline"), level.alias("level"), "sine", "cosine")
+
+
+def forecast(events: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The value ``predicted`` for each cached or stored observation whose metric has a fitted cycle."""
+    sine, cosine = _time_of_day()
+    predicted = F.col("level") + F.col("sine") * sine + F.col("cosine") * cosine
+    return lookup(events, cycles, ["id"], COORDINATES, "inner").select(
+        *COORDINATES, "id", "timestamp_op", "num", "baseline", predicted.alias("predicted")
+    )
+
+
+def _time_of_day() -> tuple[Column, Column]:
+    angle = F.pmod("timestamp_op", F.lit(_DAY_MS)) * (2 * math.pi / _DAY_MS)
+    return F.sin(angle), F.cos(angle)

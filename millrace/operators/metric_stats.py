@@ -1,0 +1,110 @@
+"""Statistics per metric over days, sliding windows and whole logs.
+
+Figures for a period are kept in a form that merges, so that a late event can join its own period
+at any time without the job holding any state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import WIDE_INTEGER, floor_div
+from millrace.functions.times import DEFAULT_ZONE, day_of, plus_seconds, window_start
+from millrace.operators.frames import LOG_ORDER
+from millrace.operators.metrics import named, timed, valued
+from millrace.operators.profiles import RANK_ACCURACY
+from millrace.scratch import materialize
+
+
+def _figures() -> list[Column]:
+    num = F.col("num")
+    return [F.lit(1).cast("bigint").alias("events"), num.alias("num_min"), num.alias("num_max"), num.cast(WIDE_INTEGER).alias("num_sum")]
+
+
+def _merged_figures() -> list[Column]:
+    return [F.sum("events").alias("events"), F.min("num_min").alias("num_min"), F.max("num_max").alias("num_max"), F.sum("num_sum").alias("num_sum")]
+
+
+def day_figures(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """What each named, timed event adds to its metric's local day."""
+    has_value = F.col("num").isNotNull()
+    return timed(named(events)).select(
+        "id",
+        day_of(F.col("event_time"), zone).alias("local_day"),
+        *_figures(),
+        has_value.cast("bigint").alias("valued"),
+        F.when(has_value, F.struct("timestamp_op", *LOG_ORDER, "num")).alias("last"),
+    )
+
+
+def merge_day_figures(figures: DataFrame) -> DataFrame:
+    """One row of figures per metric and day."""
+    return figures.groupBy("id", "local_day").agg(*_merged_figures(), F.sum("valued").alias("valued"), F.max("last").alias("last"))
+
+
+def daily_rollup(days: DataFrame) -> DataFrame:
+    """Merged day figures as readers see them."""
+    return days.select("id", "local_day", "events", "valued", "num_min", "num_max", "num_sum", F.col("last.num").alias("last_num"))
+
+
+def pane_figures(events: DataFrame, slide_seconds: int = 60) -> DataFrame:
+    """What each named, timed value adds to its pane: the stretch between two starts of sliding windows."""
+    return timed(valued(named(events))).select("id", window_start(F.col("event_time"), slide_seconds).alias("pane_start"), *_figures())
+
+
+def merge_pane_figures(figures: DataFrame) -> DataFrame:
+    """One row of figures per metric and pane."""
+    return figures.groupBy("id", "pane_start").agg(*_merged_figures())
+
+
+def sliding_stats(panes: DataFrame, slide_seconds: int = 60, panes_per_window: int = 5) -> DataFrame:
+    """Statistics of every window that covers a pane. Panes are copied into windows, events aren't."""
+    return (
+        panes.withColumn("place", F.explode(F.lit(list(range(panes_per_window)))))
+        .groupBy("id", plus_seconds(F.col("pane_start"), -F.col("place") * slide_seconds).alias("window_start"))
+        .agg(*_merged_figures())
+        .withColumn("num_avg", F.col("num_sum").cast("double") / F.col("events"))
+        .drop("num_sum")
+    )
+
+
+def value_quantiles(events: DataFrame) -> DataFrame:
+    """Each metric's exact count and extremes, and estimates of its median and upper percentiles."""
+    percentiles = (50, 90, 99)
+    estimates = F.percentile_approx(F.col("num").cast("double"), [percent / 100 for percent in percentiles], RANK_ACCURACY)
+    return (
+        valued(named(events))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("events"),
+            F.min("num").alias("num_min"),
+            F.max("num").alias("num_max"),
+            *[estimates[place].alias(f"p{percent}") for place, percent in enumerate(percentiles)],
+        )
+    )
+
+
+def silence_gaps(events: DataFrame, longer_than_ms: int = 6 * 3600 * 1000) -> DataFrame:
+    """The periods in which a metric didn't report. One that runs to the log's newest event has no ``resumed_at``.
+
+    No such gap fits inside a stretch of ``longer_than_ms``, so only each stretch's first and last
+    time are sorted. A busy metric therefore costs no more than a quiet one.
+    """
+    stretches = materialize(
+        timed(named(events))
+        .groupBy("id", floor_div(F.col("timestamp_op"), longer_than_ms).alias("stretch"))
+        .agg(F.min("timestamp_op").alias("first_ms"), F.max("timestamp_op").alias("last_ms")),
+        "stretches",
+    )
+    newest = stretches.agg(F.max("last_ms")).scalar()
+    return (
+        stretches.withColumn("resumed_ms", F.lead("first_ms").over(Window.partitionBy("id").orderBy("stretch")))
+        .select(
+            "id",
+            F.timestamp_millis("last_ms").alias("silent_from"),
+            F.timestamp_millis("resumed_ms").alias("resumed_at"),
+            (F.coalesce("resumed_ms", newest) - F.col("last_ms")).alias("gap_ms"),
+        )
+        .where(F.col("gap_ms") > longer_than_ms)
+    )

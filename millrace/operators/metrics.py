@@ -1,0 +1,52 @@
+"""Metric events: decoding, the standard increment, and the filters that analyses share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.text import has_text
+from millrace.functions.times import millis_in_years
+from millrace.operators.frames import COORDINATES
+from millrace.operators.json_rows import decode_rows, query_as_table
+from millrace.operators.rejects import accepted
+
+# The members of a metric event, in the order in which they are published.
+METRIC_SCHEMA = "id string, timestampOp bigint, num bigint, ts string"
+METRIC_FIELDS = ("id", "timestampOp", "num", "ts")
+
+METRIC_TABLE = "metrics"
+
+# Counters wrap at 64 bits, where a plain ``num + 1`` would stop the job under ANSI arithmetic.
+INCREMENTED_NUM = "CASE WHEN num = 9223372036854775807 THEN -9223372036854775808 ELSE num + 1 END"
+
+
+def decode_metrics(log: DataFrame) -> DataFrame:
+    """Every log record with its metric's members, or with a ``reject_reason``."""
+    return decode_rows(log, METRIC_SCHEMA)
+
+
+def increment(metrics: DataFrame) -> DataFrame:
+    """Expose a table or stream of metrics to SQL and add 1 to ``num``, keeping all other columns."""
+    return query_as_table(metrics, METRIC_TABLE, f"SELECT * EXCEPT (num), {INCREMENTED_NUM} AS num FROM {METRIC_TABLE}")
+
+
+def metric_events(log: DataFrame) -> DataFrame:
+    """The decodable metrics, with their own time in epoch milliseconds as ``timestamp_op``."""
+    return accepted(decode_metrics(log)).select(*COORDINATES, "log_time", "id", "num", "ts", F.col("timestampOp").alias("timestamp_op"))
+
+
+def named(events: DataFrame) -> DataFrame:
+    """The events that say which metric they belong to."""
+    return events.where(has_text(F.col("id")))
+
+
+def valued(events: DataFrame) -> DataFrame:
+    """The events that carry a value."""
+    return events.where(F.col("num").isNotNull())
+
+
+def timed(events: DataFrame) -> DataFrame:
+    """The events with a plausible time, as ``event_time``. Some senders write seconds, 0 or -1 instead."""
+    plausible = millis_in_years(F.col("timestamp_op"), 2000, 2099)
+    return events.where(plausible).withColumn("event_time", F.timestamp_millis(F.when(plausible, F.col("timestamp_op"))))

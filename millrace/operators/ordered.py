@@ -1,0 +1,110 @@
+"""Running aggregates over groups of any size.
+
+A window function sorts each group in one task, which fails when one key or one log partition
+holds a large part of the data. Here a heavy group is cut into consecutive slices. Each slice is
+scanned by its own task, starting from the totals of the slices before it, so the result is
+exactly that of the plain window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from enum import Enum, auto
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import range_number
+from millrace.operators.skew import measure_skew
+
+
+class Span(Enum):
+    """The rows of its group that a row's aggregate covers."""
+
+    BEFORE = auto()
+    THROUGH = auto()
+    AFTER = auto()
+    WHOLE = auto()
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate over a span, with the rule that joins its results for two sets of rows."""
+
+    value: Column
+    span: Span
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def highest(value: Column, span: Span) -> Running:
+    """The greatest non-null value. For a struct that starts with the order, that is the last one."""
+    return Running(value, span, F.max, F.greatest)
+
+
+def lowest(value: Column, span: Span) -> Running:
+    """The least non-null value. For a struct that starts with the order, that is the first one."""
+    return Running(value, span, F.min, F.least)
+
+
+def total(value: Column, span: Span) -> Running:
+    """The sum of the non-null values, null if there are none."""
+    return Running(value, span, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+
+class OrderedGroups:
+    """Groups of rows with an order inside each, ready to be scanned.
+
+    ``rows`` are read to find the heavy groups, so they should be cached or stored. Keys must not
+    be null. ``order`` must start with a numeric column and tell a group's rows apart.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys = list(keys)
+        self._order = list(order)
+        self._skew = measure_skew(rows, keys, position=order[0])
+
+    def scan(self, rows: DataFrame, per: Sequence[str] = (), **measures: Running) -> DataFrame:
+        """Add one column for each measure to these rows, or to rows derived from them.
+
+        ``per`` names further columns that divide the groups.
+        """
+        keys = [*self._keys, *per]
+        if not self._skew.heavy_hashes:
+            return rows.withColumns({name: self._within(keys, measure) for name, measure in measures.items()})
+
+        slice_keys = [*keys, "_slice"]
+        slice_number = F.when(self._skew.is_heavy(), range_number(F.col(self._order[0]), self._skew.cuts))
+        heavy_slices = rows.where(self._skew.is_heavy()).withColumn("_slice", slice_number)
+        carried = {name: f"_carried_{name}" for name in measures}
+        slice_totals = heavy_slices.groupBy(*slice_keys).agg(
+            *[measure.aggregate(measure.value).alias(carried[name]) for name, measure in measures.items()]
+        )
+
+        from_other_slices, results = {}, {}
+        for name, measure in measures.items():
+            span = Span.BEFORE if measure.span is Span.THROUGH else measure.span
+            carry = F.col(carried[name])
+            from_other_slices[carried[name]] = measure.aggregate(carry).over(_window(keys, ["_slice"], span))
+            combine = F.coalesce if span is Span.WHOLE else measure.combine
+            results[name] = combine(carry, self._within(slice_keys, measure))
+
+        return (
+            rows.withColumn("_slice", slice_number)
+            .join(slice_totals.withColumns(from_other_slices), slice_keys, "left")
+            .withColumns(results)
+            .drop("_slice", *carried.values())
+        )
+
+    def _within(self, keys: Sequence[str], measure: Running) -> Column:
+        return measure.aggregate(measure.value).over(_window(keys, self._order, measure.span))
+
+
+def _window(keys: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
+    group = Window.partitionBy(*keys)
+    if span is Span.WHOLE:
+        return group
+    # Spark recomputes a frame that runs to the group's end for every row, so look back in reverse order instead.
+    ordered = group.orderBy(*[F.desc(name) if span is Span.AFTER else name for name in order])
+    return ordered.rowsBetween(Window.unboundedPreceding, 0 if span is Span.THROUGH else -1)

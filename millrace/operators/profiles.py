@@ -1,0 +1,111 @@
+"""Statistics of a change log: its activity, columns, delays and keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.functions.text import is_blank
+from millrace.functions.times import SECOND, day_of, millis_between, parse_time, window_start
+from millrace.operators.changes import DELETE, INSERT, UPDATE, is_op
+from millrace.operators.frames import with_computed
+from millrace.operators.records import payload_bytes
+from millrace.operators.rejects import REASON
+
+ACTIVITY_SCHEMA = (
+    "hour_start timestamp, source_table string, inserts bigint, updates bigint, deletes bigint, "
+    "rejected bigint, payload_bytes bigint"
+)
+
+# Quantile sketches are off by at most one rank in this many.
+RANK_ACCURACY = 2000
+
+# Distinct-count sketches have 2 to the power of this many buckets, for a standard error of 0.6%.
+SKETCH_BITS = 15
+
+
+def activity_of(judged: DataFrame) -> DataFrame:
+    """What each judged record adds to the counts of its hour and source table."""
+    valid = F.col(REASON).isNull()
+    counted = {"inserts": valid & is_op(INSERT), "updates": valid & is_op(UPDATE), "deletes": valid & is_op(DELETE), "rejected": ~valid}
+    return judged.select(
+        window_start(F.col("log_time"), 3600).alias("hour_start"),
+        "source_table",
+        *[condition.cast("bigint").alias(name) for name, condition in counted.items()],
+        payload_bytes().alias("payload_bytes"),
+    )
+
+
+def merge_activity(counts: DataFrame) -> DataFrame:
+    """One row of counts per hour and source table."""
+    keys = ("hour_start", "source_table")
+    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts.columns if name not in keys])
+
+
+def column_profile(changes: DataFrame) -> DataFrame:
+    """The columns of each source table, as its images reveal them: when they appear and how they are filled."""
+    value = F.col("value")
+    columns = (
+        changes.select("source_table", "op_type", "log_time", F.explode("image").alias("column_name", "value"))
+        .groupBy("source_table", "column_name")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_if(is_blank(value)).alias("blanks"),
+            F.count_if(value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z")).alias("numbers"),
+            F.max(F.coalesce(F.length(value), F.lit(0))).cast("bigint").alias("max_length"),
+            F.min("log_time").alias("first_seen"),
+            F.max("log_time").alias("last_seen"),
+            F.count_if(is_op(INSERT)).alias("inserts_with"),
+        )
+    )
+    # Every valid change names its key column, so that column's figures are those of the whole table.
+    table = Window.partitionBy("source_table")
+    return columns.withColumns(
+        {
+            "inserts_without": F.max("inserts_with").over(table) - F.col("inserts_with"),
+            "added_later": day_of(F.col("first_seen")) > day_of(F.min("first_seen").over(table)),
+        }
+    ).drop("inserts_with")
+
+
+def capture_lag(changes: DataFrame) -> DataFrame:
+    """Per source table and UTC day, the greatest and the estimated usual delays from commit to the log."""
+    lag = millis_between(parse_time(F.col("op_ts"), SECOND), F.col("log_time"))
+    percentiles = (50, 95, 99)
+    estimates = F.percentile_approx("lag", [percent / 100 for percent in percentiles], RANK_ACCURACY)
+    return (
+        with_computed(changes, "lag", lag)
+        .where(F.col("lag").isNotNull())
+        .groupBy("source_table", day_of(F.col("log_time")).alias("log_day"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.max("lag").alias("max_ms"),
+            *[estimates[place].alias(f"p{percent}_ms") for place, percent in enumerate(percentiles)],
+        )
+    )
+
+
+def distinct_keys(changes: DataFrame) -> DataFrame:
+    """Per source table and UTC day, estimates of the keys changed that day and up to it.
+
+    Only fixed-size sketches are shuffled, and the running figure is the union of the daily ones.
+    """
+    days = changes.groupBy("source_table", day_of(F.col("log_time")).alias("log_day")).agg(
+        F.count("*").alias("changes"), F.hll_sketch_agg("row_key", SKETCH_BITS).alias("sketch")
+    )
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("source_table").orderBy("log_day"))
+    return days.select(
+        "source_table",
+        "log_day",
+        "changes",
+        F.hll_sketch_estimate("sketch").alias("day_keys"),
+        F.hll_sketch_estimate(so_far).alias("keys_so_far"),
+    )
+
+
+def hot_keys(changes: DataFrame, percent: int = 1) -> DataFrame:
+    """The keys with at least ``percent`` of a log partition's changes, with both exact counts."""
+    counts = changes.groupBy("log_partition", "row_key").agg(F.count("*").alias("changes"))
+    totals = counts.groupBy("log_partition").agg(F.sum("changes").alias("partition_changes"))
+    # The totals are one number per log partition, however long the log is.
+    return counts.join(F.broadcast(totals), "log_partition").where(F.col("changes") * 100 >= F.col("partition_changes") * percent)

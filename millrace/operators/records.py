@@ -1,0 +1,93 @@
+"""Work on raw log records that needs only their coordinates, times and sizes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.functions.times import day_of
+from millrace.scratch import materialize
+
+PARTITION = ("topic", "log_partition")
+
+
+def payload_bytes() -> Column:
+    """The size of a record's payload, 0 for a tombstone."""
+    return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
+
+
+def group_positions(commits: DataFrame) -> DataFrame:
+    """Where each consumer group stands in each partition: its newest commit, even if that is a rewind."""
+    newest = F.max(F.struct("committed_at", "next_offset"))
+    return commits.groupBy("group_name", *PARTITION).agg(newest["next_offset"].alias("next_offset"))
+
+
+def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """The records and bytes that each group has yet to read per partition, and the oldest one's time.
+
+    Each record is counted once, towards the nearest position at or below it, however many groups
+    there are. A group's backlog is then the sum of the stretches from its own position on.
+    """
+    positions = materialize(group_positions(commits), "group-positions")
+    stops = positions.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("stops"))
+    nearest = F.array_max(F.filter("stops", lambda stop: stop <= F.col("log_offset")))
+    stretches = (
+        log.select(*PARTITION, "log_offset", "log_time", payload_bytes().alias("size"))
+        .join(stops, list(PARTITION))
+        .groupBy(*PARTITION, nearest.alias("next_offset"))
+        .agg(F.count("*").alias("records"), F.sum("size").alias("size"), F.min("log_time").alias("oldest"))
+    )
+    ahead = Window.partitionBy(*PARTITION).orderBy(F.desc_nulls_last("next_offset"))
+    return (
+        positions.unionByName(stretches, allowMissingColumns=True)
+        .select(
+            *positions.columns,
+            F.coalesce(F.sum("records").over(ahead), F.lit(0)).alias("lag_records"),
+            F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("lag_bytes"),
+            F.min("oldest").over(ahead).alias("oldest_unread"),
+        )
+        .where(F.col("group_name").isNotNull())
+    )
+
+
+def first_offset_from(moment: Column | datetime) -> Column:
+    """Aggregate a partition to its lowest offset whose time is at or after a moment; null if none is."""
+    return F.min(F.when(F.col("log_time") >= moment, F.col("log_offset")))
+
+
+def replay_plan(log: DataFrame, moments: Sequence[datetime], partition: Sequence[str] = PARTITION) -> DataFrame:
+    """For each partition and moment, where a replay would start and how many records it would read.
+
+    Senders' times go backwards now and then, so a replay also reads some ``older_records``.
+    The log is scanned twice for any number of moments, and is never shuffled.
+    """
+    starts = log.groupBy(*partition).agg(*[first_offset_from(moment).alias(f"start_{n}") for n, moment in enumerate(moments)])
+    plans = []
+    for n, moment in enumerate(moments):
+        is_read = F.col("log_offset") >= F.col(f"start_{n}")
+        plans.append(
+            F.struct(
+                F.lit(moment).alias("replay_from"),
+                F.min(f"start_{n}").alias("start_offset"),
+                F.count_if(is_read).alias("records"),
+                F.count_if(is_read & (F.col("log_time") < moment)).alias("older_records"),
+            )
+        )
+    # The starts are one row per log partition, however long the log is.
+    planned = log.join(F.broadcast(starts), list(partition)).groupBy(*partition).agg(F.array(*plans).alias("plans"))
+    return planned.select(*partition, F.inline("plans"))
+
+
+def manifest(log: DataFrame) -> DataFrame:
+    """What a log holds per topic, UTC day and partition."""
+    return log.groupBy("topic", day_of(F.col("log_time")).alias("log_day"), "log_partition").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("payload").isNull()).alias("tombstones"),
+        F.count_if(F.col("msg_key").isNull()).alias("unkeyed"),
+        F.sum(payload_bytes()).alias("payload_bytes"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+    )

@@ -1,0 +1,50 @@
+"""Splitting judged rows. A row is judged once it has a ``reject_reason``, which is null if it is fine."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.scratch import save_table
+
+REASON = "reject_reason"
+
+
+def reject_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
+    """Give a reason to the rows that meet a condition, unless they have one already."""
+    verdict = F.when(condition, reason)
+    return rows.withColumn(REASON, F.coalesce(REASON, verdict) if REASON in rows.columns else verdict)
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a reason."""
+    return rows.where(F.col(REASON).isNull()).drop(REASON)
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The rows with a reason."""
+    return rows.where(F.col(REASON).isNotNull())
+
+
+def fail_on_rejected(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing a rejected one raises an error that says which it is."""
+    place = [name for name in ("topic", "log_partition", "log_offset", "arrival_no") if name in rows.columns]
+    complaint = F.concat(F.lit("rejected record: "), F.to_json(F.struct(REASON, *place)))
+    return rows.where(F.when(F.col(REASON).isNull(), True).otherwise(F.raise_error(complaint)))
+
+
+def shed_payloads(rows: DataFrame, payloads: Sequence[str] = ("payload",)) -> DataFrame:
+    """Keep raw payloads only in the rejected rows, since the accepted ones have been decoded."""
+    return rows.withColumns({name: F.when(F.col(REASON).isNotNull(), F.col(name)) for name in payloads})
+
+
+def sort_out(rows: DataFrame, path: str, shed: Sequence[str] = ("payload",), strict: bool = False) -> DataFrame:
+    """Write judged rows, in one pass, to ``verdict=accepted`` and ``verdict=quarantine``, and read both back.
+
+    Only the quarantine keeps the raw columns to ``shed``. With ``strict``, a rejected row fails the write.
+    """
+    rows = shed_payloads(fail_on_rejected(rows) if strict else rows, shed)
+    verdict = F.when(F.col(REASON).isNull(), "accepted").otherwise("quarantine")
+    return save_table(rows.withColumn("verdict", verdict), path, "verdict").drop("verdict")

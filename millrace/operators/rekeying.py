@@ -1,0 +1,69 @@
+"""Rows whose primary key changed.
+
+Replication writes such a row under its new key and leaves a stale copy under the old one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.text import has_text
+from millrace.operators.cells import cell_writes
+from millrace.operators.changes import KEY_COLUMN, UPDATE, is_op, key_of
+from millrace.operators.components import connected_components
+from millrace.operators.frames import COORDINATES, LOG_ORDER
+from millrace.operators.skew import lookup
+from millrace.scratch import materialize
+
+# A new key usually means a new log partition, and offsets of different partitions don't compare.
+TIME_ORDER = ("log_time", *LOG_ORDER)
+
+
+def key_lineage(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
+    """Every key that took part in a rename, with the ``current_key`` of all keys linked to it."""
+    return _lineage(changes.withColumn("old_key", _old_key(key_columns)))
+
+
+def rekeyed_snapshot(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
+    """The current cells with each renamed row whole under its current key, and without key columns."""
+    changes = materialize(changes.select("row_key", _old_key(key_columns).alias("old_key"), *TIME_ORDER, "op_type", "image"), "changes")
+    moves = _lineage(changes).where("stale").select("row_key", "current_key")
+    moved = lookup(changes, moves, ["row_key"], COORDINATES).withColumns(
+        {"written_under": F.col("row_key"), "row_key": F.coalesce("current_key", "row_key")}
+    )
+    return (
+        cell_writes(moved, "written_under", *TIME_ORDER)
+        .where(~F.col("qualifier").isin(*key_columns))
+        .groupBy("row_key", "qualifier")
+        .agg(F.max(F.struct(*TIME_ORDER, "cell_value", "written_under")).alias("last"))
+        .select("row_key", "qualifier", "last.cell_value", "last.written_under")
+    )
+
+
+def _old_key(key_columns: Sequence[str]) -> Column:
+    """The key that a change takes its row away from; null unless it is a rename."""
+    before = key_of(F.col("before"), key_columns)
+    return F.when(is_op(UPDATE) & has_text(before) & (before != F.col("row_key")), before)
+
+
+def _lineage(changes: DataFrame) -> DataFrame:
+    links = materialize(
+        changes.where(F.col("old_key").isNotNull())
+        .groupBy("old_key", "row_key")
+        .agg(F.count("*").alias("renames"), F.max(F.struct(*TIME_ORDER, "row_key")).alias("last_rename")),
+        "renames",
+    )
+    summary = (F.sum("renames").alias("renames"), F.max("last_rename").alias("last_rename"))
+    components = connected_components(links.select(F.col("old_key").alias("a"), F.col("row_key").alias("b")))
+    keys = materialize(
+        components.withColumnRenamed("node", "row_key").join(links.groupBy("row_key").agg(*summary), "row_key", "left"),
+        "linked-keys",
+    )
+    groups = keys.groupBy("component").agg(F.count("*").alias("group_size"), *summary)
+    current_key = F.col("last_rename.row_key")
+    return lookup(keys.select("row_key", "component"), groups, ["component"], ["row_key"], "inner").select(
+        "row_key", current_key.alias("current_key"), "group_size", "renames", (F.col("row_key") != current_key).alias("stale")
+    )

@@ -1,0 +1,60 @@
+"""Repairs for quarantined change records whose senders have known faults."""
+
+from __future__ import annotations
+
+import re
+import string
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.binding import let
+from millrace.functions.json_text import parse_object, record_json
+from millrace.functions.maps import TEXT_MAP, has_unique_names
+from millrace.operators.changes import DELETE, KEY_COLUMN, UNDECODABLE, decode_changes, is_op, row_image, with_image, with_row_key
+from millrace.operators.frames import with_computed
+from millrace.operators.rejects import REASON
+
+
+def repair_changes(quarantined: DataFrame, key_column: str = KEY_COLUMN) -> DataFrame:
+    """Judge quarantined records again after three repairs, keeping the old verdict as ``first_reason``.
+
+    The repairs are for a padded or lower-case operation, an image sent under ``data``, and a key
+    column with the wrong case or padding. Values are never altered. A record that is now valid gets
+    a corrected ``payload`` and can be replayed like any other; the rest keep their raw payload.
+    """
+    records = quarantined.withColumnRenamed(REASON, "first_reason")
+    envelopes = decode_changes(records).drop("image").withColumns(
+        {
+            REASON: F.when(F.col(REASON).isin(*UNDECODABLE), F.col(REASON)),
+            "op_type": F.translate(F.trim("op_type"), string.ascii_lowercase, string.ascii_uppercase),
+        }
+    )
+    misplaced = let(
+        parse_object(F.col("payload"), f"struct<data:{TEXT_MAP}>")["data"], lambda data: F.when(has_unique_names(data), data)
+    )
+    repaired = let(F.coalesce(row_image(), misplaced), lambda image: _with_key_renamed(image, key_column))
+    image = F.col("image")
+    judged = with_row_key(with_image(with_computed(envelopes, "image", repaired), image), image[key_column])
+
+    corrected = record_json(
+        F.col("source_table").alias("table"),
+        "op_type",
+        "op_ts",
+        "current_ts",
+        "pos",
+        F.when(is_op(DELETE), image).otherwise(F.col("before")).alias("before"),
+        F.when(is_op(DELETE), F.col("after")).otherwise(image).alias("after"),
+    )
+    valid = F.col(REASON).isNull()
+    return judged.withColumns(
+        {"payload": F.when(valid, corrected.cast("binary")).otherwise(F.col("payload")), "op_type": F.when(valid, F.col("op_type"))}
+    ).select(*records.columns, REASON, "op_type", "row_key")
+
+
+def _with_key_renamed(image: Column, key_column: str) -> Column:
+    def resembles_key(name: Column) -> Column:
+        return name.rlike(rf"(?i)\A *{re.escape(key_column)} *\z")
+
+    renamed = F.transform_keys(image, lambda name, _: F.when(resembles_key(name), key_column).otherwise(name))
+    return F.when(F.size(F.filter(F.map_keys(image), resembles_key)) == 1, renamed).otherwise(image)

@@ -1,0 +1,30 @@
+"""Recognising records that were delivered more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.frames import latest
+
+# Deliveries of one change agree in these columns.
+CHANGE_IDENTITY = ("log_partition", "row_key", "source_pos")
+
+
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """The delivery of each change with the lowest offset. Changes with a null ``source_pos`` all stay."""
+    apart = changes.withColumn("_own_offset", F.when(F.col("source_pos").isNull(), F.col("log_offset")))
+    return latest(apart, [*CHANGE_IDENTITY, "_own_offset"], F.bitwise_not("log_offset")).select(*changes.columns)
+
+
+def seen_among(history: DataFrame, rows: DataFrame, identity: Sequence[str], position: str) -> DataFrame:
+    """The identities in ``history`` that the cached ``rows`` might repeat.
+
+    ``position`` is a part of the identity that grows over time. Only history within the rows'
+    range of positions can match, and file statistics let the scan skip all the rest.
+    """
+    low, high = rows.agg(F.min(position), F.max(position)).first()
+    position_type = history.schema[position].dataType
+    return history.where(F.col(position).between(F.lit(low).cast(position_type), F.lit(high).cast(position_type))).select(*identity)

@@ -1,0 +1,36 @@
+"""Logs that mix source tables, each with its own target and key columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.operators.changes import KEY_SEPARATOR, decode_changes, with_row_key
+from millrace.operators.frames import with_computed
+from millrace.operators.rejects import reject_where
+
+
+def route_changes(log: DataFrame, routes: DataFrame, separator: str = KEY_SEPARATOR) -> DataFrame:
+    """Judge each record under its table's route, adding ``target_name``, ``source_key`` and ``row_key``.
+
+    ``routes`` has one row per ``source_table``, with a ``target_name`` and comma-separated
+    ``key_columns``. A record of any other table is rejected as ``unrouted``.
+    """
+    settings = routes.select("source_table", "target_name", F.split("key_columns", ",").alias("key_columns"))
+    routed = reject_where(decode_changes(log).join(settings, "source_table", "left"), F.col("target_name").isNull(), "unrouted")
+    keyed = with_computed(routed, "source_key", F.transform("key_columns", lambda name: F.col("image")[name]))
+    is_whole = F.forall("source_key", lambda part: part.isNotNull())
+    return with_row_key(keyed, F.when(is_whole, F.array_join("source_key", separator))).drop("key_columns")
+
+
+def key_collisions(routed: DataFrame) -> DataFrame:
+    """The different source keys, among accepted changes, that join to the same row key of one target."""
+    # A row key has only as many source keys as there are ways to cut its text.
+    same_row = Window.partitionBy("target_name", "row_key")
+    return (
+        routed.groupBy("target_name", "row_key", "source_key")
+        .agg(F.count("*").alias("changes"))
+        .withColumn("colliding_keys", F.count("*").over(same_row))
+        .where(F.col("colliding_keys") > 1)
+        .select("target_name", "row_key", F.to_json("source_key").alias("key_json"), "changes", "colliding_keys")
+    )

@@ -1,0 +1,84 @@
+"""Finding the keys that are too frequent for one task, and joining on them safely.
+
+What is learned here decides only how rows are spread over tasks. Results never depend on it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import doubles
+
+# Groups up to this size are never split: one task gets through them faster than a split is planned.
+MIN_ROWS_SETTING = "spark.millrace.skew.minGroupRows"
+DEFAULT_MIN_ROWS = 20_000
+
+_SHARES_PER_TASK = 4
+_MAX_SHARES = 4096
+_PROBES_PER_SHARE = 200
+
+
+@dataclass(frozen=True)
+class Skew:
+    """How a table's rows are spread over its keys.
+
+    The table is thought of as a few equal shares per shuffle partition, and a key is heavy if
+    it holds more than one share. So neither list here is longer than the number of shares.
+    """
+
+    keys: Sequence[str]
+    heavy_hashes: Sequence[int] = ()
+    heaviest_shares: int = 1
+    cuts: Sequence[float] = ()
+
+    def is_heavy(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.heavy_hashes)
+
+
+def measure_skew(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> Skew:
+    """Find the heavy keys and the values of a numeric ``position`` that cut the rows into shares.
+
+    This reads the rows, so they should be cached or stored.
+    """
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    shares = min(_SHARES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    total = rows.count()
+    if total <= min_rows:
+        return Skew(keys)
+
+    fraction = min(1.0, _PROBES_PER_SHARE * shares / total)
+    probes = rows.select(F.xxhash64(*keys).alias("key"), (F.col(position) if position else F.lit(0)).alias("position"))
+    frequent, cuts = (
+        probes.sample(fraction, seed=0)
+        .agg(
+            F.expr(f"approx_top_k(key, {shares}, {16 * shares})"),
+            F.percentile_approx("position", doubles([share / shares for share in range(1, shares)]), 16 * shares),
+        )
+        .first()
+    )
+    sizes = {entry["item"]: entry["count"] / fraction for entry in frequent}
+    heavy = sorted(key for key, size in sizes.items() if size > max(total / shares, min_rows))
+    if not heavy:
+        return Skew(keys)
+    return Skew(keys, heavy, math.ceil(max(sizes.values()) * shares / total), sorted(set(cuts)))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left") -> DataFrame:
+    """Join cached or stored ``rows`` to a ``table`` of any size that has one row per key.
+
+    The rows of a heavy key are spread over several tasks by their ``identity`` columns, and only
+    the table's rows for heavy keys are copied to meet them. ``how`` is left or inner.
+    """
+    skew = measure_skew(rows, keys)
+    if not skew.heavy_hashes:
+        return rows.join(table, list(keys), how)
+    salts = F.when(skew.is_heavy(), _SHARES_PER_TASK * skew.heaviest_shares).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,0 +1,75 @@
+"""Tables built from whole change logs. In all of them the last write wins cell by cell."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.json_text import sorted_json
+from millrace.functions.maps import collect_map
+from millrace.functions.times import day_of
+from millrace.operators.cells import cell_writes
+from millrace.operators.changes import DELETE, INSERT, UPDATE, is_op, source_position
+from millrace.operators.frames import LOG_ORDER, log_seq
+from millrace.operators.rejects import reject_where
+
+
+def snapshot(changes: DataFrame) -> DataFrame:
+    """The cells that valid changes leave when applied in log order."""
+    writes = cell_writes(changes, *LOG_ORDER)
+    return writes.groupBy("row_key", "qualifier").agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
+
+
+def require_position(changes: DataFrame) -> DataFrame:
+    """Add ``source_pos`` to judged changes and reject, as ``no_position``, those without a usable one."""
+    positioned = changes.withColumn("source_pos", source_position())
+    return reject_where(positioned, F.col("source_pos").isNull(), "no_position")
+
+
+def snapshot_by_position(changes: DataFrame) -> DataFrame:
+    """The cells that changes leave in the source's commit order, each with its ``source_pos``.
+
+    Unlike log order, this order doesn't change when a record is delayed, resent or repartitioned.
+    """
+    winner = F.max(F.struct("source_pos", *LOG_ORDER, "cell_value"))
+    return (
+        cell_writes(changes, "source_pos", *LOG_ORDER)
+        .groupBy("row_key", "qualifier")
+        .agg(winner["cell_value"].alias("cell_value"), winner["source_pos"].cast("string").alias("source_pos"))
+    )
+
+
+def compare_with_past(changes: DataFrame, moment: datetime) -> DataFrame:
+    """Each cell's value now and as of a moment of ``log_time``, and whether it is added, changed or the same."""
+    past, current = F.col("past_value"), F.col("current_value")
+    return (
+        cell_writes(changes, *LOG_ORDER, (F.col("log_time") < moment).alias("is_past"))
+        .groupBy("row_key", "qualifier")
+        .agg(
+            F.max_by("cell_value", F.when(F.col("is_past"), log_seq())).alias("past_value"),
+            F.max_by("cell_value", log_seq()).alias("current_value"),
+        )
+        .withColumn("status", F.when(past.isNull(), "added").when(past == current, "same").otherwise("changed"))
+    )
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """One change per UTC day and row that has the effect of all that day's changes to the row."""
+    life_event = F.when(is_op(INSERT, DELETE), F.struct(*LOG_ORDER, "op_type"))
+    cells = (
+        cell_writes(changes, day_of(F.col("log_time")).alias("log_day"), "op_type", *LOG_ORDER)
+        .groupBy("log_day", "row_key", "qualifier")
+        .agg(
+            F.max_by("cell_value", log_seq()).alias("cell_value"),
+            F.count("*").alias("writes"),
+            F.max(life_event).alias("life_event"),
+        )
+    )
+    # Every valid change writes its key column, so the most written cell counts the row's changes.
+    return cells.groupBy("log_day", "row_key").agg(
+        F.max("writes").alias("changes"),
+        F.coalesce(F.max("life_event")["op_type"], F.lit(UPDATE)).alias("net_op"),
+        sorted_json(collect_map("qualifier", "cell_value")).alias("cells_json"),
+    )
