@@ -1,0 +1,161 @@
+"""The command line: ``python -m millrace COMMAND``, or this package's ``__main__.py`` under ``spark-submit``.
+
+Arguments may also come from files named as ``@path``, one per line; later ones win.
+"""
+
+from __future__ import annotations
+
+import argparse
+import dataclasses
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from millrace.jobs.alerts import SpikeScoringJob
+from millrace.jobs.archiving import ArchiveJob
+from millrace.jobs.base import Job
+from millrace.jobs.deduplication import ChangelogConsumerJob, ResendFilterJob
+from millrace.jobs.event_time import ClosedWindowJob, LateSplitJob, MonotonicTimeJob
+from millrace.jobs.flights import DailyAltitudeJob
+from millrace.jobs.loading import DelimitedLoadJob, StudentLoadJob
+from millrace.jobs.metrics import MetricDualSinkJob, MetricReplayJob, MetricTailJob, MetricUpsertPublishJob, SqlPublishJob
+from millrace.jobs.replication import ReplicationJob
+from millrace.plans.catalog import all_plans
+from millrace.session import build_session
+from millrace.sources import schemas
+from millrace.sources.parquet import ParquetSource
+from millrace.sources.positions import AtGroup, AtOffsets, AtTime, Earliest, Latest, StartPosition
+from millrace.sources.topics import FolderTopic, KafkaTopic, Source
+from millrace.streaming.batches import supervise
+from millrace.streaming.sinks import KafkaSink, Sink
+
+# Each job's command, its class and the schema of the files that it reads.
+JOBS: dict[str, tuple[type[Job], str]] = {
+    "replicate": (ReplicationJob, schemas.LOG),
+    "filter-resends": (ResendFilterJob, schemas.LOG),
+    "consume-changelog": (ChangelogConsumerJob, schemas.RECORDS),
+    "archive": (ArchiveJob, schemas.LOG),
+    "sql-publish": (SqlPublishJob, schemas.LOG),
+    "metric-tail": (MetricTailJob, schemas.LOG),
+    "metric-replay": (MetricReplayJob, schemas.LOG),
+    "metric-dual-sink": (MetricDualSinkJob, schemas.LOG),
+    "metric-upsert-publish": (MetricUpsertPublishJob, schemas.LOG),
+    "metric-spikes": (SpikeScoringJob, schemas.LOG),
+    "closed-windows": (ClosedWindowJob, schemas.LOG),
+    "monotonic-time": (MonotonicTimeJob, schemas.LOG),
+    "late-split": (LateSplitJob, schemas.LOG),
+    "daily-altitude": (DailyAltitudeJob, schemas.FLIGHT_REPORTS),
+    "load-students": (StudentLoadJob, schemas.NUMBERED_TEXT),
+    "load-lines": (DelimitedLoadJob, schemas.NUMBERED_TEXT),
+}
+
+
+def path_or_topic(text: str) -> str | Sink:
+    """A place to publish records: a path, or ``kafka://SERVERS/TOPIC``."""
+    if not text.startswith("kafka://"):
+        return text
+    servers, topic = text.removeprefix("kafka://").split("/")
+    return KafkaSink(servers, topic)
+
+
+# How the text of an option is read, by the declared type of the job's setting.
+_READERS = {"str": str, "int": int, "float": float, "Sequence[str]": lambda text: text.split(","), "str | Sink": path_or_topic}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser. A job's options are its settings, so the two can't drift apart."""
+    parser = argparse.ArgumentParser(prog="millrace", description=__doc__, fromfile_prefix_chars="@")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with this many cores")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="List the ready-made queries.")
+
+    query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
+    query.add_argument("name", choices=all_plans(), metavar="NAME")
+    query.add_argument("--data", required=True, help="the folder of tables")
+    query.add_argument("--output", help="a new Parquet folder for the result; without it, the first rows are shown")
+
+    for command, (job_class, _) in JOBS.items():
+        options = commands.add_parser(command, help=_summary(job_class), description=job_class.__doc__)
+        _add_source_options(options)
+        for setting in dataclasses.fields(job_class):
+            flag, kind = f"--{setting.name.replace('_', '-')}", setting.type.removesuffix(" | None")
+            if kind == "bool":
+                options.add_argument(flag, action="store_true")
+            elif kind in _READERS and setting.default is dataclasses.MISSING:
+                options.add_argument(flag, type=_READERS[kind], required=True)
+            elif kind in _READERS:
+                options.add_argument(flag, type=_READERS[kind], default=setting.default, help="default: %(default)s")
+    return parser
+
+
+def _add_source_options(options: argparse.ArgumentParser) -> None:
+    place = options.add_mutually_exclusive_group(required=True)
+    place.add_argument("--folder", help="read the Parquet files that arrive in this folder")
+    place.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka brokers")
+    options.add_argument("--topic", help="the topic to read")
+    options.add_argument("--partitions", type=int, help="the Kafka topic's number of partitions, to start at offsets")
+    options.add_argument("--start", help="earliest, latest, time:EPOCH_MS, offsets:0=17,1=40 or group:NAME")
+    options.add_argument("--commits", help="the table of consumer groups' commits, to start at a group")
+    options.add_argument("--until-caught-up", action="store_true", help="stop after the input that is there now")
+    options.add_argument("--restarts", type=int, default=4, help="how often a failed job is started again")
+
+
+def build_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
+    """The job that parsed arguments describe."""
+    job_class, schema = JOBS[arguments.command]
+    given = vars(arguments)
+    settings = {setting.name: given[setting.name] for setting in dataclasses.fields(job_class) if setting.name in given}
+    if arguments.start:
+        settings["start_at"] = _start_position(spark, arguments.start, arguments.commits)
+    return job_class(source=_source(arguments, schema), **settings)
+
+
+def _source(arguments: argparse.Namespace, schema: str) -> Source:
+    if arguments.folder:
+        files = ParquetSource(arguments.folder, schema)
+        return FolderTopic(files, arguments.topic) if schema == schemas.LOG else files
+    if not arguments.topic:
+        raise SystemExit("--kafka needs --topic")
+    return KafkaTopic(arguments.kafka, arguments.topic, arguments.partitions)
+
+
+def _start_position(spark: SparkSession, text: str, commits: str | None) -> StartPosition:
+    match text.split(":", 1):
+        case ["earliest"]:
+            return Earliest()
+        case ["latest"]:
+            return Latest()
+        case ["time", epoch_ms]:
+            return AtTime(int(epoch_ms))
+        case ["offsets", pairs]:
+            return AtOffsets(dict(map(int, pair.split("=")) for pair in pairs.split(",")))
+        case ["group", name] if commits:
+            return AtGroup(name, ParquetSource(commits, schemas.TABLES["group_offsets"]).stored(spark))
+        case ["group", _]:
+            raise SystemExit("starting at a group needs --commits")
+    raise SystemExit(f"unknown start position {text!r}")
+
+
+def _summary(described: object) -> str:
+    return " ".join(described.__doc__.split("\n\n")[0].replace("``", "").split())
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    arguments = build_parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, plan in all_plans().items():
+            print(f"{name:28}{_summary(plan)}")
+        return
+
+    spark = SparkSession.getActiveSession() or build_session(f"millrace {arguments.command}", arguments.local_cores)
+    if arguments.command != "query":
+        job = build_job(spark, arguments)
+        supervise(lambda: job.start(spark, arguments.until_caught_up), arguments.restarts)
+        return
+
+    result = all_plans()[arguments.name](spark, arguments.data)
+    if arguments.output:
+        result.write.mode("errorifexists").parquet(arguments.output)
+    else:
+        result.show(truncate=False)

@@ -9,13 +9,14 @@ from millrace.functions.binding import let
 from millrace.functions.maps import TEXT_MAP, has_unique_names
 from millrace.functions.text import utf8_text
 
-_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_STRING = r""""[^"\\]*(?:\\.[^"\\]*)*+"|'[^'\\]*(?:\\.[^'\\]*)*+'"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Each match resumes where the last ended and steps over whole strings, so digits in a string stay as they are.
-_NEXT_NUMBER_MEMBER = rf'\G((?>[^"]*{_STRING})+?\s*:\s*)({_NUMBER})'
+_NEXT_NUMBER_MEMBER = rf"""\G((?>[^"':]*(?:{_STRING}|:))+?(?<=:)\s*)({_NUMBER})"""
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "true",
+    "allowUnquotedFieldNames": "true",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
@@ -34,10 +35,11 @@ def parse_object(payload: Column, shape: str) -> Column:
     """Parse text or UTF-8 bytes that hold exactly one JSON object; null if they hold anything else.
 
     ``shape`` is a struct or map type whose leaves are strings. Scalars keep their spelling.
+    Single quotes and unquoted names are tolerated, since some senders write them.
     """
     # The frame exposes text after the object, which the parser would otherwise never look at.
     framed = F.concat(F.lit('{"found":['), quote_numbers(utf8_text(payload)), F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"found array<{shape}>, closed boolean, unreadable string", _STANDARD_JSON)
+    frame = F.from_json(framed, f"found array<{shape}>, closed boolean, unreadable string", _PARSER_OPTIONS)
     return let(frame, lambda f: F.when(f["unreadable"].isNull() & f["closed"] & (F.size(f["found"]) == 1), f["found"][0]))
 
 

@@ -16,7 +16,8 @@ from millrace.operators.json_rows import decode_rows, unkeyed_records
 from millrace.operators.rejects import accepted
 from millrace.sources.schemas import FLIGHT_REPORTS
 from millrace.streaming.batches import Batch
-from millrace.streaming.sinks import Sink, record_sink
+from millrace.streaming.sinks import Sink, as_sink
+from millrace.streaming.targets import RecordLog
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,7 +43,7 @@ class DailyAltitudeJob(FanOutJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # State advances only as the batch is computed, and a sink that has the batch already wouldn't compute it.
         rows.count()
-        self.write_targets(rows.sparkSession, batch, output=partial(record_sink(self.output).write, rows, batch))
+        self.write_targets(rows.sparkSession, batch, output=partial(as_sink(self.output, RecordLog).write, rows, batch))
 
 
 def last_published_altitudes(records: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from millrace.operators.rejects import accepted, shed_payloads
 from millrace.operators.skew import lookup
 from millrace.sources.positions import AtTime, Latest, StartPosition
 from millrace.streaming.batches import Batch, for_each_batch
-from millrace.streaming.sinks import Console, Sink, record_sink
+from millrace.streaming.sinks import Console, Sink, as_sink
 from millrace.streaming.tables import BatchTable
-from millrace.streaming.targets import CellStore, Quarantine
+from millrace.streaming.targets import CellStore, Quarantine, RecordLog
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,7 +42,7 @@ class SqlPublishJob(Job):
         return unkeyed_records(query_as_table(accepted(decode_rows(stream, self.schema)), self.table_name, self.statement))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stream, record_sink(self.output).write)
+        return for_each_batch(stream, as_sink(self.output, RecordLog).write)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -157,4 +157,4 @@ class MetricUpsertPublishJob(MetricStoreJob):
         requests = metrics.select(*COORDINATES, F.col("id").alias("row_key"))
         stored = typed_rows(self.cells.read_keys(requests.select("row_key")), METRIC_SCHEMA, self.family)
         texts = stored.select("row_key", F.lit(None).cast("string").alias("record_key"), record_json(*METRIC_FIELDS).alias("record_json"))
-        record_sink(self.output).write(lookup(requests, texts, ["row_key"], COORDINATES), batch)
+        as_sink(self.output, RecordLog).write(lookup(requests, texts, ["row_key"], COORDINATES), batch)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.base import FanOutJob, folder_name
-from millrace.operators.cells import DEFAULT_FAMILY, stored_rows
+from millrace.operators.cells import DEFAULT_FAMILY, family_writes, stored_rows
 from millrace.operators.changelog import changelog_records, enrich_with_stored_rows
 from millrace.operators.changes import KEY_COLUMN, judge_changes, valid_changes
 from millrace.operators.documents import DEFAULT_FIELDS, checked_fields, index_actions
@@ -19,7 +19,7 @@ from millrace.operators.rejects import REASON, accepted, shed_payloads
 from millrace.operators.routing import route_changes
 from millrace.sources.schemas import LOG_COLUMNS
 from millrace.streaming.batches import Batch
-from millrace.streaming.sinks import Sink
+from millrace.streaming.sinks import Sink, as_sink
 from millrace.streaming.tables import BatchTable
 from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, Quarantine, RefusedUpdates
 
@@ -32,7 +32,7 @@ _JUDGED_COLUMNS = (*LOG_COLUMNS, "op_type", "image", "row_key", REASON)
 class ReplicationJob(FanOutJob):
     """Replicates inserts, updates and deletes into a wide-column store, a search index and a changelog.
 
-    Any of the three targets may be left out. Rejected records go to ``quarantine`` and, if the job
+    Each target is the path of a table or a sink for a service, and any may be left out. Rejected records go to ``quarantine`` and, if the job
     is ``strict``, stop it before their batch reaches a target. Updates that the index skips for want
     of a document are reported at ``missing_documents``. ``enriched`` receives, for each change, its
     whole stored row once its batch is applied. The changelog's ``op_time`` is the record's
@@ -40,8 +40,8 @@ class ReplicationJob(FanOutJob):
     """
 
     quarantine: str
-    store: str | None = None
-    index: str | None = None
+    store: str | Sink | None = None
+    index: str | Sink | None = None
     changelog: str | Sink | None = None
     missing_documents: str | None = None
     enriched: str | None = None
@@ -54,10 +54,10 @@ class ReplicationJob(FanOutJob):
 
     def __post_init__(self) -> None:
         checked_fields(self.index_fields)
-        if self.missing_documents and not self.index:
-            raise ValueError("reporting missing documents needs an index")
-        if self.enriched and not self.store:
-            raise ValueError("enriching changes needs a store")
+        if self.missing_documents and not isinstance(self.index, str):
+            raise ValueError("reporting missing documents needs an index at a path")
+        if self.enriched and not isinstance(self.store, str):
+            raise ValueError("enriching changes needs a store at a path")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shed_payloads(judge_changes(stream, self.key_columns).select(*_JUDGED_COLUMNS))
@@ -76,10 +76,11 @@ class ReplicationJob(FanOutJob):
             self.write_targets(spark, batch, enriched=partial(self._enrich, changes, batch))
 
     def _upsert_cells(self, changes: DataFrame, batch: Batch) -> None:
-        CellStore(self.store).apply_changes(changes, self.family, batch)
+        as_sink(self.store, CellStore).write(family_writes(changes, self.family), batch)
 
     def _apply_actions(self, changes: DataFrame, batch: Batch) -> None:
-        DocumentIndex(self.index, self.index_fields).apply_actions(index_actions(changes, self.index_fields), batch)
+        index = as_sink(self.index, partial(DocumentIndex, fields=self.index_fields))
+        index.write(index_actions(changes, self.index_fields), batch)
 
     def _report_missing_documents(self, changes: DataFrame, batch: Batch) -> None:
         refused = DocumentIndex(self.index, self.index_fields).refused(index_actions(changes, self.index_fields), batch)
@@ -87,8 +88,7 @@ class ReplicationJob(FanOutJob):
 
     def _publish_changelog(self, changes: DataFrame, batch: Batch) -> None:
         clock = F.current_timestamp() if self.wall_clock else None
-        sink = Changelog(self.changelog) if isinstance(self.changelog, str) else self.changelog
-        sink.write(changelog_records(changes, self.key_columns, clock), batch)
+        as_sink(self.changelog, Changelog).write(changelog_records(changes, self.key_columns, clock), batch)
 
     def _enrich(self, changes: DataFrame, batch: Batch) -> None:
         cells = CellStore(self.store).read_keys(changes.select("row_key"))
@@ -123,11 +123,11 @@ class RoutedReplicationJob(FanOutJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark, changes = rows.sparkSession, accepted(rows)
         self.write_targets(spark, batch, quarantine=partial(Quarantine(self.quarantine).write, rows, batch))
-        writes = {
-            name: partial(self.store(name).apply_changes, changes.where(F.col("target_name") == name), self.family, batch)
-            for name in _target_names(changes)
-        }
-        self.write_targets(spark, batch, **writes)
+        self.write_targets(spark, batch, **{name: partial(self._upsert, name, changes, batch) for name in _target_names(changes)})
+
+    def _upsert(self, target_name: str, changes: DataFrame, batch: Batch) -> None:
+        own = changes.where(F.col("target_name") == target_name)
+        self.store(target_name).write(family_writes(own, self.family), batch)
 
 
 @dataclass(frozen=True, kw_only=True)

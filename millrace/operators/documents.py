@@ -100,15 +100,33 @@ def merge_states(states: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, per:
 
 
 def current_documents(states: DataFrame, *keep: str) -> DataFrame:
-    """The ``doc`` of every merged state that was ever created: its replacement plus later updates."""
-    later = F.map_filter("updates", lambda _, update: update["seq"] > F.col("replaced_at"))
-    return (
-        states.where(F.col("replaced_at").isNotNull())
-        .withColumn("later", F.transform_values(later, lambda _, update: update["value"]))
-        .select("doc_id", *keep, overlay(F.col("replacement"), F.col("later")).alias("doc"))
+    """The ``doc`` of every merged state that was ever created."""
+    return _with_net_fields(states.where(F.col("replaced_at").isNotNull())).select("doc_id", *keep, "doc")
+
+
+def net_actions(actions: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+    """One action per document with the effect of all its actions, and the coordinates of the last.
+
+    Net actions can be sent in any order and any number of times, and a hot document costs one.
+    """
+    replaced_at = F.col("replaced_at")
+    last = F.greatest(replaced_at, F.array_max(F.map_values("updates")["seq"]))
+    return _with_net_fields(merge_states(action_states(actions), fields)).select(
+        last["tiebreak"].alias("log_partition"),
+        last["position"].alias("log_offset"),
+        "doc_id",
+        F.when(replaced_at.isNotNull(), "index").otherwise("update").alias("action"),
+        "doc",
     )
 
 
+def _with_net_fields(states: DataFrame) -> DataFrame:
+    """Add ``doc`` to merged states: the last replacement, if any, with the updates that came after it."""
+    since = F.coalesce("replaced_at", initial_seq())
+    later = F.transform_values(F.map_filter("updates", lambda _, update: update["seq"] > since), lambda _, update: update["value"])
+    return states.withColumn("later", later).withColumn("doc", overlay(or_empty(F.col("replacement")), F.col("later")))
+
+
 def apply_actions(actions: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, per: Sequence[str] = ()) -> DataFrame:
     """The documents that actions leave in an empty index, or in one for each value of the ``per`` columns."""
     return current_documents(merge_states(action_states(actions, *per), fields, per), *per)

@@ -62,4 +62,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select(F.inline(F.array(F.lit(None).cast(fields))))
+    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")

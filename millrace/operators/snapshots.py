@@ -8,17 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import sorted_json
-from millrace.functions.maps import collect_map
+from millrace.functions.maps import collect_map, map_of, overlay
+from millrace.functions.text import NULL_MARK
 from millrace.functions.times import day_of
 from millrace.operators.cells import cell_writes
-from millrace.operators.changes import DELETE, INSERT, UPDATE, is_op, source_position
+from millrace.operators.changes import DELETE, DELETE_FLAG, INSERT, UPDATE, is_op, source_position
 from millrace.operators.frames import LOG_ORDER, log_seq
 from millrace.operators.rejects import reject_where
 
 
-def snapshot(changes: DataFrame) -> DataFrame:
-    """The cells that valid changes leave when applied in log order."""
-    writes = cell_writes(changes, *LOG_ORDER)
+def snapshot(changes: DataFrame, revive_on_insert: bool = False) -> DataFrame:
+    """The cells that valid changes leave when applied in log order.
+
+    A row's delete flag stays for good, unless ``revive_on_insert`` lets a later insert clear it.
+    """
+    if not revive_on_insert:
+        return _last_values(cell_writes(changes, *LOG_ORDER))
+    image = F.col("image")
+    cleared = overlay(map_of({DELETE_FLAG: F.lit(NULL_MARK)}), image)
+    cells = snapshot(changes.withColumn("image", F.when(is_op(INSERT), cleared).otherwise(image)))
+    return cells.where((F.col("qualifier") != DELETE_FLAG) | (F.col("cell_value") != NULL_MARK))
+
+
+def _last_values(writes: DataFrame) -> DataFrame:
     return writes.groupBy("row_key", "qualifier").agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
 
 

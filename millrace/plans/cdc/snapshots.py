@@ -31,6 +31,11 @@ def cdc_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot(read_changes(spark, data_dir))
 
 
+def cdc_revived_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table without the delete flags that a later insert has overtaken, as the index sees them."""
+    return snapshots.snapshot(read_changes(spark, data_dir), revive_on_insert=True)
+
+
 def cdc_snapshot_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table in the source's commit order; changes without a position are quarantined."""
     judged = snapshots.require_position(judge_changes(read_payloads(spark, data_dir, "change_log")))

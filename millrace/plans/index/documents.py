@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.json_text import sorted_json
 from millrace.operators import bulk, documents
 from millrace.operators.cells import DEFAULT_FAMILY
 from millrace.operators.changes import DELETE_FLAG
@@ -31,6 +32,12 @@ def cdc_index_state(spark: SparkSession, data_dir: str, fields: Sequence[str] =
     )
 
 
+def index_net_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one action per document that catches an index up with the whole log, in whatever order it is sent."""
+    actions = documents.net_actions(index_actions(read_changes(spark, data_dir)))
+    return actions.select(*COORDINATES, "doc_id", "action", sorted_json(F.col("doc")).alias("doc_json"))
+
+
 def index_missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates and deletes that the index would refuse because their document isn't there yet."""
     actions = materialize(index_actions(read_changes(spark, data_dir)).drop("doc"), "actions")

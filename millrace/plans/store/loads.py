@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.loading import DelimitedLoadJob, StudentLoadJob
-from millrace.operators.cells import current_cells, require_key, typed_cells
+from millrace.operators.cells import current_cells, require_key, typed_cells, typed_rows
 from millrace.operators.frames import log_seq, seq
 from millrace.operators.loaders import POSITIONAL_QUALIFIERS, judge_whole_rows, whole_row_cells
 from millrace.operators.metrics import decode_metrics
@@ -18,17 +18,18 @@ from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_payloads, read_table
 from millrace.streaming.targets import CellStore
 
+CHECK_SCHEMA = "seq_no string, attempts int, bytes_read bigint, score float, exposure double, remark string"
 CHECK_COLUMNS = ("seq_no", "attempts", "bytes_read", "score", "exposure", "remark")
 
 
 def store_typed_load(spark: SparkSession, data_dir: str, columns: Sequence[str] = CHECK_COLUMNS) -> DataFrame:
     """Upsert archived checks as binary cells under their ``seq_no``; a null keeps the older cell."""
-    folder = scratch_folder(spark, "typed-load")
-    judged = require_key(read_table(spark, data_dir, "archive_rows"), "seq_no")
-    store = CellStore(f"{folder}/store", "binary")
-    store.load(typed_cells(accepted(judged), "seq_no", columns, seq(F.col("archive_id"))))
-    save_table(rejected(judged), f"{folder}/quarantine")
-    return _in_hex(store.read(spark))
+    return _in_hex(_load_checks(spark, data_dir, columns))
+
+
+def store_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the binary cells of loaded checks back as one typed row per key, for analysts."""
+    return typed_rows(_load_checks(spark, data_dir, CHECK_COLUMNS), CHECK_SCHEMA)
 
 
 def store_mapped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +59,14 @@ def store_delimited_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.cells.read(spark).select("row_key", "qualifier", "cell_value", F.col("seq.position").isNotNull().alias("loaded"))
 
 
+def _load_checks(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    folder = scratch_folder(spark, "typed-load")
+    judged = require_key(read_table(spark, data_dir, "archive_rows"), "seq_no")
+    store = CellStore(f"{folder}/store", "binary")
+    store.load(typed_cells(accepted(judged), "seq_no", columns, seq(F.col("archive_id"))))
+    save_table(rejected(judged), f"{folder}/quarantine")
+    return store.read(spark)
+
+
 def _in_hex(cells: DataFrame) -> DataFrame:
     return cells.select("row_key", "qualifier", F.hex("cell_value").alias("value_hex"))

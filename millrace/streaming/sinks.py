@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.streaming.batches import Batch
-from millrace.streaming.targets import RecordLog
 
 
 class Sink(Protocol):
@@ -70,6 +69,6 @@ class KafkaSink:
         Connector("kafka", {"kafka.bootstrap.servers": self.servers, **self.options}).write(self.messages(rows), batch)
 
 
-def record_sink(target: str | Sink) -> Sink:
-    """A sink for key and value pairs: the one given, or a table at the given path."""
-    return RecordLog(target) if isinstance(target, str) else target
+def as_sink(target: str | Sink, table_at: Callable[[str], Sink]) -> Sink:
+    """The sink that a job's setting names: itself, or a table at its path."""
+    return table_at(target) if isinstance(target, str) else target

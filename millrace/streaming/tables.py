@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.files import Files, escape_glob
-from millrace.operators.frames import column, no_rows
+from millrace.operators.frames import column, no_rows, quoted
 from millrace.streaming.batches import Batch
 
 INITIAL_LOAD = Batch("initial", -1)
@@ -59,10 +59,7 @@ class BatchTable:
 
     def read_parts(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
         """The rows as they lie in the files."""
-        paths = [escape_glob(folder.path) for folder in self._current(Files(spark, self.path), before)]
-        if not paths:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return self._rows(spark, self._current(Files(spark, self.path), before))
 
     def unused_folders(self, spark: SparkSession) -> list[str]:
         """The folders that a retention policy may expire: neither readers nor a restarted writer need them."""
@@ -74,10 +71,15 @@ class BatchTable:
         needed = {*current, *self._current(files, Batch(newest.stream, newest.last - 1))}
         return sorted(folder.path for folder in self._folders(files) if folder.last <= newest.last and folder not in needed)
 
+    def _rows(self, spark: SparkSession, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*[escape_glob(folder.path) for folder in folders])
+
     def _save(self, rows: DataFrame, batch: Batch, batches_covered: int) -> None:
         version = batch.number + 1
         name = f"v{version:09d}-from{version - batches_covered + 1}-{batch.stream}-{uuid.uuid4().hex[:8]}"
-        writer = rows.select(*map(column, self.schema.names)).write.mode("errorifexists")
+        writer = rows.select(*map(quoted, self.schema.names)).write.mode("errorifexists")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
 
     def _folders(self, files: Files) -> list[_Folder]:
@@ -114,7 +116,7 @@ class MergeTable(BatchTable):
         self.fan_in = fan_in
 
     def load(self, rows: DataFrame) -> None:
-        """Give the table its content from before the stream. Only the first load counts."""
+        """Give the table its content from before the stream, already merged. Only the first load counts."""
         super().write(rows.select(*[column(field.name).cast(field.dataType) for field in self.schema]), INITIAL_LOAD)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
@@ -124,16 +126,18 @@ class MergeTable(BatchTable):
         version, covered = batch.number + 1, 1
         while version and version % (covered * self.fan_in) == 0:
             covered *= self.fan_in
-        rows = rows.select(*map(column, self.schema.names))
+        rows = rows.select(*map(quoted, self.schema.names))
         if covered > 1:
             earlier = [folder for folder in self._current(Files(spark, self.path), batch) if folder.last > version - covered]
             if earlier:
-                rows = rows.unionByName(spark.read.schema(self.schema).parquet(*[escape_glob(folder.path) for folder in earlier]))
+                rows = rows.unionByName(self._rows(spark, earlier))
                 covered = version - earlier[-1].first + 1
         self._save(self.merge(rows), batch, covered)
 
     def read(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
-        return self.merge(self.read_parts(spark, before))
+        folders = self._current(Files(spark, self.path), before)
+        rows = self._rows(spark, folders)
+        return self.merge(rows).select(*map(quoted, self.schema.names)) if len(folders) > 1 else rows
 
     def read_keys(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
         """The merged rows that match ``keys``. The rest of the table is dropped before it is merged."""

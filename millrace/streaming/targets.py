@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import documents
-from millrace.operators.cells import CELL, cell_writes
-from millrace.operators.frames import SEQ_TYPE, initial_seq, latest, log_seq
+from millrace.operators.cells import CELL
+from millrace.operators.frames import SEQ_TYPE, initial_seq, latest
 from millrace.operators.rejects import REASON, rejected
 from millrace.sources.schemas import LOG, RECORDS
 from millrace.streaming.batches import Batch
@@ -46,10 +46,6 @@ class CellStore(MergeTable):
         """Start from existing current cells, which any write beats."""
         self.load(cells.withColumn("seq", initial_seq()))
 
-    def apply_changes(self, changes: DataFrame, family: str, batch: Batch) -> None:
-        """Upsert the cells that a batch of valid changes writes."""
-        self.write(cell_writes(changes, F.lit(family).alias("cell_family"), log_seq().alias("seq")), batch)
-
 
 class DocumentIndex(MergeTable):
     """A search index with a fixed list of fields, in which documents are replaced or partly updated."""
@@ -62,9 +58,9 @@ class DocumentIndex(MergeTable):
         """Start from existing documents, given as ``doc_id`` and ``doc_json`` with any fields."""
         self.load(documents.initial_states(documents.parse_documents(exported)))
 
-    def apply_actions(self, actions: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
         """Apply a batch of index actions."""
-        self.write(documents.action_states(actions), batch)
+        super().write(documents.action_states(rows), batch)
 
     def refused(self, actions: DataFrame, batch: Batch) -> DataFrame:
         """The updates of a cached batch that find no document. Batches must come in log order."""
