@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside one expression."""
+"""Using an intermediate value several times inside one expression, while computing it once."""
 
 from __future__ import annotations
 
@@ -9,5 +9,10 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` refers to it."""
+    """What ``body`` makes of a value."""
     return F.transform(F.array(value), body)[0]
+
+
+def keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """A value if it passes a test, otherwise null. Unlike ``let``, this doesn't copy nested values."""
+    return F.get(F.filter(F.array(value), test), 0)

@@ -15,6 +15,11 @@ def map_of(entries: Mapping[str, Column]) -> Column:
     return F.create_map(*[part for name, value in entries.items() for part in (F.lit(name), value)])
 
 
+def entry(name: Column | str, value: Column) -> Column:
+    """One pair of a map's list of entries."""
+    return F.struct(F.lit(name).alias("key"), value.alias("value"))
+
+
 def or_empty(texts: Column) -> Column:
     """A map of texts, with an empty map in place of null."""
     return F.coalesce(texts, F.create_map().cast(TEXT_MAP))

@@ -21,7 +21,9 @@ def has_text(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether a value is null, empty or only white space. No-break spaces aren't white space."""
-    return text.isNull() | text.rlike(r"\A\p{javaWhitespace}*+\z")
+    # There is no white space in this range of characters, so two comparisons spare most values the regex.
+    starts_visibly = text.between("!", "\u167f")
+    return text.isNull() | (~starts_visibly & text.rlike(r"\A\p{javaWhitespace}*+\z"))
 
 
 def mark_blank(text: Column) -> Column:

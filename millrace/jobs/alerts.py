@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from millrace.operators.failures import match_failure_stream
 from millrace.operators.metric_models import SCORE_THRESHOLD, observations, score_spikes
 from millrace.operators.metrics import metric_events
 from millrace.sources.parquet import ParquetSource
-from millrace.streaming.batches import Batch
+from millrace.streaming.batches import STATE_SETTINGS, Batch
 from millrace.streaming.tables import BatchTable
 
 
@@ -56,6 +58,9 @@ class FailureMatchJob(Job):
     within_seconds: int = 600
     lateness: str = "1 day"
 
+    # An inner join has nothing to emit when only the watermark moves, so old state can wait for the next batch.
+    spark_settings: ClassVar[Mapping[str, str]] = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return match_failure_stream(self.failures.stream(stream.sparkSession), valid_changes(stream), self.within_seconds, self.lateness)
 

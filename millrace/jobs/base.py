@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -12,9 +12,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.operators.rejects import accepted
 from millrace.sources.positions import Earliest, StartPosition
+from millrace.sources.schemas import LOG
 from millrace.sources.topics import Source
-from millrace.streaming.batches import Batch, cached, for_each_batch, run_together, start_query
+from millrace.streaming.batches import STATE_SETTINGS, Batch, cached, for_each_batch, run_together, start_query
+from millrace.streaming.targets import GroupCommits, Quarantine
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -30,11 +33,16 @@ class Job(ABC):
     start_at: StartPosition = Earliest()
     interval: str = "10 seconds"
 
+    # What the job expects in a folder of files, and the settings that its query runs with.
+    record_schema: ClassVar[str] = LOG
+    spark_settings: ClassVar[Mapping[str, str]] = STATE_SETTINGS
+
     def start(self, spark: SparkSession, until_caught_up: bool = False) -> StreamingQuery:
         """Start in the background; with ``until_caught_up``, stop after the input that is there now."""
         folder = f"{self.progress}/{folder_name(self.source.name or 'all-topics')}"
         stream = self.prepare(self.source.subscribe(spark, self.first_position(), folder))
-        return start_query(spark, self.writer(stream), f"{folder}/checkpoint", None if until_caught_up else self.interval)
+        interval = None if until_caught_up else self.interval
+        return start_query(spark, self.writer(stream), f"{folder}/checkpoint", interval, self.spark_settings)
 
     def catch_up(self, spark: SparkSession) -> None:
         """Process the input that is there now and return."""
@@ -87,6 +95,49 @@ class FanOutJob(Job):
             self.apply(rows, batch)
 
 
+@dataclass(frozen=True, kw_only=True)
+class ValidatingJob(FanOutJob):
+    """A job that judges every record and sets the rejected ones aside at ``quarantine``.
+
+    If the job is ``strict``, a rejected record stops it before its batch reaches any other target.
+    """
+
+    quarantine: str
+    strict: bool = False
+
+    @abstractmethod
+    def apply_accepted(self, rows: DataFrame, batch: Batch) -> None:
+        """Write the accepted records of a batch."""
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        # This write comes first and alone, which also fills the cache for all the others.
+        quarantine = Quarantine(self.quarantine, self.record_schema, self.strict)
+        self.write_targets(rows.sparkSession, batch, quarantine=partial(quarantine.write, rows, batch))
+        self.apply_accepted(accepted(rows), batch)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ConsumerJob(ValidatingJob):
+    """A validating job on a topic that can report its progress as the consumer ``group``.
+
+    Once a batch has reached all targets, its offsets are appended to the table at ``commits``. From
+    there the job's lag can be measured and a successor can start. Batches must come in log order.
+    """
+
+    group: str | None = None
+    commits: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.group and not self.commits:
+            raise ValueError("a consumer group needs a table for its commits")
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        super().apply(rows, batch)
+        if self.group:
+            commits = GroupCommits(self.commits, self.group)
+            self.write_targets(rows.sparkSession, batch, commits=partial(commits.write, rows, batch))
+
+
 def folder_name(name: str) -> str:
     """Any name as one safe, visible path segment; different names give different segments."""
     escaped = quote(name, safe="")

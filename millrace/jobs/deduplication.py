@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,8 @@ from millrace.operators.changelog import merge_record_writes, read_records, reco
 from millrace.operators.changes import KEY_COLUMN, source_position, valid_changes
 from millrace.operators.frames import COORDINATES, SEQ_TYPE
 from millrace.operators.resends import CHANGE_IDENTITY, first_deliveries, seen_among
-from millrace.sources.schemas import LOG, LOG_COLUMNS
+from millrace.sources.schemas import LOG, LOG_COLUMNS, RECORDS
+from millrace.sources.topics import as_records
 from millrace.streaming.batches import Batch, cached
 from millrace.streaming.tables import BatchTable, MergeTable
 
@@ -56,6 +58,8 @@ class ChangelogConsumerJob(FanOutJob):
     table: str
     ledger: str
 
+    record_schema: ClassVar[str] = RECORDS
+
     @property
     def cells(self) -> MergeTable:
         """The consumer's table."""
@@ -63,7 +67,7 @@ class ChangelogConsumerJob(FanOutJob):
         return MergeTable(self.table, schema, merge_record_writes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return read_records(stream)
+        return read_records(as_records(stream))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession

@@ -61,7 +61,7 @@ class ClockedJob(FanOutJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         clocks = MergeTable(self.clocks, event_time.CLOCK_SCHEMA, event_time.partition_clocks)
-        clocked = event_time.with_clock(rows, clocks.read(spark, before=batch))
+        clocked = event_time.with_clock(rows, clocks.read_parts(spark, before=batch))
         self.write_targets(spark, batch, clocks=partial(clocks.write, rows, batch), output=partial(self.apply_clocked, clocked, batch))
 
 

@@ -32,6 +32,7 @@ class DailyAltitudeJob(FanOutJob):
     numeric: bool = False
     lateness: str | None = None
 
+    record_schema: ClassVar[str] = FLIGHT_REPORTS
     output_mode: ClassVar[str] = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:

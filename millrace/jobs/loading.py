@@ -5,58 +5,59 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from millrace.jobs.base import FanOutJob
+from millrace.jobs.base import ValidatingJob
 from millrace.operators import loaders
 from millrace.operators.cells import DEFAULT_FAMILY
-from millrace.operators.rejects import accepted, shed_payloads
+from millrace.operators.rejects import shed_payloads
 from millrace.sources.schemas import NUMBERED_TEXT
+from millrace.sources.topics import as_numbered_text
 from millrace.streaming.batches import Batch
-from millrace.streaming.targets import CellStore, Quarantine
+from millrace.streaming.targets import CellStore
 
 
 @dataclass(frozen=True, kw_only=True)
-class StudentLoadJob(FanOutJob):
+class StudentLoadJob(ValidatingJob):
     """Upserts JSON student records by their id into a ``family`` of ``store``, as binary cells."""
 
     store: str
-    quarantine: str
     family: str = DEFAULT_FAMILY
 
+    record_schema: ClassVar[str] = NUMBERED_TEXT
+
     @property
     def cells(self) -> CellStore:
         return CellStore(self.store, "binary")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return shed_payloads(loaders.judge_students(stream), ["body"])
+        return shed_payloads(loaders.judge_students(as_numbered_text(stream)), ["body"])
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark = rows.sparkSession
-        self.write_targets(spark, batch, quarantine=partial(Quarantine(self.quarantine, NUMBERED_TEXT).write, rows, batch))
-        self.write_targets(spark, batch, store=partial(self.cells.write, loaders.student_cells(accepted(rows), self.family), batch))
+    def apply_accepted(self, students: DataFrame, batch: Batch) -> None:
+        cells = loaders.student_cells(students, self.family)
+        self.write_targets(students.sparkSession, batch, store=partial(self.cells.write, cells, batch))
 
 
 @dataclass(frozen=True, kw_only=True)
-class DelimitedLoadJob(FanOutJob):
+class DelimitedLoadJob(ValidatingJob):
     """Upserts lines of a key and one field per qualifier into a ``family`` of ``store``, as text cells."""
 
     store: str
-    quarantine: str
     family: str = "cf1"
     qualifiers: Sequence[str] = loaders.POSITIONAL_QUALIFIERS
     delimiter: str = ","
 
+    record_schema: ClassVar[str] = NUMBERED_TEXT
+
     @property
     def cells(self) -> CellStore:
         return CellStore(self.store)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return shed_payloads(loaders.judge_lines(stream, self.qualifiers, self.delimiter), ["body"])
+        return shed_payloads(loaders.judge_lines(as_numbered_text(stream), self.qualifiers, self.delimiter), ["body"])
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark = rows.sparkSession
-        self.write_targets(spark, batch, quarantine=partial(Quarantine(self.quarantine, NUMBERED_TEXT).write, rows, batch))
-        cells = loaders.line_cells(accepted(rows), self.family, self.qualifiers)
-        self.write_targets(spark, batch, store=partial(self.cells.write, cells, batch))
+    def apply_accepted(self, lines: DataFrame, batch: Batch) -> None:
+        cells = loaders.line_cells(lines, self.family, self.qualifiers)
+        self.write_targets(lines.sparkSession, batch, store=partial(self.cells.write, cells, batch))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.json_text import record_json
-from millrace.jobs.base import FanOutJob, Job
+from millrace.jobs.base import ConsumerJob, Job
 from millrace.operators.cells import DEFAULT_FAMILY, require_key, typed_cells, typed_rows
 from millrace.operators.frames import COORDINATES, log_seq
 from millrace.operators.json_rows import decode_rows, json_document, query_as_table, unkeyed_records
@@ -22,7 +22,7 @@ from millrace.sources.positions import AtTime, Latest, StartPosition
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.sinks import Console, Sink, as_sink
 from millrace.streaming.tables import BatchTable
-from millrace.streaming.targets import CellStore, Quarantine, RecordLog
+from millrace.streaming.targets import CellStore, DocumentLog, RecordLog
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -46,11 +46,10 @@ class SqlPublishJob(Job):
 
 
 @dataclass(frozen=True, kw_only=True)
-class MetricTailJob(FanOutJob):
+class MetricTailJob(ConsumerJob):
     """Follows a metric topic, by default from its end, and appends each interval's metrics to ``output`` as a batch."""
 
     output: str
-    quarantine: str
     start_at: StartPosition = Latest()
     console: Sink | None = None
 
@@ -62,13 +61,12 @@ class MetricTailJob(FanOutJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shed_payloads(decode_metrics(stream))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark, metrics = rows.sparkSession, accepted(rows)
-        self.write_targets(spark, batch, quarantine=partial(Quarantine(self.quarantine).write, rows, batch))
-        writes = {"output": partial(self.metrics.write, metrics.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch)}
+    def apply_accepted(self, metrics: DataFrame, batch: Batch) -> None:
+        numbered = metrics.withColumn("batch_no", F.lit(batch.number).cast("bigint"))
+        writes = {"output": partial(self.metrics.write, numbered, batch)}
         if self.console:
             writes["console"] = partial(self.console.write, metrics.select(*METRIC_FIELDS), batch)
-        self.write_targets(spark, batch, **writes)
+        self.write_targets(metrics.sparkSession, batch, **writes)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -89,18 +87,20 @@ class MetricReplayJob(MetricTailJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class MetricStoreJob(FanOutJob):
+class MetricStoreJob(ConsumerJob):
     """Increments metrics with SQL and upserts them by id into ``store`` as typed cells.
 
     A null member keeps the stored value. Undecodable and keyless records go to ``quarantine``.
     """
 
-    store: str
-    quarantine: str
+    store: str | Sink
     family: str = DEFAULT_FAMILY
 
     @property
     def cells(self) -> CellStore:
+        """The store, if it is a table at a path."""
+        if not isinstance(self.store, str):
+            raise TypeError("only a store at a path can be read back")
         return CellStore(self.store, "binary")
 
     def stored_metrics(self, spark: SparkSession) -> DataFrame:
@@ -110,47 +110,49 @@ class MetricStoreJob(FanOutJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return increment(shed_payloads(require_key(decode_metrics(stream), "id")))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.write_targets(rows.sparkSession, batch, quarantine=partial(Quarantine(self.quarantine).write, rows, batch))
-        self.apply_metrics(accepted(rows), batch)
-
-    def apply_metrics(self, metrics: DataFrame, batch: Batch) -> None:
-        """Write a batch's accepted metrics."""
+    def apply_accepted(self, metrics: DataFrame, batch: Batch) -> None:
         self.write_targets(metrics.sparkSession, batch, store=partial(self._upsert, metrics, batch))
 
     def _upsert(self, metrics: DataFrame, batch: Batch) -> None:
-        self.cells.write(typed_cells(metrics, "id", METRIC_FIELDS, log_seq(), self.family), batch)
+        store = as_sink(self.store, partial(CellStore, value_type="binary"))
+        store.write(typed_cells(metrics, "id", METRIC_FIELDS, log_seq(), self.family), batch)
 
 
 @dataclass(frozen=True, kw_only=True)
 class MetricDualSinkJob(MetricStoreJob):
     """Besides storing the incremented metrics, prints them and appends one document for each to ``index``."""
 
-    index: str
+    index: str | Sink
     index_fields: Sequence[str] = ("id", "num")
     console: Sink | None = Console()
     interval: str = "1 second"
 
-    @property
-    def documents(self) -> BatchTable:
-        return BatchTable(self.index, "id string, doc_json string")
-
-    def apply_metrics(self, metrics: DataFrame, batch: Batch) -> None:
-        documents = metrics.select("id", json_document(metrics, self.index_fields).alias("doc_json"))
-        writes = {"store": partial(self._upsert, metrics, batch), "index": partial(self.documents.write, documents, batch)}
+    def apply_accepted(self, metrics: DataFrame, batch: Batch) -> None:
+        writes = {"store": partial(self._upsert, metrics, batch), "index": partial(self._append, metrics, batch)}
         if self.console:
             writes["console"] = partial(self.console.write, metrics.select(*METRIC_FIELDS), batch)
         self.write_targets(metrics.sparkSession, batch, **writes)
 
+    def _append(self, metrics: DataFrame, batch: Batch) -> None:
+        # A document is named after its record, so a service that gets a batch twice doesn't keep it twice.
+        documents = metrics.select(
+            *COORDINATES,
+            "id",
+            F.concat_ws(":", "topic", *COORDINATES).alias("doc_id"),
+            json_document(metrics, self.index_fields).alias("doc_json"),
+        )
+        as_sink(self.index, DocumentLog).write(documents, batch)
+
 
 @dataclass(frozen=True, kw_only=True)
 class MetricUpsertPublishJob(MetricStoreJob):
     """After storing each batch, publishes to ``output`` the whole stored row once for every metric in it."""
 
+    store: str
     output: str | Sink
 
-    def apply_metrics(self, metrics: DataFrame, batch: Batch) -> None:
-        super().apply_metrics(metrics, batch)
+    def apply_accepted(self, metrics: DataFrame, batch: Batch) -> None:
+        super().apply_accepted(metrics, batch)
         self.write_targets(metrics.sparkSession, batch, output=partial(self._publish, metrics, batch))
 
     def _publish(self, metrics: DataFrame, batch: Batch) -> None:

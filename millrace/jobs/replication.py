@@ -8,38 +8,36 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.jobs.base import FanOutJob, folder_name
+from millrace.jobs.base import ConsumerJob, Job, folder_name
 from millrace.operators.cells import DEFAULT_FAMILY, family_writes, stored_rows
 from millrace.operators.changelog import changelog_records, enrich_with_stored_rows
 from millrace.operators.changes import KEY_COLUMN, judge_changes, valid_changes
 from millrace.operators.documents import DEFAULT_FIELDS, checked_fields, index_actions
 from millrace.operators.frames import COORDINATES, union_all
-from millrace.operators.rejects import REASON, accepted, shed_payloads
+from millrace.operators.rejects import REASON, shed_payloads
 from millrace.operators.routing import route_changes
+from millrace.scratch import materialize
+from millrace.sources.parquet import ParquetSource
 from millrace.sources.schemas import LOG_COLUMNS
-from millrace.streaming.batches import Batch
+from millrace.streaming.batches import Batch, cached, for_each_batch
 from millrace.streaming.sinks import Sink, as_sink
-from millrace.streaming.tables import BatchTable
-from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, Quarantine, RefusedUpdates
-
-ENRICHED_SCHEMA = "log_partition int, log_offset bigint, row_key string, found boolean, record_json string"
+from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, EnrichedChanges, RefusedUpdates
 
 _JUDGED_COLUMNS = (*LOG_COLUMNS, "op_type", "image", "row_key", REASON)
 
 
 @dataclass(frozen=True, kw_only=True)
-class ReplicationJob(FanOutJob):
+class ReplicationJob(ConsumerJob):
     """Replicates inserts, updates and deletes into a wide-column store, a search index and a changelog.
 
-    Each target is the path of a table or a sink for a service, and any may be left out. Rejected records go to ``quarantine`` and, if the job
-    is ``strict``, stop it before their batch reaches a target. Updates that the index skips for want
-    of a document are reported at ``missing_documents``. ``enriched`` receives, for each change, its
-    whole stored row once its batch is applied. The changelog's ``op_time`` is the record's
-    ``log_time``, or the time of processing with ``wall_clock``.
+    Each target is the path of a table or a sink for a service, and any may be left out. Updates
+    that the index skips for want of a document are reported at ``missing_documents``. ``enriched``
+    receives, for each change, its whole stored row once its batch is applied. The changelog's
+    ``op_time`` is the record's ``log_time``, or the time of processing with ``wall_clock``.
     """
 
-    quarantine: str
     store: str | Sink | None = None
     index: str | Sink | None = None
     changelog: str | Sink | None = None
@@ -49,10 +47,10 @@ class ReplicationJob(FanOutJob):
     family: str = DEFAULT_FAMILY
     index_fields: Sequence[str] = DEFAULT_FIELDS
     interval: str = "20 seconds"
-    strict: bool = False
     wall_clock: bool = False
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         checked_fields(self.index_fields)
         if self.missing_documents and not isinstance(self.index, str):
             raise ValueError("reporting missing documents needs an index at a path")
@@ -62,16 +60,16 @@ class ReplicationJob(FanOutJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shed_payloads(judge_changes(stream, self.key_columns).select(*_JUDGED_COLUMNS))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark, changes = rows.sparkSession, accepted(rows)
-        self.write_targets(spark, batch, quarantine=partial(Quarantine(self.quarantine, strict=self.strict).write, rows, batch))
+    def apply_accepted(self, changes: DataFrame, batch: Batch) -> None:
+        spark = changes.sparkSession
         writes = {
             "store": self._upsert_cells,
             "index": self._apply_actions,
             "missing_documents": self._report_missing_documents,
             "changelog": self._publish_changelog,
         }
-        self.write_targets(spark, batch, **{name: partial(write, changes, batch) for name, write in writes.items() if getattr(self, name)})
+        wanted = {name: partial(write, changes, batch) for name, write in writes.items() if getattr(self, name)}
+        self.write_targets(spark, batch, **wanted)
         if self.enriched:
             self.write_targets(spark, batch, enriched=partial(self._enrich, changes, batch))
 
@@ -91,20 +89,19 @@ class ReplicationJob(FanOutJob):
         as_sink(self.changelog, Changelog).write(changelog_records(changes, self.key_columns, clock), batch)
 
     def _enrich(self, changes: DataFrame, batch: Batch) -> None:
-        cells = CellStore(self.store).read_keys(changes.select("row_key"))
-        BatchTable(self.enriched, ENRICHED_SCHEMA).write(enrich_with_stored_rows(changes, stored_rows(cells)), batch)
+        rows = stored_rows(CellStore(self.store).parts_of(changes.select("row_key")), "seq")
+        EnrichedChanges(self.enriched).write(enrich_with_stored_rows(changes, rows), batch)
 
 
 @dataclass(frozen=True, kw_only=True)
-class RoutedReplicationJob(FanOutJob):
+class RoutedReplicationJob(ConsumerJob):
     """Replicates a log of several source tables into one store per target, each in a folder under ``stores``.
 
-    ``routes`` gives each ``source_table`` its ``target_name`` and ``key_columns``.
+    The table ``routes`` gives each ``source_table`` its ``target_name`` and ``key_columns``.
     """
 
-    routes: DataFrame
+    routes: ParquetSource
     stores: str
-    quarantine: str
     family: str = DEFAULT_FAMILY
     interval: str = "20 seconds"
 
@@ -114,16 +111,16 @@ class RoutedReplicationJob(FanOutJob):
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """The current cells of all targets, with their ``target_name``."""
-        names = _target_names(self.routes) or [""]
+        names = _target_names(self.routes.stored(spark)) or [""]
         return union_all(self.store(name).read(spark).withColumn("target_name", F.lit(name)) for name in names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return shed_payloads(route_changes(stream, self.routes).select(*_JUDGED_COLUMNS, "target_name"))
+        routed = route_changes(stream, self.routes.stored(stream.sparkSession))
+        return shed_payloads(routed.select(*_JUDGED_COLUMNS, "target_name"))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark, changes = rows.sparkSession, accepted(rows)
-        self.write_targets(spark, batch, quarantine=partial(Quarantine(self.quarantine).write, rows, batch))
-        self.write_targets(spark, batch, **{name: partial(self._upsert, name, changes, batch) for name in _target_names(changes)})
+    def apply_accepted(self, changes: DataFrame, batch: Batch) -> None:
+        writes = {name: partial(self._upsert, name, changes, batch) for name in _target_names(changes)}
+        self.write_targets(changes.sparkSession, batch, **writes)
 
     def _upsert(self, target_name: str, changes: DataFrame, batch: Batch) -> None:
         own = changes.where(F.col("target_name") == target_name)
@@ -131,10 +128,13 @@ class RoutedReplicationJob(FanOutJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class LookupJob(FanOutJob):
-    """Appends to ``output``, for each change, its key's row among ``rows``: a stored table that the job doesn't alter."""
+class LookupJob(Job):
+    """Appends to ``output``, for each change, its key's row among ``stored_cells``, which the job doesn't alter.
+
+    The versioned cells are reduced to rows once, when the job starts.
+    """
 
-    rows: DataFrame
+    stored_cells: ParquetSource
     output: str
     key_columns: Sequence[str] = (KEY_COLUMN,)
     interval: str = "20 seconds"
@@ -142,8 +142,14 @@ class LookupJob(FanOutJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_changes(stream, self.key_columns).select(*COORDINATES, "row_key", "topic", "msg_key", "log_time")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        BatchTable(self.output, ENRICHED_SCHEMA).write(enrich_with_stored_rows(rows, self.rows), batch)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows = materialize(stored_rows(self.stored_cells.stored(stream.sparkSession), "written_at"), "stored-rows")
+
+        def enrich(changes: DataFrame, batch: Batch) -> None:
+            with cached(changes):
+                EnrichedChanges(self.output).write(enrich_with_stored_rows(changes, rows), batch)
+
+        return for_each_batch(stream, enrich)
 
 
 def _target_names(routed: DataFrame) -> list[str]:

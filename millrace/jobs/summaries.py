@@ -53,6 +53,16 @@ METRIC_SLIDING = Summary(
 AIRCRAFT_STATES = Summary(FLIGHT_REPORTS, flights.sightings, flights.merge_sightings, flights.aircraft_states)
 FLIGHT_LEGS = Summary(FLIGHT_REPORTS, flights.leg_pieces, flights.merge_leg_pieces, flights.legs)
 
+SUMMARIES = {
+    "change-activity": CHANGE_ACTIVITY,
+    "change-batches": CHANGE_BATCHES,
+    "metric-batches": METRIC_BATCHES,
+    "metric-days": METRIC_DAYS,
+    "metric-sliding": METRIC_SLIDING,
+    "aircraft-states": AIRCRAFT_STATES,
+    "flight-legs": FLIGHT_LEGS,
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class SummaryJob(Job):
@@ -96,7 +106,7 @@ class TotalsJob(FanOutJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         states = MergeTable(self.row_states, self.source_table.state_schema, self.source_table.merge)
-        adjustments = self._adjustments(states.read_keys(rows.select("row_key"), before=batch), rows)
+        adjustments = self._adjustments(states.parts_of(rows.select("row_key"), before=batch), rows)
         self.write_targets(
             rows.sparkSession,
             batch,

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.maps import or_empty
 from millrace.functions.text import mark_blank
-from millrace.operators.changes import DELETE, INSERT, KEY_COLUMN, UPDATE, is_op, key_of, source_position, written_columns
+from millrace.operators.cells import cell_writes
+from millrace.operators.changes import DELETE, INSERT, KEY_COLUMN, UPDATE, is_op, key_of, source_position
 from millrace.operators.frames import COORDINATES, LOG_ORDER
 from millrace.operators.history import last_in_log
 from millrace.operators.ordered import OrderedGroups, Span, highest
@@ -66,25 +66,26 @@ def unsafe_keys(changes: DataFrame) -> DataFrame:
 def before_image_conflicts(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
     """The columns of before images that differ from what earlier changes had written to the same cell."""
     describes_own_row = is_op(UPDATE, DELETE) & (key_of(F.col("before"), key_columns) == F.col("row_key"))
-    claimed, written = (
-        F.transform_values(image, lambda _, value: mark_blank(value))
-        for image in (or_empty(F.when(describes_own_row, F.col("before"))), written_columns())
-    )
-    changes = materialize(changes.select("row_key", *LOG_ORDER, claimed.alias("claimed"), written.alias("written")), "images")
+    claimed = F.when(describes_own_row, F.col("before")).alias("claimed")
+    changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type", "image", claimed), "images")
 
-    both = F.map_zip_with("claimed", "written", lambda _, old, new: F.struct(old.alias("before_value"), new.alias("written")))
-    touches = changes.select("row_key", *LOG_ORDER, F.explode(both).alias("qualifier", "touch")).select(
-        "row_key", *LOG_ORDER, "qualifier", "touch.*"
+    value, is_write = F.col("cell_value"), F.col("is_write")
+    claims = changes.select("row_key", *LOG_ORDER, F.explode("claimed").alias("qualifier", "cell_value"))
+    touches = cell_writes(changes, *LOG_ORDER, F.lit(True).alias("is_write")).unionByName(
+        claims.withColumns({"cell_value": mark_blank(value), "is_write": F.lit(False)})
     )
+    if len(key_columns) == 1:
+        # A lone key column equals the row key in every claim and every write, so it can't conflict.
+        touches = touches.where(F.col("qualifier") != key_columns[0])
     return (
-        OrderedGroups(changes, ["row_key"], LOG_ORDER)
-        .scan(touches, per=["qualifier"], replica=last_in_log(F.col("written"), Span.BEFORE))
-        .where(F.col("before_value") != F.col("replica.value"))
+        OrderedGroups(changes, ["row_key"], [*LOG_ORDER, "is_write"])
+        .scan(touches, per=["qualifier"], replica=last_in_log(F.when(is_write, value), Span.BEFORE))
+        .where(~is_write & (value != F.col("replica.value")))
         .select(
             *COORDINATES,
             "qualifier",
             "row_key",
-            "before_value",
+            value.alias("before_value"),
             F.col("replica.value").alias("replica_value"),
             F.col("replica.log_offset").alias("written_offset"),
         )

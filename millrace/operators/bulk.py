@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +16,29 @@ from millrace.scratch import materialize
 # How many actions one bulk request holds at most.
 REQUEST_SIZE = 40
 
-# Spark numbers the files of one folder with three digits, so more than 1000 wouldn't sort by name.
-_FILES_PER_FOLDER = 100
+# An export with more requests than this puts several whole requests into each file.
+MAX_SINGLE_REQUEST_FILES = 2000
+
+# One task writes a folder. Spark numbers its files with three digits, so more than 1000 wouldn't sort by name.
+_REQUESTS_PER_FOLDER = 2500
+_FILES_PER_FOLDER = 50
 
 
 def with_bulk_lines(actions: DataFrame, index_name: str = DEFAULT_INDEX) -> DataFrame:
-    """Add each action's two lines: ``action_line`` names the document and ``body_line`` holds its fields."""
+    """Add each action's two lines: ``action_line`` names the document and ``body_line`` holds its ``doc_json``."""
     target = F.struct(F.lit(index_name).alias("_index"), F.col("doc_id").alias("_id"))
+    partial_update = F.concat(F.lit('{"doc":'), "doc_json", F.lit("}"))
     return actions.withColumns(
         {
             "action_line": F.to_json(F.create_map("action", target)),
-            "body_line": F.when(replaces(), F.to_json("doc")).otherwise(F.to_json(F.struct("doc"))),
+            "body_line": F.when(replaces(), F.col("doc_json")).otherwise(partial_update),
         }
     )
 
 
 def bulk_requests(actions: DataFrame, index_name: str = DEFAULT_INDEX, request_size: int = REQUEST_SIZE) -> DataFrame:
     """Cut each log partition's actions, in offset order, into numbered requests that are full but for the last."""
-    actions = materialize(actions.select(*COORDINATES, "doc_id", "action", "doc"), "actions")
+    actions = materialize(actions.select(*COORDINATES, "doc_id", "action", F.to_json("doc").alias("doc_json")), "actions")
     partitions = OrderedGroups(actions, ["log_partition"], ["log_offset"])
     numbered = partitions.scan(actions, action_no=total(F.lit(1), Span.THROUGH))
     earlier = F.col("action_no") - 1
@@ -44,19 +51,25 @@ def bulk_requests(actions: DataFrame, index_name: str = DEFAULT_INDEX, request_s
     )
 
 
-def write_bulk_files(requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int = 1) -> None:
-    """Write requests under ``log_partition=P/folder_no=N``, where file names sort in offset order.
+def write_bulk_files(requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int | None = None) -> None:
+    """Write stored requests under ``log_partition=P/folder_no=N``, where file names sort in offset order.
 
-    By default each file is one request, ready to post. Raise ``requests_per_file`` for very
-    large exports; a sender then posts ``2 * request_size`` lines at a time.
+    Each file is one request, ready to post, unless that would swamp the file system with tiny files.
+    Then a file holds consecutive whole requests, and a sender posts ``2 * request_size`` lines at a
+    time. ``requests_per_file`` fixes the number whatever the export's size.
     """
+    request_count = max(1, math.ceil(requests.count() / request_size))
+    per_file = requests_per_file or min(math.ceil(request_count / MAX_SINGLE_REQUEST_FILES), _REQUESTS_PER_FOLDER)
+    per_folder = per_file * max(1, min(_FILES_PER_FOLDER, _REQUESTS_PER_FOLDER // per_file))
     folders = ("log_partition", "folder_no")
+    # The cost lies in the files rather than the bytes, so adaptive execution mustn't merge these tasks.
+    tasks = min(math.ceil(request_count / per_folder), 4 * requests.sparkSession.sparkContext.defaultParallelism)
     (
-        requests.withColumn("folder_no", floor_div(F.col("request_no"), _FILES_PER_FOLDER * requests_per_file))
-        .repartition(*folders)
+        requests.withColumn("folder_no", floor_div(F.col("request_no"), per_folder))
+        .repartition(tasks, *folders)
         .sortWithinPartitions(*folders, "log_offset")
         .select(*folders, F.concat_ws("\n", "action_line", "body_line").alias("lines"))
         .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", request_size * requests_per_file)
+        .option("maxRecordsPerFile", request_size * per_file)
         .text(path)
     )

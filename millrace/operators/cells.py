@@ -70,10 +70,11 @@ def concatenate_rows(cells: DataFrame, separator: str = "_") -> DataFrame:
     )
 
 
-def stored_rows(cells: DataFrame) -> DataFrame:
-    """Each key's current cells as one map, ``stored``. Of two families with a qualifier, the later wins."""
-    winners = latest(cells.select(*CELL, "cell_value"), ["row_key", "qualifier"], "cell_family")
-    return winners.groupBy("row_key").agg(collect_map("qualifier", "cell_value").alias("stored"))
+def stored_rows(versions: DataFrame, order: str) -> DataFrame:
+    """Each key's newest cells, by ``order``, as one map, ``stored``. Of two families with a qualifier, the later wins."""
+    newest = F.max_by("cell_value", F.struct("cell_family", order)).alias("cell_value")
+    cells = versions.groupBy("row_key", "qualifier").agg(newest)
+    return cells.groupBy("row_key").agg(collect_map("qualifier", "cell_value").alias("stored"))
 
 
 def require_key(rows: DataFrame, key: str) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import sorted_json
-from millrace.functions.maps import TEXT_MAP, map_of, or_empty
+from millrace.functions.json_text import entries_json
+from millrace.functions.maps import TEXT_MAP, entry, or_empty
 from millrace.functions.text import mark_blank, utf8_text
 from millrace.functions.times import format_time
-from millrace.operators.changes import KEY_COLUMN, key_of, written_columns
+from millrace.operators.changes import KEY_COLUMN, key_of, written_entries
 from millrace.operators.frames import COORDINATES, log_seq, with_computed
 from millrace.operators.skew import lookup
 
@@ -19,8 +19,13 @@ from millrace.operators.skew import lookup
 LINEAGE_FIELDS = ("op_topic", "op_key", "op_offset", "op_partition", "op_time")
 
 
-def with_lineage(columns: Column, clock: Column) -> Column:
-    """A map of columns with the lineage of the log record at hand; ``clock`` gives its ``op_time``."""
+def _with_lineage(entries: Column, clock: Column) -> Column:
+    """Entries as JSON, with the lineage of the log record at hand; ``clock`` gives its ``op_time``."""
+    own = F.filter(entries, lambda pair: ~pair["key"].isin(*LINEAGE_FIELDS))
+    return entries_json(F.concat(own, F.array(*[entry(name, value) for name, value in _lineage(clock).items()])))
+
+
+def _lineage(clock: Column) -> dict[str, Column]:
     origin = (
         F.col("topic"),
         utf8_text(F.col("msg_key")),
@@ -28,24 +33,20 @@ def with_lineage(columns: Column, clock: Column) -> Column:
         F.col("log_partition").cast("string"),
         format_time(clock),
     )
-    return F.map_concat(without_lineage(columns), map_of(dict(zip(LINEAGE_FIELDS, origin))))
-
-
-def without_lineage(members: Column) -> Column:
-    """A map without the entries that are named like lineage fields."""
-    return F.map_filter(members, lambda name, _: ~name.isin(*LINEAGE_FIELDS))
+    return dict(zip(LINEAGE_FIELDS, origin, strict=True))
 
 
 def changelog_records(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), clock: Column | None = None) -> DataFrame:
     """Each valid change as ``record_key`` and ``record_json``, with its coordinates and ``row_key``.
 
-    The key is taken from the finished record and is null if there are no key columns. The clock
+    The key joins the key columns as the record shows them, and is null if there are none. The clock
     is ``log_time`` unless another is given, so that a replay writes the same records again.
     """
-    marked = F.transform_values(written_columns(), lambda _, value: mark_blank(value))
-    records = changes.withColumn("record", with_lineage(marked, F.col("log_time") if clock is None else clock))
-    key = key_of(F.col("record"), key_columns) if key_columns else F.lit(None).cast("string")
-    return records.select(*COORDINATES, "row_key", key.alias("record_key"), sorted_json(F.col("record")).alias("record_json"))
+    image = F.col("image")
+    shown = {name: F.when(F.map_contains_key(image, name), mark_blank(image[name])) for name in key_columns}
+    key = key_of(shown, key_columns) if key_columns else F.lit(None).cast("string")
+    text = _with_lineage(written_entries(), F.col("log_time") if clock is None else clock)
+    return changes.select(*COORDINATES, "row_key", key.alias("record_key"), text.alias("record_json"))
 
 
 def enrich_with_stored_rows(changes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def enrich_with_stored_rows(changes: DataFrame, rows: DataFrame) -> DataFrame:
         *COORDINATES,
         "row_key",
         stored.isNotNull().alias("found"),
-        sorted_json(with_lineage(or_empty(stored), F.col("log_time"))).alias("record_json"),
+        _with_lineage(F.map_entries(or_empty(stored)), F.col("log_time")).alias("record_json"),
     )
 
 
@@ -77,12 +78,13 @@ def read_records(records: DataFrame) -> DataFrame:
 
 def record_writes(records: DataFrame) -> DataFrame:
     """The cell writes that read records stand for, in the form that ``merge_record_writes`` takes."""
-    return records.select(
+    members = records.select(
         "record_key",
-        F.explode(without_lineage(F.col("members"))).alias("qualifier", "cell_value"),
+        F.explode("members").alias("qualifier", "cell_value"),
         log_seq().alias("seq"),
         F.lit(1).cast("bigint").alias("writes"),
     )
+    return members.where(~F.col("qualifier").isin(*LINEAGE_FIELDS))
 
 
 def merge_record_writes(writes: DataFrame) -> DataFrame:

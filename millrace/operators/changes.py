@@ -7,16 +7,16 @@ column that is null means "set to nothing".
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import let
+from millrace.functions.binding import keep_if
 from millrace.functions.json_text import parse_object
-from millrace.functions.maps import TEXT_MAP, has_unique_names, map_of, overlay
+from millrace.functions.maps import TEXT_MAP, entry, has_unique_names, map_of, overlay
 from millrace.functions.numbers import WIDE_INTEGER, parse_number
-from millrace.functions.text import has_text
+from millrace.functions.text import has_text, mark_blank
 from millrace.operators.frames import with_computed
 from millrace.operators.rejects import REASON, accepted
 
@@ -41,9 +41,9 @@ def decode_changes(log: DataFrame) -> DataFrame:
 
     The first reason that applies is given: ``tombstone``, ``malformed``, ``unknown_op``, ``no_image``.
     """
-    readable = let(
+    readable = keep_if(
         parse_object(F.col("payload"), ENVELOPE),
-        lambda parsed: F.when(has_unique_names(parsed["before"]) & has_unique_names(parsed["after"]), parsed),
+        lambda parsed: has_unique_names(parsed["before"]) & has_unique_names(parsed["after"]),
     )
     envelope = F.col("_envelope")
     decoded = with_computed(log, "_envelope", readable).select(
@@ -72,7 +72,7 @@ def is_op(*operations: str) -> Column:
     return F.col("op_type").isin(*operations)
 
 
-def key_of(image: Column, key_columns: Sequence[str], separator: str = KEY_SEPARATOR) -> Column:
+def key_of(image: Column | Mapping[str, Column], key_columns: Sequence[str], separator: str = KEY_SEPARATOR) -> Column:
     """The key columns' values joined in the listed order, unescaped; null if any is absent or null."""
     if isinstance(key_columns, str) or not key_columns:
         raise ValueError("key columns must be a list of at least one name")
@@ -102,6 +102,11 @@ def written_columns() -> Column:
     return F.when(is_op(DELETE), overlay(image, map_of({DELETE_FLAG: F.lit(FLAG_SET)}))).otherwise(image)
 
 
+def written_entries() -> Column:
+    """What a change writes to a row as a list of entries, blanks marked."""
+    return F.transform(F.map_entries(written_columns()), lambda pair: entry(pair["key"], mark_blank(pair["value"])))
+
+
 def source_position() -> Column:
     """A change's place in the source's commit order; null unless ``pos`` is 1 to 38 digits."""
     return parse_number(F.col("pos"), "[0-9]{1,38}", WIDE_INTEGER)

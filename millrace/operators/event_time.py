@@ -33,15 +33,13 @@ def partition_clocks(events: DataFrame) -> DataFrame:
 def with_clock(events: DataFrame, earlier_clocks: DataFrame | None = None) -> DataFrame:
     """Add ``clock_ms`` to cached or stored events; it is null for a partition's first.
 
-    ``earlier_clocks`` is where each partition stood before these events.
+    ``earlier_clocks`` are times that each partition had reached before these events.
     """
+    # An earlier clock takes part as an event without an offset, which sorts before all real ones.
+    rows = events if earlier_clocks is None else events.unionByName(earlier_clocks, allowMissingColumns=True)
     partitions = OrderedGroups(events, ["log_partition"], ["log_offset"])
-    clocked = partitions.scan(events, clock_ms=highest(F.col("timestamp_op"), Span.BEFORE))
-    if earlier_clocks is None:
-        return clocked
-    # The earlier clocks are one number per log partition, however long the log is.
-    earlier = F.broadcast(earlier_clocks.withColumnRenamed("timestamp_op", "earlier_ms"))
-    return clocked.join(earlier, "log_partition", "left").select(*events.columns, F.greatest("clock_ms", "earlier_ms").alias("clock_ms"))
+    clocked = partitions.scan(rows, clock_ms=highest(F.col("timestamp_op"), Span.BEFORE))
+    return clocked.where(F.col("log_offset").isNotNull())
 
 
 def monotonic_times(clocked: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:

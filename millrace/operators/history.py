@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import sorted_json
-from millrace.functions.maps import collect_map
-from millrace.functions.text import mark_blank
+from millrace.functions.json_text import entries_json
 from millrace.operators.cells import cell_writes
-from millrace.operators.changes import written_columns
-from millrace.operators.frames import COORDINATES, LOG_ORDER
+from millrace.operators.changes import written_entries
+from millrace.operators.frames import COORDINATES, LOG_ORDER, log_seq
 from millrace.operators.ordered import OrderedGroups, Running, Span, highest, lowest, total
-from millrace.operators.skew import lookup
 from millrace.scratch import materialize
 
 
@@ -54,32 +55,53 @@ def cell_history(changes: DataFrame) -> DataFrame:
 def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFrame:
     """Each change with ``row_json``: its whole row just afterwards, starting from one family's current cells.
 
-    A change is spread over the columns that its row ever has, and each column carries its last
-    value forward. The work therefore grows with the result, not with the length of a row's history.
+    No window function merges maps, and spreading every change over all columns of its row would
+    shuffle many times the log. So Spark sorts each slice of a row's changes behind the cells that
+    the slice starts from, and a short loop carries the one row forward.
     """
     changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type", "image"), "changes")
-    initial = initial_cells.select("row_key", "qualifier", F.col("cell_value").alias("initial_value"))
-    row_columns = (
-        cell_writes(changes)
-        .select("row_key", "qualifier")
-        .distinct()
-        .join(initial, ["row_key", "qualifier"], "full")
-        .groupBy("row_key")
-        .agg(collect_map("qualifier", "initial_value").alias("columns"))
-    )
-    marked = F.transform_values(written_columns(), lambda _, value: mark_blank(value))
-    both = F.map_zip_with("columns", marked, lambda _, first, written: F.struct(first.alias("first"), written.alias("written")))
-    slots = (
-        lookup(changes, row_columns, ["row_key"], COORDINATES, "inner")
-        .select("row_key", *LOG_ORDER, "op_type", F.explode(both).alias("qualifier", "slot"))
-        .select("row_key", *LOG_ORDER, "op_type", "qualifier", "slot.*")
+    rows = OrderedGroups(changes, ["row_key"], LOG_ORDER)
+    steps = changes.select(
+        "row_key", rows.slice_number().alias("slice"), *LOG_ORDER, "op_type", entries_json(written_entries()).alias("written")
     )
-    filled = OrderedGroups(changes, ["row_key"], LOG_ORDER).scan(
-        slots, per=["qualifier"], carried=last_in_log(F.col("written"), Span.THROUGH)
+    openings = _opening_cells(changes, initial_cells, rows).select(
+        "row_key", "slice", F.to_json(F.create_map("qualifier", "cell_value")).alias("written")
     )
+    kept = [*COORDINATES, "row_key", "op_type"]
+
+    def carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        render = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), sort_keys=True).encode
+        current, row = None, {}
+        for batch in batches:
+            is_change, texts = batch["op_type"].is_valid(), []
+            columns = [batch["row_key"], batch["slice"], batch["written"], is_change]
+            for row_key, number, written, wanted in zip(*[values.to_numpy(zero_copy_only=False).tolist() for values in columns]):
+                if (row_key, number) != current:
+                    current, row = (row_key, number), {}
+                row.update(json.loads(written))
+                if wanted:
+                    texts.append(render(row))
+            yield batch.select(kept).filter(is_change).append_column("row_json", pa.array(texts, pa.string()))
+
     return (
-        filled.withColumn("cell_value", F.coalesce("carried.value", "first"))
-        .where(F.col("cell_value").isNotNull())
-        .groupBy(*COORDINATES, "row_key", "op_type")
-        .agg(sorted_json(collect_map("qualifier", "cell_value")).alias("row_json"))
+        steps.unionByName(openings, allowMissingColumns=True)
+        .repartition("row_key", "slice")
+        .sortWithinPartitions("row_key", "slice", *map(F.asc_nulls_first, LOG_ORDER))
+        .mapInArrow(carry_forward, "log_partition int, log_offset bigint, row_key string, op_type string, row_json string")
+    )
+
+
+def _opening_cells(changes: DataFrame, initial_cells: DataFrame, rows: OrderedGroups) -> DataFrame:
+    """The cells that a row has when each ``slice`` of its changes begins."""
+    cell, number, is_split = ["row_key", "qualifier"], F.col("slice"), rows.last_slice() > 0
+    initial = initial_cells.select(*cell, "cell_value")
+    sliced = changes.where(is_split).withColumn("slice", rows.slice_number())
+    left_by_slices = cell_writes(sliced, "slice", *LOG_ORDER).groupBy(*cell, "slice").agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
+    next_write = F.lead(number).over(Window.partitionBy(*cell).orderBy(number))
+    of_split_rows = (
+        left_by_slices.unionByName(initial.where(is_split).withColumn("slice", F.lit(-1)))
+        .withColumn("lasts_until", F.coalesce(next_write, rows.last_slice()))
+        .where(number < F.col("lasts_until"))
+        .select(*initial.columns, F.explode(F.sequence(number + 1, "lasts_until")).alias("slice"))
     )
+    return of_split_rows.unionByName(initial.where(~is_split).withColumn("slice", F.lit(0)))

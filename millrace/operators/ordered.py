@@ -65,6 +65,18 @@ class OrderedGroups:
         self._order = list(order)
         self._skew = measure_skew(rows, keys, position=order[0])
 
+    def slice_number(self) -> Column:
+        """Which slice of its group a row is in. Slices count from 0 and follow the order."""
+        if not self._skew.heavy_hashes:
+            return F.lit(0)
+        return F.when(self._skew.is_heavy(), range_number(F.col(self._order[0]), self._skew.cuts)).otherwise(0)
+
+    def last_slice(self) -> Column:
+        """The highest slice number that a row's group can have; 0 unless the group is heavy."""
+        if not self._skew.heavy_hashes:
+            return F.lit(0)
+        return F.when(self._skew.is_heavy(), len(self._skew.cuts)).otherwise(0)
+
     def scan(self, rows: DataFrame, per: Sequence[str] = (), **measures: Running) -> DataFrame:
         """Add one column for each measure to these rows, or to rows derived from them.
 
@@ -75,7 +87,7 @@ class OrderedGroups:
             return rows.withColumns({name: self._within(keys, measure) for name, measure in measures.items()})
 
         slice_keys = [*keys, "_slice"]
-        slice_number = F.when(self._skew.is_heavy(), range_number(F.col(self._order[0]), self._skew.cuts))
+        slice_number = self.slice_number()
         heavy_slices = rows.where(self._skew.is_heavy()).withColumn("_slice", slice_number)
         carried = {name: f"_carried_{name}" for name in measures}
         slice_totals = heavy_slices.groupBy(*slice_keys).agg(

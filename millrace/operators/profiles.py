@@ -12,17 +12,14 @@ from millrace.operators.frames import with_computed
 from millrace.operators.records import payload_bytes
 from millrace.operators.rejects import REASON
 
-ACTIVITY_SCHEMA = (
-    "hour_start timestamp, source_table string, inserts bigint, updates bigint, deletes bigint, "
-    "rejected bigint, payload_bytes bigint"
-)
-
 # Quantile sketches are off by at most one rank in this many.
 RANK_ACCURACY = 2000
 
 # Distinct-count sketches have 2 to the power of this many buckets, for a standard error of 0.6%.
 SKETCH_BITS = 15
 
+_KEY_BUCKETS = 1024
+
 
 def activity_of(judged: DataFrame) -> DataFrame:
     """What each judged record adds to the counts of its hour and source table."""
@@ -104,8 +101,20 @@ def distinct_keys(changes: DataFrame) -> DataFrame:
 
 
 def hot_keys(changes: DataFrame, percent: int = 1) -> DataFrame:
-    """The keys with at least ``percent`` of a log partition's changes, with both exact counts."""
-    counts = changes.groupBy("log_partition", "row_key").agg(F.count("*").alias("changes"))
-    totals = counts.groupBy("log_partition").agg(F.sum("changes").alias("partition_changes"))
-    # The totals are one number per log partition, however long the log is.
-    return counts.join(F.broadcast(totals), "log_partition").where(F.col("changes") * 100 >= F.col("partition_changes") * percent)
+    """The keys with at least ``percent`` of a log partition's changes, with both exact counts.
+
+    Such a key has at least that share of any bucket of the partition's keys that it is in. So each
+    bucket passes on only its few candidates and one sum for the rest, and no task sees a whole partition.
+    """
+    count = F.col("changes")
+    bucket = F.pmod(F.hash("row_key"), F.lit(_KEY_BUCKETS))
+    is_candidate = count * 100 >= F.sum(count).over(Window.partitionBy("log_partition", bucket)) * percent
+    return (
+        changes.groupBy("log_partition", "row_key")
+        .agg(F.count("*").alias("changes"))
+        .select("log_partition", F.when(is_candidate, F.col("row_key")).alias("row_key"), count)
+        .groupBy("log_partition", "row_key")
+        .agg(F.sum(count).alias("changes"))
+        .withColumn("partition_changes", F.sum(count).over(Window.partitionBy("log_partition")))
+        .where(F.col("row_key").isNotNull() & (count * 100 >= F.col("partition_changes") * percent))
+    )

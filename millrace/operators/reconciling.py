@@ -1,0 +1,74 @@
+"""Rebuilding, checking and repairing a search index from the store, which is taken to be right.
+
+When the two are compared, an absent value, a null and the null mark all agree with each other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.maps import map_of, overlay
+from millrace.functions.text import NULL_MARK, mark_blank
+from millrace.operators.changes import DELETE_FLAG, FLAG_SET
+from millrace.operators.documents import DEFAULT_FIELDS, checked_fields, with_flag
+
+
+def documents_from_cells(versions: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:
+    """A ``doc`` for every stored row of a family, as if its cells had arrived in one insert."""
+    stored = F.col("stored")
+    listed = map_of({name: mark_blank(stored[name]) for name in checked_fields(fields)})
+    flag = F.map_filter(stored, lambda name, value: (name == DELETE_FLAG) & (value == FLAG_SET))
+    rows = _stored_fields(versions, family, fields)
+    return rows.select(F.col("row_key").alias("doc_id"), overlay(listed, flag).alias("doc"))
+
+
+def reconcile(versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+    """Every ``issue`` between a store and its index: missing_document, orphan_document or a field's mismatch."""
+    return _paired(versions, documents, family, fields).select("row_key", F.inline(_issues(fields)))
+
+
+def repair_actions(versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+    """One action for each document with ``issues``, after which the index agrees with the store.
+
+    An orphan is deleted. Any other document is replaced by its row's fields, exactly as stored.
+    """
+    stored = F.col("stored")
+    wanted = F.map_filter(stored, lambda name, value: (name != DELETE_FLAG) | value.isNotNull())
+    replacement = F.transform_values(wanted, lambda _, value: F.coalesce(value, F.lit(NULL_MARK)))
+    actions = _paired(versions, documents, family, fields).select(
+        F.col("row_key").alias("doc_id"),
+        F.when(stored.isNull(), "delete").otherwise("index").alias("action"),
+        F.to_json(replacement).alias("doc_json"),
+        F.size(_issues(fields)).cast("bigint").alias("issues"),
+    )
+    return actions.where(F.col("issues") > 0)
+
+
+def _issues(fields: Sequence[str]) -> Column:
+    stored, doc = F.col("stored"), F.col("doc")
+
+    def issue(kind: str, name: str | None = None) -> Column:
+        field = F.lit(name).cast("string")
+        in_store, in_index = (F.nullif(side[field], F.lit(NULL_MARK)) for side in (stored, doc))
+        return F.struct(field.alias("field"), F.lit(kind).alias("issue"), in_store.alias("store_value"), in_index.alias("index_value"))
+
+    compared = F.array(*[issue("mismatch", name) for name in with_flag(fields)])
+    return (
+        F.when(doc.isNull(), F.array(issue("missing_document")))
+        .when(stored.isNull(), F.array(issue("orphan_document")))
+        .otherwise(F.filter(compared, lambda pair: ~pair["store_value"].eqNullSafe(pair["index_value"])))
+    )
+
+
+def _paired(versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:
+    indexed = documents.withColumnRenamed("doc_id", "row_key")
+    return _stored_fields(versions, family, fields).join(indexed, "row_key", "full")
+
+
+def _stored_fields(versions: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:
+    """Per row of a family, the map ``stored`` of the newest value of each field and of the flag."""
+    newest = {name: F.max_by("cell_value", F.when(F.col("qualifier") == name, F.col("written_at"))) for name in with_flag(fields)}
+    return versions.where(F.col("cell_family") == family).groupBy("row_key").agg(map_of(newest).alias("stored"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import day_of
+from millrace.operators.skew import broadcast_if_small
 from millrace.scratch import materialize
 
 PARTITION = ("topic", "log_partition")
@@ -36,7 +37,7 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     nearest = F.array_max(F.filter("stops", lambda stop: stop <= F.col("log_offset")))
     stretches = (
         log.select(*PARTITION, "log_offset", "log_time", payload_bytes().alias("size"))
-        .join(stops, list(PARTITION))
+        .join(broadcast_if_small(stops), list(PARTITION))
         .groupBy(*PARTITION, nearest.alias("next_offset"))
         .agg(F.count("*").alias("records"), F.sum("size").alias("size"), F.min("log_time").alias("oldest"))
     )
@@ -76,8 +77,8 @@ def replay_plan(log: DataFrame, moments: Sequence[datetime], partition: Sequence
                 F.count_if(is_read & (F.col("log_time") < moment)).alias("older_records"),
             )
         )
-    # The starts are one row per log partition, however long the log is.
-    planned = log.join(F.broadcast(starts), list(partition)).groupBy(*partition).agg(F.array(*plans).alias("plans"))
+    starts = broadcast_if_small(materialize(starts, "replay-starts"))
+    planned = log.join(starts, list(partition)).groupBy(*partition).agg(F.array(*plans).alias("plans"))
     return planned.select(*partition, F.inline("plans"))
 
 

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import let
+from millrace.functions.binding import keep_if, let
 from millrace.functions.json_text import parse_object, record_json
 from millrace.functions.maps import TEXT_MAP, has_unique_names
 from millrace.operators.changes import DELETE, KEY_COLUMN, UNDECODABLE, decode_changes, is_op, row_image, with_image, with_row_key
@@ -30,9 +30,7 @@ def repair_changes(quarantined: DataFrame, key_column: str = KEY_COLUMN) -> Data
             "op_type": F.translate(F.trim("op_type"), string.ascii_lowercase, string.ascii_uppercase),
         }
     )
-    misplaced = let(
-        parse_object(F.col("payload"), f"struct<data:{TEXT_MAP}>")["data"], lambda data: F.when(has_unique_names(data), data)
-    )
+    misplaced = keep_if(parse_object(F.col("payload"), f"struct<data:{TEXT_MAP}>")["data"], has_unique_names)
     repaired = let(F.coalesce(row_image(), misplaced), lambda image: _with_key_renamed(image, key_column))
     image = F.col("image")
     judged = with_row_key(with_image(with_computed(envelopes, "image", repaired), image), image[key_column])

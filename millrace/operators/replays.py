@@ -1,0 +1,56 @@
+"""Short logs that fill a new target as the whole history would."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.json_text import record_json
+from millrace.functions.maps import entry, map_of
+from millrace.functions.text import NULL_MARK
+from millrace.operators.cells import cell_writes
+from millrace.operators.changes import DELETE, DELETE_FLAG, FLAG_SET, INSERT, KEY_COLUMN
+from millrace.operators.frames import COORDINATES, LOG_ORDER
+
+
+def decisive_changes(changes: DataFrame) -> DataFrame:
+    """The changes that a replay needs, each with the number of ``columns_decided`` by it.
+
+    A broker compacts a topic by keeping each key's last record, which loses the columns that a
+    partial update doesn't name. Here a change stays if it is its row's last insert, last update or
+    last delete to name some column. That leaves the store, an index of any fields and each source
+    table's live rows as they were, with at most three changes per column.
+    """
+    last_writers = (
+        cell_writes(changes, "source_table", "op_type", *LOG_ORDER)
+        .groupBy("row_key", "source_table", "op_type", "qualifier")
+        .agg(F.max(F.struct(*LOG_ORDER)).alias("last"))
+        .select("last.*", "row_key", "op_type")
+    )
+    return last_writers.groupBy(*COORDINATES, "row_key", "op_type").agg(F.count("*").alias("columns_decided"))
+
+
+def compact_log(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The raw records of a log that hold the decisive ones among its valid ``changes``."""
+    return log.join(decisive_changes(changes), list(COORDINATES))
+
+
+def initial_load_records(cells: DataFrame, key_column: str = KEY_COLUMN) -> DataFrame:
+    """Keyed change envelopes that recreate one family's current cells, to publish ahead of live changes.
+
+    Every row becomes an insert, with null for the null mark. A soft-deleted row also gets a delete,
+    whose ``step`` of 1 says that it must be published after the insert.
+    """
+    row_key, qualifier, value = F.col("row_key"), F.col("qualifier"), F.col("cell_value")
+    is_flag = (qualifier == DELETE_FLAG) & (value == FLAG_SET)
+    column = F.when(~is_flag & (qualifier != key_column), entry(qualifier, F.nullif(value, F.lit(NULL_MARK))))
+    rows = cells.groupBy("row_key").agg(F.collect_list(column).alias("columns"), F.bool_or(is_flag).alias("deleted"))
+
+    def envelope(op_type: str, side: str, image: Column) -> Column:
+        return record_json(F.lit(op_type).alias("op_type"), image.alias(side))
+
+    whole_row = F.map_from_entries(F.sort_array(F.array_append("columns", entry(key_column, row_key))))
+    insert = envelope(INSERT, "after", whole_row)
+    delete = F.when(F.col("deleted"), envelope(DELETE, "before", map_of({key_column: row_key})))
+    records = rows.select(row_key.alias("record_key"), F.posexplode(F.array(insert, delete)).alias("step", "record_json"))
+    return records.where(F.col("record_json").isNotNull())

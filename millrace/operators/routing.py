@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.changes import KEY_SEPARATOR, decode_changes, with_row_key
 from millrace.operators.frames import with_computed
 from millrace.operators.rejects import reject_where
+from millrace.operators.skew import broadcast_if_small
 
 
 def route_changes(log: DataFrame, routes: DataFrame, separator: str = KEY_SEPARATOR) -> DataFrame:
@@ -17,7 +18,8 @@ def route_changes(log: DataFrame, routes: DataFrame, separator: str = KEY_SEPARA
     ``key_columns``. A record of any other table is rejected as ``unrouted``.
     """
     settings = routes.select("source_table", "target_name", F.split("key_columns", ",").alias("key_columns"))
-    routed = reject_where(decode_changes(log).join(settings, "source_table", "left"), F.col("target_name").isNull(), "unrouted")
+    matched = decode_changes(log).join(broadcast_if_small(settings), "source_table", "left")
+    routed = reject_where(matched, F.col("target_name").isNull(), "unrouted")
     keyed = with_computed(routed, "source_key", F.transform("key_columns", lambda name: F.col("image")[name]))
     is_whole = F.forall("source_key", lambda part: part.isNotNull())
     return with_row_key(keyed, F.when(is_whole, F.array_join("source_key", separator))).drop("key_columns")

@@ -18,6 +18,9 @@ from millrace.functions.numbers import doubles
 MIN_ROWS_SETTING = "spark.millrace.skew.minGroupRows"
 DEFAULT_MIN_ROWS = 20_000
 
+# A table is broadcast only if its rows, written as JSON, take no more than this.
+BROADCAST_BYTES = 8 << 20
+
 _SHARES_PER_TASK = 4
 _MAX_SHARES = 4096
 _PROBES_PER_SHARE = 200
@@ -82,3 +85,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Seq
     salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored table, marked for broadcast if its measured size allows.
+
+    A larger one is joined by a shuffle, whose skewed partitions adaptive execution splits.
+    """
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if (size or 0) <= limit else table

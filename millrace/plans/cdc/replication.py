@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.deduplication import ResendFilterJob
 from millrace.jobs.drills import RestartDrill
-from millrace.jobs.replication import ENRICHED_SCHEMA, LookupJob, ReplicationJob, RoutedReplicationJob
+from millrace.jobs.replication import LookupJob, ReplicationJob, RoutedReplicationJob
 from millrace.jobs.summaries import TotalsJob
-from millrace.operators.cells import CELL, current_cells, stored_rows
+from millrace.operators.cells import CELL, current_cells
 from millrace.operators.changelog import read_records
 from millrace.operators.changes import DELETE_FLAG
 from millrace.operators.frames import COORDINATES, union_all
 from millrace.operators.live_rows import Totals
 from millrace.plans.cdc.snapshots import SCREENINGS
 from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of
-from millrace.scratch import materialize
-from millrace.sources.parquet import read_table
+from millrace.sources.parquet import read_table, table_source
 from millrace.sources.positions import Latest
-from millrace.streaming.tables import BatchTable
-from millrace.streaming.targets import CellStore, Changelog, DocumentIndex
+from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, EnrichedChanges
 
 _ALL_TARGETS = ("quarantine", "store", "index", "missing_documents", "changelog")
 
@@ -100,7 +98,7 @@ def cdc_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_routed_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate each source table into its own target under its own, possibly composite, key."""
     backlog = backlog_of(spark, data_dir, "change_log")
-    routes = read_table(spark, data_dir, "table_routes")
+    routes = table_source(data_dir, "table_routes")
     job = RoutedReplicationJob(source=backlog.topic, routes=routes, **locations(spark, "routing", "stores", "quarantine"))
     backlog.play(job)
     return job.cells(spark).select("target_name", "row_key", "qualifier", "cell_value")
@@ -109,10 +107,10 @@ def cdc_routed_replication(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each streamed change, its key's row in a store that stays as it is."""
     backlog = backlog_of(spark, data_dir, "change_log")
-    rows = materialize(stored_rows(current_cells(read_table(spark, data_dir, "store_cells"))), "stored-rows")
-    job = LookupJob(source=backlog.topic, rows=rows, **locations(spark, "lookup", "output"))
+    cells = table_source(data_dir, "store_cells")
+    job = LookupJob(source=backlog.topic, stored_cells=cells, **locations(spark, "lookup", "output"))
     backlog.play(job)
-    return BatchTable(job.output, ENRICHED_SCHEMA).read(spark)
+    return EnrichedChanges(job.output).read(spark)
 
 
 def cdc_lookup_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +123,7 @@ def cdc_lookup_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ReplicationJob(source=backlog.topic, **locations(spark, "replication", "quarantine", "store", "enriched"))
     CellStore(job.store).load_cells(current_cells(read_table(spark, data_dir, "store_cells")))
     backlog.play(job)
-    return BatchTable(job.enriched, ENRICHED_SCHEMA).read(spark)
+    return EnrichedChanges(job.enriched).read(spark)
 
 
 def cdc_maintained_totals(spark: SparkSession, data_dir: str) -> DataFrame:

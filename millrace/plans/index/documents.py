@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import sorted_json
-from millrace.operators import bulk, documents
+from millrace.operators import bulk, documents, reconciling
 from millrace.operators.cells import DEFAULT_FAMILY
 from millrace.operators.changes import DELETE_FLAG
 from millrace.operators.documents import DEFAULT_FIELDS, index_actions
@@ -44,7 +44,7 @@ def index_missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.missing_documents(actions, read_table(spark, data_dir, "index_docs"))
 
 
-def index_bulk_export(spark: SparkSession, data_dir: str, requests_per_file: int = 1) -> DataFrame:
+def index_bulk_export(spark: SparkSession, data_dir: str, requests_per_file: int | None = None) -> DataFrame:
     """Write the index actions as bulk request files in each partition's order, and list where each action went."""
     folder = scratch_folder(spark, "bulk-export")
     requests = save_table(bulk.bulk_requests(index_actions(read_changes(spark, data_dir))), f"{folder}/manifest")
@@ -54,11 +54,17 @@ def index_bulk_export(spark: SparkSession, data_dir: str, requests_per_file: int
 
 def index_rebuild_from_store(spark: SparkSession, data_dir: str, fields: Sequence[str] = (*DEFAULT_FIELDS, "stage")) -> DataFrame:
     """A new index with more fields, built from the store for when the log no longer reaches back."""
-    rebuilt = documents.documents_from_cells(read_table(spark, data_dir, "store_cells"), DEFAULT_FAMILY, fields)
+    rebuilt = reconciling.documents_from_cells(read_table(spark, data_dir, "store_cells"), DEFAULT_FAMILY, fields)
     return save_table(rebuilt.select("doc_id", F.to_json("doc").alias("doc_json")), scratch_folder(spark, "rebuilt-index"))
 
 
 def index_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and field on which the index and the store disagree."""
     indexed = documents.parse_documents(read_table(spark, data_dir, "index_docs"))
-    return documents.reconcile(read_table(spark, data_dir, "store_cells"), indexed, DEFAULT_FAMILY)
+    return reconciling.reconcile(read_table(spark, data_dir, "store_cells"), indexed, DEFAULT_FAMILY)
+
+
+def index_repair_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replacements and deletions that bring the index into line with the store, without rebuilding it."""
+    indexed = documents.parse_documents(read_table(spark, data_dir, "index_docs"))
+    return reconciling.repair_actions(read_table(spark, data_dir, "store_cells"), indexed, DEFAULT_FAMILY)

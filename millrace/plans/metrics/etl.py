@@ -16,7 +16,7 @@ from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordere
 from millrace.scratch import scratch_folder
 from millrace.sources.parquet import read_payloads, read_table
 from millrace.sources.positions import AtGroup, Earliest
-from millrace.streaming.targets import RecordLog
+from millrace.streaming.targets import DocumentLog, RecordLog
 
 INCREMENT_STATEMENT = f"SELECT id, timestampOp, {INCREMENTED_NUM} AS num, ts FROM {METRIC_TABLE}"
 
@@ -48,13 +48,13 @@ def metric_replay_job(spark: SparkSession, data_dir: str, moment: datetime = REP
 
 
 def metric_tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a topic at its end while it is being written, and hand on only what arrives afterwards.
+    """Subscribe to a topic at its end, then hand on the whole metric log batch by batch as it arrives there.
 
-    The oldest range of offsets is in the topic when the job subscribes; the later ones then arrive
-    one by one. The plan takes each as it comes, where a running job waits for its ten-second interval.
+    The plan takes each delivery as it comes, where a running job waits for its ten-second interval.
     """
     backlog = ordered_backlog_of(spark, data_dir, "metric_log", SEVERAL_BATCHES)
     job = MetricTailJob(source=backlog.topic, **locations(spark, "tail", "output", "quarantine"))
+    job.catch_up(spark)
     backlog.play(job)
     return job.metrics.read(spark).select(*COORDINATES, *_metric_columns(), "batch_no")
 
@@ -65,7 +65,7 @@ def metric_dual_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = MetricDualSinkJob(source=backlog.topic, **locations(spark, "dual-sink", "store", "index", "quarantine"))
     backlog.play(job)
     cells = job.cells.read(spark).select(F.lit("store"), "row_key", "qualifier", F.hex("cell_value"))
-    documents = job.documents.read(spark).select(F.lit("index"), "id", F.lit(None), "doc_json")
+    documents = DocumentLog(job.index).read(spark).select(F.lit("index"), "id", F.lit(None), "doc_json")
     return cells.union(documents).toDF("target", "id", "qualifier", "content")
 
 
@@ -78,7 +78,7 @@ def metric_dual_sink_restart(spark: SparkSession, data_dir: str, group: str = "m
         **locations(spark, "dual-sink", "store", "index", "quarantine"),
     )
     backlog.play(RestartDrill(job, target="store", batch_number=1, restart_at=Earliest()))
-    documents = job.documents.read(spark).groupBy("id").agg(F.count("*").alias("documents"))
+    documents = DocumentLog(job.index).read(spark).groupBy("id").agg(F.count("*").alias("documents"))
     return job.stored_metrics(spark).join(documents, "id", "full").select(*_metric_columns(), "documents")
 
 

@@ -48,14 +48,12 @@ class Backlog:
         if batches == 1:
             return cls.at_once(spark, table)
         rows = table.stored(spark)
-        file_count = len(rows.inputFiles())
-        if file_count >= batches:
-            return cls(spark, replace(table, files_per_batch=file_count // batches, tasks=decode_tasks(spark, size // batches)))
-
-        files_per_batch = _files_per_batch(spark, size // batches)
-        folder = scratch_folder(spark, "backlog")
-        rows.repartition(batches * files_per_batch).write.parquet(folder)
-        return cls(spark, ParquetSource(folder, table.schema, files_per_batch))
+        if len(rows.inputFiles()) < batches:
+            rows_per_file = max(1, rows.count() // (batches * _files_per_batch(spark, size // batches)))
+            table = replace(table, path=scratch_folder(spark, "backlog"))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
+        files_per_batch = max(1, len(table.stored(spark).inputFiles()) // batches)
+        return cls(spark, replace(table, files_per_batch=files_per_batch))
 
     @classmethod
     def in_log_order(cls, spark: SparkSession, log: ParquetSource, min_batches: int = 1) -> Backlog:

@@ -59,9 +59,8 @@ class ParquetSource:
 
 def decode_tasks(spark: SparkSession, size: int) -> int | None:
     """How many tasks should decode input of this size; None if Spark's own splits will do."""
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(size / _DECODE_TASK_BYTES))
-    return tasks if tasks > 1 and size < cores * _SPARK_MIN_SPLIT_BYTES else None
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _DECODE_TASK_BYTES))
+    return tasks if tasks >= 2 * max(1, math.ceil(size / _SPARK_MIN_SPLIT_BYTES)) else None
 
 
 def table_source(data_dir: str, name: str) -> ParquetSource:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import Files
+from millrace.functions.text import utf8_text
 from millrace.sources.parquet import ParquetSource
 from millrace.sources.positions import AtTime, Offsets, StartPosition
 from millrace.sources.schemas import LOG
@@ -107,6 +108,20 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def as_records(rows: DataFrame) -> DataFrame:
+    """Key and value pairs, whether they come as such or as the records of a topic."""
+    if "payload" not in rows.columns:
+        return rows
+    return rows.select(utf8_text(F.col("msg_key")).alias("record_key"), utf8_text(F.col("payload")).alias("record_json"))
+
+
+def as_numbered_text(rows: DataFrame) -> DataFrame:
+    """Numbered texts, whether they come as such or as the records of a topic that keeps each key in one partition."""
+    if "payload" not in rows.columns:
+        return rows
+    return rows.select(F.col("log_offset").alias("arrival_no"), utf8_text(F.col("payload")).alias("body"))
+
+
 def offsets_json(offsets: Offsets) -> str:
     """Offsets as ``{"topic": {"partition": offset}}``."""
     by_topic: dict[str, dict[int, int]] = {}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -16,10 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _LOG = logging.getLogger(__name__)
 
-# Keyed state goes to disk and is saved incrementally, unless the session says otherwise.
+# Keyed state goes to disk and is saved incrementally. Counting its rows would cost a read for every write.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,13 +33,22 @@ class Batch(NamedTuple):
     number: int
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs a batch every ``interval``; with None it takes what is there and stops."""
+def start_query(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None,
+    settings: Mapping[str, str] = STATE_SETTINGS,
+) -> StreamingQuery:
+    """Start a query that runs a batch every ``interval``; with None it takes what is there and stops.
+
+    The query gets those of the ``settings`` on which the session has no opinion of its own.
+    """
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     # A query copies the session's settings as it starts, so the session can be put back at once.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         return writer.option("checkpointLocation", checkpoint).start()
     finally:
@@ -55,7 +67,7 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, Batch], None])
 
 
 @contextmanager
-def cached(rows: DataFrame):
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. They are computed again if an executor is lost."""
     rows.persist()
     try:

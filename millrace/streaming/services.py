@@ -83,9 +83,14 @@ class SearchCluster:
     first_pause_seconds: float = 0.25
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        actions = with_bulk_lines(net_actions(rows, self.fields), self.index_name)
-        lines = actions.select(*COORDINATES, "doc_id", "action_line", "body_line")
-        BatchTable(self.undelivered, UNDELIVERED_SCHEMA).write(lines.mapInArrow(self._send_all, UNDELIVERED_SCHEMA), batch)
+        """Send index actions, or finished documents that each have a ``doc_id`` of their own and ``doc_json``."""
+        if "doc_json" in rows.columns:
+            actions = rows.withColumn("action", F.lit("index"))
+        else:
+            actions = net_actions(rows, self.fields).withColumn("doc_json", F.to_json("doc"))
+        lines = with_bulk_lines(actions, self.index_name).select(*COORDINATES, "doc_id", "action_line", "body_line")
+        left_over = lines.mapInArrow(self._send_all, UNDELIVERED_SCHEMA)
+        BatchTable(self.undelivered, UNDELIVERED_SCHEMA).write(left_over, batch)
 
     def send(self, actions: Sequence[str]) -> dict[int, str]:
         """Send one request's actions, each as its two lines. Gives the reasons of the undelivered ones by place."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +21,19 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class Console:
-    """Prints the first ``preview`` rows of each batch; with None, all of them, one partition at a time."""
+    """Shows the first ``preview`` rows of each batch. With None, the executors print every row to their logs."""
 
     preview: int | None = 20
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        def print_all(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                print(*chunk.to_pylist(), sep="\n", flush=True)
+                yield pa.record_batch({"printed": [len(chunk)]})
+
         print(f"batch {batch.number}")
         if self.preview is None:
-            for row in rows.toLocalIterator():
-                print(*row, sep=",")
+            rows.mapInArrow(print_all, "printed bigint").write.format("noop").mode("append").save()
         else:
             rows.show(self.preview, truncate=False)
 

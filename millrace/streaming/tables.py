@@ -141,7 +141,11 @@ class MergeTable(BatchTable):
 
     def read_keys(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
         """The merged rows that match ``keys``. The rest of the table is dropped before it is merged."""
-        return self.merge(self.read_parts(keys.sparkSession, before).join(keys.distinct(), keys.columns, "left_semi"))
+        return self.merge(self.parts_of(keys, before))
+
+    def parts_of(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
+        """The same rows unmerged, for a reader that is about to aggregate them anyway."""
+        return self.read_parts(keys.sparkSession, before).join(keys.distinct(), keys.columns, "left_semi")
 
 
 def _is_complete(files: Files, folder: _Folder) -> bool:

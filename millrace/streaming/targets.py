@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.operators import documents
 from millrace.operators.cells import CELL
 from millrace.operators.frames import SEQ_TYPE, initial_seq, latest
+from millrace.operators.records import PARTITION
 from millrace.operators.rejects import REASON, rejected
 from millrace.sources.schemas import LOG, RECORDS
 from millrace.streaming.batches import Batch
@@ -35,6 +37,19 @@ class Quarantine(BatchTable):
             raise RejectedRecordError(f"batch {batch.number} has {count} rejected records; see {self.path}")
 
 
+@dataclass(frozen=True)
+class GroupCommits:
+    """Appends how far a consumer ``group`` has read. The newest commit counts, so repeats do no harm."""
+
+    path: str
+    group: str
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        reached = rows.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("next_offset"))
+        commits = reached.withColumns({"group_name": F.lit(self.group), "committed_at": F.current_timestamp()})
+        commits.write.mode("append").parquet(self.path)
+
+
 class CellStore(MergeTable):
     """A wide-column table of text or binary cells, in which the write with the highest ``seq`` wins."""
 
@@ -73,6 +88,13 @@ class DocumentIndex(MergeTable):
         return documents.current_documents(self.read(spark))
 
 
+class DocumentLog(BatchTable):
+    """A search index that only gains documents, each beside the ``id`` of what it describes."""
+
+    def __init__(self, path: str):
+        super().__init__(path, "id string, doc_json string")
+
+
 class RefusedUpdates(BatchTable):
     """The changes that an index skipped because their document didn't exist."""
 
@@ -90,6 +112,13 @@ class Changelog(BatchTable):
         super().__init__(path, f"{RECORDS}, log_partition int, log_offset bigint, row_key string")
 
 
+class EnrichedChanges(BatchTable):
+    """For each change, the stored row that was looked up for it, as JSON."""
+
+    def __init__(self, path: str):
+        super().__init__(path, "log_partition int, log_offset bigint, row_key string, found boolean, record_json string")
+
+
 class RecordLog(BatchTable):
     """Published key and value pairs. ``batch_no`` tells later records from earlier ones."""
 

@@ -5,6 +5,8 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from millrace.jobs.drills import RestartDrill
 from millrace.jobs.event_time import ClosedWindowJob, LateSplitJob, MonotonicTimeJob
@@ -15,8 +17,9 @@ from millrace.operators.metrics import decode_metrics, increment
 from millrace.plans.metrics.etl import metric_tail_from_latest
 from millrace.plans.windows.event_time import window_global_batch
 from millrace.sources.positions import Earliest, Latest
+from millrace.streaming.batches import Batch
 from millrace.streaming.sinks import Console
-from millrace.streaming.targets import Quarantine, RecordLog
+from millrace.streaming.targets import DocumentLog, Quarantine, RecordLog
 from tests.building import START_MS, GrowingTopic, at, data_folder, log_of, record, records, rows_of
 
 
@@ -59,15 +62,22 @@ def test_any_statement_runs_over_any_declared_schema(spark, tmp_path, places):
     ]
 
 
-def test_a_replay_time_of_zero_turns_replay_off(spark, tmp_path, places, capsys):
+def test_a_replay_prints_from_its_time_and_a_time_of_zero_turns_it_off(spark, tmp_path, places, capsys):
     topic = GrowingTopic(tmp_path)
     topic.send({"id": "old", "num": 1}, {"id": "new", "num": 1})
-    job = MetricReplayJob(source=topic.source, replay_from_ms=START_MS + 1, console=Console(preview=None), **places("output", "quarantine"))
+    job = MetricReplayJob(source=topic.source, replay_from_ms=START_MS + 1, **places("output", "quarantine"))
     job.catch_up(spark)
-    assert capsys.readouterr().out == "batch 0\nnew,None,2,None\n"
+    printed = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if line.strip("+-")]
+    assert printed == ["batch0", "|id|timestampOp|num|ts|", "|new|NULL|2|NULL|"]
     assert replace(job, replay_from_ms=0).first_position() == Latest()
 
 
+def test_printing_every_row_is_left_to_the_executors(spark, capsys):
+    seen = Observation()
+    Console(preview=None).write(spark.range(50).observe(seen, F.count("*").alias("rows")), Batch("s", 3))
+    assert (capsys.readouterr().out, seen.get) == ("batch 3\n", {"rows": 50})
+
+
 def test_a_running_tail_hands_on_new_metrics_in_timed_batches(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     topic.send({"id": "before"})
@@ -84,10 +94,10 @@ def test_a_running_tail_hands_on_new_metrics_in_timed_batches(spark, tmp_path, p
     assert rows_of(job.metrics.read(spark), "id", "batch_no") == [("a", 1), ("b", 1), ("c", 2)]
 
 
-def test_the_tail_plan_returns_everything_after_the_point_of_joining(spark, tmp_path):
+def test_the_tail_plan_hands_on_the_whole_log_in_the_batches_of_its_arrival(spark, tmp_path):
     log = records(*[None if offset == 20 else {"id": "m", "num": offset} for offset in range(30)])
     handed_on = rows_of(metric_tail_from_latest(spark, data_folder(tmp_path, metric_log=log)), "num", "batch_no")
-    assert handed_on == [(offset, offset // 10) for offset in range(10, 30) if offset != 20]
+    assert handed_on == [(offset, offset // 10) for offset in range(30) if offset != 20]
 
 
 def test_a_stop_between_the_two_targets_doubles_nothing(spark, tmp_path, places):
@@ -98,7 +108,7 @@ def test_a_stop_between_the_two_targets_doubles_nothing(spark, tmp_path, places)
     drill.catch_up(spark)
     assert drill.stopped
     assert rows_of(job.stored_metrics(spark), "id", "num", "ts", "timestampOp") == [("a", 6, "kept", None)]
-    assert rows_of(job.documents.read(spark), "doc_json") == [(f'{{"id":"a","num":{num}}}',) for num in (2, 6, "null")]
+    assert rows_of(DocumentLog(job.index).read(spark), "doc_json") == [(f'{{"id":"a","num":{num}}}',) for num in (2, 6, "null")]
     assert rows_of(Quarantine(job.quarantine).read(spark), "payload", "reject_reason") == [(b'{"id": ""}', "missing_key")]
 
 
