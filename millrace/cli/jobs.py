@@ -10,7 +10,17 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from millrace.jobs import alerts, archiving, deduplication, event_time, flights, loading, metrics, replication, summaries
+from millrace.jobs import (
+    alerts,
+    archiving,
+    deduplication,
+    event_time,
+    flights,
+    loading,
+    metrics,
+    replication,
+    summaries,
+)
 from millrace.jobs.base import Job
 from millrace.operators.live_rows import SourceTable, Totals
 from millrace.sources import schemas
@@ -111,7 +121,9 @@ def _target(setting: str, arguments: argparse.Namespace) -> str | Sink:
         case "http" | "https", "store":
             return WideColumnGateway(HttpEndpoint(service), name)
         case "http" | "https", "index":
-            return SearchCluster(HttpEndpoint(service), f"{arguments.quarantine}/undelivered", name, arguments.index_fields)
+            return SearchCluster(
+                HttpEndpoint(service), f"{arguments.quarantine}/undelivered", name, arguments.index_fields
+            )
         case "kafka", "changelog" | "output":
             return KafkaSink(service.removeprefix("kafka://"), name)
         case "http" | "https" | "kafka", _:

@@ -38,7 +38,9 @@ class Files:
         """The names in a folder that match the regex ``spelling``, fetched from the JVM in one piece."""
         if not self.exists(folder):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._system.listStatus(self._path(folder))
+        )
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [match[1] for match in re.finditer(rf"/({spelling})[,}}]", listing)]
 

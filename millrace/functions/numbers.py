@@ -45,5 +45,7 @@ def range_number(value: Column, cuts: Sequence[float]) -> Column:
     table = doubles(cuts)
     steps = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
     return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below)
+        steps,
+        F.lit(0),
+        lambda below, step: F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below),
     )

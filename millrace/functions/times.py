@@ -115,7 +115,10 @@ def _render(clock: Column, pattern: str) -> Column:
     # date_format would pass the clock through the session's zone and skip its daylight-saving gaps.
     iso = F.when(F.year(clock).between(1, 9999), clock).cast("string")
     return F.concat(
-        *[F.substring(iso, _FIELDS[piece][0], len(piece)) if piece in _FIELDS else F.lit(piece) for piece in _pieces(pattern)]
+        *[
+            F.substring(iso, _FIELDS[piece][0], len(piece)) if piece in _FIELDS else F.lit(piece)
+            for piece in _pieces(pattern)
+        ]
     )
 
 

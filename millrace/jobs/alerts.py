@@ -24,7 +24,7 @@ from millrace.streaming.tables import BatchTable
 
 @dataclass(frozen=True, kw_only=True)
 class SpikeScoringJob(FanOutJob):
-    """Scores the metrics timed from ``score_from_ms`` on against the saved ``baselines`` and appends them to ``output``."""
+    """Appends to ``output`` the metrics timed from ``score_from_ms`` on, scored against the saved ``baselines``."""
 
     baselines: str
     output: str
@@ -33,7 +33,10 @@ class SpikeScoringJob(FanOutJob):
 
     @property
     def scores(self) -> BatchTable:
-        schema = "log_partition int, log_offset bigint, id string, num bigint, center double, spread double, score double, anomalous boolean"
+        schema = (
+            "log_partition int, log_offset bigint, id string, num bigint, "
+            "center double, spread double, score double, anomalous boolean"
+        )
         return BatchTable(self.output, schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,7 +45,9 @@ class SpikeScoringJob(FanOutJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         baselines = ParquetSource(self.baselines, "id string, center double, spread double").stored(spark)
-        self.write_targets(spark, batch, output=partial(self.scores.write, score_spikes(rows, baselines, self.threshold), batch))
+        self.write_targets(
+            spark, batch, output=partial(self.scores.write, score_spikes(rows, baselines, self.threshold), batch)
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -59,10 +64,15 @@ class FailureMatchJob(Job):
     lateness: str = "1 day"
 
     # An inner join has nothing to emit when only the watermark moves, so old state can wait for the next batch.
-    spark_settings: ClassVar[Mapping[str, str]] = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    spark_settings: ClassVar[Mapping[str, str]] = {
+        **STATE_SETTINGS,
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return match_failure_stream(self.failures.stream(stream.sparkSession), valid_changes(stream), self.within_seconds, self.lateness)
+        return match_failure_stream(
+            self.failures.stream(stream.sparkSession), valid_changes(stream), self.within_seconds, self.lateness
+        )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.outputMode("append").format("parquet").option("path", self.output)

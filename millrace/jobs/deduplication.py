@@ -40,7 +40,9 @@ class ResendFilterJob(FanOutJob):
         return BatchTable(self.output, f"{LOG}, row_key string, op_type string, source_pos {WIDE_INTEGER}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_changes(stream, self.key_columns).select(*LOG_COLUMNS, "row_key", "op_type", source_position().alias("source_pos"))
+        return valid_changes(stream, self.key_columns).select(
+            *LOG_COLUMNS, "row_key", "op_type", source_position().alias("source_pos")
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         cleaned = self.cleaned_log

@@ -62,7 +62,9 @@ class ClockedJob(FanOutJob):
         spark = rows.sparkSession
         clocks = MergeTable(self.clocks, event_time.CLOCK_SCHEMA, event_time.partition_clocks)
         clocked = event_time.with_clock(rows, clocks.read_parts(spark, before=batch))
-        self.write_targets(spark, batch, clocks=partial(clocks.write, rows, batch), output=partial(self.apply_clocked, clocked, batch))
+        self.write_targets(
+            spark, batch, clocks=partial(clocks.write, rows, batch), output=partial(self.apply_clocked, clocked, batch)
+        )
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -39,7 +39,9 @@ class SqlPublishJob(Job):
     schema: str = METRIC_SCHEMA
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return unkeyed_records(query_as_table(accepted(decode_rows(stream, self.schema)), self.table_name, self.statement))
+        return unkeyed_records(
+            query_as_table(accepted(decode_rows(stream, self.schema)), self.table_name, self.statement)
+        )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, as_sink(self.output, RecordLog).write)
@@ -158,5 +160,7 @@ class MetricUpsertPublishJob(MetricStoreJob):
     def _publish(self, metrics: DataFrame, batch: Batch) -> None:
         requests = metrics.select(*COORDINATES, F.col("id").alias("row_key"))
         stored = typed_rows(self.cells.read_keys(requests.select("row_key")), METRIC_SCHEMA, self.family)
-        texts = stored.select("row_key", F.lit(None).cast("string").alias("record_key"), record_json(*METRIC_FIELDS).alias("record_json"))
+        texts = stored.select(
+            "row_key", F.lit(None).cast("string").alias("record_key"), record_json(*METRIC_FIELDS).alias("record_json")
+        )
         as_sink(self.output, RecordLog).write(lookup(requests, texts, ["row_key"], COORDINATES), batch)

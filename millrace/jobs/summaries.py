@@ -44,11 +44,22 @@ CHANGE_BATCHES = Summary(
     partial(batching.describe_partition_batches, window_seconds=CHANGE_BATCH_SECONDS),
 )
 METRIC_BATCHES = Summary(
-    LOG, lambda log: batching.single_pages(metric_events(log), METRIC_BATCH_SECONDS, "id", "num"), batching.merge_pages, batching.unpack_batches
+    LOG,
+    lambda log: batching.single_pages(metric_events(log), METRIC_BATCH_SECONDS, "id", "num"),
+    batching.merge_pages,
+    batching.unpack_batches,
+)
+METRIC_DAYS = Summary(
+    LOG,
+    lambda log: metric_stats.day_figures(metric_events(log)),
+    metric_stats.merge_day_figures,
+    metric_stats.daily_rollup,
 )
-METRIC_DAYS = Summary(LOG, lambda log: metric_stats.day_figures(metric_events(log)), metric_stats.merge_day_figures, metric_stats.daily_rollup)
 METRIC_SLIDING = Summary(
-    LOG, lambda log: metric_stats.pane_figures(metric_events(log)), metric_stats.merge_pane_figures, metric_stats.sliding_stats
+    LOG,
+    lambda log: metric_stats.pane_figures(metric_events(log)),
+    metric_stats.merge_pane_figures,
+    metric_stats.sliding_stats,
 )
 AIRCRAFT_STATES = Summary(FLIGHT_REPORTS, flights.sightings, flights.merge_sightings, flights.aircraft_states)
 FLIGHT_LEGS = Summary(FLIGHT_REPORTS, flights.leg_pieces, flights.merge_leg_pieces, flights.legs)

@@ -32,7 +32,10 @@ def unexpected_operations(changes: DataFrame) -> DataFrame:
     life_event = F.when(is_op(INSERT, DELETE), F.col("op_type"))
     followed = OrderedGroups(changes, ["row_key"], LOG_ORDER).scan(changes, state=last_in_log(life_event, Span.BEFORE))
     finding = F.coalesce(
-        *[F.when(F.col("state.value").eqNullSafe(state) & is_op(operation), name) for (state, operation), name in FINDINGS.items()]
+        *[
+            F.when(F.col("state.value").eqNullSafe(state) & is_op(operation), name)
+            for (state, operation), name in FINDINGS.items()
+        ]
     )
     return followed.select(
         *COORDINATES, "row_key", finding.alias("finding"), F.col("state.log_offset").alias("state_offset")

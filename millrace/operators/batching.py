@@ -31,7 +31,8 @@ def single_pages(records: DataFrame, window_seconds: int, *carry: str) -> DataFr
 def merge_pages(pages: DataFrame) -> DataFrame:
     """Join the parts of each page, whenever they arrived."""
     in_order = F.array_sort(
-        F.flatten(F.collect_list("items")), lambda left, right: F.sign(left["log_offset"] - right["log_offset"]).cast("int")
+        F.flatten(F.collect_list("items")),
+        lambda left, right: F.sign(left["log_offset"] - right["log_offset"]).cast("int"),
     )
     return pages.groupBy(*PAGE).agg(in_order.alias("items"))
 

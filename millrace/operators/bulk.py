@@ -38,7 +38,9 @@ def with_bulk_lines(actions: DataFrame, index_name: str = DEFAULT_INDEX) -> Data
 
 def bulk_requests(actions: DataFrame, index_name: str = DEFAULT_INDEX, request_size: int = REQUEST_SIZE) -> DataFrame:
     """Cut each log partition's actions, in offset order, into numbered requests that are full but for the last."""
-    actions = materialize(actions.select(*COORDINATES, "doc_id", "action", F.to_json("doc").alias("doc_json")), "actions")
+    actions = materialize(
+        actions.select(*COORDINATES, "doc_id", "action", F.to_json("doc").alias("doc_json")), "actions"
+    )
     partitions = OrderedGroups(actions, ["log_partition"], ["log_offset"])
     numbered = partitions.scan(actions, action_no=total(F.lit(1), Span.THROUGH))
     earlier = F.col("action_no") - 1
@@ -51,7 +53,9 @@ def bulk_requests(actions: DataFrame, index_name: str = DEFAULT_INDEX, request_s
     )
 
 
-def write_bulk_files(requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int | None = None) -> None:
+def write_bulk_files(
+    requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int | None = None
+) -> None:
     """Write stored requests under ``log_partition=P/folder_no=N``, where file names sort in offset order.
 
     Each file is one request, ready to post, unless that would swamp the file system with tiny files.

@@ -71,7 +71,7 @@ def concatenate_rows(cells: DataFrame, separator: str = "_") -> DataFrame:
 
 
 def stored_rows(versions: DataFrame, order: str) -> DataFrame:
-    """Each key's newest cells, by ``order``, as one map, ``stored``. Of two families with a qualifier, the later wins."""
+    """Each key's newest cells by ``order``, as the map ``stored``. Of families sharing a qualifier, the last wins."""
     newest = F.max_by("cell_value", F.struct("cell_family", order)).alias("cell_value")
     cells = versions.groupBy("row_key", "qualifier").agg(newest)
     return cells.groupBy("row_key").agg(collect_map("qualifier", "cell_value").alias("stored"))
@@ -87,7 +87,10 @@ def cells_from_rows(rows: DataFrame, key: str, values: Mapping[str, Column], ord
 
     Rows are reduced while they are still wide, so only the winners are turned into cells.
     """
-    writes = [F.max(F.when(value.isNotNull(), F.struct(order.alias("seq"), value.alias("cell_value")))) for value in values.values()]
+    writes = [
+        F.max(F.when(value.isNotNull(), F.struct(order.alias("seq"), value.alias("cell_value"))))
+        for value in values.values()
+    ]
     return (
         rows.groupBy(column(key).cast("string").alias("row_key"))
         .agg(F.map_from_arrays(F.lit(list(values)), F.array(*writes)).alias("writes"))

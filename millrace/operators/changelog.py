@@ -36,7 +36,9 @@ def _lineage(clock: Column) -> dict[str, Column]:
     return dict(zip(LINEAGE_FIELDS, origin, strict=True))
 
 
-def changelog_records(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), clock: Column | None = None) -> DataFrame:
+def changelog_records(
+    changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), clock: Column | None = None
+) -> DataFrame:
     """Each valid change as ``record_key`` and ``record_json``, with its coordinates and ``row_key``.
 
     The key joins the key columns as the record shows them, and is null if there are none. The clock

@@ -86,7 +86,9 @@ def with_row_key(changes: DataFrame, key: Column) -> DataFrame:
     return keyed.withColumn(REASON, F.when(F.col("row_key").isNull(), F.coalesce(REASON, F.lit("missing_key"))))
 
 
-def judge_changes(log: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), separator: str = KEY_SEPARATOR) -> DataFrame:
+def judge_changes(
+    log: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), separator: str = KEY_SEPARATOR
+) -> DataFrame:
     """Every log record, decoded, with either a ``row_key`` or a ``reject_reason``."""
     return with_row_key(decode_changes(log), key_of(F.col("image"), key_columns, separator))
 

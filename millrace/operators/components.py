@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if merges and edges.isEmpty():
             break
         ends = edges.select(F.inline(F.array(_end("a", "b"), _end("b", "a"))))
-        nearest = F.least(*[F.struct(_rank(name, step).alias("rank"), F.col(name).alias("node")) for name in ("node", "other")])
+        nearest = F.least(
+            *[F.struct(_rank(name, step).alias("rank"), F.col(name).alias("node")) for name in ("node", "other")]
+        )
         merged = materialize(
             ends.groupBy("node", "salt")
             .agg(F.min(nearest).alias("nearest"))

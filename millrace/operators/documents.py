@@ -123,7 +123,9 @@ def net_actions(actions: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) -> D
 def _with_net_fields(states: DataFrame) -> DataFrame:
     """Add ``doc`` to merged states: the last replacement, if any, with the updates that came after it."""
     since = F.coalesce("replaced_at", initial_seq())
-    later = F.transform_values(F.map_filter("updates", lambda _, update: update["seq"] > since), lambda _, update: update["value"])
+    later = F.transform_values(
+        F.map_filter("updates", lambda _, update: update["seq"] > since), lambda _, update: update["value"]
+    )
     return states.withColumn("later", later).withColumn("doc", overlay(or_empty(F.col("replacement")), F.col("later")))
 
 

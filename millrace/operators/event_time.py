@@ -46,7 +46,11 @@ def monotonic_times(clocked: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> D
     """Move each event that is behind its partition's clock up to it, so that none is ever late."""
     event_ms = F.greatest("timestamp_op", "clock_ms")
     return clocked.withColumns(
-        {"event_ms": event_ms, "watermark_ms": F.try_subtract(event_ms, F.lit(delay_ms)), "moved": event_ms > F.col("timestamp_op")}
+        {
+            "event_ms": event_ms,
+            "watermark_ms": F.try_subtract(event_ms, F.lit(delay_ms)),
+            "moved": event_ms > F.col("timestamp_op"),
+        }
     ).drop("clock_ms")
 
 
@@ -54,7 +58,9 @@ def with_lateness(clocked: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, window
     """Add each timed event's ``window_start``, and ``is_late`` if its partition's watermark had closed that window."""
     start_ms = floor_to(F.col("timestamp_op"), window_ms)
     closed = start_ms + window_ms <= F.col("clock_ms") - delay_ms
-    return clocked.withColumns({"window_start": F.timestamp_millis(start_ms), "is_late": F.coalesce(closed, F.lit(False))})
+    return clocked.withColumns(
+        {"window_start": F.timestamp_millis(start_ms), "is_late": F.coalesce(closed, F.lit(False))}
+    )
 
 
 def window_figures(judged: DataFrame) -> DataFrame:
@@ -71,7 +77,9 @@ def window_figures(judged: DataFrame) -> DataFrame:
 
 def merge_window_figures(figures: DataFrame) -> DataFrame:
     """One row of figures per partition and window."""
-    return figures.groupBy("log_partition", "window_start").agg(*[F.sum(name).alias(name) for name in ("timely", "late", "timely_sum")])
+    return figures.groupBy("log_partition", "window_start").agg(
+        *[F.sum(name).alias(name) for name in ("timely", "late", "timely_sum")]
+    )
 
 
 def closed_windows(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -89,10 +97,24 @@ def delay_profile(events: DataFrame, delays_ms: Sequence[int]) -> DataFrame:
     """Per partition and candidate watermark delay, how many events trail the clock by more than that."""
     clocked = with_clock(materialize(timed(events).select(*COORDINATES, "timestamp_op"), "event-times"))
     lateness = F.greatest(F.col("clock_ms") - F.col("timestamp_op"), F.lit(0))
-    candidates = [F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), F.count_if(lateness > delay).alias("late_events")) for delay in delays_ms]
+    candidates = [
+        F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), F.count_if(lateness > delay).alias("late_events"))
+        for delay in delays_ms
+    ]
     return (
         clocked.groupBy("log_partition")
-        .agg(F.count("*").alias("events"), F.max(lateness).alias("max_lateness_ms"), F.array(*candidates).alias("candidates"))
+        .agg(
+            F.count("*").alias("events"),
+            F.max(lateness).alias("max_lateness_ms"),
+            F.array(*candidates).alias("candidates"),
+        )
         .select("*", F.inline("candidates"))
-        .select("log_partition", "delay_ms", "events", "late_events", (F.col("late_events") / F.col("events")).alias("late_share"), "max_lateness_ms")
+        .select(
+            "log_partition",
+            "delay_ms",
+            "events",
+            "late_events",
+            (F.col("late_events") / F.col("events")).alias("late_share"),
+            "max_lateness_ms",
+        )
     )

@@ -28,7 +28,9 @@ def with_disposition(failures: DataFrame) -> DataFrame:
         place = F.array_position(F.col("causes.kind"), kind)
         disposition.append(F.when(place > 0, outcome))
         depth.append(F.when(place > 0, (place - 1).cast("int")))
-    return failures.withColumns({"disposition": F.coalesce(*disposition, F.lit(FAIL)), "cause_depth": F.coalesce(*depth)})
+    return failures.withColumns(
+        {"disposition": F.coalesce(*disposition, F.lit(FAIL)), "cause_depth": F.coalesce(*depth)}
+    )
 
 
 def route_failures(failures: DataFrame, strict: bool = False) -> DataFrame:
@@ -42,11 +44,19 @@ def route_failures(failures: DataFrame, strict: bool = False) -> DataFrame:
 
 def failures_marked(failures: DataFrame, disposition: str) -> DataFrame:
     """The id and coordinates of each failure with this disposition, once."""
-    return with_disposition(failures).where(F.col("disposition") == disposition).select("failure_id", *COORDINATES).distinct()
+    return (
+        with_disposition(failures)
+        .where(F.col("disposition") == disposition)
+        .select("failure_id", *COORDINATES)
+        .distinct()
+    )
 
 
 def retry_actions(
-    actions: DataFrame, retries: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, key_columns: Sequence[str] = (KEY_COLUMN,)
+    actions: DataFrame,
+    retries: DataFrame,
+    fields: Sequence[str] = DEFAULT_FIELDS,
+    key_columns: Sequence[str] = (KEY_COLUMN,),
 ) -> DataFrame:
     """The stored actions that ``retries`` name, with their number of ``failures``.
 
@@ -60,10 +70,14 @@ def retry_actions(
     last_writes = actions.groupBy("doc_id").agg(
         F.max(log_seq()).alias("last_action"),
         F.max(F.when(replaces(), log_seq())).alias("last_replacement"),
-        map_of({name: F.max(F.when(F.map_contains_key("doc", name), log_seq())) for name in contested}).alias("last_of_field"),
+        map_of(
+            {name: F.max(F.when(F.map_contains_key("doc", name), log_seq())) for name in contested}
+        ).alias("last_of_field"),
     )
     last_of_own_fields = F.array_max(F.transform(F.map_keys("doc"), lambda name: F.col("last_of_field")[name]))
-    last_conflict = F.when(replaces(), F.col("last_action")).otherwise(F.greatest("last_replacement", last_of_own_fields))
+    last_conflict = F.when(replaces(), F.col("last_action")).otherwise(
+        F.greatest("last_replacement", last_of_own_fields)
+    )
     return lookup(wanted, last_writes, ["doc_id"], COORDINATES, "inner").select(
         *COORDINATES,
         "doc_id",
@@ -88,7 +102,12 @@ def lost_write_damage(actions: DataFrame, dropped: DataFrame, fields: Sequence[s
     pairs = (
         apply_actions(delivered, fields, per=["index"])
         .groupBy("doc_id")
-        .agg(*[F.first(F.when(F.col("index") == side, F.col("doc")), ignorenulls=True).alias(side) for side in ("expected", "actual")])
+        .agg(
+            *[
+                F.first(F.when(F.col("index") == side, F.col("doc")), ignorenulls=True).alias(side)
+                for side in ("expected", "actual")
+            ]
+        )
     )
     field = F.col("field")
     return (
@@ -104,19 +123,25 @@ def lost_write_damage(actions: DataFrame, dropped: DataFrame, fields: Sequence[s
     )
 
 
-def match_failure_stream(failures: DataFrame, changes: DataFrame, within_seconds: int = 600, lateness: str = "1 day") -> DataFrame:
+def match_failure_stream(
+    failures: DataFrame, changes: DataFrame, within_seconds: int = 600, lateness: str = "1 day"
+) -> DataFrame:
     """Join a stream of failures to the stream of valid changes that caused them shortly before.
 
     Both sides carry a watermark, so state is released once rows are ``lateness`` behind the newest.
     """
     alerts = (
         with_disposition(failures)
-        .select("failure_id", "failed_at", "disposition", *[F.col(name).alias(f"failed_{name}") for name in COORDINATES])
+        .select(
+            "failure_id", "failed_at", "disposition", *[F.col(name).alias(f"failed_{name}") for name in COORDINATES]
+        )
         .dropna()
         .withWatermark("failed_at", lateness)
         .dropDuplicates(["failure_id", "failed_at"])
     )
-    causes = changes.select(*COORDINATES, "log_time", "row_key", "op_type", "source_table").withWatermark("log_time", lateness)
+    causes = changes.select(
+        *COORDINATES, "log_time", "row_key", "op_type", "source_table"
+    ).withWatermark("log_time", lateness)
     same_record = [F.col(name) == F.col(f"failed_{name}") for name in COORDINATES]
     failed_at, log_time = F.col("failed_at"), F.col("log_time")
     in_time = (failed_at >= log_time) & (failed_at <= log_time + F.expr(f"INTERVAL {within_seconds:d} SECONDS"))

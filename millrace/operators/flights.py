@@ -80,7 +80,9 @@ def merge_sightings(seen: DataFrame) -> DataFrame:
 
 def aircraft_states(merged: DataFrame) -> DataFrame:
     """Merged sightings as one plain row per aircraft."""
-    return merged.select("icao", "last_seen", *[f"{'_'.join(fields)}.{name}" for fields in STATE_FIELDS for name in fields])
+    return merged.select(
+        "icao", "last_seen", *[f"{'_'.join(fields)}.{name}" for fields in STATE_FIELDS for name in fields]
+    )
 
 
 def leg_pieces(reports: DataFrame, gap_seconds: int = LEG_GAP_SECONDS) -> DataFrame:

@@ -62,7 +62,11 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
     changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type", "image"), "changes")
     rows = OrderedGroups(changes, ["row_key"], LOG_ORDER)
     steps = changes.select(
-        "row_key", rows.slice_number().alias("slice"), *LOG_ORDER, "op_type", entries_json(written_entries()).alias("written")
+        "row_key",
+        rows.slice_number().alias("slice"),
+        *LOG_ORDER,
+        "op_type",
+        entries_json(written_entries()).alias("written"),
     )
     openings = _opening_cells(changes, initial_cells, rows).select(
         "row_key", "slice", F.to_json(F.create_map("qualifier", "cell_value")).alias("written")
@@ -75,7 +79,9 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
         for batch in batches:
             is_change, texts = batch["op_type"].is_valid(), []
             columns = [batch["row_key"], batch["slice"], batch["written"], is_change]
-            for row_key, number, written, wanted in zip(*[values.to_numpy(zero_copy_only=False).tolist() for values in columns]):
+            for row_key, number, written, wanted in zip(
+                *[values.to_numpy(zero_copy_only=False).tolist() for values in columns]
+            ):
                 if (row_key, number) != current:
                     current, row = (row_key, number), {}
                 row.update(json.loads(written))
@@ -87,7 +93,9 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
         steps.unionByName(openings, allowMissingColumns=True)
         .repartition("row_key", "slice")
         .sortWithinPartitions("row_key", "slice", *map(F.asc_nulls_first, LOG_ORDER))
-        .mapInArrow(carry_forward, "log_partition int, log_offset bigint, row_key string, op_type string, row_json string")
+        .mapInArrow(
+            carry_forward, "log_partition int, log_offset bigint, row_key string, op_type string, row_json string"
+        )
     )
 
 
@@ -96,7 +104,11 @@ def _opening_cells(changes: DataFrame, initial_cells: DataFrame, rows: OrderedGr
     cell, number, is_split = ["row_key", "qualifier"], F.col("slice"), rows.last_slice() > 0
     initial = initial_cells.select(*cell, "cell_value")
     sliced = changes.where(is_split).withColumn("slice", rows.slice_number())
-    left_by_slices = cell_writes(sliced, "slice", *LOG_ORDER).groupBy(*cell, "slice").agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
+    left_by_slices = (
+        cell_writes(sliced, "slice", *LOG_ORDER)
+        .groupBy(*cell, "slice")
+        .agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
+    )
     next_write = F.lead(number).over(Window.partitionBy(*cell).orderBy(number))
     of_split_rows = (
         left_by_slices.unionByName(initial.where(is_split).withColumn("slice", F.lit(-1)))

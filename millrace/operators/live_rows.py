@@ -54,12 +54,17 @@ class SourceTable:
 
     def merge(self, states: DataFrame) -> DataFrame:
         """One state per row."""
-        return states.groupBy("row_key").agg(*[F.max(column(name)).alias(name) for name in states.columns if name != "row_key"])
+        return states.groupBy("row_key").agg(
+            *[F.max(column(name)).alias(name) for name in states.columns if name != "row_key"]
+        )
 
     def rows(self, states: DataFrame, *keep: str) -> DataFrame:
         """The typed rows of merged states that are alive. Blank and unreadable values are null."""
         deleted_at = F.col("_deleted_at")
-        typed = [_typed(blank_to_null(column(field.name)["text"]), field.dataType).alias(field.name) for field in self._fields]
+        typed = [
+            _typed(blank_to_null(column(field.name)["text"]), field.dataType).alias(field.name)
+            for field in self._fields
+        ]
         return states.where(deleted_at.isNull() | (F.col("_inserted_at") > deleted_at)).select("row_key", *keep, *typed)
 
     def live_rows(self, changes: DataFrame) -> DataFrame:
@@ -70,9 +75,13 @@ class SourceTable:
         """Each row as it was, with ``sign`` -1, and as it is once the new states are merged in, with 1."""
         parts = [name for name in new_states.columns if name != "row_key"]
         states = old_states.withColumn("_old", F.lit(True)).unionByName(new_states.withColumn("_old", F.lit(False)))
-        before = F.struct(F.lit(-1).alias("sign"), *[F.max(F.when(F.col("_old"), column(name))).alias(name) for name in parts])
+        before = F.struct(
+            F.lit(-1).alias("sign"), *[F.max(F.when(F.col("_old"), column(name))).alias(name) for name in parts]
+        )
         after = F.struct(F.lit(1).alias("sign"), *[F.max(column(name)).alias(name) for name in parts])
-        both = states.groupBy("row_key").agg(F.when(F.bool_or("_old"), F.array(before, after)).otherwise(F.array(after)).alias("both"))
+        both = states.groupBy("row_key").agg(
+            F.when(F.bool_or("_old"), F.array(before, after)).otherwise(F.array(after)).alias("both")
+        )
         return self.rows(both.select("row_key", F.inline("both")), "sign")
 
 

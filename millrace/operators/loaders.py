@@ -49,7 +49,9 @@ def student_cells(students: DataFrame, family: str) -> DataFrame:
     return whole_row_cells(students, STUDENT_FIELDS, STUDENT_FIELDS[1:], seq(F.col("arrival_no")), family)
 
 
-def judge_lines(records: DataFrame, qualifiers: Sequence[str] = POSITIONAL_QUALIFIERS, delimiter: str = ",") -> DataFrame:
+def judge_lines(
+    records: DataFrame, qualifiers: Sequence[str] = POSITIONAL_QUALIFIERS, delimiter: str = ","
+) -> DataFrame:
     """Split each ``body`` into ``fields`` and judge it.
 
     Quotes mean nothing and nothing is trimmed. Empty fields at the end don't count, so a line is

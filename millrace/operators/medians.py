@@ -18,10 +18,17 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     counts each distinct value and finds the middle with a running total.
     """
     number = F.col("value")
-    counts = rows.select(*keys, value.cast("double").alias("value")).where(number.isNotNull()).groupBy(*keys, "value").count()
+    counts = (
+        rows.select(*keys, value.cast("double").alias("value"))
+        .where(number.isNotNull())
+        .groupBy(*keys, "value")
+        .count()
+    )
     counts = materialize(counts, "value-counts")
     count, reached, size = F.col("count"), F.col("reached"), F.col("values")
-    ranked = OrderedGroups(counts, keys, ["value"]).scan(counts, reached=total(count, Span.THROUGH), values=total(count, Span.WHOLE))
+    ranked = OrderedGroups(counts, keys, ["value"]).scan(
+        counts, reached=total(count, Span.THROUGH), values=total(count, Span.WHOLE)
+    )
     return (
         ranked.where((2 * reached >= size) & (2 * (reached - count) <= size))
         .groupBy(*keys)

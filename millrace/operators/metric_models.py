@@ -74,7 +74,9 @@ def fit_daily_cycles(history: DataFrame, min_history: int = MIN_HISTORY) -> Data
     The wave is ``level + sine * sin(t) + cosine * cos(t)``, fitted by ridge regression without spikes.
     """
     center, scale = F.col("center"), F.col("scale")
-    baselines = fit_baselines(history, min_history).withColumn("scale", F.greatest(F.abs(center), 3 * F.col("spread"), F.lit(1.0)))
+    baselines = fit_baselines(history, min_history).withColumn(
+        "scale", F.greatest(F.abs(center), 3 * F.col("spread"), F.lit(1.0))
+    )
     sine, cosine = _time_of_day()
     points = lookup(history, baselines, ["id"], COORDINATES, "inner").select(
         "id", center, scale, sine.alias("s"), cosine.alias("c"), ((F.col("num") - center) / scale).alias("y")
@@ -84,7 +86,9 @@ def fit_daily_cycles(history: DataFrame, min_history: int = MIN_HISTORY) -> Data
         fixed = F.when(F.abs("y") <= _SPIKE_SCALES, F.rint(F.expr(term) * _FIXED_POINT).cast("bigint"))
         return (F.sum(fixed) / _FIXED_POINT).alias("n" if term == "1" else term.replace("*", ""))
 
-    sums = points.groupBy("id", "center", "scale").agg(*map(summed, ("1", "s", "c", "y", "s*s", "c*c", "s*c", "s*y", "c*y")))
+    sums = points.groupBy("id", "center", "scale").agg(
+        *map(summed, ("1", "s", "c", "y", "s*s", "c*c", "s*c", "s*y", "c*y"))
+    )
 
     def scatter(first: str, second: str) -> Column:
         return F.col(first + second) - F.col(first) * F.col(second) / F.col("n")

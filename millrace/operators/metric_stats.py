@@ -19,11 +19,21 @@ from millrace.scratch import materialize
 
 def _figures() -> list[Column]:
     num = F.col("num")
-    return [F.lit(1).cast("bigint").alias("events"), num.alias("num_min"), num.alias("num_max"), num.cast(WIDE_INTEGER).alias("num_sum")]
+    return [
+        F.lit(1).cast("bigint").alias("events"),
+        num.alias("num_min"),
+        num.alias("num_max"),
+        num.cast(WIDE_INTEGER).alias("num_sum"),
+    ]
 
 
 def _merged_figures() -> list[Column]:
-    return [F.sum("events").alias("events"), F.min("num_min").alias("num_min"), F.max("num_max").alias("num_max"), F.sum("num_sum").alias("num_sum")]
+    return [
+        F.sum("events").alias("events"),
+        F.min("num_min").alias("num_min"),
+        F.max("num_max").alias("num_max"),
+        F.sum("num_sum").alias("num_sum"),
+    ]
 
 
 def day_figures(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -40,17 +50,23 @@ def day_figures(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 def merge_day_figures(figures: DataFrame) -> DataFrame:
     """One row of figures per metric and day."""
-    return figures.groupBy("id", "local_day").agg(*_merged_figures(), F.sum("valued").alias("valued"), F.max("last").alias("last"))
+    return figures.groupBy("id", "local_day").agg(
+        *_merged_figures(), F.sum("valued").alias("valued"), F.max("last").alias("last")
+    )
 
 
 def daily_rollup(days: DataFrame) -> DataFrame:
     """Merged day figures as readers see them."""
-    return days.select("id", "local_day", "events", "valued", "num_min", "num_max", "num_sum", F.col("last.num").alias("last_num"))
+    return days.select(
+        "id", "local_day", "events", "valued", "num_min", "num_max", "num_sum", F.col("last.num").alias("last_num")
+    )
 
 
 def pane_figures(events: DataFrame, slide_seconds: int = 60) -> DataFrame:
     """What each named, timed value adds to its pane: the stretch between two starts of sliding windows."""
-    return timed(valued(named(events))).select("id", window_start(F.col("event_time"), slide_seconds).alias("pane_start"), *_figures())
+    return timed(valued(named(events))).select(
+        "id", window_start(F.col("event_time"), slide_seconds).alias("pane_start"), *_figures()
+    )
 
 
 def merge_pane_figures(figures: DataFrame) -> DataFrame:
@@ -72,7 +88,9 @@ def sliding_stats(panes: DataFrame, slide_seconds: int = 60, panes_per_window: i
 def value_quantiles(events: DataFrame) -> DataFrame:
     """Each metric's exact count and extremes, and estimates of its median and upper percentiles."""
     percentiles = (50, 90, 99)
-    estimates = F.percentile_approx(F.col("num").cast("double"), [percent / 100 for percent in percentiles], RANK_ACCURACY)
+    estimates = F.percentile_approx(
+        F.col("num").cast("double"), [percent / 100 for percent in percentiles], RANK_ACCURACY
+    )
     return (
         valued(named(events))
         .groupBy("id")

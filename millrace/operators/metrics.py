@@ -33,7 +33,9 @@ def increment(metrics: DataFrame) -> DataFrame:
 
 def metric_events(log: DataFrame) -> DataFrame:
     """The decodable metrics, with their own time in epoch milliseconds as ``timestamp_op``."""
-    return accepted(decode_metrics(log)).select(*COORDINATES, "log_time", "id", "num", "ts", F.col("timestampOp").alias("timestamp_op"))
+    return accepted(decode_metrics(log)).select(
+        *COORDINATES, "log_time", "id", "num", "ts", F.col("timestampOp").alias("timestamp_op")
+    )
 
 
 def named(events: DataFrame) -> DataFrame:
@@ -49,4 +51,6 @@ def valued(events: DataFrame) -> DataFrame:
 def timed(events: DataFrame) -> DataFrame:
     """The events with a plausible time, as ``event_time``. Some senders write seconds, 0 or -1 instead."""
     plausible = millis_in_years(F.col("timestamp_op"), 2000, 2099)
-    return events.where(plausible).withColumn("event_time", F.timestamp_millis(F.when(plausible, F.col("timestamp_op"))))
+    return events.where(plausible).withColumn(
+        "event_time", F.timestamp_millis(F.when(plausible, F.col("timestamp_op")))
+    )

@@ -17,7 +17,11 @@ def flatten_leaves(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     A leaf's kind is ``value``, ``null`` or ``empty``, so a null container and an empty one stay
     apart. Paths read like ``hops[0].waits[1]``.
     """
-    leaves = [_leaves(column(field.name), field.dataType, F.lit(field.name)) for field in rows.schema if field.name not in keep]
+    leaves = [
+        _leaves(column(field.name), field.dataType, F.lit(field.name))
+        for field in rows.schema
+        if field.name not in keep
+    ]
     return rows.select(*keep, F.inline(F.concat(*leaves)))
 
 
@@ -29,15 +33,29 @@ def _leaves(value: Column, data_type: DataType, path: Column) -> Column:
         return F.when(F.size(value) == 0, _leaf(path, "empty")).otherwise(F.flatten(items))
 
     if isinstance(data_type, StructType):
-        below = F.concat(*[_leaves(value[field.name], field.dataType, F.concat(path, F.lit(f".{field.name}"))) for field in data_type])
+        below = F.concat(
+            *[
+                _leaves(value[field.name], field.dataType, F.concat(path, F.lit(f".{field.name}")))
+                for field in data_type
+            ]
+        )
     elif isinstance(data_type, ArrayType):
         below = of_items(F.transform(value, lambda item, place: _leaves(item, data_type.elementType, item_path(place))))
     elif isinstance(data_type, MapType):
-        below = of_items(F.transform(F.map_entries(value), lambda entry: _leaves(entry["value"], data_type.valueType, item_path(entry["key"]))))
+        below = of_items(
+            F.transform(
+                F.map_entries(value),
+                lambda entry: _leaves(entry["value"], data_type.valueType, item_path(entry["key"])),
+            )
+        )
     else:
         below = _leaf(path, "value", F.hex(value) if isinstance(data_type, BinaryType) else value)
     return F.when(value.isNull(), _leaf(path, "null")).otherwise(below)
 
 
 def _leaf(path: Column, kind: str, scalar: Column | None = None) -> Column:
-    return F.array(F.struct(path.alias("leaf_path"), F.lit(kind).alias("leaf_kind"), F.lit(scalar).cast("string").alias("leaf_text")))
+    return F.array(
+        F.struct(
+            path.alias("leaf_path"), F.lit(kind).alias("leaf_kind"), F.lit(scalar).cast("string").alias("leaf_text")
+        )
+    )

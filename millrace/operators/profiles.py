@@ -24,7 +24,12 @@ _KEY_BUCKETS = 1024
 def activity_of(judged: DataFrame) -> DataFrame:
     """What each judged record adds to the counts of its hour and source table."""
     valid = F.col(REASON).isNull()
-    counted = {"inserts": valid & is_op(INSERT), "updates": valid & is_op(UPDATE), "deletes": valid & is_op(DELETE), "rejected": ~valid}
+    counted = {
+        "inserts": valid & is_op(INSERT),
+        "updates": valid & is_op(UPDATE),
+        "deletes": valid & is_op(DELETE),
+        "rejected": ~valid,
+    }
     return judged.select(
         window_start(F.col("log_time"), 3600).alias("hour_start"),
         "source_table",

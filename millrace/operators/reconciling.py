@@ -25,12 +25,16 @@ def documents_from_cells(versions: DataFrame, family: str, fields: Sequence[str]
     return rows.select(F.col("row_key").alias("doc_id"), overlay(listed, flag).alias("doc"))
 
 
-def reconcile(versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+def reconcile(
+    versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS
+) -> DataFrame:
     """Every ``issue`` between a store and its index: missing_document, orphan_document or a field's mismatch."""
     return _paired(versions, documents, family, fields).select("row_key", F.inline(_issues(fields)))
 
 
-def repair_actions(versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
+def repair_actions(
+    versions: DataFrame, documents: DataFrame, family: str, fields: Sequence[str] = DEFAULT_FIELDS
+) -> DataFrame:
     """One action for each document with ``issues``, after which the index agrees with the store.
 
     An orphan is deleted. Any other document is replaced by its row's fields, exactly as stored.
@@ -53,7 +57,12 @@ def _issues(fields: Sequence[str]) -> Column:
     def issue(kind: str, name: str | None = None) -> Column:
         field = F.lit(name).cast("string")
         in_store, in_index = (F.nullif(side[field], F.lit(NULL_MARK)) for side in (stored, doc))
-        return F.struct(field.alias("field"), F.lit(kind).alias("issue"), in_store.alias("store_value"), in_index.alias("index_value"))
+        return F.struct(
+            field.alias("field"),
+            F.lit(kind).alias("issue"),
+            in_store.alias("store_value"),
+            in_index.alias("index_value"),
+        )
 
     compared = F.array(*[issue("mismatch", name) for name in with_flag(fields)])
     return (
@@ -70,5 +79,8 @@ def _paired(versions: DataFrame, documents: DataFrame, family: str, fields: Sequ
 
 def _stored_fields(versions: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:
     """Per row of a family, the map ``stored`` of the newest value of each field and of the flag."""
-    newest = {name: F.max_by("cell_value", F.when(F.col("qualifier") == name, F.col("written_at"))) for name in with_flag(fields)}
+    newest = {
+        name: F.max_by("cell_value", F.when(F.col("qualifier") == name, F.col("written_at")))
+        for name in with_flag(fields)
+    }
     return versions.where(F.col("cell_family") == family).groupBy("row_key").agg(map_of(newest).alias("stored"))

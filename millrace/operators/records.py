@@ -65,7 +65,9 @@ def replay_plan(log: DataFrame, moments: Sequence[datetime], partition: Sequence
     Senders' times go backwards now and then, so a replay also reads some ``older_records``.
     The log is scanned twice for any number of moments, and is never shuffled.
     """
-    starts = log.groupBy(*partition).agg(*[first_offset_from(moment).alias(f"start_{n}") for n, moment in enumerate(moments)])
+    starts = log.groupBy(*partition).agg(
+        *[first_offset_from(moment).alias(f"start_{n}") for n, moment in enumerate(moments)]
+    )
     plans = []
     for n, moment in enumerate(moments):
         is_read = F.col("log_offset") >= F.col(f"start_{n}")

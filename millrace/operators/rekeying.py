@@ -29,7 +29,9 @@ def key_lineage(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,))
 
 def rekeyed_snapshot(changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
     """The current cells with each renamed row whole under its current key, and without key columns."""
-    changes = materialize(changes.select("row_key", _old_key(key_columns).alias("old_key"), *TIME_ORDER, "op_type", "image"), "changes")
+    changes = materialize(
+        changes.select("row_key", _old_key(key_columns).alias("old_key"), *TIME_ORDER, "op_type", "image"), "changes"
+    )
     moves = _lineage(changes).where("stale").select("row_key", "current_key")
     moved = lookup(changes, moves, ["row_key"], COORDINATES).withColumns(
         {"written_under": F.col("row_key"), "row_key": F.coalesce("current_key", "row_key")}
@@ -65,5 +67,9 @@ def _lineage(changes: DataFrame) -> DataFrame:
     groups = keys.groupBy("component").agg(F.count("*").alias("group_size"), *summary)
     current_key = F.col("last_rename.row_key")
     return lookup(keys.select("row_key", "component"), groups, ["component"], ["row_key"], "inner").select(
-        "row_key", current_key.alias("current_key"), "group_size", "renames", (F.col("row_key") != current_key).alias("stale")
+        "row_key",
+        current_key.alias("current_key"),
+        "group_size",
+        "renames",
+        (F.col("row_key") != current_key).alias("stale"),
     )

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from millrace.functions.binding import keep_if, let
 from millrace.functions.json_text import parse_object, record_json
 from millrace.functions.maps import TEXT_MAP, has_unique_names
-from millrace.operators.changes import DELETE, KEY_COLUMN, UNDECODABLE, decode_changes, is_op, row_image, with_image, with_row_key
+from millrace.operators.changes import (
+    DELETE,
+    KEY_COLUMN,
+    UNDECODABLE,
+    decode_changes,
+    is_op,
+    row_image,
+    with_image,
+    with_row_key,
+)
 from millrace.operators.frames import with_computed
 from millrace.operators.rejects import REASON
 
@@ -46,7 +55,10 @@ def repair_changes(quarantined: DataFrame, key_column: str = KEY_COLUMN) -> Data
     )
     valid = F.col(REASON).isNull()
     return judged.withColumns(
-        {"payload": F.when(valid, corrected.cast("binary")).otherwise(F.col("payload")), "op_type": F.when(valid, F.col("op_type"))}
+        {
+            "payload": F.when(valid, corrected.cast("binary")).otherwise(F.col("payload")),
+            "op_type": F.when(valid, F.col("op_type")),
+        }
     ).select(*records.columns, REASON, "op_type", "row_key")
 
 

@@ -52,5 +52,7 @@ def initial_load_records(cells: DataFrame, key_column: str = KEY_COLUMN) -> Data
     whole_row = F.map_from_entries(F.sort_array(F.array_append("columns", entry(key_column, row_key))))
     insert = envelope(INSERT, "after", whole_row)
     delete = F.when(F.col("deleted"), envelope(DELETE, "before", map_of({key_column: row_key})))
-    records = rows.select(row_key.alias("record_key"), F.posexplode(F.array(insert, delete)).alias("step", "record_json"))
+    records = rows.select(
+        row_key.alias("record_key"), F.posexplode(F.array(insert, delete)).alias("step", "record_json")
+    )
     return records.where(F.col("record_json").isNotNull())

@@ -27,4 +27,6 @@ def seen_among(history: DataFrame, rows: DataFrame, identity: Sequence[str], pos
     """
     low, high = rows.agg(F.min(position), F.max(position)).first()
     position_type = history.schema[position].dataType
-    return history.where(F.col(position).between(F.lit(low).cast(position_type), F.lit(high).cast(position_type))).select(*identity)
+    return history.where(
+        F.col(position).between(F.lit(low).cast(position_type), F.lit(high).cast(position_type))
+    ).select(*identity)

@@ -72,7 +72,9 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], position: str | None = No
     return Skew(keys, heavy, math.ceil(max(sizes.values()) * shares / total), sorted(set(cuts)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join cached or stored ``rows`` to a ``table`` of any size that has one row per key.
 
     The rows of a heavy key are spread over several tasks by their ``identity`` columns, and only

@@ -28,7 +28,9 @@ def cdc_before_image_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different composite keys that join to one row key and so overwrite each other."""
-    routed = routing.route_changes(read_payloads(spark, data_dir, "change_log"), read_table(spark, data_dir, "table_routes"))
+    routed = routing.route_changes(
+        read_payloads(spark, data_dir, "change_log"), read_table(spark, data_dir, "table_routes")
+    )
     return routing.key_collisions(accepted(routed))
 
 

@@ -88,7 +88,9 @@ def cdc_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stream to an index that already holds documents, and list every field."""
     backlog = ordered_backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
-    job = ReplicationJob(source=backlog.topic, **locations(spark, "replication", "quarantine", "index", "missing_documents"))
+    job = ReplicationJob(
+        source=backlog.topic, **locations(spark, "replication", "quarantine", "index", "missing_documents")
+    )
     index = DocumentIndex(job.index)
     index.load_export(read_table(spark, data_dir, "index_docs"))
     backlog.play(job)
@@ -99,7 +101,9 @@ def cdc_routed_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate each source table into its own target under its own, possibly composite, key."""
     backlog = backlog_of(spark, data_dir, "change_log")
     routes = table_source(data_dir, "table_routes")
-    job = RoutedReplicationJob(source=backlog.topic, routes=routes, **locations(spark, "routing", "stores", "quarantine"))
+    job = RoutedReplicationJob(
+        source=backlog.topic, routes=routes, **locations(spark, "routing", "stores", "quarantine")
+    )
     backlog.play(job)
     return job.cells(spark).select("target_name", "row_key", "qualifier", "cell_value")
 

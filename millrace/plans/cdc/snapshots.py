@@ -65,7 +65,9 @@ def cdc_live_rows(spark: SparkSession, data_dir: str, table: SourceTable = SCREE
 
 def cdc_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily incremental export: one net change per row, in one folder per day."""
-    return save_table(snapshots.net_changes(read_changes(spark, data_dir)), scratch_folder(spark, "net-changes"), "log_day")
+    return save_table(
+        snapshots.net_changes(read_changes(spark, data_dir)), scratch_folder(spark, "net-changes"), "log_day"
+    )
 
 
 def cdc_changelog(spark: SparkSession, data_dir: str, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:

@@ -52,10 +52,14 @@ def index_bulk_export(spark: SparkSession, data_dir: str, requests_per_file: int
     return requests
 
 
-def index_rebuild_from_store(spark: SparkSession, data_dir: str, fields: Sequence[str] = (*DEFAULT_FIELDS, "stage")) -> DataFrame:
+def index_rebuild_from_store(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = (*DEFAULT_FIELDS, "stage")
+) -> DataFrame:
     """A new index with more fields, built from the store for when the log no longer reaches back."""
     rebuilt = reconciling.documents_from_cells(read_table(spark, data_dir, "store_cells"), DEFAULT_FAMILY, fields)
-    return save_table(rebuilt.select("doc_id", F.to_json("doc").alias("doc_json")), scratch_folder(spark, "rebuilt-index"))
+    return save_table(
+        rebuilt.select("doc_id", F.to_json("doc").alias("doc_json")), scratch_folder(spark, "rebuilt-index")
+    )
 
 
 def index_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,18 @@ def log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both logs unchanged in folders by topic and day, and list what the folders hold."""
     folder = scratch_folder(spark, "archive")
     jobs = {
-        log: ArchiveJob(source=FolderTopic(table_source(data_dir, log)), progress=f"{folder}/progress/{log}", archive=f"{folder}/{log}")
+        log: ArchiveJob(
+            source=FolderTopic(table_source(data_dir, log)),
+            progress=f"{folder}/progress/{log}",
+            archive=f"{folder}/{log}",
+        )
         for log in LOGS
     }
     for query in [job.start(spark, until_caught_up=True) for job in jobs.values()]:
         query.awaitTermination()
-    return union_all(records.manifest(job.records(spark)).select(F.lit(log).alias("source_log"), "*") for log, job in jobs.items())
+    return union_all(
+        records.manifest(job.records(spark)).select(F.lit(log).alias("source_log"), "*") for log, job in jobs.items()
+    )
 
 
 def log_start_offsets(spark: SparkSession, data_dir: str, start_at: StartPosition | None = None) -> DataFrame:
@@ -50,7 +56,9 @@ def log_start_offsets(spark: SparkSession, data_dir: str, start_at: StartPositio
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
     )
     output = BatchTable(f"{folder}/records", described.schema)
-    start_query(spark, for_each_batch(described, output.write), f"{folder}/checkpoint", interval=None).awaitTermination()
+    start_query(
+        spark, for_each_batch(described, output.write), f"{folder}/checkpoint", interval=None
+    ).awaitTermination()
     return output.read(spark)
 
 

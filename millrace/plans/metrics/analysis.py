@@ -40,7 +40,9 @@ def metric_anomaly_baseline(spark: SparkSession, data_dir: str, history_end: dat
     """Learn and save each metric's normal level and spread, then score the later stream for spikes."""
     backlog = backlog_of(spark, data_dir, "metric_log")
     job = SpikeScoringJob(
-        source=backlog.topic, score_from_ms=round(history_end.timestamp() * 1000), **locations(spark, "spikes", "baselines", "output")
+        source=backlog.topic,
+        score_from_ms=round(history_end.timestamp() * 1000),
+        **locations(spark, "spikes", "baselines", "output"),
     )
     history = materialize(observations(read_metrics(spark, data_dir)).where(is_history(history_end)), "history")
     save_table(fit_baselines(history), job.baselines)

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.drills import RestartDrill
-from millrace.jobs.metrics import MetricDualSinkJob, MetricReplayJob, MetricTailJob, MetricUpsertPublishJob, SqlPublishJob
+from millrace.jobs.metrics import (
+    MetricDualSinkJob,
+    MetricReplayJob,
+    MetricTailJob,
+    MetricUpsertPublishJob,
+    SqlPublishJob,
+)
 from millrace.operators.frames import COORDINATES
 from millrace.operators.metrics import INCREMENTED_NUM, METRIC_SCHEMA, METRIC_TABLE, decode_metrics
 from millrace.operators.rejects import REASON, sort_out
@@ -41,7 +47,9 @@ def metric_replay_job(spark: SparkSession, data_dir: str, moment: datetime = REP
     """Replay the metric stream from a point in time, incrementing and printing each metric."""
     backlog = backlog_of(spark, data_dir, "metric_log")
     job = MetricReplayJob(
-        source=backlog.topic, replay_from_ms=round(moment.timestamp() * 1000), **locations(spark, "replay", "output", "quarantine")
+        source=backlog.topic,
+        replay_from_ms=round(moment.timestamp() * 1000),
+        **locations(spark, "replay", "output", "quarantine"),
     )
     backlog.play(job)
     return job.metrics.read(spark).select(*COORDINATES, *_metric_columns())
@@ -85,13 +93,17 @@ def metric_dual_sink_restart(spark: SparkSession, data_dir: str, group: str = "m
 def metric_windowed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert incremented metrics batch by batch, publish each one's stored row, and sum up what was published."""
     backlog = backlog_of(spark, data_dir, "metric_log")
-    job = MetricUpsertPublishJob(source=backlog.topic, **locations(spark, "upsert-publish", "store", "output", "quarantine"))
+    job = MetricUpsertPublishJob(
+        source=backlog.topic, **locations(spark, "upsert-publish", "store", "output", "quarantine")
+    )
     backlog.play(job)
     published = RecordLog(job.output).read(spark).groupBy("batch_no", "record_json").count()
     return (
         published.select("batch_no", "count", F.inline(F.array(F.from_json("record_json", METRIC_SCHEMA))))
         .groupBy("id")
-        .agg(F.max_by(F.struct("num", "ts", "timestampOp"), "batch_no").alias("last"), F.sum("count").alias("published"))
+        .agg(
+            F.max_by(F.struct("num", "ts", "timestampOp"), "batch_no").alias("last"), F.sum("count").alias("published")
+        )
         .select("id", "last.*", "published")
         .select(*_metric_columns(), "published")
     )

@@ -36,7 +36,9 @@ def store_mapped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert metrics by position: the id is the row key, and the next two fields go to fixed qualifiers."""
     folder = scratch_folder(spark, "mapped-load")
     fields = ("id", "num", "ts")
-    judged = sort_out(judge_whole_rows(decode_metrics(read_payloads(spark, data_dir, "metric_log")), fields), f"{folder}/rows")
+    judged = sort_out(
+        judge_whole_rows(decode_metrics(read_payloads(spark, data_dir, "metric_log")), fields), f"{folder}/rows"
+    )
     store = CellStore(f"{folder}/store", "binary")
     store.load(whole_row_cells(accepted(judged), fields, POSITIONAL_QUALIFIERS, log_seq()))
     return _in_hex(store.read(spark))
@@ -56,7 +58,9 @@ def store_delimited_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DelimitedLoadJob(source=backlog.source, **locations(spark, "delimited-load", "store", "quarantine"))
     job.cells.load_cells(current_cells(read_table(spark, data_dir, "store_cells"), job.family))
     backlog.play(job)
-    return job.cells.read(spark).select("row_key", "qualifier", "cell_value", F.col("seq.position").isNotNull().alias("loaded"))
+    return job.cells.read(spark).select(
+        "row_key", "qualifier", "cell_value", F.col("seq.position").isNotNull().alias("loaded")
+    )
 
 
 def _load_checks(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

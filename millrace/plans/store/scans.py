@@ -9,7 +9,9 @@ from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_table
 
 
-def store_range_scan(spark: SparkSession, data_dir: str, family: str = "cf1", start: str = "100", stop: str = "107") -> DataFrame:
+def store_range_scan(
+    spark: SparkSession, data_dir: str, family: str = "cf1", start: str = "100", stop: str = "107"
+) -> DataFrame:
     """The current cells of one family within a range of row keys."""
     versions = in_key_range(read_table(spark, data_dir, "store_cells"), family, start, stop)
     return current_cells(versions).select("row_key", "qualifier", "cell_value", "written_at")

@@ -48,7 +48,9 @@ def time_validate(spark: SparkSession, data_dir: str) -> DataFrame:
         "op_ts",
         times.parse_time(F.col("op_ts"), times.SECOND).isNotNull().alias("op_ts_valid"),
         opened_on.alias("opened_on"),
-        F.when(F.map_contains_key("image", "opened_on"), times.parse_time(opened_on, times.DAY).isNotNull()).alias("opened_on_valid"),
+        F.when(
+            F.map_contains_key("image", "opened_on"), times.parse_time(opened_on, times.DAY).isNotNull()
+        ).alias("opened_on_valid"),
     )
 
 

@@ -1,7 +1,8 @@
 -- uses: metrics
 WITH instants AS (
     SELECT *,
-           CASE WHEN timestamp_op >= epoch_ms(TIMESTAMP '1902-01-01') AND timestamp_op < epoch_ms(TIMESTAMP '9999-01-01')
+           CASE WHEN timestamp_op >= epoch_ms(TIMESTAMP '1902-01-01')
+                 AND timestamp_op < epoch_ms(TIMESTAMP '9999-01-01')
                 THEN make_timestamptz(timestamp_op * 1000)
            END AS instant
     FROM metrics

@@ -16,7 +16,9 @@ WITH own AS (
     GROUP BY ALL
 )
 SELECT row_key, r['branch'] AS branch, r['holder'] AS holder,
-       CASE WHEN regexp_full_match(r['amount'], '-?\d{1,27}(\.\d{1,3})?') THEN r['amount']::DECIMAL(30, 3) END AS amount,
+       CASE WHEN regexp_full_match(r['amount'], '-?\d{1,27}(\.\d{1,3})?')
+            THEN r['amount']::DECIMAL(30, 3)
+       END AS amount,
        r['stage'] AS stage, r['is_hit'] AS is_hit, r['is_hit2'] AS is_hit2,
        CASE WHEN regexp_full_match(r['opened_on'], '\d{4}-\d\d?-\d\d?') AND r['opened_on'] NOT LIKE '0000%'
             THEN try_cast(r['opened_on'] AS DATE)

@@ -6,6 +6,9 @@ WITH places AS (
     FROM index_failures
 )
 SELECT *,
-       CASE WHEN rejected_at IS NOT NULL THEN 'retry' WHEN timeout_at IS NOT NULL THEN 'drop' ELSE 'fail' END AS disposition,
+       CASE WHEN rejected_at IS NOT NULL THEN 'retry'
+            WHEN timeout_at IS NOT NULL THEN 'drop'
+            ELSE 'fail'
+       END AS disposition,
        (coalesce(rejected_at, timeout_at) - 1)::INTEGER AS cause_depth
 FROM places

@@ -52,6 +52,8 @@ def watermark_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.windows.read(spark)
 
 
-def watermark_delay_profile(spark: SparkSession, data_dir: str, delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS) -> DataFrame:
+def watermark_delay_profile(
+    spark: SparkSession, data_dir: str, delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS
+) -> DataFrame:
     """How many metrics each candidate watermark delay would make late."""
     return delay_profile(read_metrics(spark, data_dir), delays_ms)

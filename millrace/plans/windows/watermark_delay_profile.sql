@@ -1,6 +1,7 @@
 -- uses: timed_metrics
 WITH behind AS (
-    SELECT log_partition, max(timestamp_op) OVER (PARTITION BY log_partition ORDER BY log_offset) - timestamp_op AS lateness
+    SELECT log_partition,
+           max(timestamp_op) OVER (PARTITION BY log_partition ORDER BY log_offset) - timestamp_op AS lateness
     FROM timed_metrics
 )
 SELECT log_partition, delay_ms, count(*) AS events, count(*) FILTER (lateness > delay_ms) AS late_events,

@@ -65,11 +65,16 @@ class Backlog:
         if batches == 1:
             return cls.at_once(spark, log)
         rows = log.stored(spark)
-        cuts = rows.agg(F.percentile_approx("log_offset", doubles([n / batches for n in range(1, batches)]))).first()[0] or []
+        cuts = (
+            rows.agg(F.percentile_approx("log_offset", doubles([n / batches for n in range(1, batches)]))).first()[0]
+            or []
+        )
         if tasks := decode_tasks(spark, size // batches):
             rows = rows.repartition(tasks)
         folder = scratch_folder(spark, "backlog")
-        rows.withColumn("range", range_number(F.col("log_offset"), cuts)).write.partitionBy("range").parquet(f"{folder}/waiting")
+        rows.withColumn(
+            "range", range_number(F.col("log_offset"), cuts)
+        ).write.partitionBy("range").parquet(f"{folder}/waiting")
 
         files = Files(spark, folder)
         files.make_folder(f"{folder}/delivered")

@@ -20,4 +20,6 @@ def read_orc(spark: SparkSession, path: str, columns: Sequence[str | int] | None
     archive = spark.read.orc(escape_glob(path))
     if columns is None:
         return archive
-    return archive.select(*[column(archive.columns[wanted] if isinstance(wanted, int) else wanted) for wanted in columns])
+    return archive.select(
+        *[column(archive.columns[wanted] if isinstance(wanted, int) else wanted) for wanted in columns]
+    )

@@ -46,7 +46,9 @@ class FolderTopic:
     def subscribe_showing_start(self, spark: SparkSession, start_at: StartPosition, progress: str) -> DataFrame:
         """The stream, with each partition's ``start_offset``; null where it is read from its beginning."""
         offsets = self._first_start(spark, start_at, f"{progress}/start-offsets.json")
-        start = F.from_json(F.lit(offsets), "map<string,map<string,bigint>>")[F.col("topic")][F.col("log_partition").cast("string")]
+        start = F.from_json(F.lit(offsets), "map<string,map<string,bigint>>")[F.col("topic")][
+            F.col("log_partition").cast("string")
+        ]
         records = self._own(self.files.stream(spark)).withColumn("start_offset", start)
         return records.where(F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset")))
 
@@ -112,7 +114,9 @@ def as_records(rows: DataFrame) -> DataFrame:
     """Key and value pairs, whether they come as such or as the records of a topic."""
     if "payload" not in rows.columns:
         return rows
-    return rows.select(utf8_text(F.col("msg_key")).alias("record_key"), utf8_text(F.col("payload")).alias("record_json"))
+    return rows.select(
+        utf8_text(F.col("msg_key")).alias("record_key"), utf8_text(F.col("payload")).alias("record_json")
+    )
 
 
 def as_numbered_text(rows: DataFrame) -> DataFrame:

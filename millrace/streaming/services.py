@@ -30,7 +30,9 @@ from millrace.operators.frames import COORDINATES, latest
 from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable
 
-UNDELIVERED_SCHEMA = "log_partition int, log_offset bigint, doc_id string, action_line string, body_line string, reason string"
+UNDELIVERED_SCHEMA = (
+    "log_partition int, log_offset bigint, doc_id string, action_line string, body_line string, reason string"
+)
 
 
 class ServiceError(RuntimeError):
@@ -146,7 +148,8 @@ class WideColumnGateway:
     def write(self, rows: DataFrame, batch: Batch) -> None:
         # The API wants keys, columns and values in base 64, which is how Spark writes bytes in JSON.
         cell = F.struct(
-            F.concat_ws(":", "cell_family", "qualifier").cast("binary").alias("column"), F.col("cell_value").cast("binary").alias("$")
+            F.concat_ws(":", "cell_family", "qualifier").cast("binary").alias("column"),
+            F.col("cell_value").cast("binary").alias("$"),
         )
         put = record_json(F.col("row_key").cast("binary").alias("key"), F.array(cell).alias("Cell"))
         sent = latest(rows, CELL, "seq").select(put.alias("put")).mapInArrow(self._send_all, "cells bigint")

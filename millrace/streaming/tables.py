@@ -49,7 +49,9 @@ class BatchTable:
         """Whether a batch is completely written. Refuses a table that a different stream has written to."""
         files = Files(spark, self.path)
         folders = self._folders(files)
-        if batch != INITIAL_LOAD and any(folder.stream not in (batch.stream, INITIAL_LOAD.stream) for folder in folders):
+        if batch != INITIAL_LOAD and any(
+            folder.stream not in (batch.stream, INITIAL_LOAD.stream) for folder in folders
+        ):
             raise RuntimeError(f"{self.path} was written with other saved progress; new progress needs new targets")
         return any(folder.last == batch.number + 1 and _is_complete(files, folder) for folder in folders)
 
@@ -69,7 +71,9 @@ class BatchTable:
             return []
         newest = current[0]
         needed = {*current, *self._current(files, Batch(newest.stream, newest.last - 1))}
-        return sorted(folder.path for folder in self._folders(files) if folder.last <= newest.last and folder not in needed)
+        return sorted(
+            folder.path for folder in self._folders(files) if folder.last <= newest.last and folder not in needed
+        )
 
     def _rows(self, spark: SparkSession, folders: list[_Folder]) -> DataFrame:
         if not folders:
@@ -128,7 +132,9 @@ class MergeTable(BatchTable):
             covered *= self.fan_in
         rows = rows.select(*map(quoted, self.schema.names))
         if covered > 1:
-            earlier = [folder for folder in self._current(Files(spark, self.path), batch) if folder.last > version - covered]
+            earlier = [
+                folder for folder in self._current(Files(spark, self.path), batch) if folder.last > version - covered
+            ]
             if earlier:
                 rows = rows.unionByName(self._rows(spark, earlier))
                 covered = version - earlier[-1].first + 1

@@ -116,7 +116,9 @@ class EnrichedChanges(BatchTable):
     """For each change, the stored row that was looked up for it, as JSON."""
 
     def __init__(self, path: str):
-        super().__init__(path, "log_partition int, log_offset bigint, row_key string, found boolean, record_json string")
+        super().__init__(
+            path, "log_partition int, log_offset bigint, row_key string, found boolean, record_json string"
+        )
 
 
 class RecordLog(BatchTable):

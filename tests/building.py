@@ -36,7 +36,9 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def record(offset: int, payload, partition: int = 0, seconds: float = 0, key: bytes | None = None, topic: str = "t") -> Record:
+def record(
+    offset: int, payload, partition: int = 0, seconds: float = 0, key: bytes | None = None, topic: str = "t"
+) -> Record:
     if isinstance(payload, dict):
         payload = json.dumps(payload)
     return Record(offset, partition, topic, at(seconds), key, payload.encode() if isinstance(payload, str) else payload)
@@ -105,7 +107,9 @@ def rows_of(rows: DataFrame, *columns) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(value is not None, str(value) if isinstance(value, dict) else value) for value in row])
+    return sorted(
+        rows, key=lambda row: [(value is not None, str(value) if isinstance(value, dict) else value) for value in row]
+    )
 
 
 def random_change_log(seed: int, size: int = 400) -> list[Record]:
@@ -120,15 +124,23 @@ def random_change_log(seed: int, size: int = 400) -> list[Record]:
 
     def payload():
         if chance.random() < 0.06:
-            return chance.choice([None, "", "{bad", "[]", change("u", "1"), change("I", ""), {"op_type": "D", "after": {}}])
+            return chance.choice(
+                [None, "", "{bad", "[]", change("u", "1"), change("I", ""), {"op_type": "D", "after": {}}]
+            )
         op_type, key = chance.choice("IUUUD"), chance.choice(keys)
-        envelope = {"table": chance.choice(["A", "B", None]), "op_type": op_type, "pos": chance.choice([f"{chance.randint(0, 90):05}", "x"])}
+        envelope = {
+            "table": chance.choice(["A", "B", None]),
+            "op_type": op_type,
+            "pos": chance.choice([f"{chance.randint(0, 90):05}", "x"]),
+        }
         if op_type == "U":
             envelope["before"] = image(chance.choice([key] * 20 + keys[-6:]))
         return {**envelope, "before" if op_type == "D" else "after": image(key)}
 
     places = chance.sample([(offset, partition) for offset in range(size // 2) for partition in range(3)], size)
     return [
-        record(offset**5, payload(), partition, offset * 1000 + chance.choice([0, 0, -40_000]), chance.choice([b"k", None]))
+        record(
+            offset**5, payload(), partition, offset * 1000 + chance.choice([0, 0, -40_000]), chance.choice([b"k", None])
+        )
         for offset, partition in places
     ]

@@ -29,7 +29,8 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     found, wanted = _rows(actual), _rows(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
-    assert not surplus and not missing, f"{len(surplus)} surplus, as {surplus[:3]}; {len(missing)} missing, as {missing[:3]}"
+    difference = f"{len(surplus)} surplus, as {surplus[:3]}; {len(missing)} missing, as {missing[:3]}"
+    assert not surplus and not missing, difference
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -44,5 +45,7 @@ def _values(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64()).to_pylist()
     if pa.types.is_floating(column.type):
-        return [value if value is None else "NaN" if math.isnan(value) else f"{value:.12g}" for value in column.to_pylist()]
+        return [
+            value if value is None else "NaN" if math.isnan(value) else f"{value:.12g}" for value in column.to_pylist()
+        ]
     return column.to_pylist()

@@ -50,20 +50,28 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         ('{"op_type":"D","before":{"seq_no":1.50},"tokens":[{"a":1,"a":2}]}', "1.50", None),
     ]
     judged = judge_changes(log_of(spark, *[payload for payload, *_ in verdicts]))
-    assert rows_of(judged, "log_offset", "row_key", REASON) == [(offset, *verdict[1:]) for offset, verdict in enumerate(verdicts)]
+    assert rows_of(judged, "log_offset", "row_key", REASON) == [
+        (offset, *verdict[1:]) for offset, verdict in enumerate(verdicts)
+    ]
 
 
 def test_the_quarantine_keeps_raw_payloads_and_strict_mode_fails(spark, tmp_path):
     judged = judge_changes(log_of(spark, change("I", "1"), b"\x00\xff"))
     sort_out(judged, str(tmp_path / "lenient"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "lenient/verdict=quarantine")), "payload", REASON) == [(b"\x00\xff", "malformed")]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "lenient/verdict=quarantine")), "payload", REASON
+    ) == [(b"\x00\xff", "malformed")]
     with pytest.raises(PySparkException, match='rejected record.*malformed.*"log_offset":1'):
         sort_out(judged, str(tmp_path / "strict"), strict=True)
 
 
 def test_a_composite_key_needs_all_its_parts(spark):
     log = log_of(spark, change("I", "1", code="a"), change("I", "1", code=""), change("I", "1"))
-    assert rows_of(judge_changes(log, ["code", "seq_no"], separator="|"), "log_offset", "row_key") == [(0, "a|1"), (1, "|1"), (2, None)]
+    assert rows_of(judge_changes(log, ["code", "seq_no"], separator="|"), "log_offset", "row_key") == [
+        (0, "a|1"),
+        (1, "|1"),
+        (2, None),
+    ]
 
 
 def test_the_store_merges_cells_and_never_clears_the_flag(spark):
@@ -75,14 +83,22 @@ def test_the_store_merges_cells_and_never_clears_the_flag(spark):
     }
     cells = [(key, name, value) for key, row in rows.items() for name, value in row.items()]
     assert rows_of(snapshot(changes)) == cells
-    assert rows_of(snapshot(changes, revive_on_insert=True)) == [cell for cell in cells if cell[:2] != ("2", "DELETE_FLAG")]
+    assert rows_of(snapshot(changes, revive_on_insert=True)) == [
+        cell for cell in cells if cell[:2] != ("2", "DELETE_FLAG")
+    ]
 
 
 def test_a_changelog_record_holds_only_its_own_change(spark):
-    log = frame(spark, [record(5, change("D", " ", op_key="own", note="a"), 2, 1.9, b"k"), record(6, change("I", "2"), 2)])
+    log = frame(
+        spark, [record(5, change("D", " ", op_key="own", note="a"), 2, 1.9, b"k"), record(6, change("I", "2"), 2)]
+    )
     lineage = '"op_partition":"2","op_time":"2025-03-09 00:00:0{}","op_topic":"t"'
     assert rows_of(changelog_records(valid_changes(log)), "log_offset", "record_key", "record_json") == [
-        (5, "\\N", '{"DELETE_FLAG":"true","note":"a","op_key":"k","op_offset":"5",' + lineage.format(1) + ',"seq_no":"\\\\N"}'),
+        (
+            5,
+            "\\N",
+            '{"DELETE_FLAG":"true","note":"a","op_key":"k","op_offset":"5",' + lineage.format(1) + ',"seq_no":"\\\\N"}',
+        ),
         (6, "2", '{"op_key":null,"op_offset":"6",' + lineage.format(0) + ',"seq_no":"2"}'),
     ]
     assert rows_of(changelog_records(valid_changes(log), key_columns=()), "record_key") == [(None,), (None,)]
@@ -90,15 +106,28 @@ def test_a_changelog_record_holds_only_its_own_change(spark):
 
 def test_full_rows_match_a_replica_after_every_change(spark, eager_splitting):
     log = random_change_log(seed=2)
-    stored = [("hot", "info", "note", at(0), "old"), ("hot", "info", "kept", at(0), "older"), ("hot", "info", "kept", at(1), "")]
-    full = full_row_changelog(valid_changes(frame(spark, log)), current_cells(frame(spark, stored, TABLES["store_cells"])))
-    found = {(partition, offset): json.loads(text) for partition, offset, text in rows_of(full, "log_partition", "log_offset", "row_json")}
+    stored = [
+        ("hot", "info", "note", at(0), "old"),
+        ("hot", "info", "kept", at(0), "older"),
+        ("hot", "info", "kept", at(1), ""),
+    ]
+    full = full_row_changelog(
+        valid_changes(frame(spark, log)), current_cells(frame(spark, stored, TABLES["store_cells"]))
+    )
+    found = {
+        (partition, offset): json.loads(text)
+        for partition, offset, text in rows_of(full, "log_partition", "log_offset", "row_json")
+    }
     initial = {"note": "old", "kept": ""}
-    assert found == {place: initial | row if row["seq_no"] == "hot" else row for place, row in Replica(log).rows_after.items()}
+    assert found == {
+        place: initial | row if row["seq_no"] == "hot" else row for place, row in Replica(log).rows_after.items()
+    }
 
 
 def test_keys_are_followed_through_chains_and_cycles(spark):
-    log = log_of(spark, rename("a", "b"), rename("b", "c"), rename("c", "a"), rename("x", "y"), rename("x", "y"), rename("", "z"))
+    log = log_of(
+        spark, rename("a", "b"), rename("b", "c"), rename("c", "a"), rename("x", "y"), rename("x", "y"), rename("", "z")
+    )
     assert rows_of(key_lineage(valid_changes(log))) == [
         ("a", "a", 3, 3, False),
         ("b", "a", 3, 3, True),
@@ -130,7 +159,9 @@ def test_live_rows_are_typed_and_only_an_insert_revives_them(spark):
 
 def test_routes_give_composite_keys_and_reveal_collisions(spark):
     images = [{"a": "x_y", "b": "z"}, {"a": "x", "b": "y_z"}, {"a": "", "b": "z"}, {"a": None, "b": "z"}]
-    log = log_of(spark, *[{"table": "T", "op_type": "I", "after": image} for image in images], {"table": "t", **change("I", "1")})
+    log = log_of(
+        spark, *[{"table": "T", "op_type": "I", "after": image} for image in images], {"table": "t", **change("I", "1")}
+    )
     routed = route_changes(log, frame(spark, [("T", "target", "a,b")], TABLES["table_routes"]))
     assert rows_of(routed, "log_offset", "row_key", REASON) == [
         (0, "x_y_z", None),
@@ -139,7 +170,10 @@ def test_routes_give_composite_keys_and_reveal_collisions(spark):
         (3, None, "missing_key"),
         (4, None, "unrouted"),
     ]
-    assert rows_of(key_collisions(accepted(routed)), "key_json", "colliding_keys") == [('["x","y_z"]', 2), ('["x_y","z"]', 2)]
+    assert rows_of(key_collisions(accepted(routed)), "key_json", "colliding_keys") == [
+        ('["x","y_z"]', 2),
+        ('["x_y","z"]', 2),
+    ]
 
 
 def test_repaired_records_can_be_replayed(spark):
@@ -163,5 +197,7 @@ def test_repaired_records_can_be_replayed(spark):
         ("unknown_op", "unknown_op"),
         ("malformed", "malformed"),
     ]
-    assert rows_of(valid_changes(repaired.select(*LOG_COLUMNS)), "op_type", "image") == [("D", {"seq_no": "7", "amount": "1.50"})]
+    assert rows_of(valid_changes(repaired.select(*LOG_COLUMNS)), "op_type", "image") == [
+        ("D", {"seq_no": "7", "amount": "1.50"})
+    ]
     assert rows_of(rejected(repaired), *LOG_COLUMNS) == rows_of(log)[1:]

@@ -1,9 +1,13 @@
 import pytest
 
 from millrace import cli
+from millrace.jobs.summaries import FLIGHT_LEGS
 from millrace.plans.catalog import all_plans
+from millrace.sources.parquet import ParquetSource
 from millrace.sources.positions import AtOffsets
+from millrace.sources.schemas import FLIGHT_REPORTS
 from millrace.sources.topics import KafkaTopic
+from millrace.streaming.services import HttpEndpoint, SearchCluster, WideColumnGateway
 from millrace.streaming.sinks import KafkaSink
 from millrace.streaming.targets import CellStore
 from tests.building import add_file, change, data_folder, records, rows_of
@@ -24,19 +28,79 @@ def test_a_query_is_written_to_its_output(spark, tmp_path):
 def test_a_job_runs_with_options_that_override_a_file(spark, tmp_path, places):
     folder = add_file(tmp_path / "log", records(change("I", "0", code="skipped"), change("I", "1", code="a")))
     settings = tmp_path / "job.args"
-    settings.write_text("\n".join(f"--{name}={value}" for name, value in (places("store", "quarantine") | {"family": "old"}).items()))
-    options = ["--folder", folder, "--start", "offsets:0=1", "--key-columns", "seq_no,code", "--family", "new", "--until-caught-up"]
+    settings.write_text(
+        "\n".join(f"--{name}={value}" for name, value in (places("store", "quarantine") | {"family": "old"}).items())
+    )
+    options = [
+        "--folder",
+        folder,
+        "--start",
+        "offsets:0=1",
+        "--key-columns",
+        "seq_no,code",
+        "--family",
+        "new",
+        "--until-caught-up",
+    ]
     cli.main(["replicate", f"@{settings}", *options])
     assert rows_of(CellStore(str(tmp_path / "store")).read(spark), "row_key", "cell_family") == [("1_a", "new")] * 2
 
 
 def test_kafka_can_be_named_on_both_sides(spark):
-    options = "replicate --kafka in:9092 --topic t --partitions 2 --start offsets:0=5,1=7 --progress p --quarantine q --changelog kafka://out:9092/flat"
+    options = (
+        "replicate --kafka in:9092 --topic t --partitions 2 --start offsets:0=5,1=7 "
+        "--progress p --quarantine q --changelog kafka://out:9092/flat"
+    )
     job = cli.build_job(spark, cli.build_parser().parse_args(options.split()))
     assert (job.source, job.start_at) == (KafkaTopic("in:9092", "t", 2), AtOffsets({0: 5, 1: 7}))
     assert (job.changelog, job.interval) == (KafkaSink("out:9092", "flat"), "20 seconds")
 
 
+def test_services_can_be_named_by_their_addresses(spark):
+    options = "replicate --folder in --progress p --quarantine q --index-fields a,b"
+    services = ["--store", "http://store.invalid:8080/risk", "--index", "https://search.invalid/hits"]
+    job = cli.build_job(spark, cli.build_parser().parse_args([*options.split(), *services]))
+    assert job.store == WideColumnGateway(HttpEndpoint("http://store.invalid:8080"), "risk")
+    assert job.index == SearchCluster(HttpEndpoint("https://search.invalid"), "q/undelivered", "hits", ["a", "b"])
+    with pytest.raises(SystemExit, match="can't be written"):
+        cli.build_job(spark, cli.build_parser().parse_args([*options.split(), "--store", "kafka://out:9092/t"]))
+
+
+def as_options(settings):
+    return [f"--{name.replace('_', '-')}={value}" for name, value in settings.items()]
+
+
+def test_a_target_can_be_exported_and_its_broken_folders_listed(spark, tmp_path, places, capsys):
+    folder = add_file(tmp_path / "log", records(change("I", "1", code="a")))
+    add_file(tmp_path / "log", records(change("U", "1", code="b"), first_offset=1))
+    settings = places("index", "quarantine") | {"folder": folder, "index_fields": "code", "batch_limit": 1}
+    cli.main(["replicate", *as_options(settings), "--until-caught-up"])
+    cli.main(["export", "index", settings["index"], "--index-fields=code", f"--output={tmp_path / 'out'}"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("1", {"code": "b"})]
+
+    broken = add_file(tmp_path / "index" / "v000000001-from1-s-broken", [])
+    cli.main(["unused", settings["index"]])
+    assert capsys.readouterr().out.split() == [broken]
+
+
+def test_totals_are_described_in_json_and_their_result_is_written_on_request(spark, tmp_path, places):
+    log = records(*[{"table": "T", **change("I", key, stage="new", n="2")} for key in "12"])
+    settings = places("row_states", "output") | {
+        "folder": add_file(tmp_path / "log", log),
+        "source_table": '{"name": "T", "schema": "stage string, n int"}',
+        "totals": '{"groups": ["stage"], "sums": {"total": "n"}}',
+    }
+    cli.main(["keep-totals", *as_options(settings), "--until-caught-up"])
+    cli.main(["keep-totals", *as_options(settings), f"--result={tmp_path / 'out'}"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("new", 2, 4)]
+
+
+def test_a_summary_decides_what_its_folder_must_hold(spark):
+    options = "summarise --summary flight-legs --folder in --progress p --table t"
+    job = cli.build_job(spark, cli.build_parser().parse_args(options.split()))
+    assert (job.summary, job.source) == (FLIGHT_LEGS, ParquetSource("in", FLIGHT_REPORTS))
+
+
 @pytest.mark.parametrize("command", cli.JOBS)
 def test_a_job_needs_its_locations(command):
     with pytest.raises(SystemExit):

@@ -15,20 +15,26 @@ DAY_MS = 86_400_000
 def assert_near_quantiles(estimates, quantiles, values):
     ordered, slack = sorted(values), 0.005 * len(values) + 1
     for estimate, quantile in zip(estimates, quantiles, strict=True):
-        assert estimate in [value for rank, value in enumerate(ordered, 1) if abs(rank - quantile * len(values)) <= slack]
+        assert estimate in [
+            value for rank, value in enumerate(ordered, 1) if abs(rank - quantile * len(values)) <= slack
+        ]
 
 
 def test_lag_percentiles_are_within_half_a_percent_of_rank(spark, tmp_path):
     chance, log, lags = random.Random(1), [], defaultdict(list)
     for offset in range(9000):
-        table, op_ts = chance.choice(["A", "A", None]), chance.choice(["2025-3-9 1:00:00"] * 8 + ["2025-02-30 01:00:00", None])
+        table, op_ts = chance.choice(["A", "A", None]), chance.choice(
+            ["2025-3-9 1:00:00"] * 8 + ["2025-02-30 01:00:00", None]
+        )
         micros = round(chance.expovariate(1e-9))
         log.append(record(offset, {"table": table, "op_ts": op_ts, **change("U", "1")}, seconds=3000 + micros / 1e6))
         if op_ts == "2025-3-9 1:00:00":
             lags[table].append((micros - 600_000_000) // 1000)
 
     found = rows_of(cdc_lag_percentiles(spark, data_folder(tmp_path, change_log=[*log, record(-1, None)])))
-    assert [row[:4] for row in found] == [(table, at(0).date(), len(lags[table]), max(lags[table])) for table in (None, "A")]
+    assert [row[:4] for row in found] == [
+        (table, at(0).date(), len(lags[table]), max(lags[table])) for table in (None, "A")
+    ]
     for table, *_, p50, p95, p99 in found:
         assert_near_quantiles([p50, p95, p99], [0.5, 0.95, 0.99], lags[table])
 
@@ -48,7 +54,11 @@ def test_metric_quantiles_are_near_and_their_extremes_exact(spark, tmp_path):
     chance = random.Random(2)
     values = {"busy": [chance.randint(-(10**6), 10**6) for _ in range(8000)] + [2**63 - 1, -(2**63) + 1], "once": [7]}
     payloads = [{"id": name, "num": num} for name, nums in values.items() for num in nums]
-    found = rows_of(metric_quantiles(spark, data_folder(tmp_path, metric_log=records(*payloads, {"id": "", "num": 1}, {"id": "once"}, None))))
+    found = rows_of(
+        metric_quantiles(
+            spark, data_folder(tmp_path, metric_log=records(*payloads, {"id": "", "num": 1}, {"id": "once"}, None))
+        )
+    )
     assert [row[:4] for row in found] == [(name, len(nums), min(nums), max(nums)) for name, nums in values.items()]
     for name, *_, p50, p90, p99 in found:
         assert_near_quantiles([p50, p90, p99], [0.5, 0.9, 0.99], values[name])
@@ -61,7 +71,13 @@ def test_the_forecast_beats_the_median_on_later_days_without_seeing_them(spark,
         for _ in range(400):
             time = cutoff + chance.randrange(-4 * DAY_MS, DAY_MS)
             num = round(level * (1 + swing * math.sin(2 * math.pi * time / DAY_MS + phase) + chance.gauss(0, 0.03)))
-            payloads.append({"id": name, "timestampOp": time, "num": chance.choices([num, num * 20, 2**63 - 1, None], [95, 2, 1, 2])[0]})
+            payloads.append(
+                {
+                    "id": name,
+                    "timestampOp": time,
+                    "num": chance.choices([num, num * 20, 2**63 - 1, None], [95, 2, 1, 2])[0],
+                }
+            )
     payloads += [{"id": "rare", "timestampOp": cutoff + step, "num": 1} for step in range(-4, 1)]
 
     def forecast_of(metrics):
@@ -73,8 +89,12 @@ def test_the_forecast_beats_the_median_on_later_days_without_seeing_them(spark,
     for name in cycles:
         own_rows = [row[2:] for row in found if row[1] == name]
         assert len(own_rows) == sum(own["id"] == name and own["timestampOp"] >= cutoff for own in valued)
-        assert own_rows[0][1] == statistics.median(own["num"] for own in valued if own["id"] == name and own["timestampOp"] < cutoff)
-        of_median, of_model = (statistics.median(abs(row[guess] - row[0]) / max(1, abs(row[0])) for row in own_rows) for guess in (1, 2))
+        assert own_rows[0][1] == statistics.median(
+            own["num"] for own in valued if own["id"] == name and own["timestampOp"] < cutoff
+        )
+        of_median, of_model = (
+            statistics.median(abs(row[guess] - row[0]) / max(1, abs(row[0])) for row in own_rows) for guess in (1, 2)
+        )
         assert of_model <= 0.3 * of_median
     assert {row[1] for row in found} == cycles.keys()
 

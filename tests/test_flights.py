@@ -28,12 +28,20 @@ def test_a_late_report_republishes_its_day_and_altitudes_compare_as_text(spark,
     job = DailyAltitudeJob(source=reports_in(tmp_path), **places("output"))
     first = [report(1, altitude="35000"), report(2, altitude=""), report(5 * 86_400, altitude=" ")]
     play(spark, job, tmp_path, first, [report(3, altitude="9000")])
-    assert rows_of(last_published_altitudes(RecordLog(job.output).read(spark))) == [(None, at(0), "9000"), (None, at(5 * 86_400), " ")]
+    assert rows_of(last_published_altitudes(RecordLog(job.output).read(spark))) == [
+        (None, at(0), "9000"),
+        (None, at(5 * 86_400), " "),
+    ]
 
 
 def test_json_reports_from_a_topic_can_be_compared_as_numbers(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
-    topic.send(*[{"flight": 7, "timestamp_verbose": "2025-03-09T01:00:00Z", "altitude": own} for own in ("9000", "35000", "ground")])
+    topic.send(
+        *[
+            {"flight": 7, "timestamp_verbose": "2025-03-09T01:00:00Z", "altitude": own}
+            for own in ("9000", "35000", "ground")
+        ]
+    )
     job = DailyAltitudeJob(source=topic.source, numeric=True, lateness="2 days", **places("output"))
     job.catch_up(spark)
     assert rows_of(RecordLog(job.output).read(spark), "record_key", "record_json") == [
@@ -46,10 +54,19 @@ def test_a_late_report_joins_two_legs(spark, tmp_path, places):
     play(spark, job, tmp_path, [report(0, altitude=" 0900"), report(3600, altitude="ground"), report(5400.000001)])
     assert len(rows_of(job.result(spark))) == 3
     play(spark, job, tmp_path, [report(1800), report(1800), report(1800, icao="")])
-    assert rows_of(job.result(spark)) == [("A1", at(0), at(3600), 4, 900), ("A1", at(5400.000001), at(5400.000001), 1, None)]
+    assert rows_of(job.result(spark)) == [
+        ("A1", at(0), at(3600), 4, 900),
+        ("A1", at(5400.000001), at(5400.000001), 1, None),
+    ]
 
 
 def test_a_late_report_fills_gaps_but_overwrites_nothing(spark, tmp_path, places):
     job = SummaryJob(source=reports_in(tmp_path), summary=AIRCRAFT_STATES, **places("table"))
-    play(spark, job, tmp_path, [report(9, altitude="100", speed="", lat="9")], [report(1, altitude="200", speed="n/a", lat="1", lon="2")])
+    play(
+        spark,
+        job,
+        tmp_path,
+        [report(9, altitude="100", speed="", lat="9")],
+        [report(1, altitude="200", speed="n/a", lat="1", lon="2")],
+    )
     assert rows_of(job.result(spark)) == [("A1", at(9), "100", "n/a", None, None, "1", "2")]

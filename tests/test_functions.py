@@ -1,4 +1,6 @@
+import json
 import math
+import random
 import struct
 from datetime import UTC, date, datetime
 
@@ -9,7 +11,7 @@ from millrace.functions import times
 from millrace.functions.cell_bytes import from_cell_bytes, to_cell_bytes
 from millrace.functions.json_text import parse_flat_object, sorted_json
 from millrace.functions.numbers import floor_div, parse_integer, range_number
-from millrace.functions.text import mark_blank
+from millrace.functions.text import is_blank, mark_blank
 from tests.building import frame, rows_of
 
 
@@ -31,6 +33,12 @@ def test_blank_values_get_the_null_mark_and_others_stay(spark):
     assert_gives(spark, mark_blank, blank | {text: text for text in ["\u00a0", " a ", "a\n", "\\N"]})
 
 
+def test_exactly_the_breaking_white_space_characters_are_blank(spark):
+    characters = [chr(point) for point in range(0x3100)]
+    blank = [own for own in characters if own.isspace() and own not in "\x85\u00a0\u2007\u202f"]
+    assert_gives(spark, is_blank, {own: own in blank for own in characters})
+
+
 def test_integers_are_only_digits_with_an_optional_minus(spark):
     unreadable = dict.fromkeys([None, "", " 1", "1\n", "+1", "1.0", "1e3", "١", str(2**63)])
     assert_gives(spark, parse_integer, unreadable | {"007": 7, "-0": 0, str(-(2**63)): -(2**63)})
@@ -42,7 +50,33 @@ def test_floor_division_is_exact_beyond_doubles_and_below_zero(spark):
 
 @pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4], [0, 2, 2, 5, 7, 8, 9]])
 def test_range_numbers_count_the_cuts_below(spark, cuts):
-    assert_gives(spark, lambda n: range_number(n, cuts), {n: sum(cut < n for cut in cuts) for n in range(-1, 11)}, "int")
+    assert_gives(
+        spark, lambda n: range_number(n, cuts), {n: sum(cut < n for cut in cuts) for n in range(-1, 11)}, "int"
+    )
+
+
+def test_json_of_awkward_texts_and_numbers_reads_as_the_standard_library_does(spark):
+    chance = random.Random(4)
+    pieces = [":", ",", "}", "{", '"', "\\", "'", " ", "1.50", "-0", "7", "é", "\n", "a"]
+    numbers = ["1.50", "-0", "0.10e+3", "7", "1" * 30, "true", "null", "01", "1."]
+
+    def text():
+        return json.dumps("".join(chance.choices(pieces, k=chance.randint(0, 6))), ensure_ascii=chance.random() < 0.5)
+
+    def payload():
+        colon = chance.choice([":", " :\t"])
+        members = {text(): chance.choice([text(), text(), chance.choice(numbers)]) for _ in range(3)}
+        whole = "{" + ",".join(f'"{n}{name[1:]}{colon}{value}' for n, (name, value) in enumerate(members.items())) + "}"
+        return whole if chance.random() < 0.9 else whole[: chance.randrange(len(whole))]
+
+    def expected(own):
+        try:
+            members = json.loads(own, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        return {name: "true" if value is True else value for name, value in members.items()}
+
+    assert_gives(spark, parse_flat_object, {own: expected(own) for own in (payload() for _ in range(5000))})
 
 
 def test_json_scalars_keep_their_spelling(spark):
@@ -50,9 +84,20 @@ def test_json_scalars_keep_their_spelling(spark):
         spark,
         parse_flat_object,
         {
-            '{"a":1.50,"b" : -0 ,"c":1E+3,"d":true,"e":null}': {"a": "1.50", "b": "-0", "c": "1E+3", "d": "true", "e": None},
+            '{"a":1.50,"b" : -0 ,"c":1E+3,"d":true,"e":null}': {
+                "a": "1.50",
+                "b": "-0",
+                "c": "1E+3",
+                "d": "true",
+                "e": None,
+            },
             '{"long":12345678901234567890.123}': {"long": "12345678901234567890.123"},
-            r'{"a":":1.50,","b\\":2.0,"c":"\":3.0}","it\u0027s":4.0}': {"a": ":1.50,", "b\\": "2.0", "c": '":3.0}', "it's": "4.0"},
+            r'{"a":":1.50,","b\\":2.0,"c":"\":3.0}","it\u0027s":4.0}': {
+                "a": ":1.50,",
+                "b\\": "2.0",
+                "c": '":3.0}',
+                "it's": "4.0",
+            },
             """{"o'clock":1.10,"at":"01:07.70"}\n""": {"o'clock": "1.10", "at": "01:07.70"},
             """{a:1.50,'b':'":2.0'}""": {"a": "1.50", "b": '":2.0'},
         },
@@ -61,7 +106,21 @@ def test_json_scalars_keep_their_spelling(spark):
 
 def test_anything_but_one_json_object_is_unreadable(spark):
     # Broken JSON, made up for the test.
-    broken = [None, "", "null", "42", "[{}]", "{} x", "{}{}", "{},{}", '{"a":01}', '{"a":1.}', '{"a":NaN}', '{"a":1', '{"a":1,"a":2}']
+    broken = [
+        None,
+        "",
+        "null",
+        "42",
+        "[{}]",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        '{"a":01}',
+        '{"a":1.}',
+        '{"a":NaN}',
+        '{"a":1',
+        '{"a":1,"a":2}',
+    ]
     assert_gives(spark, parse_flat_object, dict.fromkeys(broken))
 
 
@@ -77,7 +136,9 @@ def test_a_very_long_payload_is_read_whole(spark):
 
 def test_json_names_are_sorted_by_bytes(spark):
     text = '{"😀":null,"b":"\\t/é","\uff21":"","B":"1"}'
-    assert_gives(spark, lambda t: sorted_json(parse_flat_object(t)), {text: '{"B":"1","b":"\\t/é","\uff21":"","😀":null}'})
+    assert_gives(
+        spark, lambda t: sorted_json(parse_flat_object(t)), {text: '{"B":"1","b":"\\t/é","\uff21":"","😀":null}'}
+    )
 
 
 @pytest.mark.parametrize(
@@ -100,12 +161,20 @@ def test_a_time_in_the_session_zones_missing_hour_is_rendered_in_utc(spark):
     def all_patterns(instant):
         return F.array(*[times.format_time(instant, pattern) for pattern in times.PATTERNS.values()])
 
-    expected = "2025-03-09|20250309|20250309023059|2025-03-09 02:30:59|2025-03-09 02:30:59.0|2025-03-09 02:30|2025/03/09 02:30:59"
+    expected = (
+        "2025-03-09|20250309|20250309023059|2025-03-09 02:30:59|"
+        "2025-03-09 02:30:59.0|2025-03-09 02:30|2025/03/09 02:30:59"
+    )
     assert_gives(spark, all_patterns, {utc(2025, 3, 9, 2, 30, 59, 999_999): expected.split("|")}, "timestamp")
 
 
 def test_milliseconds_follow_daylight_saving_and_fall_towards_the_past(spark):
-    cases = {1741503599999: "2025-03-09 01:59:59", 1741503600000: "2025-03-09 03:00:00", -1: "1969-12-31 18:59:59", 2**63 - 1: None}
+    cases = {
+        1741503599999: "2025-03-09 01:59:59",
+        1741503600000: "2025-03-09 03:00:00",
+        -1: "1969-12-31 18:59:59",
+        2**63 - 1: None,
+    }
     assert_gives(spark, lambda ms: times.format_millis(ms, zone="America/New_York"), cases, "bigint")
 
 
@@ -118,12 +187,24 @@ def test_any_of_the_patterns_is_parsed_strictly(spark):
         "2025-03-09 23:59": utc(2025, 3, 9, 23, 59),
         "1582/10/10 00:00:01": utc(1582, 10, 10, 0, 0, 1),
     }
-    unreadable = [None, "", "2025-02-30", "0000-01-01", "2025036", " 2025-03-06", "2025-03-06\n", "2025-03-06 24:00", "2025-03-06 23:59:60"]
+    unreadable = [
+        None,
+        "",
+        "2025-02-30",
+        "0000-01-01",
+        "2025036",
+        " 2025-03-06",
+        "2025-03-06\n",
+        "2025-03-06 24:00",
+        "2025-03-06 23:59:60",
+    ]
     assert_gives(spark, lambda text: times.parse_any_time(text)["instant"], readable | dict.fromkeys(unreadable))
 
 
 def test_text_is_parsed_in_the_zone_given(spark):
-    assert_gives(spark, lambda text: times.parse_time(text, zone="Asia/Shanghai"), {"2025-03-09 08:00:00": utc(2025, 3, 9)})
+    assert_gives(
+        spark, lambda text: times.parse_time(text, zone="Asia/Shanghai"), {"2025-03-09 08:00:00": utc(2025, 3, 9)}
+    )
 
 
 def test_local_midnight_starts_its_day(spark):

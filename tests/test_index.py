@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
-from millrace.operators.bulk import bulk_requests, write_bulk_files
+from millrace.operators import bulk
 from millrace.operators.changes import valid_changes
 from millrace.operators.documents import apply_actions, index_actions, parse_documents
 from millrace.operators.failures import RETRY, failures_marked, retry_actions, route_failures, unmatched_failures
@@ -32,13 +32,17 @@ def test_a_blank_field_list_is_refused(spark, fields):
         index_actions(valid_changes(log_of(spark)), fields)
 
 
-def test_bulk_files_are_full_requests_in_offset_order(spark, tmp_path, eager_splitting):
+@pytest.mark.parametrize("most_files, file_lines", [(bulk.MAX_SINGLE_REQUEST_FILES, 80), (5, 160)])
+def test_bulk_files_are_full_requests_in_offset_order(
+    spark, tmp_path, monkeypatch, eager_splitting, most_files, file_lines
+):
+    monkeypatch.setattr(bulk, "MAX_SINGLE_REQUEST_FILES", most_files)
     log = random_change_log(seed=4)
-    write_bulk_files(bulk_requests(index_actions(valid_changes(frame(spark, log)))), str(tmp_path / "bulk"))
+    bulk.write_bulk_files(bulk.bulk_requests(index_actions(valid_changes(frame(spark, log)))), str(tmp_path / "bulk"))
     for partition in range(3):
         files = sorted((tmp_path / "bulk" / f"log_partition={partition}").rglob("part-*"))
         requests = [file.read_text(encoding="utf-8").splitlines() for file in files]
-        assert {len(lines) for lines in requests[:-1]} == {80} and 0 < len(requests[-1]) <= 80
+        assert {len(lines) for lines in requests[:-1]} == {file_lines} and 0 < len(requests[-1]) <= file_lines
         sent = [json.loads(line).popitem() for lines in requests for line in lines[::2]]
         assert [(action == "index", target["_id"]) for action, target in sent] == [
             (own.op_type == "I", own.key) for own in changes_of(log) if own.record.log_partition == partition
@@ -61,7 +65,13 @@ def test_a_full_queue_outranks_a_timeout_and_the_rest_must_fail(spark):
 
 
 def test_a_retry_is_stale_only_if_a_later_action_conflicts(spark):
-    log = log_of(spark, change("I", "1"), change("U", "1", is_hit="Y"), change("U", "1", is_hit2="Y"), change("U", "1", is_hit2="N"))
+    log = log_of(
+        spark,
+        change("I", "1"),
+        change("U", "1", is_hit="Y"),
+        change("U", "1", is_hit2="Y"),
+        change("U", "1", is_hit2="N"),
+    )
     failed = [failure(number, offset, ["queue_rejected"]) for number, offset in enumerate([0, 1, 2, 2, 99, None])]
     retries = failures_marked(frame(spark, failed, TABLES["index_failures"]), RETRY)
     queue = retry_actions(index_actions(valid_changes(log)), retries)
@@ -70,7 +80,12 @@ def test_a_retry_is_stale_only_if_a_later_action_conflicts(spark):
 
 
 def test_all_spellings_of_nothing_agree_between_store_and_index(spark):
-    cells = [("same", "is_hit", "\\N"), ("differs", "is_hit", "y"), ("unreadable", "seq_no", "3"), ("lost", "note", "n")]
+    cells = [
+        ("same", "is_hit", "\\N"),
+        ("differs", "is_hit", "y"),
+        ("unreadable", "seq_no", "3"),
+        ("lost", "note", "n"),
+    ]
     versions = frame(spark, [(key, "info", name, at(0), value) for key, name, value in cells], TABLES["store_cells"])
     exported = [("same", '{"is_hit2":null}'), ("differs", '{"is_hit":"Y"}'), ("unreadable", "{"), ("orphan", "{}")]
     assert rows_of(reconcile(versions, parse_documents(frame(spark, exported, TABLES["index_docs"])), "info")) == [
@@ -79,3 +94,21 @@ def test_all_spellings_of_nothing_agree_between_store_and_index(spark):
         ("orphan", None, "orphan_document", None, None),
         ("unreadable", "seq_no", "mismatch", "3", None),
     ]
+
+
+def test_a_repaired_index_agrees_with_the_store(spark, small_tables):
+    versions, exported = (read_table(spark, small_tables, name) for name in ("store_cells", "index_docs"))
+    index = dict(rows_of(exported)) | {"orphan": "{}"}
+
+    def documents():
+        return parse_documents(frame(spark, index.items(), TABLES["index_docs"]))
+
+    actions = rows_of(repair_actions(versions, documents(), "info"))
+    assert sum(issues for *_, issues in actions) == reconcile(versions, documents(), "info").count()
+    assert {action for _, action, *_ in actions} == {"index", "delete"}
+    for doc_id, action, doc_json, _ in actions:
+        if action == "delete":
+            del index[doc_id]
+        else:
+            index[doc_id] = doc_json
+    assert rows_of(reconcile(versions, documents(), "info")) == []

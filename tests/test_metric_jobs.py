@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.drills import RestartDrill
 from millrace.jobs.event_time import ClosedWindowJob, LateSplitJob, MonotonicTimeJob
-from millrace.jobs.metrics import MetricDualSinkJob, MetricReplayJob, MetricTailJob, MetricUpsertPublishJob, SqlPublishJob
+from millrace.jobs.metrics import (
+    MetricDualSinkJob,
+    MetricReplayJob,
+    MetricTailJob,
+    MetricUpsertPublishJob,
+    SqlPublishJob,
+)
 from millrace.operators.batching import PAGE_OFFSETS
 from millrace.operators.json_rows import decode_rows
 from millrace.operators.metrics import decode_metrics, increment
@@ -41,7 +47,9 @@ def test_metrics_are_decoded_strictly_and_incremented_with_wraparound(spark):
         (None, None, None, "tombstone"),
     ]
     decoded = increment(decode_metrics(log_of(spark, *[payload for payload, *_ in cases])))
-    assert rows_of(decoded, "log_offset", "id", "num", "reject_reason") == [(offset, *case[1:]) for offset, case in enumerate(cases)]
+    assert rows_of(decoded, "log_offset", "id", "num", "reject_reason") == [
+        (offset, *case[1:]) for offset, case in enumerate(cases)
+    ]
 
 
 @pytest.mark.parametrize("schema, error", [("Topic string", ValueError), ("tags array<string>", TypeError)])
@@ -54,7 +62,13 @@ def test_any_statement_runs_over_any_declared_schema(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     topic.send({"item": "a", "price": "2.5"}, {"item": "b", "price": 0}, {"price": 4}, {"item": "c", "price": "free"})
     statement = "SELECT upper(item) AS item, price * 2 AS doubled, log_offset FROM orders WHERE price > 0"
-    job = SqlPublishJob(source=topic.source, table_name="orders", schema="item string, price double", statement=statement, **places("output"))
+    job = SqlPublishJob(
+        source=topic.source,
+        table_name="orders",
+        schema="item string, price double",
+        statement=statement,
+        **places("output"),
+    )
     job.catch_up(spark)
     assert rows_of(RecordLog(job.output).read(spark), "record_key", "record_json") == [
         (None, '{"doubled":8.0,"log_offset":2}'),
@@ -108,17 +122,25 @@ def test_a_stop_between_the_two_targets_doubles_nothing(spark, tmp_path, places)
     drill.catch_up(spark)
     assert drill.stopped
     assert rows_of(job.stored_metrics(spark), "id", "num", "ts", "timestampOp") == [("a", 6, "kept", None)]
-    assert rows_of(DocumentLog(job.index).read(spark), "doc_json") == [(f'{{"id":"a","num":{num}}}',) for num in (2, 6, "null")]
-    assert rows_of(Quarantine(job.quarantine).read(spark), "payload", "reject_reason") == [(b'{"id": ""}', "missing_key")]
+    assert rows_of(DocumentLog(job.index).read(spark), "doc_json") == [
+        (f'{{"id":"a","num":{num}}}',) for num in (2, 6, "null")
+    ]
+    assert rows_of(Quarantine(job.quarantine).read(spark), "payload", "reject_reason") == [
+        (b'{"id": ""}', "missing_key")
+    ]
 
 
 def test_each_metric_publishes_the_row_that_its_batch_left(spark, tmp_path, places, eager_splitting):
     topic = GrowingTopic(tmp_path)
     job = MetricUpsertPublishJob(source=topic.source, **places("store", "output", "quarantine"))
-    for batch in ([{"id": "a", "num": 1, "ts": ""}, {"id": "a", "num": 2}], [{"id": "a", "timestampOp": -1}, {"id": "b"}]):
+    for batch in (
+        [{"id": "a", "num": 1, "ts": ""}, {"id": "a", "num": 2}],
+        [{"id": "a", "timestampOp": -1}, {"id": "b"}],
+    ):
         topic.send(*batch)
         job.catch_up(spark)
-    assert [(number, json.loads(text)) for number, text in rows_of(RecordLog(job.output).read(spark), "batch_no", "record_json")] == [
+    published = rows_of(RecordLog(job.output).read(spark), "batch_no", "record_json")
+    assert [(number, json.loads(text)) for number, text in published] == [
         (0, {"id": "a", "num": 3, "ts": ""}),
         (0, {"id": "a", "num": 3, "ts": ""}),
         (1, {"id": "a", "timestampOp": -1, "num": 3, "ts": ""}),
@@ -158,17 +180,25 @@ def test_late_metrics_go_to_the_side_output(spark, tmp_path, places):
     for seconds in ([14.999, 1, 15], [2, 10]):
         topic.send(*timed_at(*seconds))
         job.catch_up(spark)
-    assert rows_of(job.windows.read(spark), "window_start", "timely", "late", "timely_sum") == [(at(0), 1, 1, 1), (at(10), 3, 0, 3)]
+    assert rows_of(job.windows.read(spark), "window_start", "timely", "late", "timely_sum") == [
+        (at(0), 1, 1, 1),
+        (at(10), 3, 0, 3),
+    ]
     assert rows_of(job.late_metrics.read(spark), "log_offset") == [(3,)]
 
 
 def test_a_batch_of_many_pages_unpacks_to_its_records(spark, tmp_path, eager_splitting):
-    log = [record(n * PAGE_OFFSETS // 7, {"id": None, "num": n}, n % 3, seconds=25 if n % 10 == 0 else 9.999) for n in range(200)]
+    log = [
+        record(n * PAGE_OFFSETS // 7, {"id": None, "num": n}, n % 3, seconds=25 if n % 10 == 0 else 9.999)
+        for n in range(200)
+    ]
     unpacked = window_global_batch(spark, data_folder(tmp_path, metric_log=[*log, record(1, "", 1)]))
     assert rows_of(unpacked, "log_offset", "log_partition", "num") == [(*own[:2], n) for n, own in enumerate(log)]
 
     windows = defaultdict(list)
-    for start, position, size, partition, offset in rows_of(unpacked, "window_start", "batch_position", "batch_size", "log_partition", "log_offset"):
+    for start, position, size, partition, offset in rows_of(
+        unpacked, "window_start", "batch_position", "batch_size", "log_partition", "log_offset"
+    ):
         assert (position, size) == (len(windows[start]), {at(0): 180, at(20): 20}[start])
         assert all(offset > earlier for own, earlier in windows[start] if own == partition)
         windows[start].append((partition, offset))

@@ -57,7 +57,10 @@ def test_hot_keys_and_their_totals_share_one_pass_over_the_log(spark, small_tabl
 
 def test_a_key_range_reaches_the_file_scan(spark, small_tables, plan_of):
     pushed = re.search(r"PushedFilters: (.*)", plan_of(store_range_scan(spark, small_tables), "formatted"))[1]
-    assert all(bound in pushed for bound in ("EqualTo(cell_family,cf1)", "GreaterThanOrEqual(row_key,100)", "LessThan(row_key,107)"))
+    assert all(
+        bound in pushed
+        for bound in ("EqualTo(cell_family,cf1)", "GreaterThanOrEqual(row_key,100)", "LessThan(row_key,107)")
+    )
 
 
 def test_scans_read_only_the_columns_that_they_need(spark, small_tables, plan_of):

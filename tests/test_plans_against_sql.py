@@ -24,6 +24,8 @@ def test_on_the_small_tables(spark, small_tables, name):
     [
         "cdc_before_image_check",
         "cdc_cell_history",
+        "cdc_hot_keys",
+        "cdc_log_compaction",
         "cdc_order_audit",
         "cdc_rekeyed_snapshot",
         "cdc_revived_snapshot",

@@ -17,10 +17,11 @@ from millrace.operators.changelog import changelog_records
 from millrace.operators.changes import valid_changes
 from millrace.operators.frames import COORDINATES
 from millrace.operators.live_rows import SourceTable, Totals
+from millrace.operators.records import consumer_lag
 from millrace.plans.cdc.replication import cdc_lookup_live_store
 from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import ParquetSource, table_source
-from millrace.sources.positions import Latest
+from millrace.sources.positions import AtGroup, Latest
 from millrace.sources.schemas import RECORDS, TABLES
 from millrace.streaming.batches import supervise
 from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, Quarantine, RefusedUpdates
@@ -31,7 +32,9 @@ from tests.replica import Replica, changes_of
 @pytest.mark.parametrize("broken_target", ["store", "missing_documents"])
 def test_a_broken_and_restarted_job_matches_a_replica(spark, tmp_path, places, broken_target):
     log = random_change_log(seed=7)
-    backlog = Backlog.in_log_order(spark, table_source(data_folder(tmp_path, change_log=log), "change_log"), min_batches=3)
+    backlog = Backlog.in_log_order(
+        spark, table_source(data_folder(tmp_path, change_log=log), "change_log"), min_batches=3
+    )
     attempts = []
     job = ReplicationJob(
         source=backlog.topic,
@@ -57,7 +60,12 @@ def test_a_strict_job_stops_before_any_target_and_is_restarted_only_so_often(spa
     topic = GrowingTopic(tmp_path)
     topic.send(change("I", "1"), change("I", None))
     attempts = []
-    job = ReplicationJob(source=topic.source, strict=True, before_write=lambda target, _: attempts.append(target), **places("quarantine", "store"))
+    job = ReplicationJob(
+        source=topic.source,
+        strict=True,
+        before_write=lambda target, _: attempts.append(target),
+        **places("quarantine", "store"),
+    )
     with pytest.raises(StreamingQueryException, match="1 rejected records"):
         supervise(lambda: job.start(spark, until_caught_up=True), restarts=1, pause_seconds=0)
     assert attempts == ["quarantine", "quarantine"]
@@ -80,7 +88,9 @@ def test_a_live_lookup_sees_a_state_that_the_row_had_at_or_after_the_change(spar
         seen = json.loads(text)
         assert (key, found, seen["op_offset"]) == (own.key, True, str(own.record.log_offset))
         assert seen.pop("kept", None) == ("old" if key == "hot" else None)
-        assert own_columns(seen) in [own_columns(rows_after[later.place]) for later in changes[number:] if later.key == key]
+        assert own_columns(seen) in [
+            own_columns(rows_after[later.place]) for later in changes[number:] if later.key == key
+        ]
 
 
 def test_totals_follow_rows_that_move_die_and_return(spark, tmp_path, places):
@@ -98,7 +108,9 @@ def test_totals_follow_rows_that_move_die_and_return(spark, tmp_path, places):
         return rows_of(job.result(spark))
 
     huge = "9" * 27 + ".999"
-    assert totals_after(change("I", "1", stage="new", amount=huge), change("I", "2", stage="new")) == [("new", 2, Decimal(huge))]
+    assert totals_after(
+        change("I", "1", stage="new", amount=huge), change("I", "2", stage="new")
+    ) == [("new", 2, Decimal(huge))]
     assert totals_after(change("U", "1", stage="done")) == [("done", 1, Decimal(huge)), ("new", 1, None)]
     assert totals_after(change("D", "1"), change("D", "2"), change("I", "2", amount="1")) == [(None, 1, Decimal(1))]
 
@@ -106,12 +118,18 @@ def test_totals_follow_rows_that_move_die_and_return(spark, tmp_path, places):
 def test_resends_are_recognised_across_restarts(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     job = ResendFilterJob(source=topic.source, **places("output"))
-    deliveries = [[("a", "007"), ("a", "7"), ("a", "x"), ("a", "9" * 38)], [("a", None), ("a", "x")], [("a", "07"), ("b", "7"), ("a", "9" * 38)]]
+    deliveries = [
+        [("a", "007"), ("a", "7"), ("a", "x"), ("a", "9" * 38)],
+        [("a", None), ("a", "x")],
+        [("a", "07"), ("b", "7"), ("a", "9" * 38)],
+    ]
     for delivery in deliveries:
         topic.send(*[{**change("U", key), "pos": pos} for key, pos in delivery])
         job.catch_up(spark)
     sent = rows_of(topic.source.files.stored(spark), "log_offset", "payload")
-    assert rows_of(job.cleaned_log.read(spark), "log_offset", "payload") == [sent[offset] for offset in (0, 2, 3, 4, 5, 7)]
+    assert rows_of(job.cleaned_log.read(spark), "log_offset", "payload") == [
+        sent[offset] for offset in (0, 2, 3, 4, 5, 7)
+    ]
 
 
 def test_a_consumer_counts_each_changelog_record_once_in_any_order(spark, tmp_path, places):
@@ -121,7 +139,10 @@ def test_a_consumer_counts_each_changelog_record_once_in_any_order(spark, tmp_pa
     for delivery in (published[5:] * 2, published[:10]):
         add_file(tmp_path / "in", [row[1:] for row in delivery], RECORDS)
         job.catch_up(spark)
-    assert rows_of(job.cells.read(spark), "record_key", "qualifier", "cell_value", "writes") == [("1", "note", "10", 11), ("1", "seq_no", "1", 11)]
+    assert rows_of(job.cells.read(spark), "record_key", "qualifier", "cell_value", "writes") == [
+        ("1", "note", "10", 11),
+        ("1", "seq_no", "1", 11),
+    ]
 
 
 def test_a_failure_is_matched_once_whichever_stream_delivers_first(spark, tmp_path, places):
@@ -137,4 +158,35 @@ def test_a_failure_is_matched_once_whichever_stream_delivers_first(spark, tmp_pa
     topic.send(change("U", "late"))
     fail((1, 0, 0), (4, 0, 600), (5, 0, 600.000001), (6, 1, 0.5))
     job.catch_up(spark)
-    assert rows_of(job.matches(spark), "failure_id", "row_key", "delay_ms") == [(1, "early", 0), (2, "late", 1000), (4, "early", 600_000)]
+    assert rows_of(job.matches(spark), "failure_id", "row_key", "delay_ms") == [
+        (1, "early", 0),
+        (2, "late", 1000),
+        (4, "early", 600_000),
+    ]
+
+
+def test_a_job_commits_finished_batches_and_a_successor_starts_there(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    job = ReplicationJob(source=topic.source, group="g", **places("quarantine", "store", "commits"))
+    topic.send(change("I", "1"), None)
+    job.catch_up(spark)
+    topic.send(change("I", "2"), None)
+    with pytest.raises(StreamingQueryException):
+        replace(job, strict=True).catch_up(spark)
+
+    commits = ParquetSource(job.commits, TABLES["group_offsets"]).stored(spark)
+    lag = consumer_lag(commits, topic.source.files.stored(spark))
+    assert rows_of(lag, "group_name", "topic", "next_offset", "lag_records") == [("g", "t", 2, 2)]
+
+    new_places = {name: f"{path}-2" for name, path in places("quarantine", "store").items()}
+    successor = ReplicationJob(source=topic.source, start_at=AtGroup("g", commits), **new_places)
+    successor.catch_up(spark)
+    assert rows_of(CellStore(successor.store).read(spark), "row_key") == [("2",)]
+
+
+@pytest.mark.parametrize(
+    "settings", [{"group": "g"}, {"missing_documents": "m"}, {"enriched": "e"}, {"index_fields": []}]
+)
+def test_settings_that_cannot_work_are_refused_up_front(settings):
+    with pytest.raises(ValueError):
+        ReplicationJob(source=None, progress="p", quarantine="q", **settings)

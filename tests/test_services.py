@@ -1,19 +1,24 @@
 """The HTTP sinks, against endpoints that keep their requests in files instead of using a network."""
 
 import base64
+import io
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
+from urllib.error import HTTPError, URLError
 
 import pytest
 
+from millrace.jobs.metrics import MetricDualSinkJob
 from millrace.jobs.replication import ReplicationJob
 from millrace.sources.topics import FolderTopic
-from millrace.streaming.services import UNDELIVERED_SCHEMA, SearchCluster, ServiceError, WideColumnGateway
+from millrace.streaming import services
+from millrace.streaming.services import UNDELIVERED_SCHEMA, HttpEndpoint, SearchCluster, ServiceError, WideColumnGateway
 from millrace.streaming.sinks import Connector
 from millrace.streaming.tables import BatchTable
-from tests.building import add_file, random_change_log, rows_of
+from tests.building import add_file, random_change_log, records, rows_of
 from tests.replica import Replica
 
 MISSING = {"status": 404, "error": {"type": "document_missing_exception"}}
@@ -32,7 +37,9 @@ class EmptyService:
     def post(self, path, body, content_type):
         (self.folder / path).mkdir(parents=True, exist_ok=True)
         (self.folder / path / uuid.uuid4().hex).write_bytes(body)
-        return bulk_answer(MISSING if line.startswith(b'{"update"') else {"status": 201} for line in body.splitlines()[::2])
+        return bulk_answer(
+            MISSING if line.startswith(b'{"update"') else {"status": 201} for line in body.splitlines()[::2]
+        )
 
     def bodies(self, path):
         return [file.read_bytes() for file in (self.folder / path).iterdir()]
@@ -66,7 +73,12 @@ def test_replication_sends_services_the_net_effect_of_a_batch(spark, tmp_path, p
     ).catch_up(spark)
 
     replica = Replica(log)
-    puts = [(row["key"], cell["column"], cell["$"]) for body in service.bodies("risk/rows") for row in json.loads(body)["Row"] for cell in row["Cell"]]
+    puts = [
+        (row["key"], cell["column"], cell["$"])
+        for body in service.bodies("risk/rows")
+        for row in json.loads(body)["Row"]
+        for cell in row["Cell"]
+    ]
     assert sorted(tuple(base64.b64decode(part).decode() for part in put) for put in puts) == [
         (key, f"info:{name}", value) for key, name, value in replica.cells
     ]
@@ -82,8 +94,51 @@ def test_replication_sends_services_the_net_effect_of_a_batch(spark, tmp_path, p
     assert spark.read.json(str(tmp_path / "published")).count() == len(replica.rows_after)
 
 
+def test_metrics_reach_services_as_binary_cells_and_documents_named_after_their_records(spark, tmp_path, places):
+    service = EmptyService(tmp_path / "requests")
+    MetricDualSinkJob(
+        source=FolderTopic.at(add_file(tmp_path / "log", records({"id": "a", "num": 1}, {"id": "a", "num": 1}))),
+        store=WideColumnGateway(service, "metrics"),
+        index=SearchCluster(service, str(tmp_path / "undelivered"), "seen"),
+        console=None,
+        **places("quarantine"),
+    ).catch_up(spark)
+
+    cells = [cell for body in service.bodies("metrics/rows") for row in json.loads(body)["Row"] for cell in row["Cell"]]
+    decoded = {base64.b64decode(cell["column"]): base64.b64decode(cell["$"]) for cell in cells}
+    assert decoded == {b"info:id": b"a", b"info:num": (2).to_bytes(8)}
+    action = '{"index":{"_index":"seen","_id":"t:0:%d"}}\n{"id":"a","num":2}\n'
+    assert service.bodies("_bulk") == [(action % 0 + action % 1).encode()]
+
+
+def test_an_http_endpoint_hands_back_refusals_and_raises_timeouts(monkeypatch):
+    sent = []
+    faults = [
+        HTTPError("", 429, "", {}, io.BytesIO(b"full")),
+        URLError(TimeoutError()),
+        URLError(ConnectionRefusedError()),
+    ]
+
+    def fail(request, timeout):
+        sent.append((request.full_url, request.data, request.get_header("Content-type"), timeout))
+        raise faults.pop(0)
+
+    monkeypatch.setattr(services, "urlopen", fail)
+    post = partial(HttpEndpoint("http://search.invalid/").post, "_bulk", b"lines", "text/plain")
+    assert post() == (429, b"full")
+    for error in (TimeoutError, URLError):
+        with pytest.raises(error):
+            post()
+    assert sent == [("http://search.invalid/_bulk", b"lines", "text/plain", 30)] * 3
+
+
 def test_only_the_actions_that_were_turned_away_are_sent_again():
-    cluster = cluster_answering(TimeoutError, bulk_answer([{"status": 200}, {"status": 429}, MISSING]), (429, b""), bulk_answer([{"status": 200}]))
+    cluster = cluster_answering(
+        TimeoutError,
+        bulk_answer([{"status": 200}, {"status": 429}, MISSING]),
+        (429, b""),
+        bulk_answer([{"status": 200}]),
+    )
     assert cluster.send(["a", "b", "c"]) == {2: "document_missing"}
     assert cluster.endpoint.bodies == ["abc", "abc", "b", "b"]
 
@@ -92,7 +147,9 @@ def test_actions_that_keep_timing_out_are_set_aside():
     assert cluster_answering(TimeoutError, TimeoutError).send(["a"]) == {0: "socket_timeout"}
 
 
-@pytest.mark.parametrize("answer", [(429, b""), (500, b"down"), bulk_answer([{"status": 400, "error": {"type": "mapping"}}])])
+@pytest.mark.parametrize(
+    "answer", [(429, b""), (500, b"down"), bulk_answer([{"status": 400, "error": {"type": "mapping"}}])]
+)
 def test_a_queue_that_stays_full_and_any_other_error_fail_the_job(answer):
     with pytest.raises(ServiceError):
         cluster_answering(answer, answer).send(["a"])

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from millrace.operators.components import connected_components
 from millrace.operators.medians import exact_medians
 from millrace.operators.ordered import OrderedGroups, Span, highest, lowest, total
-from millrace.operators.skew import lookup, measure_skew
+from millrace.operators.profiles import hot_keys
+from millrace.operators.skew import broadcast_if_small, lookup, measure_skew
 from tests.building import frame, in_order, rows_of
 
 
 def skewed_rows(size=900):
     chance = random.Random(5)
     return [
-        (chance.choice(["hot", str(chance.randrange(200))]), position**6, chance.choice([None, None, chance.randint(-50, 50)]))
+        (
+            chance.choice(["hot", str(chance.randrange(200))]),
+            position**6,
+            chance.choice([None, None, chance.randint(-50, 50)]),
+        )
         for position in range(size)
     ]
 
@@ -37,14 +42,21 @@ def test_a_small_table_has_no_heavy_keys(spark):
 @pytest.mark.parametrize("span", Span)
 def test_running_aggregates_match_a_loop(spark, eager_splitting, span):
     data = skewed_rows()
-    covers = {Span.BEFORE: int.__lt__, Span.THROUGH: int.__le__, Span.AFTER: int.__gt__, Span.WHOLE: lambda *_: True}[span]
+    covers = {
+        Span.BEFORE: int.__lt__,
+        Span.THROUGH: int.__le__,
+        Span.AFTER: int.__gt__,
+        Span.WHOLE: lambda *_: True,
+    }[span]
     expected = []
     for key, position, _ in data:
         seen = [value for other, place, value in data if other == key and covers(place, position) and value is not None]
         expected.append((position, max(seen, default=None), min(seen, default=None), sum(seen) if seen else None))
 
     rows, value = frame(spark, data, SCHEMA), F.col("value")
-    scanned = OrderedGroups(rows, ["key"], ["position"]).scan(rows, top=highest(value, span), low=lowest(value, span), sum=total(value, span))
+    scanned = OrderedGroups(rows, ["key"], ["position"]).scan(
+        rows, top=highest(value, span), low=lowest(value, span), sum=total(value, span)
+    )
     assert rows_of(scanned, "position", "top", "low", "sum") == expected
 
 
@@ -68,16 +80,36 @@ def test_no_task_gets_the_whole_hot_key(spark, eager_splitting, fixed_shuffles):
     rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "id AS position")
     table = rows.select("key", F.lit(1).alias("extra")).distinct()
     assert largest_task_share(lookup(rows, table, ["key"], ["position"])) < 0.3
-    assert largest_task_share(OrderedGroups(rows, ["key"], ["position"]).scan(rows, extra=total(F.lit(1), Span.THROUGH))) < 0.3
+    assert (
+        largest_task_share(OrderedGroups(rows, ["key"], ["position"]).scan(rows, extra=total(F.lit(1), Span.THROUGH)))
+        < 0.3
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_matches_a_join(spark, eager_splitting, how):
     data, labels = skewed_rows(), {"hot": "H", "7": "seven", "unused": "?"}
-    found = lookup(frame(spark, data, SCHEMA), frame(spark, labels.items(), "key string, label string"), ["key"], ["position"], how)
+    found = lookup(
+        frame(spark, data, SCHEMA), frame(spark, labels.items(), "key string, label string"), ["key"], ["position"], how
+    )
     assert rows_of(found) == in_order((*row, labels.get(row[0])) for row in data if how == "left" or row[0] in labels)
 
 
+@pytest.mark.parametrize("limit, strategy", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_only_a_table_that_is_measured_to_be_small_is_broadcast(spark, capsys, fixed_shuffles, limit, strategy):
+    spark.range(1000).join(broadcast_if_small(spark.range(100), limit), "id").explain()
+    assert strategy in capsys.readouterr().out
+
+
+def test_hot_keys_are_found_exactly_among_many_rare_ones(spark):
+    key = (
+        "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'just' "
+        "WHEN id % 300 = 5 THEN 'under' ELSE string(id) END"
+    )
+    changes = spark.range(300_000).selectExpr("0 AS log_partition", f"{key} AS row_key")
+    assert rows_of(hot_keys(changes)) == [(0, "just", 3000, 300_000), (0, "third", 100_000, 300_000)]
+
+
 def test_exact_medians_match_the_standard_library(spark, eager_splitting):
     data, groups = skewed_rows(), defaultdict(list)
     for key, _, value in data:

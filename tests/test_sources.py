@@ -18,7 +18,18 @@ from millrace.sources.positions import AtGroup, AtOffsets, AtTime, Earliest, Lat
 from millrace.sources.schemas import LOG, RECORDS, TABLES
 from millrace.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from millrace.streaming.sinks import KafkaSink
-from tests.building import START_MS, GrowingTopic, add_file, arrow_table, at, data_folder, frame, random_change_log, record, rows_of
+from tests.building import (
+    START_MS,
+    GrowingTopic,
+    add_file,
+    arrow_table,
+    at,
+    data_folder,
+    frame,
+    random_change_log,
+    record,
+    rows_of,
+)
 from tests.comparing import assert_same_result
 
 TWO_PARTITIONS = [
@@ -46,7 +57,13 @@ class Recorder(Job):
 
 
 def commits(spark):
-    rows = [("g", "t", 0, 31, at(1)), ("g", "t", 0, 11, at(2)), ("g", "t", 0, 25, at(2)), ("G", "t", 1, 0, at(3)), ("g", "gone", 1, 0, at(3))]
+    rows = [
+        ("g", "t", 0, 31, at(1)),
+        ("g", "t", 0, 11, at(2)),
+        ("g", "t", 0, 25, at(2)),
+        ("G", "t", 1, 0, at(3)),
+        ("g", "gone", 1, 0, at(3)),
+    ]
     return frame(spark, rows, TABLES["group_offsets"])
 
 
@@ -61,13 +78,17 @@ def commits(spark):
     ids=["earliest", "offsets", "time", "group"],
 )
 def test_start_positions(spark, tmp_path, places, position, expected):
-    job = Recorder(source=FolderTopic.at(add_file(tmp_path / "log", TWO_PARTITIONS), "t"), start_at=position(spark), **places())
+    job = Recorder(
+        source=FolderTopic.at(add_file(tmp_path / "log", TWO_PARTITIONS), "t"), start_at=position(spark), **places()
+    )
     job.catch_up(spark)
     assert job.seen == expected
 
 
 def test_latest_skips_the_past_once_and_saved_progress_then_decides(spark, tmp_path, places):
-    job = Recorder(source=FolderTopic.at(add_file(tmp_path / "log", TWO_PARTITIONS), "t"), start_at=Latest(), **places())
+    job = Recorder(
+        source=FolderTopic.at(add_file(tmp_path / "log", TWO_PARTITIONS), "t"), start_at=Latest(), **places()
+    )
     job.catch_up(spark)
     assert job.seen == []
     add_file(tmp_path / "log", [record(31, None, 0), record(0, None, 2)])
@@ -102,37 +123,56 @@ def test_an_archive_holds_each_record_once_and_can_be_replayed(spark, tmp_path,
     assert rows_of(job.records(spark), *original.columns) == rows_of(original)
     assert (tmp_path / "archive/log_topic=t/log_day=2025-03-09").is_dir()
 
-    replay = Recorder(source=FolderTopic.at(job.archive, "t"), start_at=AtTime(START_MS + 1000), progress=str(tmp_path / "replay"))
+    replay = Recorder(
+        source=FolderTopic.at(job.archive, "t"), start_at=AtTime(START_MS + 1000), progress=str(tmp_path / "replay")
+    )
     replay.catch_up(spark)
     assert replay.seen == [(1, 0), (2, 0)]
 
 
 def test_start_positions_become_kafka_options(spark):
     topic = KafkaTopic("broker:9092", "t", partitions=2)
-    assert topic.reader_options(Earliest()) == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "t", "startingOffsets": "earliest"}
+    assert topic.reader_options(Earliest()) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "t",
+        "startingOffsets": "earliest",
+    }
     assert topic.reader_options(Latest())["startingOffsets"] == "latest"
     assert topic.reader_options(AtGroup("new", commits(spark)))["startingOffsets"] == "latest"
-    assert json.loads(topic.reader_options(AtGroup("g", commits(spark)))["startingOffsets"]) == {"t": {"0": 25, "1": -1}}
-    assert topic.reader_options(AtTime(5)).items() >= {"startingTimestamp": "5", "startingOffsetsByTimestampStrategy": "latest"}.items()
+    assert (
+        json.loads(topic.reader_options(AtGroup("g", commits(spark)))["startingOffsets"]) == {"t": {"0": 25, "1": -1}}
+    )
+    assert (
+        topic.reader_options(AtTime(5)).items()
+        >= {"startingTimestamp": "5", "startingOffsetsByTimestampStrategy": "latest"}.items()
+    )
     with pytest.raises(ValueError, match="number of partitions"):
         KafkaTopic("broker:9092", "t").reader_options(AtOffsets({0: 1}))
 
 
 def test_kafka_columns_are_mapped_both_ways(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    assert rows_of(from_kafka_columns(frame(spark, [(b"k", b"v", "t", 1, 2, at(3))], schema))) == [record(2, b"v", 1, 3, b"k")]
+    assert rows_of(
+        from_kafka_columns(frame(spark, [(b"k", b"v", "t", 1, 2, at(3))], schema))
+    ) == [record(2, b"v", 1, 3, b"k")]
     messages = KafkaSink("broker:9092", "out", partition=3).messages(frame(spark, [(None, "{}"), ("k", "{}")], RECORDS))
     assert rows_of(messages, "key", "value", "topic", "partition") == [(None, b"{}", "out", 3), (b"k", b"{}", "out", 3)]
 
 
 def test_orc_keeps_every_flat_type_and_the_order_asked(spark, tmp_path):
-    schema = "a boolean, b tinyint, c smallint, d int, e bigint, f float, g double, h binary, i string, j date, k timestamp, l decimal(5,2)"
+    schema = (
+        "a boolean, b tinyint, c smallint, d int, e bigint, f float, g double, "
+        "h binary, i string, j date, k timestamp, l decimal(5,2)"
+    )
     instants = [
         datetime(2025, 11, 2, 5, 30, 0, 1, UTC),
         datetime(1960, 1, 1, 0, 0, 0, 999_999, UTC),
         datetime(1969, 12, 31, 23, 59, 58, 500_000, UTC),
     ]
-    rows = [(True, -128, 32767, -(2**31), 2**63 - 1, math.nan, -0.0, b"", "é", date(1901, 2, 3), own, Decimal("-999.90")) for own in instants]
+    rows = [
+        (True, -128, 32767, -(2**31), 2**63 - 1, math.nan, -0.0, b"", "é", date(1901, 2, 3), own, Decimal("-999.90"))
+        for own in instants
+    ]
     rows.append((None,) * 12)
     write_orc(frame(spark, rows, schema), str(tmp_path / "orc"))
     assert_same_result(read_orc(spark, str(tmp_path / "orc")), arrow_table(rows, schema))

@@ -19,7 +19,10 @@ from millrace.plans.times.columns import time_day_bounds
 from millrace.sources.schemas import NUMBERED_TEXT
 from tests.building import add_file, at, frame, rows_of
 
-CHECK_SCHEMA = "archive_id bigint, seq_no string, attempts int, bytes_read bigint, score float, exposure double, remark string, checked_at timestamp"
+CHECK_SCHEMA = (
+    "archive_id bigint, seq_no string, attempts int, bytes_read bigint, "
+    "score float, exposure double, remark string, checked_at timestamp"
+)
 CHECKS = [
     (3, "k", None, 2**63 - 1, -0.0, None, "", at(16 * 3600)),
     (1, "k", -(2**31), 5, 1.5, math.nan, 'é"\t', at(16 * 3600 - 1)),
@@ -82,12 +85,24 @@ def test_only_known_columns_of_plain_types_are_stored_or_indexed(spark, name, er
 
 
 def test_key_ranges_compare_as_text(spark):
-    cells = frame(spark, [(key, "cf1") for key in "099 10 100 1000 106 1069 107 11".split()] + [("101", "CF1")], "row_key string, cell_family string")
+    cells = frame(
+        spark,
+        [(key, "cf1") for key in "099 10 100 1000 106 1069 107 11".split()] + [("101", "CF1")],
+        "row_key string, cell_family string",
+    )
     assert rows_of(in_key_range(cells, "cf1", "100", "107"), "row_key") == [("100",), ("1000",), ("106",), ("1069",)]
 
 
 def test_lines_are_split_at_every_comma_without_their_empty_end(spark):
-    verdicts = {None: "tombstone", "": "short_line", "k,n,": "short_line", ",n,1": "missing_key", "a,,5": None, "b,n,,x": None, 'c,"n,m",1\r': None}
+    verdicts = {
+        None: "tombstone",
+        "": "short_line",
+        "k,n,": "short_line",
+        ",n,1": "missing_key",
+        "a,,5": None,
+        "b,n,,x": None,
+        'c,"n,m",1\r': None,
+    }
     judged = judge_lines(frame(spark, enumerate(verdicts), NUMBERED_TEXT))
     assert dict(rows_of(judged, "body", REASON)) == verdicts
     values = [cell[2] for cell in rows_of(line_cells(accepted(judged), "cf1"), "row_key", "qualifier", "cell_value")]
@@ -98,5 +113,15 @@ def test_a_students_last_whole_record_wins(spark):
     whole = {"sid": "s", "name": "", "sex": "f"}
     bodies = [whole | {"age": "-1"}, whole, whole | {"age": 2**31}, whole | {"name": None}, whole | {"sid": ""}]
     judged = judge_students(frame(spark, enumerate(map(json.dumps, bodies)), NUMBERED_TEXT))
-    assert [reason for _, reason in rows_of(judged, "arrival_no", REASON)] == [None, None, "malformed", "missing_field", "missing_key"]
-    assert rows_of(student_cells(accepted(judged), "f"), "qualifier", "cell_value") == [("age", bytes(4)), ("name", b""), ("sex", b"f")]
+    assert [reason for _, reason in rows_of(judged, "arrival_no", REASON)] == [
+        None,
+        None,
+        "malformed",
+        "missing_field",
+        "missing_key",
+    ]
+    assert rows_of(student_cells(accepted(judged), "f"), "qualifier", "cell_value") == [
+        ("age", bytes(4)),
+        ("name", b""),
+        ("sex", b"f"),
+    ]

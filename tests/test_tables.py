@@ -62,7 +62,10 @@ def test_tiers_keep_the_totals_and_bound_the_folders(spark, tmp_path):
 
     read = {Path(file).parent.name for file in table.read_parts(spark).inputFiles()}
     assert len(read) == 3
-    assert {Path(folder).name for folder in table.unused_folders(spark)} == {folder.name for folder in tmp_path.iterdir()} - read
+    assert (
+        {Path(folder).name for folder in table.unused_folders(spark)}
+        == {folder.name for folder in tmp_path.iterdir()} - read
+    )
 
 
 def test_names_from_data_stay_inside_their_folder():
