@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.cli.jobs import JOBS, add_job_options, build_job
+from millrace.files import Files
 from millrace.plans.catalog import all_plans
 from millrace.session import build_session
 from millrace.streaming import targets
@@ -51,7 +52,6 @@ def build_parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", help="Read the current content of a table that a job writes.")
     export.add_argument("kind", choices=TABLE_KINDS)
     export.add_argument("path")
-    export.add_argument("--index-fields", help="the fields of an index, if its job was given any")
     export.add_argument("--output", help=_OUTPUT_HELP)
     export.set_defaults(run=_export_table)
 
@@ -84,20 +84,28 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 
 def _export_table(arguments: argparse.Namespace) -> None:
-    spark, table = _session(arguments), TABLE_KINDS[arguments.kind](arguments.path)
-    if isinstance(table, targets.DocumentIndex):
-        fields = arguments.index_fields.split(",") if arguments.index_fields else table.fields
-        _hand_over(targets.DocumentIndex(arguments.path, fields).documents(spark), arguments.output)
+    spark = _session(arguments)
+    path = _existing(spark, arguments.path)
+    if arguments.kind == "index":
+        rows = targets.DocumentIndex.found_at(spark, path).documents(spark)
     else:
-        _hand_over(table.read(spark), arguments.output)
+        rows = TABLE_KINDS[arguments.kind](path).read(spark)
+    _hand_over(rows, arguments.output)
 
 
 def _list_unused_folders(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    for folder in BatchTable(arguments.path, "struct<>").unused_folders(spark):
+    for folder in BatchTable(_existing(spark, arguments.path), "struct<>").unused_folders(spark):
         print(folder)
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    """To a job, a table that isn't there yet is empty. On the command line it is a typing mistake."""
+    if not Files(spark, path).exists(path):
+        raise SystemExit(f"there is no table at {path}")
+    return path
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     job = build_job(spark, arguments)

@@ -68,6 +68,22 @@ _READERS: dict[str, Callable[[str], object]] = {
     "Totals": lambda text: Totals(**json.loads(text)),
 }
 
+# What the settings that several jobs share mean. A job's own are explained in its description.
+_MEANINGS = {
+    "progress": "the folder for saved progress",
+    "interval": "the time between micro-batches",
+    "quarantine": "the folder for rejected records",
+    "strict": "stop at the first rejected record",
+    "group": "the consumer group as which to write to --commits",
+    "store": "the wide-column store",
+    "index": "the search index",
+    "changelog": "the flat changelog",
+    "key_columns": "the columns that make up a row's key",
+    "family": "the column family to write",
+    "index_fields": "the fields of the index's documents",
+}
+_SERVICES = {"store": "http(s)://HOST/TABLE", "index": "http(s)://HOST/INDEX"}
+
 
 def add_job_options(options: argparse.ArgumentParser, job_class: type[Job]) -> None:
     """Add the options that choose a source, and one for each of the job's settings that text can spell."""
@@ -83,7 +99,7 @@ def add_job_options(options: argparse.ArgumentParser, job_class: type[Job]) -> N
     options.add_argument("--restarts", type=int, default=4, help="how often a failed job is started again")
 
     for setting in dataclasses.fields(job_class):
-        add = partial(options.add_argument, f"--{setting.name.replace('_', '-')}")
+        add = partial(options.add_argument, f"--{setting.name.replace('_', '-')}", help=_help(setting))
         kind = setting.type.removesuffix(" | None")
         if kind == "bool":
             add(action="store_true")
@@ -91,10 +107,18 @@ def add_job_options(options: argparse.ArgumentParser, job_class: type[Job]) -> N
             add(choices=summaries.SUMMARIES, required=True)
         elif kind == "ParquetSource":
             add(type=partial(ParquetSource, schema=schemas.TABLES[_TABLE_SETTINGS[setting.name]]), required=True)
-        elif kind in _READERS and setting.default is dataclasses.MISSING:
-            add(type=_READERS[kind], required=True)
         elif kind in _READERS and setting.name != "commits":
-            add(type=_READERS[kind], default=setting.default, help="default: %(default)s")
+            add(type=_READERS[kind], default=setting.default, required=setting.default is dataclasses.MISSING)
+
+
+def _help(setting: dataclasses.Field) -> str:
+    remarks = [_MEANINGS.get(setting.name)]
+    if "Sink" in setting.type:
+        remarks.append(f"a path or {_SERVICES.get(setting.name, 'kafka://SERVERS/TOPIC')}")
+    if setting.default and setting.default is not dataclasses.MISSING:
+        spelled = ",".join(setting.default) if isinstance(setting.default, tuple) else setting.default
+        remarks.append(f"default: {spelled}")
+    return "; ".join(filter(None, remarks))
 
 
 def build_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
@@ -110,7 +134,10 @@ def build_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
     if "summary" in settings:
         settings["summary"] = summaries.SUMMARIES[arguments.summary]
         schema = settings["summary"].input_schema
-    return job_class(source=_source(arguments, schema), **settings)
+    try:
+        return job_class(source=_source(arguments, schema), **settings)
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def _target(setting: str, arguments: argparse.Namespace) -> str | Sink:

@@ -4,55 +4,46 @@ from __future__ import annotations
 
 import re
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Footprint(NamedTuple):
-    """How much data lies at a path."""
-
-    files: int
-    size: int
-
-
 class Files:
-    """The Hadoop file system that holds ``location``."""
+    """The Hadoop file ``system`` that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.java_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.system = self.java_path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+        return self.system.exists(self.java_path(path))
 
     def is_file(self, path: str) -> bool:
-        return self._system.isFile(self._path(path))
+        return self.system.isFile(self.java_path(path))
 
-    def footprint(self, path: str) -> Footprint:
-        summary = self._system.getContentSummary(self._path(path))
-        return Footprint(summary.getFileCount(), summary.getLength())
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self.system.getContentSummary(self.java_path(path)).getLength()
 
     def names(self, folder: str, spelling: str) -> list[str]:
         """The names in a folder that match the regex ``spelling``, fetched from the JVM in one piece."""
         if not self.exists(folder):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._system.listStatus(self._path(folder))
-        )
+        entries = self.system.listStatus(self.java_path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [match[1] for match in re.finditer(rf"/({spelling})[,}}]", listing)]
 
     def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
+        self.system.mkdirs(self.java_path(path))
 
     def rename(self, source: str, target: str) -> None:
-        if not self._system.rename(self._path(source), self._path(target)):
+        if not self.system.rename(self.java_path(source), self.java_path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+        stream = self.system.open(self.java_path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -63,7 +54,7 @@ class Files:
         if self.exists(path):
             raise FileExistsError(path)
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+        stream = self.system.create(self.java_path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:

@@ -45,9 +45,8 @@ class SpikeScoringJob(FanOutJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         baselines = ParquetSource(self.baselines, "id string, center double, spread double").stored(spark)
-        self.write_targets(
-            spark, batch, output=partial(self.scores.write, score_spikes(rows, baselines, self.threshold), batch)
-        )
+        scored = score_spikes(rows, baselines, self.threshold)
+        self.write_targets(spark, batch, output=partial(self.scores.write, scored, batch))
 
 
 @dataclass(frozen=True, kw_only=True)

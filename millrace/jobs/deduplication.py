@@ -18,7 +18,7 @@ from millrace.jobs.base import FanOutJob
 from millrace.operators.changelog import merge_record_writes, read_records, record_writes
 from millrace.operators.changes import KEY_COLUMN, source_position, valid_changes
 from millrace.operators.frames import COORDINATES, SEQ_TYPE
-from millrace.operators.resends import CHANGE_IDENTITY, first_deliveries, seen_among
+from millrace.operators.resends import first_deliveries, seen_among
 from millrace.sources.schemas import LOG, LOG_COLUMNS, RECORDS
 from millrace.sources.topics import as_records
 from millrace.streaming.batches import Batch, cached
@@ -45,9 +45,9 @@ class ResendFilterJob(FanOutJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        cleaned = self.cleaned_log
-        seen = seen_among(cleaned.read(rows.sparkSession, before=batch), rows, CHANGE_IDENTITY, "source_pos")
-        cleaned.write(first_deliveries(rows).join(seen, list(CHANGE_IDENTITY), "left_anti"), batch)
+        history = self.cleaned_log.read(rows.sparkSession, before=batch)
+        kept = first_deliveries(rows, history)
+        self.write_targets(rows.sparkSession, batch, output=partial(self.cleaned_log.write, kept, batch))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,7 +74,7 @@ class ChangelogConsumerJob(FanOutJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         ledger = BatchTable(self.ledger, "topic string, log_partition int, log_offset bigint")
-        seen = seen_among(ledger.read(spark, before=batch), rows, _RECORD_IDENTITY, "log_offset")
+        seen = seen_among(ledger.read(spark, before=batch), rows, "log_offset")
         with cached(rows.dropDuplicates(_RECORD_IDENTITY).join(seen, _RECORD_IDENTITY, "left_anti")) as new:
             self.write_targets(spark, batch, ledger=partial(ledger.write, new, batch))
             self.write_targets(spark, batch, table=partial(self.cells.write, record_writes(new), batch))

@@ -39,9 +39,8 @@ class SqlPublishJob(Job):
     schema: str = METRIC_SCHEMA
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return unkeyed_records(
-            query_as_table(accepted(decode_rows(stream, self.schema)), self.table_name, self.statement)
-        )
+        rows = accepted(decode_rows(stream, self.schema))
+        return unkeyed_records(query_as_table(rows, self.table_name, self.statement))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, as_sink(self.output, RecordLog).write)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import lookup
 from millrace.scratch import materialize
 
 # A node's edges are spread over this many join keys, so that a hub doesn't land in one task.
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop().select("node", F.col("into").alias("component")).distinct()
     for merged in reversed(merges):
         labels = (
-            merged.join(labels.withColumnRenamed("node", "into"), "into", "left")
+            lookup(merged, labels.withColumnRenamed("node", "into"), ["into"], ["node"])
             .select("node", F.coalesce("component", "into").alias("component"))
             .distinct()
         )

@@ -67,12 +67,11 @@ def retry_actions(
     wanted = materialize(actions.join(counts, list(COORDINATES)), "retried-actions")
 
     contested = [name for name in with_flag(fields) if name not in key_columns]
+    last_of_field = {name: F.max(F.when(F.map_contains_key("doc", name), log_seq())) for name in contested}
     last_writes = actions.groupBy("doc_id").agg(
         F.max(log_seq()).alias("last_action"),
         F.max(F.when(replaces(), log_seq())).alias("last_replacement"),
-        map_of(
-            {name: F.max(F.when(F.map_contains_key("doc", name), log_seq())) for name in contested}
-        ).alias("last_of_field"),
+        map_of(last_of_field).alias("last_of_field"),
     )
     last_of_own_fields = F.array_max(F.transform(F.map_keys("doc"), lambda name: F.col("last_of_field")[name]))
     last_conflict = F.when(replaces(), F.col("last_action")).otherwise(
@@ -99,16 +98,11 @@ def lost_write_damage(actions: DataFrame, dropped: DataFrame, fields: Sequence[s
     losses = dropped.select(*COORDINATES, F.lit(True).alias("lost")).distinct()
     reaches = F.when(F.col("lost"), F.lit(["expected"])).otherwise(F.lit(["expected", "actual"]))
     delivered = actions.join(losses, list(COORDINATES), "left").withColumn("index", F.explode(reaches))
-    pairs = (
-        apply_actions(delivered, fields, per=["index"])
-        .groupBy("doc_id")
-        .agg(
-            *[
-                F.first(F.when(F.col("index") == side, F.col("doc")), ignorenulls=True).alias(side)
-                for side in ("expected", "actual")
-            ]
-        )
-    )
+    sides = [
+        F.first(F.when(F.col("index") == side, F.col("doc")), ignorenulls=True).alias(side)
+        for side in ("expected", "actual")
+    ]
+    pairs = apply_actions(delivered, fields, per=["index"]).groupBy("doc_id").agg(*sides)
     field = F.col("field")
     return (
         pairs.withColumn("field", F.explode(F.lit(with_flag(fields))))
@@ -139,13 +133,11 @@ def match_failure_stream(
         .withWatermark("failed_at", lateness)
         .dropDuplicates(["failure_id", "failed_at"])
     )
-    causes = changes.select(
-        *COORDINATES, "log_time", "row_key", "op_type", "source_table"
-    ).withWatermark("log_time", lateness)
+    causes = changes.select(*COORDINATES, "log_time", "row_key", "op_type", "source_table")
     same_record = [F.col(name) == F.col(f"failed_{name}") for name in COORDINATES]
     failed_at, log_time = F.col("failed_at"), F.col("log_time")
     in_time = (failed_at >= log_time) & (failed_at <= log_time + F.expr(f"INTERVAL {within_seconds:d} SECONDS"))
-    return alerts.join(causes, [*same_record, in_time]).select(
+    return alerts.join(causes.withWatermark("log_time", lateness), [*same_record, in_time]).select(
         "failure_id",
         *COORDINATES,
         "row_key",

@@ -16,6 +16,8 @@ from millrace.operators.frames import COORDINATES, LOG_ORDER, log_seq
 from millrace.operators.ordered import OrderedGroups, Running, Span, highest, lowest, total
 from millrace.scratch import materialize
 
+FULL_ROW_SCHEMA = "log_partition int, log_offset bigint, row_key string, op_type string, row_json string"
+
 
 def last_in_log(value: Column, span: Span) -> Running:
     """The span's last non-null value in log order, as a struct of its coordinates and ``value``."""
@@ -79,9 +81,8 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
         for batch in batches:
             is_change, texts = batch["op_type"].is_valid(), []
             columns = [batch["row_key"], batch["slice"], batch["written"], is_change]
-            for row_key, number, written, wanted in zip(
-                *[values.to_numpy(zero_copy_only=False).tolist() for values in columns]
-            ):
+            lists = [values.to_numpy(zero_copy_only=False).tolist() for values in columns]
+            for row_key, number, written, wanted in zip(*lists, strict=True):
                 if (row_key, number) != current:
                     current, row = (row_key, number), {}
                 row.update(json.loads(written))
@@ -93,9 +94,7 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
         steps.unionByName(openings, allowMissingColumns=True)
         .repartition("row_key", "slice")
         .sortWithinPartitions("row_key", "slice", *map(F.asc_nulls_first, LOG_ORDER))
-        .mapInArrow(
-            carry_forward, "log_partition int, log_offset bigint, row_key string, op_type string, row_json string"
-        )
+        .mapInArrow(carry_forward, FULL_ROW_SCHEMA)
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructField, StructType
 
 from millrace.operators.frames import column
 
@@ -26,36 +26,27 @@ def flatten_leaves(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _leaves(value: Column, data_type: DataType, path: Column) -> Column:
-    def item_path(label: Column) -> Column:
-        return F.concat(path, F.lit("["), label.cast("string"), F.lit("]"))
+    def of_field(field: StructField) -> Column:
+        return _leaves(value[field.name], field.dataType, F.concat(path, F.lit(f".{field.name}")))
 
-    def of_items(items: Column) -> Column:
-        return F.when(F.size(value) == 0, _leaf(path, "empty")).otherwise(F.flatten(items))
+    def of_item(item: Column, label: Column) -> Column:
+        item_type = data_type.elementType if isinstance(data_type, ArrayType) else data_type.valueType
+        return _leaves(item, item_type, F.concat(path, F.lit("["), label.cast("string"), F.lit("]")))
+
+    def unless_empty(leaves_by_item: Column) -> Column:
+        return F.when(F.size(value) == 0, _leaf(path, "empty")).otherwise(F.flatten(leaves_by_item))
 
     if isinstance(data_type, StructType):
-        below = F.concat(
-            *[
-                _leaves(value[field.name], field.dataType, F.concat(path, F.lit(f".{field.name}")))
-                for field in data_type
-            ]
-        )
+        below = F.concat(*map(of_field, data_type))
     elif isinstance(data_type, ArrayType):
-        below = of_items(F.transform(value, lambda item, place: _leaves(item, data_type.elementType, item_path(place))))
+        below = unless_empty(F.transform(value, of_item))
     elif isinstance(data_type, MapType):
-        below = of_items(
-            F.transform(
-                F.map_entries(value),
-                lambda entry: _leaves(entry["value"], data_type.valueType, item_path(entry["key"])),
-            )
-        )
+        below = unless_empty(F.transform(F.map_entries(value), lambda pair: of_item(pair["value"], pair["key"])))
     else:
         below = _leaf(path, "value", F.hex(value) if isinstance(data_type, BinaryType) else value)
     return F.when(value.isNull(), _leaf(path, "null")).otherwise(below)
 
 
 def _leaf(path: Column, kind: str, scalar: Column | None = None) -> Column:
-    return F.array(
-        F.struct(
-            path.alias("leaf_path"), F.lit(kind).alias("leaf_kind"), F.lit(scalar).cast("string").alias("leaf_text")
-        )
-    )
+    text = F.lit(scalar).cast("string")
+    return F.array(F.struct(path.alias("leaf_path"), F.lit(kind).alias("leaf_kind"), text.alias("leaf_text")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +11,25 @@ from millrace.operators.frames import latest
 CHANGE_IDENTITY = ("log_partition", "row_key", "source_pos")
 
 
-def first_deliveries(changes: DataFrame) -> DataFrame:
-    """The delivery of each change with the lowest offset. Changes with a null ``source_pos`` all stay."""
-    apart = changes.withColumn("_own_offset", F.when(F.col("source_pos").isNull(), F.col("log_offset")))
-    return latest(apart, [*CHANGE_IDENTITY, "_own_offset"], F.bitwise_not("log_offset")).select(*changes.columns)
+def first_deliveries(changes: DataFrame, history: DataFrame) -> DataFrame:
+    """Of cached changes that aren't in ``history``, the delivery of each with the lowest offset.
+
+    Changes with a null ``source_pos`` all stay. Their own offsets keep them apart, in the reduction
+    and in the join alike, so both use one shuffle and a hot key's changes don't meet in one task.
+    """
+    identity = [*CHANGE_IDENTITY, "_own_offset"]
+    own_offset = F.when(F.col("source_pos").isNull(), F.col("log_offset")).otherwise(0)
+    seen = seen_among(history, changes, "source_pos").withColumn("_own_offset", own_offset)
+    first = latest(changes.withColumn("_own_offset", own_offset), identity, F.bitwise_not("log_offset"))
+    return first.join(seen.select(*identity), identity, "left_anti").select(*changes.columns)
 
 
-def seen_among(history: DataFrame, rows: DataFrame, identity: Sequence[str], position: str) -> DataFrame:
-    """The identities in ``history`` that the cached ``rows`` might repeat.
+def seen_among(history: DataFrame, rows: DataFrame, position: str) -> DataFrame:
+    """The part of ``history`` that the cached ``rows`` might repeat.
 
-    ``position`` is a part of the identity that grows over time. Only history within the rows'
+    ``position`` is a part of the rows' identity that grows over time. Only history within their
     range of positions can match, and file statistics let the scan skip all the rest.
     """
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    position_type = history.schema[position].dataType
-    return history.where(
-        F.col(position).between(F.lit(low).cast(position_type), F.lit(high).cast(position_type))
-    ).select(*identity)
+    bounds = rows.agg(F.min(position), F.max(position)).first()
+    low, high = (F.lit(bound).cast(history.schema[position].dataType) for bound in bounds)
+    return history.where(F.col(position).between(low, high))

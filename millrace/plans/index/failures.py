@@ -26,9 +26,8 @@ def index_retry_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the actions that an overloaded index turned away, marking those that newer data has overtaken."""
     folder = scratch_folder(spark, "retries")
     actions = materialize(index_actions(read_changes(spark, data_dir)), "actions")
-    retries = materialize(
-        failures.failures_marked(read_table(spark, data_dir, "index_failures"), failures.RETRY), "retries"
-    )
+    failed = read_table(spark, data_dir, "index_failures")
+    retries = materialize(failures.failures_marked(failed, failures.RETRY), "retries")
     queue = save_table(failures.retry_actions(actions, retries), f"{folder}/queue")
     save_table(failures.unmatched_failures(retries, queue), f"{folder}/unmatched")
     return queue

@@ -56,9 +56,8 @@ def log_start_offsets(spark: SparkSession, data_dir: str, start_at: StartPositio
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
     )
     output = BatchTable(f"{folder}/records", described.schema)
-    start_query(
-        spark, for_each_batch(described, output.write), f"{folder}/checkpoint", interval=None
-    ).awaitTermination()
+    writer = for_each_batch(described, output.write)
+    start_query(spark, writer, f"{folder}/checkpoint", interval=None).awaitTermination()
     return output.read(spark)
 
 

@@ -36,9 +36,8 @@ def store_mapped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert metrics by position: the id is the row key, and the next two fields go to fixed qualifiers."""
     folder = scratch_folder(spark, "mapped-load")
     fields = ("id", "num", "ts")
-    judged = sort_out(
-        judge_whole_rows(decode_metrics(read_payloads(spark, data_dir, "metric_log")), fields), f"{folder}/rows"
-    )
+    metrics = decode_metrics(read_payloads(spark, data_dir, "metric_log"))
+    judged = sort_out(judge_whole_rows(metrics, fields), f"{folder}/rows")
     store = CellStore(f"{folder}/store", "binary")
     store.load(whole_row_cells(accepted(judged), fields, POSITIONAL_QUALIFIERS, log_seq()))
     return _in_hex(store.read(spark))

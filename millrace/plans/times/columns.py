@@ -43,14 +43,13 @@ def time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each change's commit time and opening date are real times in their declared patterns."""
     opened_on = F.col("image")["opened_on"]
+    is_date = times.parse_time(opened_on, times.DAY).isNotNull()
     return read_changes(spark, data_dir).select(
         *COORDINATES,
         "op_ts",
         times.parse_time(F.col("op_ts"), times.SECOND).isNotNull().alias("op_ts_valid"),
         opened_on.alias("opened_on"),
-        F.when(
-            F.map_contains_key("image", "opened_on"), times.parse_time(opened_on, times.DAY).isNotNull()
-        ).alias("opened_on_valid"),
+        F.when(F.map_contains_key("image", "opened_on"), is_date).alias("opened_on_valid"),
     )
 
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.files import escape_glob
+from millrace.files import Files, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,10 +25,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Expiring old ones is left to the folder's owner."""
+    """An unused path in the shared folder, for output that stays until the folder's owner expires it."""
     return f"{shared_folder(spark)}/millrace/{label}-{uuid.uuid4().hex[:16]}"
 
 
+class TemporaryFolder:
+    """A folder that this run makes for itself under a fresh name. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = scratch_folder(spark, label)
+        files = Files(spark, self.path)
+        if files.exists(self.path):
+            raise FileExistsError(self.path)
+        files.make_folder(self.path)
+        self._system, self._made = files.system, files.java_path(self.path)
+        self._system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now, because nothing will read it again."""
+        self._system.delete(self._made, True)
+
+
 def save_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write rows as a new Parquet table, never over an existing one, and read them back."""
     rows.write.mode("errorifexists").partitionBy(*folders_by).parquet(path)
@@ -38,4 +55,4 @@ def save_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, for several readers, in a form that survives the loss of executors."""
-    return save_table(rows, scratch_folder(rows.sparkSession, label))
+    return save_table(rows, f"{TemporaryFolder(rows.sparkSession, label).path}/rows")

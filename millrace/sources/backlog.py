@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.files import Files
 from millrace.functions.numbers import doubles, range_number
-from millrace.scratch import scratch_folder
-from millrace.sources.parquet import ParquetSource, decode_tasks
+from millrace.scratch import TemporaryFolder
+from millrace.sources.parquet import ParquetSource, decode_tasks, useful_tasks
 from millrace.sources.topics import FolderTopic
 
 # A micro-batch is cached while its targets are written, so it gets at most this much stored input per core.
@@ -30,30 +30,37 @@ class CatchingUp(Protocol):
 class Backlog:
     """A stored table as a ``source`` that yields it in micro-batches of bounded size."""
 
-    def __init__(self, spark: SparkSession, source: ParquetSource, deliveries: Iterable[tuple[str, str]] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: ParquetSource,
+        copy: TemporaryFolder | None = None,
+        deliveries: Iterable[tuple[str, str]] = (),
+    ):
         self.source = source
         self._spark = spark
+        self._copy = copy
         self._deliveries = deque(deliveries)
 
     @classmethod
     def at_once(cls, spark: SparkSession, table: ParquetSource) -> Backlog:
         """One batch, read in place, so that a watermark finds none of its rows late."""
-        size = Files(spark, table.path).footprint(table.path).size
-        return cls(spark, replace(table, tasks=decode_tasks(spark, size)))
+        return cls(spark, replace(table, tasks=decode_tasks(spark, table.size(spark))))
 
     @classmethod
     def in_any_order(cls, spark: SparkSession, table: ParquetSource, min_batches: int = 1) -> Backlog:
         """Batches of whole files, read in place. Only a table with too few files is rewritten first."""
-        size, batches = _size_and_batches(spark, table, min_batches)
+        batches, batch_size = _batches_and_their_size(spark, table, min_batches)
         if batches == 1:
             return cls.at_once(spark, table)
-        rows = table.stored(spark)
+        rows, copy = table.stored(spark), None
         if len(rows.inputFiles()) < batches:
-            rows_per_file = max(1, rows.count() // (batches * _files_per_batch(spark, size // batches)))
-            table = replace(table, path=scratch_folder(spark, "backlog"))
+            copy = TemporaryFolder(spark, "backlog")
+            table = replace(table, path=f"{copy.path}/rows")
+            rows_per_file = max(1, rows.count() // (batches * useful_tasks(spark, batch_size)))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
         files_per_batch = max(1, len(table.stored(spark).inputFiles()) // batches)
-        return cls(spark, replace(table, files_per_batch=files_per_batch))
+        return cls(spark, replace(table, files_per_batch=files_per_batch), copy)
 
     @classmethod
     def in_log_order(cls, spark: SparkSession, log: ParquetSource, min_batches: int = 1) -> Backlog:
@@ -61,26 +68,25 @@ class Backlog:
 
         The log is rewritten once into ranges of offsets, which ``deliver`` moves into the source.
         """
-        size, batches = _size_and_batches(spark, log, min_batches)
+        batches, batch_size = _batches_and_their_size(spark, log, min_batches)
         if batches == 1:
             return cls.at_once(spark, log)
-        rows = log.stored(spark)
-        cuts = (
-            rows.agg(F.percentile_approx("log_offset", doubles([n / batches for n in range(1, batches)]))).first()[0]
-            or []
+        rows, copy = log.stored(spark), TemporaryFolder(spark, "backlog")
+        waiting, delivered = f"{copy.path}/waiting", f"{copy.path}/delivered"
+        shares = doubles([number / batches for number in range(1, batches)])
+        count, cuts = rows.agg(F.count("*"), F.percentile_approx("log_offset", shares)).first()
+        (
+            rows.withColumn("range", range_number(F.col("log_offset"), cuts or []))
+            .write.partitionBy("range")
+            .option("maxRecordsPerFile", math.ceil(count / (batches * useful_tasks(spark, batch_size))))
+            .parquet(waiting)
         )
-        if tasks := decode_tasks(spark, size // batches):
-            rows = rows.repartition(tasks)
-        folder = scratch_folder(spark, "backlog")
-        rows.withColumn(
-            "range", range_number(F.col("log_offset"), cuts)
-        ).write.partitionBy("range").parquet(f"{folder}/waiting")
-
-        files = Files(spark, folder)
-        files.make_folder(f"{folder}/delivered")
-        ranges = sorted(int(name.partition("=")[2]) for name in files.names(f"{folder}/waiting", r"range=\d+"))
-        deliveries = [(f"{folder}/waiting/range={n}", f"{folder}/delivered/range-{n}") for n in ranges]
-        return cls(spark, ParquetSource(f"{folder}/delivered", log.schema), deliveries)
+
+        files = Files(spark, copy.path)
+        files.make_folder(delivered)
+        ranges = sorted(int(name.partition("=")[2]) for name in files.names(waiting, r"range=\d+"))
+        deliveries = [(f"{waiting}/range={number}", f"{delivered}/range-{number}") for number in ranges]
+        return cls(spark, ParquetSource(delivered, log.schema), copy, deliveries)
 
     @property
     def topic(self) -> FolderTopic:
@@ -96,17 +102,16 @@ class Backlog:
         return True
 
     def play(self, job: CatchingUp) -> None:
-        """Run a job that reads ``source`` until it has seen the whole backlog."""
+        """Run a job that reads ``source`` until it has seen the whole backlog. A backlog can be played once."""
         self.deliver()
         job.catch_up(self._spark)
         while self.deliver():
             job.catch_up(self._spark)
+        if self._copy:
+            self._copy.discard()
 
 
-def _size_and_batches(spark: SparkSession, table: ParquetSource, min_batches: int) -> tuple[int, int]:
-    size = Files(spark, table.path).footprint(table.path).size
-    return size, max(min_batches, math.ceil(size / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
-
-
-def _files_per_batch(spark: SparkSession, batch_size: int) -> int:
-    return decode_tasks(spark, batch_size) or max(1, min(spark.sparkContext.defaultParallelism, batch_size >> 22))
+def _batches_and_their_size(spark: SparkSession, table: ParquetSource, min_batches: int) -> tuple[int, int]:
+    size = table.size(spark)
+    batches = max(min_batches, math.ceil(size / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    return batches, size // batches

@@ -37,6 +37,10 @@ class ParquetSource:
         """The rows that are there now."""
         return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(escape_glob(self.path))
 
+    def size(self, spark: SparkSession) -> int:
+        """The bytes that they take."""
+        return Files(spark, self.path).size(self.path)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """Those rows and all that follow."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -57,9 +61,14 @@ class ParquetSource:
         return self.stream(spark)
 
 
+def useful_tasks(spark: SparkSession, size: int) -> int:
+    """How many of the cluster's cores are worth setting to decode input of this size."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(size / _DECODE_TASK_BYTES)))
+
+
 def decode_tasks(spark: SparkSession, size: int) -> int | None:
-    """How many tasks should decode input of this size; None if Spark's own splits will do."""
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _DECODE_TASK_BYTES))
+    """Over how many tasks such input should be shuffled; None unless that at least doubles Spark's own splits."""
+    tasks = useful_tasks(spark, size)
     return tasks if tasks >= 2 * max(1, math.ceil(size / _SPARK_MIN_SPLIT_BYTES)) else None
 
 
@@ -76,6 +85,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a declared table that is about to be decoded. Only a small table is shuffled to spread it."""
     source = table_source(data_dir, name)
-    tasks = decode_tasks(spark, Files(spark, source.path).footprint(source.path).size)
+    tasks = decode_tasks(spark, source.size(spark))
     rows = source.stored(spark)
     return rows.repartition(tasks) if tasks else rows

@@ -46,9 +46,8 @@ class FolderTopic:
     def subscribe_showing_start(self, spark: SparkSession, start_at: StartPosition, progress: str) -> DataFrame:
         """The stream, with each partition's ``start_offset``; null where it is read from its beginning."""
         offsets = self._first_start(spark, start_at, f"{progress}/start-offsets.json")
-        start = F.from_json(F.lit(offsets), "map<string,map<string,bigint>>")[F.col("topic")][
-            F.col("log_partition").cast("string")
-        ]
+        by_topic = F.from_json(F.lit(offsets), "map<string,map<string,bigint>>")
+        start = by_topic[F.col("topic")][F.col("log_partition").cast("string")]
         records = self._own(self.files.stream(spark)).withColumn("start_offset", start)
         return records.where(F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset")))
 

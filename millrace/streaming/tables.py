@@ -49,9 +49,8 @@ class BatchTable:
         """Whether a batch is completely written. Refuses a table that a different stream has written to."""
         files = Files(spark, self.path)
         folders = self._folders(files)
-        if batch != INITIAL_LOAD and any(
-            folder.stream not in (batch.stream, INITIAL_LOAD.stream) for folder in folders
-        ):
+        other_streams = {folder.stream for folder in folders} - {batch.stream, INITIAL_LOAD.stream}
+        if other_streams and batch != INITIAL_LOAD:
             raise RuntimeError(f"{self.path} was written with other saved progress; new progress needs new targets")
         return any(folder.last == batch.number + 1 and _is_complete(files, folder) for folder in folders)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import Files
 from millrace.operators import documents
 from millrace.operators.cells import CELL
 from millrace.operators.frames import SEQ_TYPE, initial_seq, latest
@@ -18,6 +20,8 @@ from millrace.sources.schemas import LOG, RECORDS
 from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable, MergeTable
 
+_FIELDS_FILE = "_fields.json"
+
 
 class RejectedRecordError(RuntimeError):
     """A strict job met a record that it can't use."""
@@ -63,18 +67,32 @@ class CellStore(MergeTable):
 
 
 class DocumentIndex(MergeTable):
-    """A search index with a fixed list of fields, in which documents are replaced or partly updated."""
+    """A search index in which documents are replaced or partly updated.
+
+    Updates are merged field by field, so the list of ``fields`` is saved with the index and can't change.
+    """
 
     def __init__(self, path: str, fields: Sequence[str] = documents.DEFAULT_FIELDS):
         self.fields = documents.checked_fields(fields)
         super().__init__(path, documents.STATE_SCHEMA, partial(documents.merge_states, fields=self.fields))
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> DocumentIndex:
+        """An index that has been written to, with its saved fields."""
+        return cls(path, json.loads(Files(spark, path).read_text(f"{path}/{_FIELDS_FILE}")))
+
     def load_export(self, exported: DataFrame) -> None:
         """Start from existing documents, given as ``doc_id`` and ``doc_json`` with any fields."""
         self.load(documents.initial_states(documents.parse_documents(exported)))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Apply a batch of index actions."""
+        spark = rows.sparkSession
+        files = Files(spark, self.path)
+        if not files.exists(f"{self.path}/{_FIELDS_FILE}"):
+            files.create_text(f"{self.path}/{_FIELDS_FILE}", json.dumps(self.fields))
+        elif (saved := self.found_at(spark, self.path).fields) != self.fields:
+            raise ValueError(f"the index at {self.path} has the fields {saved}; other fields need a rebuilt index")
         super().write(documents.action_states(rows), batch)
 
     def refused(self, actions: DataFrame, batch: Batch) -> DataFrame:

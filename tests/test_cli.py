@@ -75,12 +75,14 @@ def test_a_target_can_be_exported_and_its_broken_folders_listed(spark, tmp_path,
     add_file(tmp_path / "log", records(change("U", "1", code="b"), first_offset=1))
     settings = places("index", "quarantine") | {"folder": folder, "index_fields": "code", "batch_limit": 1}
     cli.main(["replicate", *as_options(settings), "--until-caught-up"])
-    cli.main(["export", "index", settings["index"], "--index-fields=code", f"--output={tmp_path / 'out'}"])
+    cli.main(["export", "index", settings["index"], f"--output={tmp_path / 'out'}"])
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("1", {"code": "b"})]
 
     broken = add_file(tmp_path / "index" / "v000000001-from1-s-broken", [])
     cli.main(["unused", settings["index"]])
     assert capsys.readouterr().out.split() == [broken]
+    with pytest.raises(SystemExit, match="no table at"):
+        cli.main(["export", "store", str(tmp_path / "mistyped")])
 
 
 def test_totals_are_described_in_json_and_their_result_is_written_on_request(spark, tmp_path, places):

@@ -48,7 +48,7 @@ def test_floor_division_is_exact_beyond_doubles_and_below_zero(spark):
     assert_gives(spark, lambda n: floor_div(n, 1000), {n: n // 1000 for n in [0, -1, 999, -1000, 2**63 - 1]}, "bigint")
 
 
-@pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4], [0, 2, 2, 5, 7, 8, 9]])
+@pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4], [0, 2, 2, 5, 7, 8, 9], list(range(8))])
 def test_range_numbers_count_the_cuts_below(spark, cuts):
     assert_gives(
         spark, lambda n: range_number(n, cuts), {n: sum(cut < n for cut in cuts) for n in range(-1, 11)}, "int"

@@ -5,6 +5,7 @@ import math
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -113,6 +114,18 @@ def test_a_backlog_delivers_every_record_once_in_several_batches(spark, tmp_path
         assert [place for batch in job.batches for place in batch] == job.seen
 
 
+@pytest.mark.parametrize("cut", [Backlog.in_any_order, Backlog.in_log_order])
+@pytest.mark.parametrize("files", [1, 3])
+def test_playing_a_backlog_removes_its_own_copy_and_nothing_else(spark, tmp_path, places, cut, files):
+    for number in range(files):
+        add_file(tmp_path / "log", [record(offset, None, number) for offset in range(4)])
+    backlog = cut(spark, ParquetSource(str(tmp_path / "log"), LOG), min_batches=2)
+    backlog.play(Recorder(source=backlog.topic, **places()))
+    read_in_place = cut == Backlog.in_any_order and files == 3
+    assert Path(backlog.source.path).exists() == read_in_place
+    assert len(list((tmp_path / "log").iterdir())) == files
+
+
 def test_an_archive_holds_each_record_once_and_can_be_replayed(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     topic.send(None, b"", b"\x00\xff")

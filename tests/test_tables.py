@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs.base import folder_name
+from millrace.operators.changes import valid_changes
+from millrace.operators.documents import index_actions
 from millrace.scratch import scratch_folder, shared_folder
 from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable, MergeTable
-from tests.building import add_file, frame, rows_of
+from millrace.streaming.targets import DocumentIndex
+from tests.building import add_file, change, frame, log_of, rows_of
 
 SCHEMA = "key string, amount bigint"
 
@@ -48,6 +51,14 @@ def test_new_progress_may_not_reuse_a_table(spark, tmp_path):
         table.write(amounts(spark, a=2), Batch("second", 0))
 
 
+def test_an_index_keeps_the_fields_that_it_began_with(spark, tmp_path):
+    actions = index_actions(valid_changes(log_of(spark, change("I", "1", code="a"))), ["code"])
+    DocumentIndex(str(tmp_path), ["code"]).write(actions, Batch("s", 0))
+    with pytest.raises(ValueError, match="rebuilt index"):
+        DocumentIndex(str(tmp_path)).write(actions, Batch("s", 1))
+    assert rows_of(DocumentIndex.found_at(spark, str(tmp_path)).documents(spark)) == [("1", {"code": "a"})]
+
+
 def test_tiers_keep_the_totals_and_bound_the_folders(spark, tmp_path):
     table = MergeTable(str(tmp_path), SCHEMA, add_up, fan_in=2)
     table.load(amounts(spark, a=1000, untouched=5))
