@@ -11,9 +11,6 @@ from pyspark.sql.types import DataType
 
 WIDE_INTEGER = "decimal(38,0)"
 
-# Up to this many cuts are compared one by one in generated code, which beats an interpreted bisection.
-_FEW_CUTS = 4
-
 
 def parse_number(text: Column, spelling: str, number_type: DataType | str) -> Column:
     """Cast text that wholly matches the regex ``spelling``; null if it doesn't, or doesn't fit.
@@ -41,16 +38,3 @@ def floor_div(number: Column, divisor: int) -> Column:
 def doubles(values: Sequence[float]) -> Column:
     """An array literal, built in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
-def range_number(value: Column, cuts: Sequence[float]) -> Column:
-    """How many of the ascending ``cuts`` lie below ``value``; 0 for null."""
-    table = doubles(cuts)
-    if len(cuts) <= _FEW_CUTS:
-        return sum((F.when(table[place] < value, 1).otherwise(0) for place in range(len(cuts))), F.lit(0))
-
-    def bisect(below: Column, step: Column) -> Column:
-        return F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below)
-
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)

@@ -72,14 +72,12 @@ class FanOutJob(Job):
 
     before_write: Callable[[str, Batch], None] | None = None
 
-    output_mode: ClassVar[str] = "append"
-
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one prepared, cached micro-batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stream, self._apply_cached).outputMode(self.output_mode)
+        return for_each_batch(stream, self._apply_cached)
 
     def write_targets(self, spark: SparkSession, batch: Batch, /, **writes: Callable[[], None]) -> None:
         """Run the named writes side by side."""

@@ -8,20 +8,21 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.jobs.base import FanOutJob
+from millrace.jobs.base import Job
 from millrace.operators.flights import daily_max_altitude
 from millrace.operators.frames import latest
 from millrace.operators.json_rows import decode_rows, unkeyed_records
 from millrace.operators.rejects import accepted
 from millrace.sources.schemas import FLIGHT_REPORTS
-from millrace.streaming.batches import Batch
-from millrace.streaming.sinks import Sink, as_sink
+from millrace.streaming.batches import for_each_batch
+from millrace.streaming.sinks import Sink, as_sink, write_with_state
 from millrace.streaming.targets import RecordLog
 
 
 @dataclass(frozen=True, kw_only=True)
-class DailyAltitudeJob(FanOutJob):
+class DailyAltitudeJob(Job):
     """Publishes a flight's greatest altitude of a day to ``output`` whenever a batch has reports for it.
 
     The source holds typed reports, or is a topic of JSON reports. One value per flight and day is
@@ -33,7 +34,6 @@ class DailyAltitudeJob(FanOutJob):
     lateness: str | None = None
 
     record_schema: ClassVar[str] = FLIGHT_REPORTS
-    output_mode: ClassVar[str] = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reports = accepted(decode_rows(stream, FLIGHT_REPORTS)) if "payload" in stream.columns else stream
@@ -41,10 +41,8 @@ class DailyAltitudeJob(FanOutJob):
             reports = reports.withWatermark("timestamp_verbose", self.lateness)
         return unkeyed_records(daily_max_altitude(reports, self.numeric))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # State advances only as the batch is computed, and a sink that has the batch already wouldn't compute it.
-        rows.count()
-        self.write_targets(rows.sparkSession, batch, output=partial(as_sink(self.output, RecordLog).write, rows, batch))
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return for_each_batch(stream, partial(write_with_state, as_sink(self.output, RecordLog))).outputMode("update")
 
 
 def last_published_altitudes(records: DataFrame) -> DataFrame:

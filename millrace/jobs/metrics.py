@@ -20,7 +20,7 @@ from millrace.operators.rejects import accepted, shed_payloads
 from millrace.operators.skew import lookup
 from millrace.sources.positions import AtTime, Latest, StartPosition
 from millrace.streaming.batches import Batch, for_each_batch
-from millrace.streaming.sinks import Console, Sink, as_sink
+from millrace.streaming.sinks import Console, Sink, as_sink, write_with_state
 from millrace.streaming.tables import BatchTable
 from millrace.streaming.targets import CellStore, DocumentLog, RecordLog
 
@@ -30,20 +30,25 @@ class SqlPublishJob(Job):
     """Publishes the rows of an SQL ``statement`` as unkeyed JSON records.
 
     The statement sees the topic as the table ``table_name``: the log's columns and those of the
-    declared ``schema``. Records that don't fit the schema aren't in the table.
+    declared ``schema``. Records that don't fit the schema aren't in the table. To group by time
+    windows, name the timestamp column in ``event_time``; a window is published ``lateness`` after its end.
     """
 
     statement: str
     output: str | Sink
     table_name: str = METRIC_TABLE
     schema: str = METRIC_SCHEMA
+    event_time: str | None = None
+    lateness: str = "5 seconds"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = accepted(decode_rows(stream, self.schema))
+        if self.event_time:
+            rows = rows.withWatermark(self.event_time, self.lateness)
         return unkeyed_records(query_as_table(rows, self.table_name, self.statement))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stream, as_sink(self.output, RecordLog).write)
+        return for_each_batch(stream, partial(write_with_state, as_sink(self.output, RecordLog)))
 
 
 @dataclass(frozen=True, kw_only=True)

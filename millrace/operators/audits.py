@@ -11,8 +11,7 @@ from millrace.functions.text import mark_blank
 from millrace.operators.cells import cell_writes
 from millrace.operators.changes import DELETE, INSERT, KEY_COLUMN, UPDATE, is_op, key_of, source_position
 from millrace.operators.frames import COORDINATES, LOG_ORDER
-from millrace.operators.history import last_in_log
-from millrace.operators.ordered import OrderedGroups, Span, highest
+from millrace.operators.ordered import OrderedGroups, Span, highest, last_before
 from millrace.scratch import materialize
 
 # What an operation means after the row's last insert or delete; pairs that are in order aren't listed.
@@ -29,11 +28,11 @@ FINDINGS = {
 def unexpected_operations(changes: DataFrame) -> DataFrame:
     """The changes that don't fit their row's life so far, with the offset of the change that they contradict."""
     changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type"), "operations")
-    life_event = F.when(is_op(INSERT, DELETE), F.col("op_type"))
-    followed = OrderedGroups(changes, ["row_key"], LOG_ORDER).scan(changes, state=last_in_log(life_event, Span.BEFORE))
+    life_event = F.when(is_op(INSERT, DELETE), F.struct("op_type", "log_offset"))
+    followed = OrderedGroups(changes, ["row_key"], LOG_ORDER).scan(changes, state=last_before(life_event))
     finding = F.coalesce(
         *[
-            F.when(F.col("state.value").eqNullSafe(state) & is_op(operation), name)
+            F.when(F.col("state.op_type").eqNullSafe(state) & is_op(operation), name)
             for (state, operation), name in FINDINGS.items()
         ]
     )
@@ -82,14 +81,14 @@ def before_image_conflicts(changes: DataFrame, key_columns: Sequence[str] = (KEY
         touches = touches.where(F.col("qualifier") != key_columns[0])
     return (
         OrderedGroups(changes, ["row_key"], [*LOG_ORDER, "is_write"])
-        .scan(touches, per=["qualifier"], replica=last_in_log(F.when(is_write, value), Span.BEFORE))
-        .where(~is_write & (value != F.col("replica.value")))
+        .scan(touches, per=["qualifier"], replica=last_before(F.when(is_write, F.struct(value, "log_offset"))))
+        .where(~is_write & (value != F.col("replica.cell_value")))
         .select(
             *COORDINATES,
             "qualifier",
             "row_key",
             value.alias("before_value"),
-            F.col("replica.value").alias("replica_value"),
+            F.col("replica.cell_value").alias("replica_value"),
             F.col("replica.log_offset").alias("written_offset"),
         )
     )

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.numbers import doubles
+
 COORDINATES = ("log_partition", "log_offset")
 LOG_ORDER = ("log_offset", "log_partition")
 SEQ_TYPE = "struct<position:bigint,tiebreak:int>"
@@ -48,6 +50,19 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def with_range_number(rows: DataFrame, name: str, value: Column, cuts: Sequence[float]) -> DataFrame:
+    """Add how many of the ascending ``cuts`` lie below ``value``; 0 for null.
+
+    Each step of the bisection is a projection of its own, which keeps it in generated code.
+    """
+    table, below = doubles(cuts), F.col(name)
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        is_beyond = F.get(table, below + step - 1) < F.col("_sought")
+        rows = rows.withColumn(name, F.when(is_beyond, below + step).otherwise(below))
+    return rows.drop("_sought")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the highest ``order`` for each key. Tasks reduce their rows before the shuffle."""
     others = [column(name) for name in rows.columns if name not in keys]

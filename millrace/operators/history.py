@@ -13,17 +13,12 @@ from millrace.functions.json_text import entries_json
 from millrace.operators.cells import cell_writes
 from millrace.operators.changes import written_entries
 from millrace.operators.frames import COORDINATES, LOG_ORDER, log_seq
-from millrace.operators.ordered import OrderedGroups, Running, Span, highest, lowest, total
+from millrace.operators.ordered import OrderedGroups, Span, following, last_before, total
 from millrace.scratch import materialize
 
 FULL_ROW_SCHEMA = "log_partition int, log_offset bigint, row_key string, op_type string, row_json string"
 
 
-def last_in_log(value: Column, span: Span) -> Running:
-    """The span's last non-null value in log order, as a struct of its coordinates and ``value``."""
-    return highest(F.when(value.isNotNull(), F.struct(*LOG_ORDER, value.alias("value"))), span)
-
-
 def cell_history(changes: DataFrame) -> DataFrame:
     """Every version of every cell with its validity interval. Consecutive equal writes are one version."""
     changes = materialize(changes.select("row_key", *LOG_ORDER, "log_time", "op_type", "image"), "changes")
@@ -32,15 +27,15 @@ def cell_history(changes: DataFrame) -> DataFrame:
     writes = rows.scan(
         cell_writes(changes, *LOG_ORDER, "log_time"),
         per=["qualifier"],
-        previous=last_in_log(value, Span.BEFORE),
+        previous=last_before(value),
         write_no=total(F.lit(1), Span.THROUGH),
         all_writes=total(F.lit(1), Span.WHOLE),
     )
     versions = rows.scan(
-        writes.where(~value.eqNullSafe(F.col("previous.value"))),
+        writes.where(~value.eqNullSafe(F.col("previous"))),
         per=["qualifier"],
         version_no=total(F.lit(1), Span.THROUGH),
-        successor=lowest(F.struct("write_no", "log_time"), Span.AFTER),
+        successor=following(F.struct("write_no", "log_time")),
     )
     return versions.select(
         "row_key",
@@ -63,14 +58,9 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
     """
     changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type", "image"), "changes")
     rows = OrderedGroups(changes, ["row_key"], LOG_ORDER)
-    steps = changes.select(
-        "row_key",
-        rows.slice_number().alias("slice"),
-        *LOG_ORDER,
-        "op_type",
-        entries_json(written_entries()).alias("written"),
-    )
-    openings = _opening_cells(changes, initial_cells, rows).select(
+    sliced = rows.with_slice(changes, "slice")
+    steps = sliced.select("row_key", "slice", *LOG_ORDER, "op_type", entries_json(written_entries()).alias("written"))
+    openings = _opening_cells(sliced, initial_cells, rows.last_slice()).select(
         "row_key", "slice", F.to_json(F.create_map("qualifier", "cell_value")).alias("written")
     )
     kept = [*COORDINATES, "row_key", "op_type"]
@@ -98,20 +88,19 @@ def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFram
     )
 
 
-def _opening_cells(changes: DataFrame, initial_cells: DataFrame, rows: OrderedGroups) -> DataFrame:
+def _opening_cells(sliced: DataFrame, initial_cells: DataFrame, last_slice: Column) -> DataFrame:
     """The cells that a row has when each ``slice`` of its changes begins."""
-    cell, number, is_split = ["row_key", "qualifier"], F.col("slice"), rows.last_slice() > 0
+    cell, number, is_split = ["row_key", "qualifier"], F.col("slice"), last_slice > 0
     initial = initial_cells.select(*cell, "cell_value")
-    sliced = changes.where(is_split).withColumn("slice", rows.slice_number())
     left_by_slices = (
-        cell_writes(sliced, "slice", *LOG_ORDER)
+        cell_writes(sliced.where(is_split), "slice", *LOG_ORDER)
         .groupBy(*cell, "slice")
         .agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
     )
     next_write = F.lead(number).over(Window.partitionBy(*cell).orderBy(number))
     of_split_rows = (
         left_by_slices.unionByName(initial.where(is_split).withColumn("slice", F.lit(-1)))
-        .withColumn("lasts_until", F.coalesce(next_write, rows.last_slice()))
+        .withColumn("lasts_until", F.coalesce(next_write, last_slice))
         .where(number < F.col("lasts_until"))
         .select(*initial.columns, F.explode(F.sequence(number + 1, "lasts_until")).alias("slice"))
     )

@@ -1,63 +1,78 @@
-"""Running aggregates over groups of any size.
+"""Window functions over groups of any size.
 
 A window function sorts each group in one task, which fails when one key or one log partition
-holds a large part of the data. Here a heavy group is cut into consecutive slices. Each slice is
-scanned by its own task, starting from the totals of the slices before it, so the result is
-exactly that of the plain window.
+holds a large part of the data. Here a heavy group is cut into consecutive slices. Each slice gets
+an opening row that stands for all earlier slices and a closing row that stands for all later ones.
+The plain window function over the slice then gives exactly what it would over the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import range_number
+from millrace.operators.frames import with_range_number
 from millrace.operators.skew import measure_skew
 
+_OPENING, _OWN, _CLOSING = -1, 0, 1
+
 
 class Span(Enum):
     """The rows of its group that a row's aggregate covers."""
 
-    BEFORE = auto()
-    THROUGH = auto()
-    AFTER = auto()
-    WHOLE = auto()
+    BEFORE = (Window.unboundedPreceding, -1)
+    THROUGH = (Window.unboundedPreceding, Window.currentRow)
+    WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def of(self, window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(*self.value)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a span, with the rule that joins its results for two sets of rows."""
+    """A window ``function`` of a ``value``.
+
+    ``summary`` aggregates values, given their order, into one that has the same effect as all of them.
+    """
 
     value: Column
-    span: Span
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    function: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, Column], Column]
 
 
 def highest(value: Column, span: Span) -> Running:
-    """The greatest non-null value. For a struct that starts with the order, that is the last one."""
-    return Running(value, span, F.max, F.greatest)
-
-
-def lowest(value: Column, span: Span) -> Running:
-    """The least non-null value. For a struct that starts with the order, that is the first one."""
-    return Running(value, span, F.min, F.least)
+    """The greatest non-null value."""
+    return Running(value, lambda own, window: F.max(own).over(span.of(window)), lambda own, _: F.max(own))
 
 
 def total(value: Column, span: Span) -> Running:
     """The sum of the non-null values, null if there are none."""
-    return Running(value, span, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    return Running(value, lambda own, window: F.sum(own).over(span.of(window)), lambda own, _: F.sum(own))
+
+
+def last_before(value: Column) -> Running:
+    """The last non-null value of the earlier rows."""
+    return Running(
+        value,
+        lambda own, window: F.last(own, ignorenulls=True).over(Span.BEFORE.of(window)),
+        lambda own, order: F.max_by(own, F.when(own.isNotNull(), order)),
+    )
+
+
+def following(value: Column) -> Running:
+    """The value of the next row."""
+    return Running(value, lambda own, window: F.lead(own).over(window), F.min_by)
 
 
 class OrderedGroups:
     """Groups of rows with an order inside each, ready to be scanned.
 
-    ``rows`` are read to find the heavy groups, so they should be cached or stored. Keys must not
-    be null. ``order`` must start with a numeric column and tell a group's rows apart.
+    ``rows`` are read to find the heavy groups, so they should be cached or stored. ``order`` must
+    start with a numeric column and tell a group's rows apart.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -65,16 +80,13 @@ class OrderedGroups:
         self._order = list(order)
         self._skew = measure_skew(rows, keys, position=order[0])
 
-    def slice_number(self) -> Column:
-        """Which slice of its group a row is in. Slices count from 0 and follow the order."""
-        if not self._skew.heavy_hashes:
-            return F.lit(0)
-        return F.when(self._skew.is_heavy(), range_number(F.col(self._order[0]), self._skew.cuts)).otherwise(0)
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the slice of its group that each row is in. Slices count from 0 and follow the order."""
+        position = F.when(self._skew.is_heavy(), F.col(self._order[0]))
+        return with_range_number(rows, name, position, self._skew.cuts)
 
     def last_slice(self) -> Column:
-        """The highest slice number that a row's group can have; 0 unless the group is heavy."""
-        if not self._skew.heavy_hashes:
-            return F.lit(0)
+        """The highest slice that a row's group can have; 0 unless the group is heavy."""
         return F.when(self._skew.is_heavy(), len(self._skew.cuts)).otherwise(0)
 
     def scan(self, rows: DataFrame, per: Sequence[str] = (), **measures: Running) -> DataFrame:
@@ -84,39 +96,31 @@ class OrderedGroups:
         """
         keys = [*self._keys, *per]
         if not self._skew.heavy_hashes:
-            return rows.withColumns({name: self._within(keys, measure) for name, measure in measures.items()})
-
-        slice_keys = [*keys, "_slice"]
-        slice_number = self.slice_number()
-        heavy_slices = rows.where(self._skew.is_heavy()).withColumn("_slice", slice_number)
-        carried = {name: f"_carried_{name}" for name in measures}
-        slice_totals = heavy_slices.groupBy(*slice_keys).agg(
-            *[measure.aggregate(measure.value).alias(carried[name]) for name, measure in measures.items()]
-        )
-
-        from_other_slices, results = {}, {}
-        for name, measure in measures.items():
-            span = Span.BEFORE if measure.span is Span.THROUGH else measure.span
-            carry = F.col(carried[name])
-            from_other_slices[carried[name]] = measure.aggregate(carry).over(_window(keys, ["_slice"], span))
-            combine = F.coalesce if span is Span.WHOLE else measure.combine
-            results[name] = combine(carry, self._within(slice_keys, measure))
+            window = Window.partitionBy(*keys).orderBy(*self._order)
+            return rows.withColumns({name: own.function(own.value, window) for name, own in measures.items()})
+
+        sliced = self.with_slice(rows, "_slice").withColumn("_edge", F.lit(_OWN))
+        edges = self._edge_rows(sliced.where(self._skew.is_heavy()), keys, measures)
+        window, is_own = Window.partitionBy(*keys, "_slice").orderBy("_edge", *self._order), F.col("_edge") == _OWN
+        results = {
+            name: own.function(F.when(is_own, own.value).otherwise(F.col("_others")[name]), window)
+            for name, own in measures.items()
+        }
+        framed = sliced.unionByName(edges, allowMissingColumns=True)
+        return framed.withColumns(results).where(is_own).drop("_slice", "_edge", "_others")
+
+    def _edge_rows(self, heavy: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+        """The opening and the closing row of each slice, with each measure's summary of ``_others``."""
+        number = F.col("_slice")
+
+        def edge(side: int, towards_slice: Column) -> Column:
+            beyond = Span.BEFORE.of(Window.partitionBy(*keys).orderBy(towards_slice))
+            others = [own.summary(F.col(name), number).over(beyond).alias(name) for name, own in measures.items()]
+            return F.struct(F.lit(side).alias("_edge"), F.struct(*others).alias("_others"))
 
         return (
-            rows.withColumn("_slice", slice_number)
-            .join(slice_totals.withColumns(from_other_slices), slice_keys, "left")
-            .withColumns(results)
-            .drop("_slice", *carried.values())
+            heavy.groupBy(number, *keys)
+            .agg(*[own.summary(own.value, F.struct(*self._order)).alias(name) for name, own in measures.items()])
+            .select(*keys, number, F.array(edge(_OPENING, number.asc()), edge(_CLOSING, number.desc())).alias("_edges"))
+            .select(*keys, number, F.inline("_edges"))
         )
-
-    def _within(self, keys: Sequence[str], measure: Running) -> Column:
-        return measure.aggregate(measure.value).over(_window(keys, self._order, measure.span))
-
-
-def _window(keys: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
-    group = Window.partitionBy(*keys)
-    if span is Span.WHOLE:
-        return group
-    # Spark recomputes a frame that runs to the group's end for every row, so look back in reverse order instead.
-    ordered = group.orderBy(*[F.desc(name) if span is Span.AFTER else name for name in order])
-    return ordered.rowsBetween(Window.unboundedPreceding, 0 if span is Span.THROUGH else -1)

@@ -40,7 +40,7 @@ class Skew:
     cuts: Sequence[float] = ()
 
     def is_heavy(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.heavy_hashes)
+        return F.xxhash64(*self.keys).isin(*self.heavy_hashes) if self.heavy_hashes else F.lit(False)
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> Skew:

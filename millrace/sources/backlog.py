@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import Files
-from millrace.functions.numbers import doubles, range_number
+from millrace.functions.numbers import doubles
+from millrace.operators.frames import with_range_number
 from millrace.scratch import TemporaryFolder
 from millrace.sources.parquet import ParquetSource, decode_tasks, useful_tasks
 from millrace.sources.topics import FolderTopic
@@ -76,7 +77,7 @@ class Backlog:
         shares = doubles([number / batches for number in range(1, batches)])
         count, cuts = rows.agg(F.count("*"), F.percentile_approx("log_offset", shares)).first()
         (
-            rows.withColumn("range", range_number(F.col("log_offset"), cuts or []))
+            with_range_number(rows, "range", F.col("log_offset"), cuts or [])
             .write.partitionBy("range")
             .option("maxRecordsPerFile", math.ceil(count / (batches * useful_tasks(spark, batch_size))))
             .parquet(waiting)

@@ -76,6 +76,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute rows for the effects of doing so, and keep none of them."""
+    rows.write.format("noop").mode("append").save()
+
+
 def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]], at_once: int = 8) -> None:
     """Run independent writes side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -27,7 +27,7 @@ from millrace.operators.bulk import REQUEST_SIZE, with_bulk_lines
 from millrace.operators.cells import CELL
 from millrace.operators.documents import DEFAULT_FIELDS, DEFAULT_INDEX, net_actions
 from millrace.operators.frames import COORDINATES, latest
-from millrace.streaming.batches import Batch
+from millrace.streaming.batches import Batch, drain
 from millrace.streaming.tables import BatchTable
 
 UNDELIVERED_SCHEMA = (
@@ -152,8 +152,7 @@ class WideColumnGateway:
             F.col("cell_value").cast("binary").alias("$"),
         )
         put = record_json(F.col("row_key").cast("binary").alias("key"), F.array(cell).alias("Cell"))
-        sent = latest(rows, CELL, "seq").select(put.alias("put")).mapInArrow(self._send_all, "cells bigint")
-        sent.write.format("noop").mode("append").save()
+        drain(latest(rows, CELL, "seq").select(put.alias("put")).mapInArrow(self._send_all, "cells bigint"))
 
     def _send_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         puts = itertools.chain.from_iterable(rows["put"].to_pylist() for rows in batches)

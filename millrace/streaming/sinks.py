@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.streaming.batches import Batch
+from millrace.streaming.batches import Batch, drain
+from millrace.streaming.tables import BatchTable
 
 
 class Sink(Protocol):
@@ -33,7 +34,7 @@ class Console:
 
         print(f"batch {batch.number}")
         if self.preview is None:
-            rows.mapInArrow(print_all, "printed bigint").write.format("noop").mode("append").save()
+            drain(rows.mapInArrow(print_all, "printed bigint"))
         else:
             rows.show(self.preview, truncate=False)
 
@@ -77,3 +78,14 @@ class KafkaSink:
 def as_sink(target: str | Sink, table_at: Callable[[str], Sink]) -> Sink:
     """The sink that a job's setting names: itself, or a table at its path."""
     return table_at(target) if isinstance(target, str) else target
+
+
+def write_with_state(sink: Sink, rows: DataFrame, batch: Batch) -> None:
+    """Write a batch of a query that may hold state.
+
+    State advances only as a batch is computed, so one that its table has already is computed all the same.
+    """
+    if isinstance(sink, BatchTable) and sink.has(rows.sparkSession, batch):
+        drain(rows)
+    else:
+        sink.write(rows, batch)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from millrace.functions import times
 from millrace.functions.cell_bytes import from_cell_bytes, to_cell_bytes
 from millrace.functions.json_text import parse_flat_object, sorted_json
-from millrace.functions.numbers import floor_div, parse_integer, range_number
+from millrace.functions.numbers import floor_div, parse_integer
 from millrace.functions.text import is_blank, mark_blank
+from millrace.operators.frames import with_range_number
 from tests.building import frame, rows_of
 
 
@@ -50,9 +51,9 @@ def test_floor_division_is_exact_beyond_doubles_and_below_zero(spark):
 
 @pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4], [0, 2, 2, 5, 7, 8, 9], list(range(8))])
 def test_range_numbers_count_the_cuts_below(spark, cuts):
-    assert_gives(
-        spark, lambda n: range_number(n, cuts), {n: sum(cut < n for cut in cuts) for n in range(-1, 11)}, "int"
-    )
+    expected = [(None, 0), *[(n, sum(cut < n for cut in cuts)) for n in range(-1, 11)]]
+    numbers = frame(spark, [row[:1] for row in expected], "n int")
+    assert rows_of(with_range_number(numbers, "range", F.col("n"), cuts)) == expected
 
 
 def test_json_of_awkward_texts_and_numbers_reads_as_the_standard_library_does(spark):

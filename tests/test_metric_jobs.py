@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -76,6 +77,26 @@ def test_any_statement_runs_over_any_declared_schema(spark, tmp_path, places):
     ]
 
 
+class StopsAfterWriting(RecordLog):
+    def write(self, rows, batch):
+        super().write(rows, batch)
+        raise RuntimeError("stopped before the progress was saved")
+
+
+def test_a_windowed_statement_keeps_its_state_when_a_written_batch_is_run_again(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    statement = "SELECT id, sum(num) AS total FROM metrics GROUP BY id, window(log_time, '3 seconds')"
+    job = SqlPublishJob(
+        source=topic.source, statement=statement, event_time="log_time", lateness="1 second", **places("output")
+    )
+    topic.send({"id": "a", "num": 1}, {"id": "a", "num": 2})
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        replace(job, output=StopsAfterWriting(job.output)).catch_up(spark)
+    topic.send({"id": "a", "num": 4}, {"id": "a", "num": 8}, {"id": "a", "num": 16})
+    job.catch_up(spark)
+    assert rows_of(RecordLog(job.output).read(spark), "record_json") == [('{"id":"a","total":7}',)]
+
+
 def test_a_replay_prints_from_its_time_and_a_time_of_zero_turns_it_off(spark, tmp_path, places, capsys):
     topic = GrowingTopic(tmp_path)
     topic.send({"id": "old", "num": 1}, {"id": "new", "num": 1})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.components import connected_components
 from millrace.operators.medians import exact_medians
-from millrace.operators.ordered import OrderedGroups, Span, highest, lowest, total
+from millrace.operators.ordered import OrderedGroups, Span, following, highest, last_before, total
 from millrace.operators.profiles import hot_keys
 from millrace.operators.skew import broadcast_if_small, lookup, measure_skew
 from tests.building import frame, in_order, rows_of
@@ -42,22 +42,29 @@ def test_a_small_table_has_no_heavy_keys(spark):
 @pytest.mark.parametrize("span", Span)
 def test_running_aggregates_match_a_loop(spark, eager_splitting, span):
     data = skewed_rows()
-    covers = {
-        Span.BEFORE: int.__lt__,
-        Span.THROUGH: int.__le__,
-        Span.AFTER: int.__gt__,
-        Span.WHOLE: lambda *_: True,
-    }[span]
+    covers = {Span.BEFORE: int.__lt__, Span.THROUGH: int.__le__, Span.WHOLE: lambda *_: True}[span]
     expected = []
     for key, position, _ in data:
         seen = [value for other, place, value in data if other == key and covers(place, position) and value is not None]
-        expected.append((position, max(seen, default=None), min(seen, default=None), sum(seen) if seen else None))
+        expected.append((position, max(seen, default=None), sum(seen) if seen else None))
 
     rows, value = frame(spark, data, SCHEMA), F.col("value")
-    scanned = OrderedGroups(rows, ["key"], ["position"]).scan(
-        rows, top=highest(value, span), low=lowest(value, span), sum=total(value, span)
-    )
-    assert rows_of(scanned, "position", "top", "low", "sum") == expected
+    scanned = OrderedGroups(rows, ["key"], ["position"]).scan(rows, top=highest(value, span), sum=total(value, span))
+    assert rows_of(scanned, "position", "top", "sum") == expected
+
+
+@pytest.mark.parametrize("kept", ["true", "value > 45 OR position % 97 = 0"], ids=["all rows", "most slices empty"])
+def test_neighbouring_values_match_a_loop(spark, eager_splitting, kept):
+    rows, value = frame(spark, skewed_rows(), SCHEMA), F.col("value")
+    data, expected = rows_of(rows.where(kept)), []
+    for key, position, _ in data:
+        earlier = [own for other, place, own in data if other == key and place < position and own is not None]
+        later = [own for other, place, own in data if other == key and place > position]
+        expected.append((key, position, earlier[-1] if earlier else None, later[0] if later else None))
+
+    groups = OrderedGroups(rows, ["key"], ["position"])
+    scanned = groups.scan(rows.where(kept), last=last_before(value), next=following(value))
+    assert rows_of(scanned, "key", "position", "last", "next") == expected
 
 
 @pytest.fixture
