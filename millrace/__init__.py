@@ -8,6 +8,7 @@ The package is layered, and each layer uses only those listed before it:
 ``streaming``  restart-safe targets and the code that runs micro-batches
 ``jobs``       configurable long-running jobs
 ``plans``      ready-made queries over a folder of tables
+``cli``        the command line
 """
 
 __version__ = "0.1.0"

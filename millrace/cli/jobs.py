@@ -22,7 +22,7 @@ from millrace.jobs import (
     summaries,
 )
 from millrace.jobs.base import Job
-from millrace.operators.live_rows import SourceTable, Totals
+from millrace.operators.cdc.live_rows import SourceTable, Totals
 from millrace.sources import schemas
 from millrace.sources.parquet import ParquetSource
 from millrace.sources.positions import AtGroup, AtOffsets, AtTime, Earliest, Latest, StartPosition

@@ -1,4 +1,4 @@
-"""Strict number parsing and exact integer arithmetic."""
+"""Strict number parsing, exact integer arithmetic and estimated percentiles."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType
 
 WIDE_INTEGER = "decimal(38,0)"
 
+# Quantile sketches are off by at most one rank in this many.
+RANK_ACCURACY = 2000
+
 
 def parse_number(text: Column, spelling: str, number_type: DataType | str) -> Column:
     """Cast text that wholly matches the regex ``spelling``; null if it doesn't, or doesn't fit.
@@ -38,3 +41,9 @@ def floor_div(number: Column, divisor: int) -> Column:
 def doubles(values: Sequence[float]) -> Column:
     """An array literal, built in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
+def percentile_estimates(value: Column, percents: Sequence[int], suffix: str = "") -> list[Column]:
+    """Aggregates named like ``p50`` that share one sketch of bounded size."""
+    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], RANK_ACCURACY)
+    return [estimates[place].alias(f"p{percent}{suffix}") for place, percent in enumerate(percents)]

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.files import escape_glob
 from millrace.jobs.base import FanOutJob, Job
-from millrace.operators.changes import valid_changes
-from millrace.operators.failures import match_failure_stream
-from millrace.operators.metric_models import SCORE_THRESHOLD, observations, score_spikes
-from millrace.operators.metrics import metric_events
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.index.failures import match_failure_stream
+from millrace.operators.metrics.events import metric_events
+from millrace.operators.metrics.models import SCORE_THRESHOLD, observations, score_spikes
 from millrace.sources.parquet import ParquetSource
 from millrace.streaming.batches import STATE_SETTINGS, Batch
 from millrace.streaming.tables import BatchTable

@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.operators.rejects import accepted
+from millrace.operators.common.rejects import accepted
 from millrace.sources.positions import Earliest, StartPosition
 from millrace.sources.schemas import LOG
 from millrace.sources.topics import Source

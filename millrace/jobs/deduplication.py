@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.numbers import WIDE_INTEGER
 from millrace.jobs.base import FanOutJob
-from millrace.operators.changelog import merge_record_writes, read_records, record_writes
-from millrace.operators.changes import KEY_COLUMN, source_position, valid_changes
-from millrace.operators.frames import COORDINATES, SEQ_TYPE
-from millrace.operators.resends import first_deliveries, seen_among
+from millrace.operators.cdc.changelog import merge_record_writes, read_records, record_writes
+from millrace.operators.cdc.changes import KEY_COLUMN, source_position, valid_changes
+from millrace.operators.cdc.resends import first_deliveries, seen_among
+from millrace.operators.common.frames import COORDINATES, SEQ_TYPE
 from millrace.sources.schemas import LOG, LOG_COLUMNS, RECORDS
 from millrace.sources.topics import as_records
 from millrace.streaming.batches import Batch, cached

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from millrace.files import escape_glob
 from millrace.functions.numbers import WIDE_INTEGER
 from millrace.jobs.base import FanOutJob, Job
-from millrace.operators import event_time
-from millrace.operators.metrics import metric_events, timed
+from millrace.operators.metrics import event_time
+from millrace.operators.metrics.events import metric_events, timed
 from millrace.streaming.batches import Batch, cached
 from millrace.streaming.tables import BatchTable, MergeTable
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.jobs.base import Job
+from millrace.operators.common.frames import latest
+from millrace.operators.common.json_rows import decode_rows, unkeyed_records
+from millrace.operators.common.rejects import accepted
 from millrace.operators.flights import daily_max_altitude
-from millrace.operators.frames import latest
-from millrace.operators.json_rows import decode_rows, unkeyed_records
-from millrace.operators.rejects import accepted
 from millrace.sources.schemas import FLIGHT_REPORTS
 from millrace.streaming.batches import for_each_batch
 from millrace.streaming.sinks import Sink, as_sink, write_with_state

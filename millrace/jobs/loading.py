@@ -10,9 +10,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from millrace.jobs.base import ValidatingJob
-from millrace.operators import loaders
-from millrace.operators.cells import DEFAULT_FAMILY
-from millrace.operators.rejects import shed_payloads
+from millrace.operators.common.rejects import shed_payloads
+from millrace.operators.store import loaders
+from millrace.operators.store.cells import DEFAULT_FAMILY
 from millrace.sources.schemas import NUMBERED_TEXT
 from millrace.sources.topics import as_numbered_text
 from millrace.streaming.batches import Batch

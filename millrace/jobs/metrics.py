@@ -12,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.json_text import record_json
 from millrace.jobs.base import ConsumerJob, Job
-from millrace.operators.cells import DEFAULT_FAMILY, require_key, typed_cells, typed_rows
-from millrace.operators.frames import COORDINATES, log_seq
-from millrace.operators.json_rows import decode_rows, json_document, query_as_table, unkeyed_records
-from millrace.operators.metrics import METRIC_FIELDS, METRIC_SCHEMA, METRIC_TABLE, decode_metrics, increment
-from millrace.operators.rejects import accepted, shed_payloads
-from millrace.operators.skew import lookup
+from millrace.operators.common.frames import COORDINATES, log_seq
+from millrace.operators.common.json_rows import decode_rows, json_document, query_as_table, unkeyed_records
+from millrace.operators.common.rejects import accepted, shed_payloads
+from millrace.operators.common.skew import lookup
+from millrace.operators.metrics.events import METRIC_FIELDS, METRIC_SCHEMA, METRIC_TABLE, decode_metrics, increment
+from millrace.operators.store.cells import DEFAULT_FAMILY, require_key, typed_cells, typed_rows
 from millrace.sources.positions import AtTime, Latest, StartPosition
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.sinks import Console, Sink, as_sink, write_with_state

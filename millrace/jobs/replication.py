@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.jobs.base import ConsumerJob, Job, folder_name
-from millrace.operators.cells import DEFAULT_FAMILY, family_writes, stored_rows
-from millrace.operators.changelog import changelog_records, enrich_with_stored_rows
-from millrace.operators.changes import KEY_COLUMN, judge_changes, valid_changes
-from millrace.operators.documents import DEFAULT_FIELDS, checked_fields, index_actions
-from millrace.operators.frames import COORDINATES, union_all
-from millrace.operators.rejects import REASON, shed_payloads
-from millrace.operators.routing import route_changes
+from millrace.operators.cdc.changelog import changelog_records, enrich_with_stored_rows
+from millrace.operators.cdc.changes import KEY_COLUMN, family_writes, judge_changes, valid_changes
+from millrace.operators.cdc.routing import route_changes
+from millrace.operators.common.frames import COORDINATES, union_all
+from millrace.operators.common.rejects import REASON, shed_payloads
+from millrace.operators.index.documents import DEFAULT_FIELDS, checked_fields, index_actions
+from millrace.operators.store.cells import DEFAULT_FAMILY, stored_rows
 from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetSource
 from millrace.sources.schemas import LOG_COLUMNS

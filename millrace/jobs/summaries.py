@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.jobs.base import FanOutJob, Job
-from millrace.operators import batching, flights, metric_stats, profiles
-from millrace.operators.changes import judge_changes, valid_changes
-from millrace.operators.frames import no_rows
-from millrace.operators.live_rows import SourceTable, Totals
-from millrace.operators.metrics import metric_events
+from millrace.operators import flights
+from millrace.operators.cdc import profiles
+from millrace.operators.cdc.changes import judge_changes, valid_changes
+from millrace.operators.cdc.live_rows import SourceTable, Totals
+from millrace.operators.common.frames import no_rows
+from millrace.operators.logs import batching
+from millrace.operators.metrics import stats
+from millrace.operators.metrics.events import metric_events
 from millrace.sources.schemas import FLIGHT_REPORTS, LOG
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.tables import MergeTable
@@ -51,15 +54,15 @@ METRIC_BATCHES = Summary(
 )
 METRIC_DAYS = Summary(
     LOG,
-    lambda log: metric_stats.day_figures(metric_events(log)),
-    metric_stats.merge_day_figures,
-    metric_stats.daily_rollup,
+    lambda log: stats.day_figures(metric_events(log)),
+    stats.merge_day_figures,
+    stats.daily_rollup,
 )
 METRIC_SLIDING = Summary(
     LOG,
-    lambda log: metric_stats.pane_figures(metric_events(log)),
-    metric_stats.merge_pane_figures,
-    metric_stats.sliding_stats,
+    lambda log: stats.pane_figures(metric_events(log)),
+    stats.merge_pane_figures,
+    stats.sliding_stats,
 )
 AIRCRAFT_STATES = Summary(FLIGHT_REPORTS, flights.sightings, flights.merge_sightings, flights.aircraft_states)
 FLIGHT_LEGS = Summary(FLIGHT_REPORTS, flights.leg_pieces, flights.merge_leg_pieces, flights.legs)

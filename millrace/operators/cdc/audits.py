@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import mark_blank
-from millrace.operators.cells import cell_writes
-from millrace.operators.changes import DELETE, INSERT, KEY_COLUMN, UPDATE, is_op, key_of, source_position
-from millrace.operators.frames import COORDINATES, LOG_ORDER
-from millrace.operators.ordered import OrderedGroups, Span, highest, last_before
+from millrace.operators.cdc.changes import (
+    DELETE,
+    INSERT,
+    KEY_COLUMN,
+    UPDATE,
+    cell_writes,
+    is_op,
+    key_of,
+    source_position,
+)
+from millrace.operators.common.frames import COORDINATES, LOG_ORDER
+from millrace.operators.common.ordered import OrderedGroups, Span, highest, last_before
 from millrace.scratch import materialize
 
 # What an operation means after the row's last insert or delete; pairs that are in order aren't listed.

@@ -11,9 +11,9 @@ from millrace.functions.json_text import entries_json
 from millrace.functions.maps import TEXT_MAP, entry, or_empty
 from millrace.functions.text import mark_blank, utf8_text
 from millrace.functions.times import format_time
-from millrace.operators.changes import KEY_COLUMN, key_of, written_entries
-from millrace.operators.frames import COORDINATES, log_seq, with_computed
-from millrace.operators.skew import lookup
+from millrace.operators.cdc.changes import KEY_COLUMN, key_of, written_entries
+from millrace.operators.common.frames import COORDINATES, log_seq, with_computed
+from millrace.operators.common.skew import lookup
 
 # The fields that say where a record came from. They replace source columns of the same names.
 LINEAGE_FIELDS = ("op_topic", "op_key", "op_offset", "op_partition", "op_time")

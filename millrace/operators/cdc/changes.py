@@ -17,8 +17,8 @@ from millrace.functions.json_text import parse_object
 from millrace.functions.maps import TEXT_MAP, entry, has_unique_names, map_of, overlay
 from millrace.functions.numbers import WIDE_INTEGER, parse_number
 from millrace.functions.text import has_text, mark_blank
-from millrace.operators.frames import with_computed
-from millrace.operators.rejects import REASON, accepted
+from millrace.operators.common.frames import log_seq, with_computed
+from millrace.operators.common.rejects import REASON, accepted
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -112,3 +112,14 @@ def written_entries() -> Column:
 def source_position() -> Column:
     """A change's place in the source's commit order; null unless ``pos`` is 1 to 38 digits."""
     return parse_number(F.col("pos"), "[0-9]{1,38}", WIDE_INTEGER)
+
+
+def cell_writes(changes: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row for each cell that each change writes, blanks marked, with the columns to ``keep``."""
+    writes = changes.select("row_key", *keep, F.explode(written_columns()).alias("qualifier", "cell_value"))
+    return writes.withColumn("cell_value", mark_blank(F.col("cell_value")))
+
+
+def family_writes(changes: DataFrame, family: str) -> DataFrame:
+    """The cell writes of changes as a store takes them: in one family, with their ``seq``."""
+    return cell_writes(changes, F.lit(family).alias("cell_family"), log_seq().alias("seq"))

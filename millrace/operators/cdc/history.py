@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import entries_json
-from millrace.operators.cells import cell_writes
-from millrace.operators.changes import written_entries
-from millrace.operators.frames import COORDINATES, LOG_ORDER, log_seq
-from millrace.operators.ordered import OrderedGroups, Span, following, last_before, total
+from millrace.operators.cdc.changes import cell_writes, written_entries
+from millrace.operators.common.frames import COORDINATES, LOG_ORDER, log_seq
+from millrace.operators.common.ordered import OrderedGroups, Span, following, last_before, total
 from millrace.scratch import materialize
 
 FULL_ROW_SCHEMA = "log_partition int, log_offset bigint, row_key string, op_type string, row_json string"

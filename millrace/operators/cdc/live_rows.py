@@ -17,8 +17,8 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 from millrace.functions.numbers import parse_integer, parse_number
 from millrace.functions.text import blank_to_null
 from millrace.functions.times import DAY, SECOND, day_of, parse_time
-from millrace.operators.changes import DELETE, INSERT, UPDATE, is_op
-from millrace.operators.frames import SEQ_TYPE, column, log_seq, quoted
+from millrace.operators.cdc.changes import DELETE, INSERT, UPDATE, is_op
+from millrace.operators.common.frames import SEQ_TYPE, column, log_seq, quoted
 
 
 @dataclass(frozen=True)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import percentile_estimates
 from millrace.functions.text import is_blank
 from millrace.functions.times import SECOND, day_of, millis_between, parse_time, window_start
-from millrace.operators.changes import DELETE, INSERT, UPDATE, is_op
-from millrace.operators.frames import with_computed
-from millrace.operators.records import payload_bytes
-from millrace.operators.rejects import REASON
-
-# Quantile sketches are off by at most one rank in this many.
-RANK_ACCURACY = 2000
+from millrace.operators.cdc.changes import DELETE, INSERT, UPDATE, is_op
+from millrace.operators.common.frames import with_computed
+from millrace.operators.common.rejects import REASON
+from millrace.operators.logs.records import payload_bytes
 
 # Distinct-count sketches have 2 to the power of this many buckets, for a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -73,8 +71,6 @@ def column_profile(changes: DataFrame) -> DataFrame:
 def capture_lag(changes: DataFrame) -> DataFrame:
     """Per source table and UTC day, the greatest and the estimated usual delays from commit to the log."""
     lag = millis_between(parse_time(F.col("op_ts"), SECOND), F.col("log_time"))
-    percentiles = (50, 95, 99)
-    estimates = F.percentile_approx("lag", [percent / 100 for percent in percentiles], RANK_ACCURACY)
     return (
         with_computed(changes, "lag", lag)
         .where(F.col("lag").isNotNull())
@@ -82,7 +78,7 @@ def capture_lag(changes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("changes"),
             F.max("lag").alias("max_ms"),
-            *[estimates[place].alias(f"p{percent}_ms") for place, percent in enumerate(percentiles)],
+            *percentile_estimates(F.col("lag"), (50, 95, 99), "_ms"),
         )
     )
 

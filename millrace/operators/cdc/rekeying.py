@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import has_text
-from millrace.operators.cells import cell_writes
-from millrace.operators.changes import KEY_COLUMN, UPDATE, is_op, key_of
-from millrace.operators.components import connected_components
-from millrace.operators.frames import COORDINATES, LOG_ORDER
-from millrace.operators.skew import lookup
+from millrace.operators.cdc.changes import KEY_COLUMN, UPDATE, cell_writes, is_op, key_of
+from millrace.operators.common.components import connected_components
+from millrace.operators.common.frames import COORDINATES, LOG_ORDER
+from millrace.operators.common.skew import lookup
 from millrace.scratch import materialize
 
 # A new key usually means a new log partition, and offsets of different partitions don't compare.

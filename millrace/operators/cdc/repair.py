@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.binding import keep_if, let
 from millrace.functions.json_text import parse_object, record_json
 from millrace.functions.maps import TEXT_MAP, has_unique_names
-from millrace.operators.changes import (
+from millrace.operators.cdc.changes import (
     DELETE,
     KEY_COLUMN,
     UNDECODABLE,
@@ -21,8 +21,8 @@ from millrace.operators.changes import (
     with_image,
     with_row_key,
 )
-from millrace.operators.frames import with_computed
-from millrace.operators.rejects import REASON
+from millrace.operators.common.frames import with_computed
+from millrace.operators.common.rejects import REASON
 
 
 def repair_changes(quarantined: DataFrame, key_column: str = KEY_COLUMN) -> DataFrame:

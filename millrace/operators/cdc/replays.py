@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.json_text import record_json
 from millrace.functions.maps import entry, map_of
 from millrace.functions.text import NULL_MARK
-from millrace.operators.cells import cell_writes
-from millrace.operators.changes import DELETE, DELETE_FLAG, FLAG_SET, INSERT, KEY_COLUMN
-from millrace.operators.frames import COORDINATES, LOG_ORDER
+from millrace.operators.cdc.changes import DELETE, DELETE_FLAG, FLAG_SET, INSERT, KEY_COLUMN, cell_writes
+from millrace.operators.common.frames import COORDINATES, LOG_ORDER
 
 
 def decisive_changes(changes: DataFrame) -> DataFrame:

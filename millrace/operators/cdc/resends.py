@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import latest
+from millrace.operators.common.frames import latest
 
 # Deliveries of one change agree in these columns.
 CHANGE_IDENTITY = ("log_partition", "row_key", "source_pos")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.changes import KEY_SEPARATOR, decode_changes, with_row_key
-from millrace.operators.frames import with_computed
-from millrace.operators.rejects import reject_where
-from millrace.operators.skew import broadcast_if_small
+from millrace.operators.cdc.changes import KEY_SEPARATOR, decode_changes, with_row_key
+from millrace.operators.common.frames import with_computed
+from millrace.operators.common.rejects import reject_where
+from millrace.operators.common.skew import broadcast_if_small
 
 
 def route_changes(log: DataFrame, routes: DataFrame, separator: str = KEY_SEPARATOR) -> DataFrame:

@@ -11,10 +11,9 @@ from millrace.functions.json_text import sorted_json
 from millrace.functions.maps import collect_map, map_of, overlay
 from millrace.functions.text import NULL_MARK
 from millrace.functions.times import day_of
-from millrace.operators.cells import cell_writes
-from millrace.operators.changes import DELETE, DELETE_FLAG, INSERT, UPDATE, is_op, source_position
-from millrace.operators.frames import LOG_ORDER, log_seq
-from millrace.operators.rejects import reject_where
+from millrace.operators.cdc.changes import DELETE, DELETE_FLAG, INSERT, UPDATE, cell_writes, is_op, source_position
+from millrace.operators.common.frames import LOG_ORDER, log_seq
+from millrace.operators.common.rejects import reject_where
 
 
 def snapshot(changes: DataFrame, revive_on_insert: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import lookup
+from millrace.operators.common.skew import lookup
 from millrace.scratch import materialize
 
 # A node's edges are spread over this many join keys, so that a hub doesn't land in one task.

@@ -11,8 +11,8 @@ from pyspark.sql.types import AtomicType, DataType, IntegralType, StringType, St
 from millrace.functions.cell_bytes import plain_types
 from millrace.functions.json_text import parse_object, record_json
 from millrace.functions.numbers import parse_integer
-from millrace.operators.frames import column, quoted, with_computed
-from millrace.operators.rejects import REASON
+from millrace.operators.common.frames import column, quoted, with_computed
+from millrace.operators.common.rejects import REASON
 
 
 def decode_rows(records: DataFrame, schema: str, payload: str = "payload") -> DataFrame:

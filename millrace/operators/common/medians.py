@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import OrderedGroups, Span, total
+from millrace.operators.common.ordered import OrderedGroups, Span, total
 from millrace.scratch import materialize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructField, StructType
 
-from millrace.operators.frames import column
+from millrace.operators.common.frames import column
 
 
 def flatten_leaves(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

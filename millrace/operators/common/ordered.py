@@ -15,8 +15,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import with_range_number
-from millrace.operators.skew import measure_skew
+from millrace.operators.common.frames import with_range_number
+from millrace.operators.common.skew import measure_skew
 
 _OPENING, _OWN, _CLOSING = -1, 0, 1
 

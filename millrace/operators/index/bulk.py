@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
-from millrace.operators.documents import DEFAULT_INDEX, replaces
-from millrace.operators.frames import COORDINATES
-from millrace.operators.ordered import OrderedGroups, Span, total
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.common.ordered import OrderedGroups, Span, total
+from millrace.operators.index.documents import DEFAULT_INDEX, replaces
 from millrace.scratch import materialize
 
 # How many actions one bulk request holds at most.

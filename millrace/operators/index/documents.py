@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from millrace.functions.json_text import parse_flat_object
 from millrace.functions.maps import TEXT_MAP, map_of, or_empty, overlay
 from millrace.functions.text import mark_blank
-from millrace.operators.changes import DELETE_FLAG, FLAG_SET, INSERT, UPDATE, is_op
-from millrace.operators.frames import COORDINATES, SEQ_TYPE, initial_seq, log_seq, with_computed
-from millrace.operators.skew import lookup
+from millrace.operators.cdc.changes import DELETE_FLAG, FLAG_SET, INSERT, UPDATE, is_op
+from millrace.operators.common.frames import COORDINATES, SEQ_TYPE, initial_seq, log_seq, with_computed
+from millrace.operators.common.skew import lookup
 
 # The index that jobs write to, and the source columns that it holds, unless they are told otherwise.
 DEFAULT_INDEX = "test_index"

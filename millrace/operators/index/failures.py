@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.maps import map_of
 from millrace.functions.times import millis_between
-from millrace.operators.changes import KEY_COLUMN
-from millrace.operators.documents import DEFAULT_FIELDS, apply_actions, replaces, with_flag
-from millrace.operators.frames import COORDINATES, log_seq
-from millrace.operators.skew import lookup
+from millrace.operators.cdc.changes import KEY_COLUMN
+from millrace.operators.common.frames import COORDINATES, log_seq
+from millrace.operators.common.skew import lookup
+from millrace.operators.index.documents import DEFAULT_FIELDS, apply_actions, replaces, with_flag
 from millrace.scratch import materialize
 
 RETRY, DROP, FAIL = "retry", "drop", "fail"

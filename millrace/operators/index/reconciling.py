@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.maps import map_of, overlay
 from millrace.functions.text import NULL_MARK, mark_blank
-from millrace.operators.changes import DELETE_FLAG, FLAG_SET
-from millrace.operators.documents import DEFAULT_FIELDS, checked_fields, with_flag
+from millrace.operators.cdc.changes import DELETE_FLAG, FLAG_SET
+from millrace.operators.index.documents import DEFAULT_FIELDS, checked_fields, with_flag
 
 
 def documents_from_cells(versions: DataFrame, family: str, fields: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_to
 from millrace.functions.times import plus_seconds, window_start
-from millrace.operators.ordered import OrderedGroups, Span, total
+from millrace.operators.common.ordered import OrderedGroups, Span, total
 from millrace.scratch import materialize
 
 PAGE_OFFSETS = 4096

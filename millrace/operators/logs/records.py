@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import day_of
-from millrace.operators.skew import broadcast_if_small
+from millrace.operators.common.skew import broadcast_if_small
 from millrace.scratch import materialize
 
 PARTITION = ("topic", "log_partition")

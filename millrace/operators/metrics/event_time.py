@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import WIDE_INTEGER, floor_to
-from millrace.operators.frames import COORDINATES
-from millrace.operators.metrics import timed
-from millrace.operators.ordered import OrderedGroups, Span, highest
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.common.ordered import OrderedGroups, Span, highest
+from millrace.operators.metrics.events import timed
 from millrace.scratch import materialize
 
 # How far the watermark trails the highest event time, and how long a window is.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import has_text
 from millrace.functions.times import millis_in_years
-from millrace.operators.frames import COORDINATES
-from millrace.operators.json_rows import decode_rows, query_as_table
-from millrace.operators.rejects import accepted
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.common.json_rows import decode_rows, query_as_table
+from millrace.operators.common.rejects import accepted
 
 # The members of a metric event, in the order in which they are published.
 METRIC_SCHEMA = "id string, timestampOp bigint, num bigint, ts string"

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import COORDINATES
-from millrace.operators.medians import exact_medians
-from millrace.operators.metrics import named, timed, valued
-from millrace.operators.skew import lookup
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.common.medians import exact_medians
+from millrace.operators.common.skew import lookup
+from millrace.operators.metrics.events import named, timed, valued
 from millrace.scratch import materialize
 
 MIN_HISTORY = 5

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import WIDE_INTEGER, floor_div
+from millrace.functions.numbers import WIDE_INTEGER, floor_div, percentile_estimates
 from millrace.functions.times import DEFAULT_ZONE, day_of, plus_seconds, window_start
-from millrace.operators.frames import LOG_ORDER
-from millrace.operators.metrics import named, timed, valued
-from millrace.operators.profiles import RANK_ACCURACY
+from millrace.operators.common.frames import LOG_ORDER
+from millrace.operators.metrics.events import named, timed, valued
 from millrace.scratch import materialize
 
 
@@ -87,10 +86,6 @@ def sliding_stats(panes: DataFrame, slide_seconds: int = 60, panes_per_window: i
 
 def value_quantiles(events: DataFrame) -> DataFrame:
     """Each metric's exact count and extremes, and estimates of its median and upper percentiles."""
-    percentiles = (50, 90, 99)
-    estimates = F.percentile_approx(
-        F.col("num").cast("double"), [percent / 100 for percent in percentiles], RANK_ACCURACY
-    )
     return (
         valued(named(events))
         .groupBy("id")
@@ -98,7 +93,7 @@ def value_quantiles(events: DataFrame) -> DataFrame:
             F.count("*").alias("events"),
             F.min("num").alias("num_min"),
             F.max("num").alias("num_max"),
-            *[estimates[place].alias(f"p{percent}") for place, percent in enumerate(percentiles)],
+            *percentile_estimates(F.col("num").cast("double"), (50, 90, 99)),
         )
     )
 

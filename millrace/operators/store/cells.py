@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.cell_bytes import from_cell_bytes, plain_types, to_cell_bytes
 from millrace.functions.maps import collect_map
-from millrace.functions.text import has_text, mark_blank
-from millrace.operators.changes import written_columns
-from millrace.operators.frames import column, latest, log_seq
-from millrace.operators.rejects import reject_where
+from millrace.functions.text import has_text
+from millrace.operators.common.frames import column, latest
+from millrace.operators.common.rejects import reject_where
 
 CELL = ("row_key", "cell_family", "qualifier")
 
@@ -21,17 +20,6 @@ CELL = ("row_key", "cell_family", "qualifier")
 DEFAULT_FAMILY = "info"
 
 
-def cell_writes(changes: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row for each cell that each change writes, blanks marked, with the columns to ``keep``."""
-    writes = changes.select("row_key", *keep, F.explode(written_columns()).alias("qualifier", "cell_value"))
-    return writes.withColumn("cell_value", mark_blank(F.col("cell_value")))
-
-
-def family_writes(changes: DataFrame, family: str) -> DataFrame:
-    """The cell writes of changes as a store takes them: in one family, with their ``seq``."""
-    return cell_writes(changes, F.lit(family).alias("cell_family"), log_seq().alias("seq"))
-
-
 def current_cells(versions: DataFrame, family: str | None = None) -> DataFrame:
     """The newest version, by ``written_at``, of each cell of one family or of all."""
     if family is not None:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from millrace.operators.cells import DEFAULT_FAMILY, cells_from_rows, require_key, typed_cells
-from millrace.operators.frames import column, seq, with_computed
-from millrace.operators.json_rows import decode_rows
-from millrace.operators.rejects import reject_where
+from millrace.operators.common.frames import column, seq, with_computed
+from millrace.operators.common.json_rows import decode_rows
+from millrace.operators.common.rejects import reject_where
+from millrace.operators.store.cells import DEFAULT_FAMILY, cells_from_rows, require_key, typed_cells
 
 # The members of a JSON student record; the first is its row key.
 STUDENT_SCHEMA = "sid string, name string, age int, sex string"

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.json_rows import json_document
-from millrace.operators.nested import flatten_leaves
+from millrace.operators.common.json_rows import json_document
+from millrace.operators.common.nested import flatten_leaves
 from millrace.scratch import scratch_folder
 from millrace.sources.orc import read_orc, write_orc
 from millrace.sources.parquet import read_table

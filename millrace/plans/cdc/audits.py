@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.summaries import CHANGE_ACTIVITY
-from millrace.operators import audits, profiles, routing
-from millrace.operators.rejects import accepted
+from millrace.operators.cdc import audits, profiles, routing
+from millrace.operators.common.rejects import accepted
 from millrace.plans.inputs import backlog_of, read_changes, summarise
 from millrace.sources.parquet import read_payloads, read_table
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_text import sorted_json
 from millrace.functions.text import utf8_text
-from millrace.operators.changes import UNDECODABLE, decode_changes, judge_changes
-from millrace.operators.frames import COORDINATES
-from millrace.operators.rejects import REASON, rejected, sort_out
-from millrace.operators.repair import repair_changes
+from millrace.operators.cdc.changes import UNDECODABLE, decode_changes, judge_changes
+from millrace.operators.cdc.repair import repair_changes
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.common.rejects import REASON, rejected, sort_out
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_payloads
 from millrace.sources.schemas import LOG_COLUMNS

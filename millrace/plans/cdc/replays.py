@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.cells import DEFAULT_FAMILY, current_cells
-from millrace.operators.frames import COORDINATES
-from millrace.operators.replays import compact_log, initial_load_records
+from millrace.operators.cdc.replays import compact_log, initial_load_records
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.store.cells import DEFAULT_FAMILY, current_cells
 from millrace.plans.inputs import read_changes
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_table

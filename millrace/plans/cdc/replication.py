@@ -9,11 +9,11 @@ from millrace.jobs.deduplication import ResendFilterJob
 from millrace.jobs.drills import RestartDrill
 from millrace.jobs.replication import LookupJob, ReplicationJob, RoutedReplicationJob
 from millrace.jobs.summaries import TotalsJob
-from millrace.operators.cells import CELL, current_cells
-from millrace.operators.changelog import read_records
-from millrace.operators.changes import DELETE_FLAG
-from millrace.operators.frames import COORDINATES, union_all
-from millrace.operators.live_rows import Totals
+from millrace.operators.cdc.changelog import read_records
+from millrace.operators.cdc.changes import DELETE_FLAG
+from millrace.operators.cdc.live_rows import Totals
+from millrace.operators.common.frames import COORDINATES, union_all
+from millrace.operators.store.cells import CELL, current_cells
 from millrace.plans.cdc.snapshots import SCREENINGS
 from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of
 from millrace.sources.parquet import read_table, table_source

@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import history, rekeying, snapshots
-from millrace.operators.cells import DEFAULT_FAMILY, current_cells
-from millrace.operators.changelog import changelog_records
-from millrace.operators.changes import KEY_COLUMN, judge_changes
-from millrace.operators.live_rows import SourceTable
-from millrace.operators.rejects import REASON, accepted, sort_out
+from millrace.operators.cdc import history, rekeying, snapshots
+from millrace.operators.cdc.changelog import changelog_records
+from millrace.operators.cdc.changes import KEY_COLUMN, judge_changes
+from millrace.operators.cdc.live_rows import SourceTable
+from millrace.operators.common.rejects import REASON, accepted, sort_out
+from millrace.operators.store.cells import DEFAULT_FAMILY, current_cells
 from millrace.plans.inputs import read_changes
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_payloads, read_table

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import sorted_json
-from millrace.operators import bulk, documents, reconciling
-from millrace.operators.cells import DEFAULT_FAMILY
-from millrace.operators.changes import DELETE_FLAG
-from millrace.operators.documents import DEFAULT_FIELDS, index_actions
-from millrace.operators.frames import COORDINATES
+from millrace.operators.cdc.changes import DELETE_FLAG
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.index import bulk, documents, reconciling
+from millrace.operators.index.documents import DEFAULT_FIELDS, index_actions
+from millrace.operators.store.cells import DEFAULT_FAMILY
 from millrace.plans.inputs import read_changes
 from millrace.scratch import materialize, save_table, scratch_folder
 from millrace.sources.parquet import read_table

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.alerts import FailureMatchJob
-from millrace.operators import failures
-from millrace.operators.documents import index_actions
+from millrace.operators.index import failures
+from millrace.operators.index.documents import index_actions
 from millrace.plans.inputs import locations, read_changes
 from millrace.scratch import materialize, save_table, scratch_folder
 from millrace.sources.backlog import Backlog

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.summaries import Summary, SummaryJob
-from millrace.operators.changes import valid_changes
-from millrace.operators.metrics import metric_events
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.metrics.events import metric_events
 from millrace.scratch import scratch_folder
 from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import read_payloads, table_source

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import utf8_text
 from millrace.jobs.archiving import ArchiveJob
-from millrace.operators import records
-from millrace.operators.frames import COORDINATES, union_all
+from millrace.operators.common.frames import COORDINATES, union_all
+from millrace.operators.logs import records
 from millrace.scratch import scratch_folder
 from millrace.sources.parquet import read_table, table_source
 from millrace.sources.positions import AtGroup, StartPosition

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.alerts import SpikeScoringJob
 from millrace.jobs.summaries import METRIC_DAYS, METRIC_SLIDING
-from millrace.operators import metric_stats
-from millrace.operators.metric_models import fit_baselines, fit_daily_cycles, forecast, is_history, observations
+from millrace.operators.metrics import stats
+from millrace.operators.metrics.models import fit_baselines, fit_daily_cycles, forecast, is_history, observations
 from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, read_metrics, summarise
 from millrace.scratch import materialize, save_table, scratch_folder
 
@@ -28,12 +28,12 @@ def metric_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's estimated median and upper percentiles, for setting alert thresholds."""
-    return metric_stats.value_quantiles(read_metrics(spark, data_dir))
+    return stats.value_quantiles(read_metrics(spark, data_dir))
 
 
 def metric_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than six hours in which a metric didn't report, including those that haven't ended."""
-    return metric_stats.silence_gaps(read_metrics(spark, data_dir))
+    return stats.silence_gaps(read_metrics(spark, data_dir))
 
 
 def metric_anomaly_baseline(spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END) -> DataFrame:

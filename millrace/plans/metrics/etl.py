@@ -15,9 +15,9 @@ from millrace.jobs.metrics import (
     MetricUpsertPublishJob,
     SqlPublishJob,
 )
-from millrace.operators.frames import COORDINATES
-from millrace.operators.metrics import INCREMENTED_NUM, METRIC_SCHEMA, METRIC_TABLE, decode_metrics
-from millrace.operators.rejects import REASON, sort_out
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.common.rejects import REASON, sort_out
+from millrace.operators.metrics.events import INCREMENTED_NUM, METRIC_SCHEMA, METRIC_TABLE, decode_metrics
 from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of
 from millrace.scratch import scratch_folder
 from millrace.sources.parquet import read_payloads, read_table

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.loading import DelimitedLoadJob, StudentLoadJob
-from millrace.operators.cells import current_cells, require_key, typed_cells, typed_rows
-from millrace.operators.frames import log_seq, seq
-from millrace.operators.loaders import POSITIONAL_QUALIFIERS, judge_whole_rows, whole_row_cells
-from millrace.operators.metrics import decode_metrics
-from millrace.operators.rejects import accepted, rejected, sort_out
+from millrace.operators.common.frames import log_seq, seq
+from millrace.operators.common.rejects import accepted, rejected, sort_out
+from millrace.operators.metrics.events import decode_metrics
+from millrace.operators.store.cells import current_cells, require_key, typed_cells, typed_rows
+from millrace.operators.store.loaders import POSITIONAL_QUALIFIERS, judge_whole_rows, whole_row_cells
 from millrace.plans.inputs import backlog_of, locations
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_payloads, read_table

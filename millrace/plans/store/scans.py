@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.cells import compact_versions, concatenate_rows, current_cells, in_key_range
+from millrace.operators.store.cells import compact_versions, concatenate_rows, current_cells, in_key_range
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_table
 

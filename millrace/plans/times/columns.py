@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import times
-from millrace.operators.frames import COORDINATES, with_computed
+from millrace.operators.common.frames import COORDINATES, with_computed
 from millrace.plans.inputs import read_changes, read_metrics
 from millrace.sources.parquet import read_table
 

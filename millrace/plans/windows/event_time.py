@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.event_time import ClosedWindowJob, LateSplitJob, MonotonicTimeJob
 from millrace.jobs.summaries import CHANGE_BATCHES, METRIC_BATCHES
-from millrace.operators.event_time import delay_profile
-from millrace.operators.frames import COORDINATES
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.metrics.event_time import delay_profile
 from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of, read_metrics, summarise
 from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import table_source

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.files import Files
 from millrace.functions.numbers import doubles
-from millrace.operators.frames import with_range_number
+from millrace.operators.common.frames import with_range_number
 from millrace.scratch import TemporaryFolder
 from millrace.sources.parquet import ParquetSource, decode_tasks, useful_tasks
 from millrace.sources.topics import FolderTopic

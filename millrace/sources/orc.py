@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.files import escape_glob
-from millrace.operators.frames import column
+from millrace.operators.common.frames import column
 
 
 def write_orc(rows: DataFrame, path: str) -> None:

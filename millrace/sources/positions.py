@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.records import PARTITION, first_offset_from, group_positions
+from millrace.operators.logs.records import PARTITION, first_offset_from, group_positions
 
 # The first offset to read, by topic and partition. It has one entry per partition, however long the log is.
 Offsets = dict[tuple[str, int], int]

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import record_json
-from millrace.operators.bulk import REQUEST_SIZE, with_bulk_lines
-from millrace.operators.cells import CELL
-from millrace.operators.documents import DEFAULT_FIELDS, DEFAULT_INDEX, net_actions
-from millrace.operators.frames import COORDINATES, latest
+from millrace.operators.common.frames import COORDINATES, latest
+from millrace.operators.index.bulk import REQUEST_SIZE, with_bulk_lines
+from millrace.operators.index.documents import DEFAULT_FIELDS, DEFAULT_INDEX, net_actions
+from millrace.operators.store.cells import CELL
 from millrace.streaming.batches import Batch, drain
 from millrace.streaming.tables import BatchTable
 

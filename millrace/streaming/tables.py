@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.files import Files, escape_glob
-from millrace.operators.frames import column, no_rows, quoted
+from millrace.operators.common.frames import column, no_rows, quoted
 from millrace.streaming.batches import Batch
 
 INITIAL_LOAD = Batch("initial", -1)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import Files
-from millrace.operators import documents
-from millrace.operators.cells import CELL
-from millrace.operators.frames import SEQ_TYPE, initial_seq, latest
-from millrace.operators.records import PARTITION
-from millrace.operators.rejects import REASON, rejected
+from millrace.operators.common.frames import SEQ_TYPE, initial_seq, latest
+from millrace.operators.common.rejects import REASON, rejected
+from millrace.operators.index import documents
+from millrace.operators.logs.records import PARTITION
+from millrace.operators.store.cells import CELL
 from millrace.sources.schemas import LOG, RECORDS
 from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable, MergeTable

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from millrace.operators.skew import MIN_ROWS_SETTING
+from millrace.operators.common.skew import MIN_ROWS_SETTING
 from millrace.session import build_session
 
 PROJECT = Path(__file__).resolve().parent.parent

@@ -7,16 +7,16 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from millrace.operators.cells import current_cells
-from millrace.operators.changelog import changelog_records
-from millrace.operators.changes import judge_changes, valid_changes
-from millrace.operators.history import full_row_changelog
-from millrace.operators.live_rows import SourceTable
-from millrace.operators.rejects import REASON, accepted, rejected, sort_out
-from millrace.operators.rekeying import key_lineage
-from millrace.operators.repair import repair_changes
-from millrace.operators.routing import key_collisions, route_changes
-from millrace.operators.snapshots import snapshot
+from millrace.operators.cdc.changelog import changelog_records
+from millrace.operators.cdc.changes import judge_changes, valid_changes
+from millrace.operators.cdc.history import full_row_changelog
+from millrace.operators.cdc.live_rows import SourceTable
+from millrace.operators.cdc.rekeying import key_lineage
+from millrace.operators.cdc.repair import repair_changes
+from millrace.operators.cdc.routing import key_collisions, route_changes
+from millrace.operators.cdc.snapshots import snapshot
+from millrace.operators.common.rejects import REASON, accepted, rejected, sort_out
+from millrace.operators.store.cells import current_cells
 from millrace.sources.schemas import LOG_COLUMNS, TABLES
 from tests.building import at, change, frame, log_of, random_change_log, record, rename, rows_of
 from tests.replica import Replica

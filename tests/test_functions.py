@@ -12,7 +12,7 @@ from millrace.functions.cell_bytes import from_cell_bytes, to_cell_bytes
 from millrace.functions.json_text import parse_flat_object, sorted_json
 from millrace.functions.numbers import floor_div, parse_integer
 from millrace.functions.text import is_blank, mark_blank
-from millrace.operators.frames import with_range_number
+from millrace.operators.common.frames import with_range_number
 from tests.building import frame, rows_of
 
 

@@ -5,11 +5,11 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
-from millrace.operators import bulk
-from millrace.operators.changes import valid_changes
-from millrace.operators.documents import apply_actions, index_actions, parse_documents
-from millrace.operators.failures import RETRY, failures_marked, retry_actions, route_failures, unmatched_failures
-from millrace.operators.reconciling import reconcile, repair_actions
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.index import bulk
+from millrace.operators.index.documents import apply_actions, index_actions, parse_documents
+from millrace.operators.index.failures import RETRY, failures_marked, retry_actions, route_failures, unmatched_failures
+from millrace.operators.index.reconciling import reconcile, repair_actions
 from millrace.sources.parquet import read_table
 from millrace.sources.schemas import TABLES
 from tests.building import at, change, frame, log_of, random_change_log, rows_of

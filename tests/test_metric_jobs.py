@@ -18,9 +18,9 @@ from millrace.jobs.metrics import (
     MetricUpsertPublishJob,
     SqlPublishJob,
 )
-from millrace.operators.batching import PAGE_OFFSETS
-from millrace.operators.json_rows import decode_rows
-from millrace.operators.metrics import decode_metrics, increment
+from millrace.operators.common.json_rows import decode_rows
+from millrace.operators.logs.batching import PAGE_OFFSETS
+from millrace.operators.metrics.events import decode_metrics, increment
 from millrace.plans.metrics.etl import metric_tail_from_latest
 from millrace.plans.windows.event_time import window_global_batch
 from millrace.sources.positions import Earliest, Latest

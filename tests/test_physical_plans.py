@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from millrace.operators.changes import valid_changes
-from millrace.operators.documents import apply_actions, index_actions
-from millrace.operators.metric_stats import value_quantiles
-from millrace.operators.metrics import metric_events
-from millrace.operators.profiles import capture_lag, hot_keys
-from millrace.operators.snapshots import snapshot
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.cdc.profiles import capture_lag, hot_keys
+from millrace.operators.cdc.snapshots import snapshot
+from millrace.operators.index.documents import apply_actions, index_actions
+from millrace.operators.metrics.events import metric_events
+from millrace.operators.metrics.stats import value_quantiles
 from millrace.plans.archive.rows import orc_nested_scan
 from millrace.plans.store.scans import store_range_scan
 from millrace.plans.times.columns import time_format

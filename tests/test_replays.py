@@ -1,9 +1,9 @@
 """Compacted logs and initial loads leave the same targets as the history that they stand for."""
 
-from millrace.operators.cells import current_cells
-from millrace.operators.changes import valid_changes
-from millrace.operators.live_rows import SourceTable
-from millrace.operators.replays import compact_log, initial_load_records
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.cdc.live_rows import SourceTable
+from millrace.operators.cdc.replays import compact_log, initial_load_records
+from millrace.operators.store.cells import current_cells
 from millrace.sources.schemas import LOG_COLUMNS, TABLES
 from tests.building import Record, at, frame, random_change_log, records, rows_of
 from tests.replica import Replica

@@ -13,11 +13,11 @@ from millrace.jobs.deduplication import ChangelogConsumerJob, ResendFilterJob
 from millrace.jobs.drills import RestartDrill
 from millrace.jobs.replication import ReplicationJob
 from millrace.jobs.summaries import TotalsJob
-from millrace.operators.changelog import changelog_records
-from millrace.operators.changes import valid_changes
-from millrace.operators.frames import COORDINATES
-from millrace.operators.live_rows import SourceTable, Totals
-from millrace.operators.records import consumer_lag
+from millrace.operators.cdc.changelog import changelog_records
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.cdc.live_rows import SourceTable, Totals
+from millrace.operators.common.frames import COORDINATES
+from millrace.operators.logs.records import consumer_lag
 from millrace.plans.cdc.replication import cdc_lookup_live_store
 from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import ParquetSource, table_source

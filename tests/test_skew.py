@@ -7,11 +7,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.components import connected_components
-from millrace.operators.medians import exact_medians
-from millrace.operators.ordered import OrderedGroups, Span, following, highest, last_before, total
-from millrace.operators.profiles import hot_keys
-from millrace.operators.skew import broadcast_if_small, lookup, measure_skew
+from millrace.operators.cdc.profiles import hot_keys
+from millrace.operators.common.components import connected_components
+from millrace.operators.common.medians import exact_medians
+from millrace.operators.common.ordered import OrderedGroups, Span, following, highest, last_before, total
+from millrace.operators.common.skew import broadcast_if_small, lookup, measure_skew
 from tests.building import frame, in_order, rows_of
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from millrace.jobs.archiving import ArchiveJob
 from millrace.jobs.base import Job
-from millrace.operators.nested import flatten_leaves
+from millrace.operators.common.nested import flatten_leaves
 from millrace.sources.backlog import Backlog
 from millrace.sources.orc import read_orc, write_orc
 from millrace.sources.parquet import ParquetSource, table_source

@@ -8,11 +8,11 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from millrace.operators.cells import in_key_range, typed_cells
-from millrace.operators.frames import initial_seq
-from millrace.operators.json_rows import json_document
-from millrace.operators.loaders import judge_lines, judge_students, line_cells, student_cells
-from millrace.operators.rejects import REASON, accepted
+from millrace.operators.common.frames import initial_seq
+from millrace.operators.common.json_rows import json_document
+from millrace.operators.common.rejects import REASON, accepted
+from millrace.operators.store.cells import in_key_range, typed_cells
+from millrace.operators.store.loaders import judge_lines, judge_students, line_cells, student_cells
 from millrace.plans.archive.rows import row_json_documents
 from millrace.plans.store.loads import store_typed_load
 from millrace.plans.times.columns import time_day_bounds

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs.base import folder_name
-from millrace.operators.changes import valid_changes
-from millrace.operators.documents import index_actions
+from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.index.documents import index_actions
 from millrace.scratch import scratch_folder, shared_folder
 from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable, MergeTable
