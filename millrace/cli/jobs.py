@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from millrace.files import Files
 from millrace.jobs import (
     alerts,
     archiving,
@@ -129,7 +130,7 @@ def build_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
             takes_sink = "Sink" in setting.type
             settings[setting.name] = _target(setting.name, arguments) if takes_sink else given[setting.name]
     if arguments.start:
-        settings["start_at"] = _start_position(spark, arguments.start, arguments.commits)
+        settings["start_at"] = _start_position(spark, arguments.start, arguments.commits, given.get("group"))
     schema = job_class.record_schema
     if "summary" in settings:
         settings["summary"] = summaries.SUMMARIES[arguments.summary]
@@ -168,7 +169,7 @@ def _source(arguments: argparse.Namespace, schema: str) -> Source:
     return KafkaTopic(arguments.kafka, arguments.topic, arguments.partitions, options)
 
 
-def _start_position(spark: SparkSession, text: str, commits: str | None) -> StartPosition:
+def _start_position(spark: SparkSession, text: str, commits: str | None, own_group: str | None) -> StartPosition:
     match text.split(":", 1):
         case ["earliest"]:
             return Earliest()
@@ -178,6 +179,8 @@ def _start_position(spark: SparkSession, text: str, commits: str | None) -> Star
             return AtTime(int(epoch_ms))
         case ["offsets", pairs]:
             return AtOffsets(dict(map(int, pair.split("=")) for pair in pairs.split(",")))
+        case ["group", name] if commits and name == own_group and not Files(spark, commits).exists(commits):
+            return Latest()
         case ["group", name] if commits:
             return AtGroup(name, ParquetSource(commits, schemas.TABLES["group_offsets"]).stored(spark))
         case ["group", _]:

@@ -76,6 +76,10 @@ class FanOutJob(Job):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one prepared, cached micro-batch."""
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Shrink a micro-batch before it is cached, in a way that all its targets would otherwise repeat."""
+        return rows
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self._apply_cached)
 
@@ -89,8 +93,8 @@ class FanOutJob(Job):
         write()
 
     def _apply_cached(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            self.apply(rows, batch)
+        with cached(self.reduce(rows)) as kept:
+            self.apply(kept, batch)
 
 
 @dataclass(frozen=True, kw_only=True)

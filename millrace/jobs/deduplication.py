@@ -21,7 +21,7 @@ from millrace.operators.cdc.resends import first_deliveries, seen_among
 from millrace.operators.common.frames import COORDINATES, SEQ_TYPE
 from millrace.sources.schemas import LOG, LOG_COLUMNS, RECORDS
 from millrace.sources.topics import as_records
-from millrace.streaming.batches import Batch, cached
+from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable, MergeTable
 
 _RECORD_IDENTITY = ["topic", *COORDINATES]
@@ -71,10 +71,17 @@ class ChangelogConsumerJob(FanOutJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return read_records(as_records(stream))
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(_RECORD_IDENTITY)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         ledger = BatchTable(self.ledger, "topic string, log_partition int, log_offset bigint")
         seen = seen_among(ledger.read(spark, before=batch), rows, "log_offset")
-        with cached(rows.dropDuplicates(_RECORD_IDENTITY).join(seen, _RECORD_IDENTITY, "left_anti")) as new:
-            self.write_targets(spark, batch, ledger=partial(ledger.write, new, batch))
-            self.write_targets(spark, batch, table=partial(self.cells.write, record_writes(new), batch))
+        new = rows.join(seen, _RECORD_IDENTITY, "left_anti")
+        self.write_targets(
+            spark,
+            batch,
+            ledger=partial(ledger.write, new, batch),
+            table=partial(self.cells.write, record_writes(new), batch),
+        )

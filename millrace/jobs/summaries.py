@@ -118,6 +118,9 @@ class TotalsJob(FanOutJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.source_table.states_of(valid_changes(stream))
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return self.source_table.merge(rows)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         states = MergeTable(self.row_states, self.source_table.state_schema, self.source_table.merge)
         adjustments = self._adjustments(states.parts_of(rows.select("row_key"), before=batch), rows)

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "merges",
         )
         merges.append(merged)
-        edges = _contract(edges, merged)
+        edges = _edges_left(edges, merged)
 
     labels = merges.pop().select("node", F.col("into").alias("component")).distinct()
     for merged in reversed(merges):
@@ -68,7 +68,7 @@ def _end(node: str, other: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(other).alias("other"), _salt(other).alias("salt"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _edges_left(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges between what the nodes were merged into, without loops and repeats."""
     edges = edges.select("a", "b", _salt("b").alias("a_salt"), _salt("a").alias("b_salt"))
     for end in ("a", "b"):

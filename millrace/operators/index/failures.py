@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.maps import map_of
@@ -124,25 +124,30 @@ def match_failure_stream(
 
     Both sides carry a watermark, so state is released once rows are ``lateness`` behind the newest.
     """
-    alerts = (
-        with_disposition(failures)
+    alerts = with_disposition(failures).select("failure_id", "failed_at", "disposition", *COORDINATES).dropna()
+    alerts = _watermarked(alerts, "failed_at", "failure_time", lateness).dropDuplicates(["failure_id", "failure_time"])
+    causes = changes.select(*COORDINATES, "log_time", "row_key", "op_type", "source_table")
+    causes = _watermarked(causes, "log_time", "change_time", lateness)
+
+    def soon_after(later: str, earlier: str) -> Column:
+        return F.col(later).between(F.col(earlier), F.col(earlier) + F.expr(f"INTERVAL {within_seconds:d} SECONDS"))
+
+    same_record = [alerts[name] == causes[name] for name in COORDINATES]
+    return (
+        alerts.join(causes, [*same_record, soon_after("failure_time", "change_time")])
+        .where(soon_after("failed_at", "log_time"))
         .select(
-            "failure_id", "failed_at", "disposition", *[F.col(name).alias(f"failed_{name}") for name in COORDINATES]
+            "failure_id",
+            *[causes[name] for name in COORDINATES],
+            "row_key",
+            "op_type",
+            "source_table",
+            millis_between(F.col("log_time"), F.col("failed_at")).alias("delay_ms"),
+            "disposition",
         )
-        .dropna()
-        .withWatermark("failed_at", lateness)
-        .dropDuplicates(["failure_id", "failed_at"])
-    )
-    causes = changes.select(*COORDINATES, "log_time", "row_key", "op_type", "source_table")
-    same_record = [F.col(name) == F.col(f"failed_{name}") for name in COORDINATES]
-    failed_at, log_time = F.col("failed_at"), F.col("log_time")
-    in_time = (failed_at >= log_time) & (failed_at <= log_time + F.expr(f"INTERVAL {within_seconds:d} SECONDS"))
-    return alerts.join(causes.withWatermark("log_time", lateness), [*same_record, in_time]).select(
-        "failure_id",
-        *COORDINATES,
-        "row_key",
-        "op_type",
-        "source_table",
-        millis_between(log_time, failed_at).alias("delay_ms"),
-        "disposition",
     )
+
+
+def _watermarked(stream: DataFrame, time: str, name: str, lateness: str) -> DataFrame:
+    """Add a watermarked copy of a time. Watermarks start at the epoch, so earlier times are moved just past it."""
+    return stream.withColumn(name, F.greatest(time, F.timestamp_seconds(F.lit(1)))).withWatermark(name, lateness)

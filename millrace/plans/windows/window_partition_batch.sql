@@ -1,7 +1,7 @@
 -- uses: changes
-SELECT log_partition, make_timestamptz(slot * 20000000) AS window_start,
-       make_timestamptz((slot + 1) * 20000000) AS window_end, count(*) AS changes,
+SELECT log_partition, make_timestamptz(start_us) AS window_start,
+       make_timestamptz(start_us + 20000000) AS window_end, count(*) AS changes,
        string_agg(log_offset::VARCHAR, ',' ORDER BY log_offset) AS offsets,
        string_agg(op_type, '' ORDER BY log_offset) AS ops
-FROM (SELECT *, epoch_us(log_time) // 20000000 AS slot FROM changes)
-GROUP BY log_partition, slot
+FROM (SELECT *, epoch_us(time_bucket(INTERVAL 20 SECOND, log_time AT TIME ZONE 'UTC')) AS start_us FROM changes)
+GROUP BY log_partition, start_us

@@ -58,9 +58,9 @@ class Backlog:
         if len(rows.inputFiles()) < batches:
             copy = TemporaryFolder(spark, "backlog")
             table = replace(table, path=f"{copy.path}/rows")
-            rows_per_file = max(1, rows.count() // (batches * useful_tasks(spark, batch_size)))
+            rows_per_file = _share(rows.count(), batches * useful_tasks(spark, batch_size))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
-        files_per_batch = max(1, len(table.stored(spark).inputFiles()) // batches)
+        files_per_batch = _share(len(table.stored(spark).inputFiles()), batches)
         return cls(spark, replace(table, files_per_batch=files_per_batch), copy)
 
     @classmethod
@@ -116,3 +116,9 @@ def _batches_and_their_size(spark: SparkSession, table: ParquetSource, min_batch
     size = table.size(spark)
     batches = max(min_batches, math.ceil(size / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
     return batches, size // batches
+
+
+def _share(count: int, parts: int) -> int:
+    """How many things to put into each part so that there are exactly ``parts`` if possible, and otherwise more."""
+    rounded_up = math.ceil(count / parts)
+    return max(1, rounded_up if rounded_up * (parts - 1) < count else count // parts)

@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import WIDE_INTEGER
 from millrace.operators.logs.records import PARTITION, first_offset_from, group_positions
 
 # The first offset to read, by topic and partition. It has one entry per partition, however long the log is.
@@ -34,9 +35,10 @@ class StartPosition:
 
     def resolve(self, log: DataFrame) -> Offsets:
         """The offsets in a stored log. A partition that is left out is read from its beginning."""
-        fallback = F.max("log_offset") + 1 if self.others_start_at_end else F.min("log_offset")
+        offset = F.col("log_offset")
+        fallback = F.max(offset).cast(WIDE_INTEGER) + 1 if self.others_start_at_end else F.min(offset)
         partitions = log.groupBy(*PARTITION).agg(F.coalesce(self.found_offset(), fallback)).collect()
-        found = {(topic, partition): offset for topic, partition, offset in partitions}
+        found = {(topic, partition): int(start) for topic, partition, start in partitions}
         return found | self.known_offsets({topic for topic, _ in found})
 
 

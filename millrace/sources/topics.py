@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import Files
+from millrace.functions.numbers import WIDE_INTEGER
 from millrace.functions.text import utf8_text
 from millrace.sources.parquet import ParquetSource
 from millrace.sources.positions import AtTime, Offsets, StartPosition
@@ -46,10 +47,11 @@ class FolderTopic:
     def subscribe_showing_start(self, spark: SparkSession, start_at: StartPosition, progress: str) -> DataFrame:
         """The stream, with each partition's ``start_offset``; null where it is read from its beginning."""
         offsets = self._first_start(spark, start_at, f"{progress}/start-offsets.json")
-        by_topic = F.from_json(F.lit(offsets), "map<string,map<string,bigint>>")
+        # The end of a partition lies one beyond its last offset, which 64 bits may not hold.
+        by_topic = F.from_json(F.lit(offsets), f"map<string,map<string,{WIDE_INTEGER}>>")
         start = by_topic[F.col("topic")][F.col("log_partition").cast("string")]
-        records = self._own(self.files.stream(spark)).withColumn("start_offset", start)
-        return records.where(F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset")))
+        records = self._own(self.files.stream(spark)).where(F.coalesce(F.col("log_offset") >= start, F.lit(True)))
+        return records.withColumn("start_offset", start.try_cast("bigint"))
 
     def _own(self, records: DataFrame) -> DataFrame:
         return records if self.name is None else records.where(F.col("topic") == self.name)

@@ -1,10 +1,13 @@
+"""The command line, from arguments to written tables."""
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from millrace import cli
 from millrace.jobs.summaries import FLIGHT_LEGS
 from millrace.plans.catalog import all_plans
 from millrace.sources.parquet import ParquetSource
-from millrace.sources.positions import AtOffsets
+from millrace.sources.positions import AtOffsets, Latest
 from millrace.sources.schemas import FLIGHT_REPORTS
 from millrace.sources.topics import KafkaTopic
 from millrace.streaming.services import HttpEndpoint, SearchCluster, WideColumnGateway
@@ -66,6 +69,13 @@ def test_services_can_be_named_by_their_addresses(spark):
         cli.build_job(spark, cli.build_parser().parse_args([*options.split(), "--store", "kafka://out:9092/t"]))
 
 
+def test_a_job_whose_own_group_has_never_committed_starts_at_the_end(spark, tmp_path):
+    options = f"replicate --folder in --progress p --quarantine q --commits {tmp_path}/none --start group:g".split()
+    assert cli.build_job(spark, cli.build_parser().parse_args([*options, "--group", "g"])).start_at == Latest()
+    with pytest.raises(AnalysisException, match="does not exist"):
+        cli.build_job(spark, cli.build_parser().parse_args(options))
+
+
 def as_options(settings):
     return [f"--{name.replace('_', '-')}={value}" for name, value in settings.items()]
 

@@ -23,9 +23,21 @@ from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import ParquetSource, table_source
 from millrace.sources.positions import AtGroup, Latest
 from millrace.sources.schemas import RECORDS, TABLES
+from millrace.sources.topics import FolderTopic
 from millrace.streaming.batches import supervise
 from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, Quarantine, RefusedUpdates
-from tests.building import GrowingTopic, add_file, at, change, data_folder, log_of, random_change_log, rows_of
+from tests.building import (
+    START_MS,
+    GrowingTopic,
+    add_file,
+    at,
+    change,
+    data_folder,
+    log_of,
+    random_change_log,
+    record,
+    rows_of,
+)
 from tests.replica import Replica, changes_of
 
 
@@ -165,6 +177,19 @@ def test_a_failure_is_matched_once_whichever_stream_delivers_first(spark, tmp_pa
     ]
 
 
+def test_the_match_forgets_rows_that_the_watermark_has_passed(spark, tmp_path, places):
+    failures = ParquetSource(str(tmp_path / "failures"), TABLES["index_failures"])
+    job = FailureMatchJob(source=FolderTopic.at(str(tmp_path / "log")), failures=failures, **places("output"))
+    before_1970, day = -START_MS / 1000 - 5, 86_400
+    for number, seconds in enumerate([before_1970, 0, 3 * day]):
+        add_file(tmp_path / "log", [record(number, change("I", "1"), seconds=seconds)])
+        add_file(tmp_path / "failures", [(number, at(seconds + 1), "1", 0, number, 1, -1, None)], failures.schema)
+        query = job.start(spark, until_caught_up=True)
+        query.awaitTermination()
+    assert rows_of(job.matches(spark), "failure_id", "delay_ms") == [(0, 1000), (1, 1000), (2, 1000)]
+    assert sorted(state.numRowsRemoved for state in query.lastProgress.stateOperators) == [1, 2]
+
+
 def test_a_job_commits_finished_batches_and_a_successor_starts_there(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     job = ReplicationJob(source=topic.source, group="g", **places("quarantine", "store", "commits"))

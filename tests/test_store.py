@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from millrace.jobs.loading import DelimitedLoadJob
 from millrace.operators.common.frames import initial_seq
 from millrace.operators.common.json_rows import json_document
 from millrace.operators.common.rejects import REASON, accepted
@@ -17,7 +18,8 @@ from millrace.plans.archive.rows import row_json_documents
 from millrace.plans.store.loads import store_typed_load
 from millrace.plans.times.columns import time_day_bounds
 from millrace.sources.schemas import NUMBERED_TEXT
-from tests.building import add_file, at, frame, rows_of
+from millrace.streaming.targets import Quarantine
+from tests.building import GrowingTopic, add_file, at, frame, rows_of
 
 CHECK_SCHEMA = (
     "archive_id bigint, seq_no string, attempts int, bytes_read bigint, "
@@ -125,3 +127,12 @@ def test_a_students_last_whole_record_wins(spark):
         ("name", b""),
         ("sex", b"f"),
     ]
+
+
+def test_lines_can_also_be_loaded_from_a_topic(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    topic.send("k,old,1", "k,new,2", None)
+    job = DelimitedLoadJob(source=topic.source, **places("store", "quarantine"))
+    job.catch_up(spark)
+    assert rows_of(job.cells.read(spark), "qualifier", "cell_value") == [("age", "2"), ("name", "new")]
+    assert rows_of(Quarantine(job.quarantine, NUMBERED_TEXT).read(spark)) == [(2, None, "tombstone")]
