@@ -10,9 +10,10 @@ from typing import ClassVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.operators.common.rejects import accepted
+from millrace.operators.common.rejects import REASON, accepted
 from millrace.sources.positions import Earliest, StartPosition
 from millrace.sources.schemas import LOG
 from millrace.sources.topics import Source
@@ -102,6 +103,7 @@ class ValidatingJob(FanOutJob):
     """A job that judges every record and sets the rejected ones aside at ``quarantine``.
 
     If the job is ``strict``, a rejected record stops it before its batch reaches any other target.
+    Each batch's numbers of ``records`` and ``rejected`` appear in the query's progress as ``verdicts``.
     """
 
     quarantine: str
@@ -111,6 +113,10 @@ class ValidatingJob(FanOutJob):
     def apply_accepted(self, rows: DataFrame, batch: Batch) -> None:
         """Write the accepted records of a batch."""
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        counts = F.count("*").alias("records"), F.count(REASON).alias("rejected")
+        return super().writer(stream.observe("verdicts", *counts))
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # This write comes first and alone, which also fills the cache for all the others.
         quarantine = Quarantine(self.quarantine, self.record_schema, self.strict)

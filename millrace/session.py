@@ -17,6 +17,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine, throughput counts for more than pauses, and the default checkpoint writer starts a process per rename.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     name: str = "millrace", local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -26,5 +35,5 @@ def build_session(
     if local_cores:
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
-        chosen["spark.ui.showConsoleProgress"] = "false"
+        chosen.update(LOCAL_SETTINGS)
     return SparkSession.builder.appName(name).config(map={**chosen, **(settings or {})}).getOrCreate()

@@ -84,6 +84,16 @@ def test_a_strict_job_stops_before_any_target_and_is_restarted_only_so_often(spa
     assert rows_of(Quarantine(job.quarantine).read(spark), "reject_reason") == [("missing_key",)]
 
 
+def test_a_batch_is_read_once_for_all_targets_and_its_verdicts_are_reported(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    topic.send(change("I", "1"), change("U", "2"), None)
+    job = ReplicationJob(source=topic.source, **places("quarantine", "store", "index", "changelog"))
+    query = job.start(spark, until_caught_up=True)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 3
+    assert query.lastProgress.observedMetrics["verdicts"].asDict() == {"records": 3, "rejected": 1}
+
+
 def test_a_live_lookup_sees_a_state_that_the_row_had_at_or_after_the_change(spark, tmp_path):
     log = random_change_log(seed=8, size=120)
     tables = data_folder(tmp_path, change_log=log, store_cells=[("hot", "cf1", "kept", at(0), "old")])
