@@ -73,6 +73,7 @@ _READERS: dict[str, Callable[[str], object]] = {
 _MEANINGS = {
     "progress": "the folder for saved progress",
     "interval": "the time between micro-batches",
+    "shuffle_partitions": "how many tasks share a shuffle, and the job's state if it has any",
     "quarantine": "the folder for rejected records",
     "strict": "stop at the first rejected record",
     "group": "the consumer group as which to write to --commits",

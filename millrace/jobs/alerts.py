@@ -18,7 +18,7 @@ from millrace.operators.index.failures import match_failure_stream
 from millrace.operators.metrics.events import metric_events
 from millrace.operators.metrics.models import SCORE_THRESHOLD, observations, score_spikes
 from millrace.sources.parquet import ParquetSource
-from millrace.streaming.batches import STATE_SETTINGS, Batch
+from millrace.streaming.batches import QUERY_DEFAULTS, Batch
 from millrace.streaming.tables import BatchTable
 
 
@@ -63,8 +63,8 @@ class FailureMatchJob(Job):
     lateness: str = "1 day"
 
     # An inner join has nothing to emit when only the watermark moves, so old state can wait for the next batch.
-    spark_settings: ClassVar[Mapping[str, str]] = {
-        **STATE_SETTINGS,
+    query_defaults: ClassVar[Mapping[str, str]] = {
+        **QUERY_DEFAULTS,
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
 

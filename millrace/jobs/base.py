@@ -17,7 +17,7 @@ from millrace.operators.common.rejects import REASON, accepted
 from millrace.sources.positions import Earliest, StartPosition
 from millrace.sources.schemas import LOG
 from millrace.sources.topics import Source
-from millrace.streaming.batches import STATE_SETTINGS, Batch, cached, for_each_batch, run_together, start_query
+from millrace.streaming.batches import QUERY_DEFAULTS, Batch, cached, for_each_batch, run_together, start_query
 from millrace.streaming.targets import GroupCommits, Quarantine
 
 
@@ -26,24 +26,28 @@ class Job(ABC):
     """Reads ``source`` from ``start_at`` in a micro-batch every ``interval``.
 
     Progress is saved in a folder per topic under ``progress``. A job that finds saved progress
-    continues from there and ignores ``start_at``.
+    continues from there and ignores ``start_at``. ``shuffle_partitions`` replaces the session's
+    number; a job with state keeps the one that it first started with.
     """
 
     source: Source
     progress: str
     start_at: StartPosition = Earliest()
     interval: str = "10 seconds"
+    shuffle_partitions: int | None = None
 
     # What the job expects in a folder of files, and the settings that its query runs with.
     record_schema: ClassVar[str] = LOG
-    spark_settings: ClassVar[Mapping[str, str]] = STATE_SETTINGS
+    query_defaults: ClassVar[Mapping[str, str]] = QUERY_DEFAULTS
 
     def start(self, spark: SparkSession, until_caught_up: bool = False) -> StreamingQuery:
         """Start in the background; with ``until_caught_up``, stop after the input that is there now."""
         folder = f"{self.progress}/{folder_name(self.source.name or 'all-topics')}"
         stream = self.prepare(self.source.subscribe(spark, self.first_position(), folder))
         interval = None if until_caught_up else self.interval
-        return start_query(spark, self.writer(stream), f"{folder}/checkpoint", interval, self.spark_settings)
+        return start_query(
+            spark, self.writer(stream), f"{folder}/checkpoint", interval, self.query_defaults, self.shuffle_partitions
+        )
 
     def catch_up(self, spark: SparkSession) -> None:
         """Process the input that is there now and return."""

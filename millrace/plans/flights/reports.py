@@ -15,7 +15,11 @@ from millrace.streaming.targets import RecordLog
 def flight_daily_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each flight's greatest altitude text per day from the stream, and read the last records back."""
     backlog = backlog_of(spark, data_dir, "flight_reports")
-    job = DailyAltitudeJob(source=backlog.source, **locations(spark, "daily-altitude", "output"))
+    job = DailyAltitudeJob(
+        source=backlog.source,
+        shuffle_partitions=backlog.state_partitions,
+        **locations(spark, "daily-altitude", "output"),
+    )
     backlog.play(job)
     return last_published_altitudes(RecordLog(job.output).read(spark))
 

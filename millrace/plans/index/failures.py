@@ -43,6 +43,11 @@ def index_failure_stream_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the stream of failures to the stream of changes that caused them within ten minutes."""
     changes = Backlog.at_once(spark, table_source(data_dir, "change_log"))
     failed = Backlog.at_once(spark, table_source(data_dir, "index_failures"))
-    job = FailureMatchJob(source=changes.topic, failures=failed.source, **locations(spark, "failure-match", "output"))
+    job = FailureMatchJob(
+        source=changes.topic,
+        failures=failed.source,
+        shuffle_partitions=changes.state_partitions,
+        **locations(spark, "failure-match", "output"),
+    )
     changes.play(job)
     return job.matches(spark)

@@ -39,7 +39,11 @@ def monotonic_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's ten-second windows that a five-second watermark has closed."""
     backlog = Backlog.at_once(spark, table_source(data_dir, "metric_log"))
-    job = ClosedWindowJob(source=backlog.topic, **locations(spark, "closed-windows", "output"))
+    job = ClosedWindowJob(
+        source=backlog.topic,
+        shuffle_partitions=backlog.state_partitions,
+        **locations(spark, "closed-windows", "output"),
+    )
     backlog.play(job)
     return job.windows(spark)
 

@@ -21,6 +21,8 @@ from millrace.sources.topics import FolderTopic
 # A micro-batch is cached while its targets are written, so it gets at most this much stored input per core.
 BATCH_BYTES_PER_CORE = 512 << 20
 
+_SMALL_BACKLOG_BYTES = 128 << 20
+
 
 class CatchingUp(Protocol):
     """A job that can work off whatever its source holds and then stop."""
@@ -94,6 +96,12 @@ class Backlog:
         """The source as a topic, for a backlog of log records."""
         return FolderTopic(self.source)
 
+    @property
+    def state_partitions(self) -> int | None:
+        """How many state stores a small backlog is worth, as each is costly to open; None for a large one."""
+        size = self.source.size(self._spark)
+        return useful_tasks(self._spark, size) if size < _SMALL_BACKLOG_BYTES else None
+
     def deliver(self) -> bool:
         """Let the next range of offsets arrive in the source, if one is still waiting."""
         if not self._deliveries:

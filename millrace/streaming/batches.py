@@ -16,8 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _LOG = logging.getLogger(__name__)
 
-# Keyed state goes to disk and is saved incrementally. Counting its rows would cost a read for every write.
-STATE_SETTINGS = {
+# What a query runs with, unless the session has an opinion of its own.
+QUERY_DEFAULTS = {
+    # A small cached batch needs few tasks and should leave few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keyed state goes to disk and is saved incrementally. Counting its rows would cost a read for every write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,22 +41,32 @@ def start_query(
     writer: DataStreamWriter,
     checkpoint: str,
     interval: str | None,
-    settings: Mapping[str, str] = STATE_SETTINGS,
+    defaults: Mapping[str, str] = QUERY_DEFAULTS,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query that runs a batch every ``interval``; with None it takes what is there and stops.
-
-    The query gets those of the ``settings`` on which the session has no opinion of its own.
-    """
+    """Start a query that runs a batch every ``interval``; with None it takes what is there and stops."""
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     # A query copies the session's settings as it starts, so the session can be put back at once.
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+    with _session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:

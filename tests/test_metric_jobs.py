@@ -195,6 +195,17 @@ def test_a_closed_window_is_emitted_once_and_never_reopened(spark, tmp_path, pla
     assert rows_of(job.windows(spark), "window_start", "events") == [(at(0), 2), (at(10), 2)]
 
 
+def test_a_job_runs_with_its_own_settings_and_leaves_the_sessions_alone(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    topic.send(*timed_at(1))
+    settings = spark.conf.getAll
+    query = ClosedWindowJob(source=topic.source, shuffle_partitions=2, **places("output")).start(spark, True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == settings
+
+
 def test_late_metrics_go_to_the_side_output(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     job = LateSplitJob(source=topic.source, **places("clocks", "output", "late_output"))
