@@ -1,62 +1,10 @@
-"""Reading and writing JSON without changing any value's text."""
+"""Writing compact JSON."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import keep_if
-from millrace.functions.maps import TEXT_MAP, has_unique_names
-
-_STRING = r""""[^"\\]*(?:\\.[^"\\]*)*+"|'[^'\\]*(?:\\.[^'\\]*)*+'"""
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-
-# Each match resumes where the last ended and steps over whole strings, so digits in a string stay as they are.
-_NEXT_NUMBER_MEMBER = rf"""\G((?>[^"':]*(?:{_STRING}|:))+?(?<=:)\s*)({_NUMBER})"""
-
-# Twice as fast, but blind to strings. A quote that it puts into one always leaves the text unreadable.
-_APPARENT_NUMBER_MEMBER = rf":\s*+({_NUMBER})(?=\s*+[,}}])"
-
-
-def quote_numbers(text: Column) -> Column:
-    """Put quotes around the numeric members of JSON text.
-
-    Spark reads an unquoted ``1.50`` through a double even when asked for a string, which
-    would alter amounts and long keys.
-    """
-    return F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
-
-
-def parse_object(payload: Column, shape: str) -> Column:
-    """Parse text or UTF-8 bytes that hold exactly one JSON object; null if they hold anything else.
-
-    ``shape`` is a struct or map type whose leaves are strings. Scalars keep their spelling and bad
-    bytes become U+FFFD. Nearly all payloads pass a quick, strict reading. The others get a careful
-    one, which also tolerates single quotes and unquoted names, since some senders write them.
-    """
-    text = payload.cast("string")
-    quick = _parse_quoted(F.regexp_replace(text, _APPARENT_NUMBER_MEMBER, ':"$1"'), shape, relaxed=False)
-    return F.coalesce(quick, _parse_quoted(quote_numbers(text), shape, relaxed=True))
-
-
-def _parse_quoted(text: Column, shape: str, relaxed: bool) -> Column:
-    options = {
-        "allowSingleQuotes": relaxed,
-        "allowUnquotedFieldNames": relaxed,
-        "allowNonNumericNumbers": False,
-        "columnNameOfCorruptRecord": "unreadable",
-    }
-    # The frame exposes text after the object, which the parser would otherwise never look at.
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"found array<{shape}>, closed boolean, unreadable string", options)
-    whole = keep_if(frame, lambda f: f["unreadable"].isNull() & f["closed"] & (F.size(f["found"]) == 1))
-    return whole["found"][0]
-
-
-def parse_flat_object(payload: Column) -> Column:
-    """The members of a JSON object as a map of texts; null if it is unreadable or repeats a name."""
-    return keep_if(parse_object(payload, TEXT_MAP), has_unique_names)
-
 
 def sorted_json(members: Column) -> Column:
     """A map as compact JSON with its names in byte order. Null values are written as null."""

@@ -12,12 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import keep_if
-from millrace.functions.json_text import parse_object
 from millrace.functions.maps import TEXT_MAP, entry, has_unique_names, map_of, overlay
 from millrace.functions.numbers import WIDE_INTEGER, parse_number
 from millrace.functions.text import has_text, mark_blank
 from millrace.operators.common.frames import log_seq, with_computed
+from millrace.operators.common.json_objects import with_json_object
 from millrace.operators.common.rejects import REASON, accepted
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -41,12 +40,8 @@ def decode_changes(log: DataFrame) -> DataFrame:
 
     The first reason that applies is given: ``tombstone``, ``malformed``, ``unknown_op``, ``no_image``.
     """
-    readable = keep_if(
-        parse_object(F.col("payload"), ENVELOPE),
-        lambda parsed: has_unique_names(parsed["before"]) & has_unique_names(parsed["after"]),
-    )
     envelope = F.col("_envelope")
-    decoded = with_computed(log, "_envelope", readable).select(
+    decoded = with_json_object(log, "_envelope", "payload", ENVELOPE, _has_sound_images).select(
         *log.columns,
         envelope["table"].alias("source_table"),
         *[f"_envelope.{member}" for member in ("op_type", "op_ts", "current_ts", "pos", "before", "after")],
@@ -55,6 +50,10 @@ def decode_changes(log: DataFrame) -> DataFrame:
     return with_image(decoded, row_image())
 
 
+def _has_sound_images(envelope: Column) -> Column:
+    return has_unique_names(envelope["before"]) & has_unique_names(envelope["after"])
+
+
 def row_image() -> Column:
     """The image that describes a change's row: ``before`` for a delete, otherwise ``after``."""
     return F.when(is_op(DELETE), F.col("before")).otherwise(F.col("after"))

@@ -8,8 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import keep_if, let
-from millrace.functions.json_text import parse_object, record_json
+from millrace.functions.json_text import record_json
 from millrace.functions.maps import TEXT_MAP, has_unique_names
 from millrace.operators.cdc.changes import (
     DELETE,
@@ -22,6 +21,7 @@ from millrace.operators.cdc.changes import (
     with_row_key,
 )
 from millrace.operators.common.frames import with_computed
+from millrace.operators.common.json_objects import with_json_object
 from millrace.operators.common.rejects import REASON
 
 
@@ -39,8 +39,9 @@ def repair_changes(quarantined: DataFrame, key_column: str = KEY_COLUMN) -> Data
             "op_type": F.translate(F.trim("op_type"), string.ascii_lowercase, string.ascii_uppercase),
         }
     )
-    misplaced = keep_if(parse_object(F.col("payload"), f"struct<data:{TEXT_MAP}>")["data"], has_unique_names)
-    repaired = let(F.coalesce(row_image(), misplaced), lambda image: _with_key_renamed(image, key_column))
+    envelopes = with_json_object(envelopes, "other", "payload", f"struct<data:{TEXT_MAP}>")
+    misplaced = F.when(has_unique_names(F.col("other.data")), F.col("other.data"))
+    repaired = _with_key_renamed(F.coalesce(row_image(), misplaced), key_column)
     image = F.col("image")
     judged = with_row_key(with_image(with_computed(envelopes, "image", repaired), image), image[key_column])
 

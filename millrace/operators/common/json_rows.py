@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, IntegralType, StringType, StructType
 
 from millrace.functions.cell_bytes import plain_types
-from millrace.functions.json_text import parse_object, record_json
+from millrace.functions.json_text import record_json
 from millrace.functions.numbers import parse_integer
 from millrace.operators.common.frames import column, quoted, with_computed
+from millrace.operators.common.json_objects import with_json_object
 from millrace.operators.common.rejects import REASON
 
 
@@ -30,7 +31,7 @@ def decode_rows(records: DataFrame, schema: str, payload: str = "payload") -> Da
     shape = "struct<" + ",".join(f"{quoted(field.name)}:string" for field in fields) + ">"
     texts, values = F.col("_texts"), F.col("_values")
     typed = F.struct(*[_typed(texts[field.name], field.dataType).alias(field.name) for field in fields])
-    parsed = with_computed(with_computed(records, "_texts", parse_object(F.col(payload), shape)), "_values", typed)
+    parsed = with_computed(with_json_object(records, "_texts", payload, shape), "_values", typed)
 
     readable = texts.isNotNull()
     for field in fields:

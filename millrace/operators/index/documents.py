@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import parse_flat_object
-from millrace.functions.maps import TEXT_MAP, map_of, or_empty, overlay
+from millrace.functions.maps import TEXT_MAP, has_unique_names, map_of, or_empty, overlay
 from millrace.functions.text import mark_blank
 from millrace.operators.cdc.changes import DELETE_FLAG, FLAG_SET, INSERT, UPDATE, is_op
-from millrace.operators.common.frames import COORDINATES, SEQ_TYPE, initial_seq, log_seq, with_computed
+from millrace.operators.common.frames import COORDINATES, SEQ_TYPE, initial_seq, log_seq
+from millrace.operators.common.json_objects import with_json_object
 from millrace.operators.common.skew import lookup
 
 # The index that jobs write to, and the source columns that it holds, unless they are told otherwise.
@@ -68,7 +68,8 @@ def index_actions(changes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) ->
 
 def parse_documents(exported: DataFrame) -> DataFrame:
     """An export's ``doc_json`` as the map ``doc``. Unreadable JSON gives a document without fields."""
-    return with_computed(exported, "doc", or_empty(parse_flat_object(F.col("doc_json")))).select("doc_id", "doc")
+    parsed = with_json_object(exported, "doc", "doc_json", TEXT_MAP, has_unique_names)
+    return parsed.select("doc_id", or_empty(F.col("doc")).alias("doc"))
 
 
 def action_states(actions: DataFrame, *keep: str) -> DataFrame:

@@ -38,6 +38,7 @@ def repair_actions(
     """One action for each document with ``issues``, after which the index agrees with the store.
 
     An orphan is deleted. Any other document is replaced by its row's fields, exactly as stored.
+    ``with_bulk_lines`` turns the actions into the lines of a bulk request.
     """
     stored = F.col("stored")
     wanted = F.map_filter(stored, lambda name, value: (name != DELETE_FLAG) | value.isNotNull())

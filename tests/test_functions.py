@@ -1,6 +1,6 @@
-import json
+"""Column functions for texts, numbers, cell bytes and times."""
+
 import math
-import random
 import struct
 from datetime import UTC, date, datetime
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions import times
 from millrace.functions.cell_bytes import from_cell_bytes, to_cell_bytes
-from millrace.functions.json_text import parse_flat_object, sorted_json
 from millrace.functions.numbers import floor_div, parse_integer
 from millrace.functions.text import is_blank, mark_blank
 from millrace.operators.common.frames import with_range_number
@@ -56,92 +55,6 @@ def test_range_numbers_count_the_cuts_below(spark, cuts):
     assert rows_of(with_range_number(numbers, "range", F.col("n"), cuts)) == expected
 
 
-def test_json_of_awkward_texts_and_numbers_reads_as_the_standard_library_does(spark):
-    chance = random.Random(4)
-    pieces = [":", ",", "}", "{", '"', "\\", "'", " ", "1.50", "-0", "7", "é", "\n", "a"]
-    numbers = ["1.50", "-0", "0.10e+3", "7", "1" * 30, "true", "null", "01", "1."]
-
-    def text():
-        return json.dumps("".join(chance.choices(pieces, k=chance.randint(0, 6))), ensure_ascii=chance.random() < 0.5)
-
-    def payload():
-        colon = chance.choice([":", " :\t"])
-        members = {text(): chance.choice([text(), text(), chance.choice(numbers)]) for _ in range(3)}
-        whole = "{" + ",".join(f'"{n}{name[1:]}{colon}{value}' for n, (name, value) in enumerate(members.items())) + "}"
-        return whole if chance.random() < 0.9 else whole[: chance.randrange(len(whole))]
-
-    def expected(own):
-        try:
-            members = json.loads(own, parse_float=str, parse_int=str)
-        except ValueError:
-            return None
-        return {name: "true" if value is True else value for name, value in members.items()}
-
-    assert_gives(spark, parse_flat_object, {own: expected(own) for own in (payload() for _ in range(5000))})
-
-
-def test_json_scalars_keep_their_spelling(spark):
-    assert_gives(
-        spark,
-        parse_flat_object,
-        {
-            '{"a":1.50,"b" : -0 ,"c":1E+3,"d":true,"e":null}': {
-                "a": "1.50",
-                "b": "-0",
-                "c": "1E+3",
-                "d": "true",
-                "e": None,
-            },
-            '{"long":12345678901234567890.123}': {"long": "12345678901234567890.123"},
-            r'{"a":":1.50,","b\\":2.0,"c":"\":3.0}","it\u0027s":4.0}': {
-                "a": ":1.50,",
-                "b\\": "2.0",
-                "c": '":3.0}',
-                "it's": "4.0",
-            },
-            """{"o'clock":1.10,"at":"01:07.70"}\n""": {"o'clock": "1.10", "at": "01:07.70"},
-            """{a:1.50,'b':'":2.0'}""": {"a": "1.50", "b": '":2.0'},
-        },
-    )
-
-
-def test_anything_but_one_json_object_is_unreadable(spark):
-    # Broken JSON, made up for the test.
-    broken = [
-        None,
-        "",
-        "null",
-        "42",
-        "[{}]",
-        "{} x",
-        "{}{}",
-        "{},{}",
-        '{"a":01}',
-        '{"a":1.}',
-        '{"a":NaN}',
-        '{"a":1',
-        '{"a":1,"a":2}',
-    ]
-    assert_gives(spark, parse_flat_object, dict.fromkeys(broken))
-
-
-def test_invalid_utf8_is_replaced(spark):
-    assert_gives(spark, parse_flat_object, {b'{"a":"x\xffy"}': {"a": "x\ufffdy"}}, "binary")
-
-
-def test_a_very_long_payload_is_read_whole(spark):
-    note = '\\"x: 1.0,' * 200_000
-    [members] = evaluate(spark, parse_flat_object, [f'{{"note":"{note}","n":1.50}}'])
-    assert members == {"note": note.replace("\\", ""), "n": "1.50"}
-
-
-def test_json_names_are_sorted_by_bytes(spark):
-    text = '{"😀":null,"b":"\\t/é","\uff21":"","B":"1"}'
-    assert_gives(
-        spark, lambda t: sorted_json(parse_flat_object(t)), {text: '{"B":"1","b":"\\t/é","\uff21":"","😀":null}'}
-    )
-
-
 @pytest.mark.parametrize(
     "plain_type, layout, values",
     [

@@ -15,8 +15,8 @@ from millrace.plans.store.scans import store_range_scan
 from millrace.plans.times.columns import time_format
 from millrace.sources.parquet import read_table
 
-# One step of the plan holds the quick reading and the careful one that payloads get if that fails.
-ONE_DECODING = [2]
+# One step of the plan holds the quick reading, and one the careful reading that payloads get if that fails.
+ONE_DECODING = [1, 1]
 
 
 def json_readings(plan):
