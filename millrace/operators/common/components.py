@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.common.skew import lookup
-from millrace.scratch import materialize
+from millrace.scratch import TemporaryFolder, materialize
+from millrace.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A node's edges are spread over this many join keys, so that a hub doesn't land in one task.
 _SALTS = 256
@@ -20,40 +23,35 @@ _SALTS = 256
 _BATCHES_AT_ONCE = 50
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the non-null text edges ``(a, b)`` with one node of its ``component``.
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """Label each ``node`` of the non-null edges ``(a, b)`` with one node of its ``component``. The result is stored.
 
     Each step merges every node into whichever of its neighbours ranks first in a fresh random
     order. That removes a constant share of the nodes whatever the graph's shape, so even a chain
-    needs only a logarithmic number of steps, and finished components drop out at once. Every step
-    is stored, which keeps plans short and survives lost executors.
+    needs only a logarithmic number of steps, and finished components drop out at once. The steps
+    end when at most ``edges_per_task`` edges are left, which one task then settles. Every step is
+    stored, which keeps plans short and survives lost executors.
     """
-    merges = []
-    for step in itertools.count():
-        edges = materialize(_shortcut(edges, step), "edges")
-        if merges and edges.isEmpty():
-            break
-        ends = edges.select(F.inline(F.array(_end("a", "b"), _end("b", "a"))))
-        nearest = F.least(
-            *[F.struct(_rank(name, step).alias("rank"), F.col(name).alias("node")) for name in ("node", "other")]
-        )
-        merged = materialize(
-            ends.groupBy("node", "salt")
-            .agg(F.min(nearest).alias("nearest"))
-            .select("node", "salt", F.min("nearest").over(Window.partitionBy("node"))["node"].alias("into")),
-            "merges",
-        )
-        merges.append(merged)
-        edges = _edges_left(edges, merged)
-
-    labels = merges.pop().select("node", F.col("into").alias("component")).distinct()
-    for merged in reversed(merges):
-        labels = (
-            lookup(merged, labels.withColumnRenamed("node", "into"), ["into"], ["node"])
-            .select("node", F.coalesce("component", "into").alias("component"))
-            .distinct()
-        )
-    return labels
+    spark, merges = edges.sparkSession, []
+    with TemporaryFolder(spark, "merges") as work:
+        for step in itertools.count():
+            with TemporaryFolder(spark, "stars") as step_folder:
+                stars = step_folder.save(_shortcut(edges, step, _BATCHES_AT_ONCE))
+                if stars.count() <= edges_per_task:
+                    labels = _shortcut(stars.coalesce(1), step, None).toDF("node", "component")
+                    return materialize(_unmerged(labels, merges), "components")
+                merges.append(work.save(_merged(stars, step)))
+                edges = work.save(_edges_left(stars, merges[-1]))
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest index of each index's component, the same after each ``a`` is linked to its ``b``."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _rank(node: str, step: int) -> Column:
@@ -68,6 +66,19 @@ def _end(node: str, other: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(other).alias("other"), _salt(other).alias("salt"))
 
 
+def _merged(edges: DataFrame, step: int) -> DataFrame:
+    """What each node is merged ``into``, once for each salt that its edges have."""
+    nearest = F.least(
+        *[F.struct(_rank(name, step).alias("rank"), F.col(name).alias("node")) for name in ("node", "other")]
+    )
+    return (
+        edges.select(F.inline(F.array(_end("a", "b"), _end("b", "a"))))
+        .groupBy("node", "salt")
+        .agg(F.min(nearest).alias("nearest"))
+        .select("node", "salt", F.min("nearest").over(Window.partitionBy("node"))["node"].alias("into"))
+    )
+
+
 def _edges_left(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges between what the nodes were merged into, without loops and repeats."""
     edges = edges.select("a", "b", _salt("b").alias("a_salt"), _salt("a").alias("b_salt"))
@@ -80,25 +91,30 @@ def _edges_left(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _shortcut(edges: DataFrame, step: int) -> DataFrame:
+def _unmerged(labels: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Hand the labels of the last graph's nodes back down to all nodes that were merged into them."""
+    for merged in reversed(merges):
+        labels = (
+            lookup(merged, labels.withColumnRenamed("node", "into"), ["into"], ["node"])
+            .select("node", F.coalesce("component", "into").alias("component"))
+            .distinct()
+        )
+    return labels
+
+
+def _shortcut(edges: DataFrame, step: int, batches_at_once: int | None) -> DataFrame:
     """Before the shuffle, replace the paths that a task can see by edges to their first-ranking node."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+        while chunk := list(itertools.islice(batches, batches_at_once)):
             coded = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk]).dictionary_encode()
             codes = coded.indices.to_numpy()
             ranks = np.empty(len(coded.dictionary), np.int64)
             ranks[codes] = np.concatenate([batch[end].to_numpy() for end in ("a_rank", "b_rank") for batch in chunk])
             by_rank = np.argsort(ranks)
-            a, b = np.argsort(by_rank)[codes].reshape(2, -1)
-
-            root = np.arange(len(ranks))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = join_roots(np.arange(len(ranks)), *np.argsort(by_rank)[codes].reshape(2, -1))
             nodes = coded.dictionary.take(by_rank)
             yield pa.record_batch([nodes, nodes.take(root)], names=["a", "b"])
 
     ranked = edges.select("a", "b", _rank("a", step).alias("a_rank"), _rank("b", step).alias("b_rank"))
-    return ranked.mapInArrow(to_stars, "a string, b string")
+    return ranked.mapInArrow(to_stars, edges.select("a", "b").schema)

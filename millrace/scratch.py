@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.files import Files, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +33,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 class TemporaryFolder:
-    """A folder that this run makes for itself under a fresh name. It is removed when the application ends."""
+    """A folder that this run makes for itself under a fresh name.
+
+    It is removed at the end of its ``with`` block, if it has one, and else when the application ends.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         self.path = scratch_folder(spark, label)
@@ -41,18 +47,39 @@ class TemporaryFolder:
         self._system, self._made = files.system, files.java_path(self.path)
         self._system.deleteOnExit(self._made)
 
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
+    def save(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute rows once, into a new table in this folder. ``options`` go to the Parquet writer."""
+        return save_table(rows, f"{self.path}/{uuid.uuid4().hex[:16]}", options=options)
+
     def discard(self) -> None:
         """Remove the folder now, because nothing will read it again."""
         self._system.delete(self._made, True)
 
 
-def save_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, *folders_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows as a new Parquet table, never over an existing one, and read them back."""
-    rows.write.mode("errorifexists").partitionBy(*folders_by).parquet(path)
+    rows.write.mode("errorifexists").options(**(options or {})).partitionBy(*folders_by).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
     return saved.select(*rows.columns) if folders_by else saved
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, for several readers, in a form that survives the loss of executors."""
-    return save_table(rows, f"{TemporaryFolder(rows.sparkSession, label).path}/rows")
+    return TemporaryFolder(rows.sparkSession, label).save(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each action's shuffle files when it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
