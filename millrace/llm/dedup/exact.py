@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, **carrie
     row is repeated. A null id loses to any other. Null and empty texts form one group.
     """
     rows = docs.select(doc_id(), doc_text(), *[value.alias(name) for name, value in carried.items()])
-    rows = _possible_copies(docs, prefix_chars).mark(rows, doc_id(), "_survives")
+    rows = possible_copies(docs, prefix_chars).mark(rows, doc_id(), "_survives")
     digest = F.when(F.col("_survives"), F.unhex(text_digest(F.col("text")))).alias("_digest")
     row_number = F.monotonically_increasing_id().alias("_row")
     hashed = materialize(rows.select("doc_id", row_number, digest, *carried), "digests")
@@ -68,12 +68,12 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, **carrie
 def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps. Only rows that may have a copy are shuffled, one per group and task."""
     rows = docs.select(doc_id(), doc_text(), F.struct("*").alias("row"))
-    survivors, alone = _possible_copies(docs, prefix_chars).split(rows, doc_id())
+    survivors, alone = possible_copies(docs, prefix_chars).split(rows, doc_id())
     keepers = survivors.groupBy(text_digest(F.col("text"))).agg(F.min_by("row", id_order(doc_id())).alias("row"))
     return alone.select("row").union(keepers.select("row")).select("row.*")
 
 
-def _possible_copies(docs: DataFrame, prefix_chars: int) -> KeyFilter:
+def possible_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> KeyFilter:
     """The ids of the documents that share their length and their prefix with another."""
     spark, text = docs.sparkSession, normalised(doc_text())
     length, prefix = F.octet_length(text).alias("length"), F.xxhash64(F.substring(text, 1, prefix_chars))
