@@ -16,12 +16,8 @@ from millrace.scratch import materialize
 # How many actions one bulk request holds at most.
 REQUEST_SIZE = 40
 
-# An export with more requests than this puts several whole requests into each file.
-MAX_SINGLE_REQUEST_FILES = 2000
-
 # One task writes a folder. Spark numbers its files with three digits, so more than 1000 wouldn't sort by name.
-_REQUESTS_PER_FOLDER = 2500
-_FILES_PER_FOLDER = 50
+_FILES_PER_FOLDER = 250
 
 
 def with_bulk_lines(actions: DataFrame, index_name: str = DEFAULT_INDEX) -> DataFrame:
@@ -54,17 +50,15 @@ def bulk_requests(actions: DataFrame, index_name: str = DEFAULT_INDEX, request_s
 
 
 def write_bulk_files(
-    requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int | None = None
+    requests: DataFrame, path: str, request_size: int = REQUEST_SIZE, requests_per_file: int = 1
 ) -> None:
     """Write stored requests under ``log_partition=P/folder_no=N``, where file names sort in offset order.
 
-    Each file is one request, ready to post, unless that would swamp the file system with tiny files.
-    Then a file holds consecutive whole requests, and a sender posts ``2 * request_size`` lines at a
-    time. ``requests_per_file`` fixes the number whatever the export's size.
+    Each file is one request, ready to post. A caller who wants fewer files can put several
+    consecutive ``requests_per_file`` into each; a sender then posts ``2 * request_size`` lines at a time.
     """
     request_count = max(1, math.ceil(requests.count() / request_size))
-    per_file = requests_per_file or min(math.ceil(request_count / MAX_SINGLE_REQUEST_FILES), _REQUESTS_PER_FOLDER)
-    per_folder = per_file * max(1, min(_FILES_PER_FOLDER, _REQUESTS_PER_FOLDER // per_file))
+    per_folder = requests_per_file * _FILES_PER_FOLDER
     folders = ("log_partition", "folder_no")
     # The cost lies in the files rather than the bytes, so adaptive execution mustn't merge these tasks.
     tasks = min(math.ceil(request_count / per_folder), 4 * requests.sparkSession.sparkContext.defaultParallelism)
@@ -74,6 +68,6 @@ def write_bulk_files(
         .sortWithinPartitions(*folders, "log_offset")
         .select(*folders, F.concat_ws("\n", "action_line", "body_line").alias("lines"))
         .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", request_size * per_file)
+        .option("maxRecordsPerFile", request_size * requests_per_file)
         .text(path)
     )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.json_text import record_json
+from millrace.operators.common.frames import LOG_ORDER
 from millrace.streaming.batches import Batch, drain
 from millrace.streaming.tables import BatchTable
 
@@ -22,21 +26,18 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class Console:
-    """Shows the first ``preview`` rows of each batch. With None, the executors print every row to their logs."""
-
-    preview: int | None = 20
+    """Prints every row as a line of JSON. The executors print to their own logs, so nothing is collected."""
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         def print_all(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks:
-                print(*chunk.to_pylist(), sep="\n", flush=True)
+                lines = pa.ListArray.from_arrays([0, len(chunk)], chunk["line"])
+                sys.stdout.write(pc.binary_join(lines, "\n")[0].as_py() + "\n")
+                sys.stdout.flush()
                 yield pa.record_batch({"printed": [len(chunk)]})
 
-        print(f"batch {batch.number}")
-        if self.preview is None:
-            drain(rows.mapInArrow(print_all, "printed bigint"))
-        else:
-            rows.show(self.preview, truncate=False)
+        lines = rows.select(F.make_valid_utf8(record_json("*", keep_nulls=True)).alias("line"))
+        drain(lines.mapInArrow(print_all, "printed bigint"))
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class KafkaSink:
     """Publishes records to a Kafka topic, at least once. Needs Spark's ``spark-sql-kafka`` package.
 
     Records go to the partition that their key selects, or all to ``partition`` if one is given.
+    Those of a batch that share a key and have log coordinates are sent by one task, in log order.
     """
 
     servers: str
@@ -64,6 +66,10 @@ class KafkaSink:
 
     def messages(self, records: DataFrame) -> DataFrame:
         """Records in the columns that Spark's Kafka sink expects."""
+        if set(LOG_ORDER) <= set(records.columns):
+            # Unkeyed records have no order to keep, so they needn't meet in one task.
+            spread = F.when(F.col("record_key").isNull(), F.xxhash64(*LOG_ORDER))
+            records = records.repartition("record_key", spread).sortWithinPartitions(*LOG_ORDER)
         return records.select(
             F.col("record_key").cast("binary").alias("key"),
             F.col("record_json").cast("binary").alias("value"),

@@ -32,13 +32,11 @@ def test_a_blank_field_list_is_refused(spark, fields):
         index_actions(valid_changes(log_of(spark)), fields)
 
 
-@pytest.mark.parametrize("most_files, file_lines", [(bulk.MAX_SINGLE_REQUEST_FILES, 80), (5, 160)])
-def test_bulk_files_are_full_requests_in_offset_order(
-    spark, tmp_path, monkeypatch, eager_splitting, most_files, file_lines
-):
-    monkeypatch.setattr(bulk, "MAX_SINGLE_REQUEST_FILES", most_files)
+@pytest.mark.parametrize("packing, file_lines", [({}, 80), ({"requests_per_file": 2}, 160)])
+def test_bulk_files_are_full_requests_in_offset_order(spark, tmp_path, eager_splitting, packing, file_lines):
     log = random_change_log(seed=4)
-    bulk.write_bulk_files(bulk.bulk_requests(index_actions(valid_changes(frame(spark, log)))), str(tmp_path / "bulk"))
+    requests = bulk.bulk_requests(index_actions(valid_changes(frame(spark, log))))
+    bulk.write_bulk_files(requests, str(tmp_path / "bulk"), **packing)
     for partition in range(3):
         files = sorted((tmp_path / "bulk" / f"log_partition={partition}").rglob("part-*"))
         requests = [file.read_text(encoding="utf-8").splitlines() for file in files]
