@@ -6,14 +6,19 @@ amounts and long keys. So numbers are put in quotes before Spark's parser sees t
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType
 
 from millrace.operators.common.frames import with_computed
 
-_FRAME = '{"found":[],"closed":true}'
+# A payload is parsed as the first of two elements of an array. The array's name and the second element
+# hold this token, which no payload knows, so none can close the frame early or open another.
+_TOKEN = f"t{secrets.token_hex(8)}"
 
 _STRING = r""""[^"\\]*(?:\\.[^"\\]*)*+"|'[^'\\]*(?:\\.[^'\\]*)*+'"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -35,17 +40,26 @@ def with_json_object(
     U+FFFD. Nearly all payloads pass a quick, strict reading. The others get a careful one, which
     also tolerates single quotes and unquoted names, since some senders write them.
     """
-    text, frame = F.col(payload).cast("string"), F.col("_frame")
-    quick = _read_framed(F.regexp_replace(text, _APPARENT_NUMBER_MEMBER, ':"$1"'), shape, relaxed=False)
-    careful = _read_framed(F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"'), shape, relaxed=True)
-    is_whole = frame["unreadable"].isNull() & frame["closed"] & (F.size(frame["found"]) == 1)
+    text, frame, path = F.col(payload).cast("string"), F.col("_frame"), _first_leaf(DataType.fromDDL(shape))
+    quick = _read_framed(F.regexp_replace(text, _APPARENT_NUMBER_MEMBER, ':"$1"'), shape, path, relaxed=False)
+    careful = _read_framed(F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"'), shape, path, relaxed=True)
+    found, end_mark = F.get(frame[_TOKEN], 0), F.get(frame[_TOKEN], 1)
+    for member in path:
+        end_mark = end_mark[member]
+    is_whole = frame["unreadable"].isNull() & (F.size(frame[_TOKEN]) == 2) & (end_mark == _TOKEN)
     read = rows.withColumn("_frame", quick).withColumn("_frame", F.when(is_whole, frame).otherwise(careful))
-
-    found = F.get(frame["found"], 0)
     return with_computed(read, name, F.when(is_whole & accept(found) if accept else is_whole, found)).drop("_frame")
 
 
-def _read_framed(text: Column, shape: str, relaxed: bool) -> Column:
+def _first_leaf(shape: DataType) -> list[str]:
+    """The names of the members that lead to a string of this shape."""
+    if isinstance(shape, StringType):
+        return []
+    name, inner = ("end", shape.valueType) if isinstance(shape, MapType) else (shape[0].name, shape[0].dataType)
+    return [name, *_first_leaf(inner)]
+
+
+def _read_framed(text: Column, shape: str, path: list[str], relaxed: bool) -> Column:
     """Parse text inside a frame, which exposes anything after the object that the parser would never look at."""
     options = {
         "allowSingleQuotes": relaxed,
@@ -53,5 +67,8 @@ def _read_framed(text: Column, shape: str, relaxed: bool) -> Column:
         "allowNonNumericNumbers": False,
         "columnNameOfCorruptRecord": "unreadable",
     }
-    framed = F.overlay(F.lit(_FRAME), text, _FRAME.index("]") + 1, 0)
-    return F.from_json(framed, f"found array<{shape}>, closed boolean, unreadable string", options)
+    end_mark = _TOKEN
+    for member in reversed(path):
+        end_mark = {member: end_mark}
+    framed = F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f",{json.dumps(end_mark)}]}}"))
+    return F.from_json(framed, f"{_TOKEN} array<{shape}>, unreadable string", options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,11 @@ def unkeyed_records(rows: DataFrame) -> DataFrame:
 
 
 def query_as_table(rows: DataFrame, table_name: str, statement: str) -> DataFrame:
-    """Register a table or a stream under a name and run an SQL statement over it."""
-    rows.createOrReplaceTempView(table_name)
-    return rows.sparkSession.sql(statement)
+    """Run an SQL query that sees a table or a stream under a name. The session's own views stay as they are."""
+    spark, view = rows.sparkSession, f"millrace_{uuid.uuid4().hex}"
+    rows.select("*").createTempView(view)
+    try:
+        query = statement.rstrip().rstrip(";")
+        return spark.sql(f"WITH {quoted(table_name)} AS (SELECT * FROM {view}) SELECT * FROM (\n{query}\n)")
+    finally:
+        spark.catalog.dropTempView(view)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_text import sorted_json
 from millrace.functions.maps import TEXT_MAP, has_unique_names
+from millrace.operators.cdc.changes import judge_changes
 from millrace.operators.common.json_objects import with_json_object
-from tests.building import frame, rows_of
+from millrace.operators.metrics.events import decode_metrics
+from tests.building import frame, log_of, rows_of
 
 
 def read(spark, payloads, payload_type="string"):
@@ -69,6 +71,14 @@ def test_json_scalars_keep_their_spelling(spark):
     )
 
 
+def test_no_payload_can_close_the_frame_that_it_is_parsed_in(spark):
+    # Broken JSON, made up for the test.
+    whole = ['{"op_type":"I","after":{"seq_no":"1"}}', '{"id":"a","num":1}']
+    log = log_of(spark, *[text + rest for text in whole for rest in ('],"x":[', '],"closed":true} junk')])
+    for judge in (judge_changes, decode_metrics):
+        assert rows_of(judge(log), "reject_reason") == [("malformed",)] * 4
+
+
 def test_anything_but_one_json_object_is_unreadable(spark):
     # Broken JSON, made up for the test.
     broken = [
@@ -85,6 +95,12 @@ def test_anything_but_one_json_object_is_unreadable(spark):
         '{"a":NaN}',
         '{"a":1',
         '{"a":1,"a":2}',
+        '{"a":1}],"x":[',
+        '{"a":1}],"x":[1',
+        '{"a":1},{}],"x":[1',
+        '{"a":1}],"closed":true} junk',
+        '{}],"found":[{"a":1}',
+        '{"a":1},{"end":"guess"}]}',
     ]
     assert_reads(spark, dict.fromkeys(broken))
 
