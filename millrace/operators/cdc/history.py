@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import entries_json
+from millrace.functions.maps import entry
 from millrace.operators.cdc.changes import cell_writes, written_entries
-from millrace.operators.common.frames import COORDINATES, LOG_ORDER, log_seq
+from millrace.operators.common.folding import with_entries_so_far
+from millrace.operators.common.frames import COORDINATES, LOG_ORDER
 from millrace.operators.common.ordered import OrderedGroups, Span, following, last_before, total
 from millrace.scratch import materialize
 
-FULL_ROW_SCHEMA = "log_partition int, log_offset bigint, row_key string, op_type string, row_json string"
-
 
 def cell_history(changes: DataFrame) -> DataFrame:
     """Every version of every cell with its validity interval. Consecutive equal writes are one version."""
@@ -30,8 +26,9 @@ def cell_history(changes: DataFrame) -> DataFrame:
         write_no=total(F.lit(1), Span.THROUGH),
         all_writes=total(F.lit(1), Span.WHOLE),
     )
+    altering = writes.where(~value.eqNullSafe(F.col("previous"))).drop("previous")
     versions = rows.scan(
-        writes.where(~value.eqNullSafe(F.col("previous"))),
+        materialize(altering, "versions") if rows.splits_groups else altering,
         per=["qualifier"],
         version_no=total(F.lit(1), Span.THROUGH),
         successor=following(F.struct("write_no", "log_time")),
@@ -49,58 +46,9 @@ def cell_history(changes: DataFrame) -> DataFrame:
 
 
 def full_row_changelog(changes: DataFrame, initial_cells: DataFrame) -> DataFrame:
-    """Each change with ``row_json``: its whole row just afterwards, starting from one family's current cells.
-
-    No window function merges maps, and spreading every change over all columns of its row would
-    shuffle many times the log. So Spark sorts each slice of a row's changes behind the cells that
-    the slice starts from, and a short loop carries the one row forward.
-    """
-    changes = materialize(changes.select("row_key", *LOG_ORDER, "op_type", "image"), "changes")
-    rows = OrderedGroups(changes, ["row_key"], LOG_ORDER)
-    sliced = rows.with_slice(changes, "slice")
-    steps = sliced.select("row_key", "slice", *LOG_ORDER, "op_type", entries_json(written_entries()).alias("written"))
-    openings = _opening_cells(sliced, initial_cells, rows.last_slice()).select(
-        "row_key", "slice", F.to_json(F.create_map("qualifier", "cell_value")).alias("written")
-    )
-    kept = [*COORDINATES, "row_key", "op_type"]
-
-    def carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        render = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), sort_keys=True).encode
-        current, row = None, {}
-        for batch in batches:
-            is_change, texts = batch["op_type"].is_valid(), []
-            columns = [batch["row_key"], batch["slice"], batch["written"], is_change]
-            lists = [values.to_numpy(zero_copy_only=False).tolist() for values in columns]
-            for row_key, number, written, wanted in zip(*lists, strict=True):
-                if (row_key, number) != current:
-                    current, row = (row_key, number), {}
-                row.update(json.loads(written))
-                if wanted:
-                    texts.append(render(row))
-            yield batch.select(kept).filter(is_change).append_column("row_json", pa.array(texts, pa.string()))
-
-    return (
-        steps.unionByName(openings, allowMissingColumns=True)
-        .repartition("row_key", "slice")
-        .sortWithinPartitions("row_key", "slice", *map(F.asc_nulls_first, LOG_ORDER))
-        .mapInArrow(carry_forward, FULL_ROW_SCHEMA)
-    )
-
-
-def _opening_cells(sliced: DataFrame, initial_cells: DataFrame, last_slice: Column) -> DataFrame:
-    """The cells that a row has when each ``slice`` of its changes begins."""
-    cell, number, is_split = ["row_key", "qualifier"], F.col("slice"), last_slice > 0
-    initial = initial_cells.select(*cell, "cell_value")
-    left_by_slices = (
-        cell_writes(sliced.where(is_split), "slice", *LOG_ORDER)
-        .groupBy(*cell, "slice")
-        .agg(F.max_by("cell_value", log_seq()).alias("cell_value"))
-    )
-    next_write = F.lead(number).over(Window.partitionBy(*cell).orderBy(number))
-    of_split_rows = (
-        left_by_slices.unionByName(initial.where(is_split).withColumn("slice", F.lit(-1)))
-        .withColumn("lasts_until", F.coalesce(next_write, last_slice))
-        .where(number < F.col("lasts_until"))
-        .select(*initial.columns, F.explode(F.sequence(number + 1, "lasts_until")).alias("slice"))
-    )
-    return of_split_rows.unionByName(initial.where(~is_split).withColumn("slice", F.lit(0)))
+    """Each change with ``row_json``: its whole row just afterwards, starting from one family's current cells."""
+    steps = changes.select("row_key", *LOG_ORDER, "op_type", written_entries().alias("written"))
+    initial = initial_cells.select("row_key", F.array(entry(F.col("qualifier"), F.col("cell_value"))).alias("written"))
+    steps = materialize(steps.unionByName(initial, allowMissingColumns=True), "changes")
+    rows = with_entries_so_far(steps, "row_key", LOG_ORDER).where(F.col("op_type").isNotNull())
+    return rows.select(*COORDINATES, "row_key", "op_type", entries_json(F.col("entries")).alias("row_json"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.numbers import doubles
-
 COORDINATES = ("log_partition", "log_offset")
 LOG_ORDER = ("log_offset", "log_partition")
 SEQ_TYPE = "struct<position:bigint,tiebreak:int>"
@@ -50,12 +49,19 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_range_number(rows: DataFrame, name: str, value: Column, cuts: Sequence[float]) -> DataFrame:
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree, since a long chain would overflow Catalyst's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
+
+
+def with_range_number(rows: DataFrame, name: str, value: Column, cuts: Sequence, cut_type: str = "double") -> DataFrame:
     """Add how many of the ascending ``cuts`` lie below ``value``; 0 for null.
 
     Each step of the bisection is a projection of its own, which keeps it in generated code.
     """
-    table, below = doubles(cuts), F.col(name)
+    table, below = F.from_json(F.lit(json.dumps(list(cuts))), f"array<{cut_type}>"), F.col(name)
     rows = rows.withColumns({"_sought": value, name: F.lit(0)})
     for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
         is_beyond = F.get(table, below + step - 1) < F.col("_sought")

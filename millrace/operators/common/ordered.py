@@ -80,6 +80,11 @@ class OrderedGroups:
         self._order = list(order)
         self._skew = measure_skew(rows, keys, position=order[0])
 
+    @property
+    def splits_groups(self) -> bool:
+        """Whether any group is heavy. A scan then reads its input twice."""
+        return bool(self._skew.heavy_hashes)
+
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the slice of its group that each row is in. Slices count from 0 and follow the order."""
         position = F.when(self._skew.is_heavy(), F.col(self._order[0]))
@@ -95,7 +100,7 @@ class OrderedGroups:
         ``per`` names further columns that divide the groups.
         """
         keys = [*self._keys, *per]
-        if not self._skew.heavy_hashes:
+        if not self.splits_groups:
             window = Window.partitionBy(*keys).orderBy(*self._order)
             return rows.withColumns({name: own.function(own.value, window) for name, own in measures.items()})
 

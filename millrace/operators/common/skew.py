@@ -69,7 +69,7 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], position: str | None = No
     heavy = sorted(key for key, size in sizes.items() if size > max(total / shares, min_rows))
     if not heavy:
         return Skew(keys)
-    return Skew(keys, heavy, math.ceil(max(sizes.values()) * shares / total), sorted(set(cuts)))
+    return Skew(keys, heavy, math.ceil(max(sizes.values()) * shares / total), sorted(set(cuts or ())))
 
 
 def lookup(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.cdc.profiles import hot_keys
 from millrace.operators.common.components import connected_components
+from millrace.operators.common.folding import with_entries_so_far
 from millrace.operators.common.medians import exact_medians
 from millrace.operators.common.ordered import OrderedGroups, Span, following, highest, last_before, total
 from millrace.operators.common.skew import broadcast_if_small, lookup, measure_skew
@@ -126,15 +127,16 @@ def test_exact_medians_match_the_standard_library(spark, eager_splitting):
     assert rows_of(medians) == in_order((key, statistics.median(values), len(values)) for key, values in groups.items())
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle_spread_over_many_tasks(spark, fixed_shuffles):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle_spread_over_many_tasks(spark, fixed_shuffles, edges_per_task):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     hub = [("hub", f"hub{n}") for n in range(200)]
     cycle = [(f"cycle{n}", f"cycle{(n + 1) % 9}") for n in range(9)] * 2
     edges = chain + hub + cycle + [("loop", "loop")]
     random.Random(2).shuffle(edges)
 
-    members = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, edges, "a string, b string").repartition(8))):
+    members, spread = defaultdict(list), frame(spark, edges, "a string, b string").repartition(8)
+    for node, component in rows_of(connected_components(spread, edges_per_task)):
         members[component].append(node)
     expected = [sorted({node for edge in part for node in edge}) for part in (chain, cycle, hub)]
     assert sorted(members.values()) == [*expected, ["loop"]]
@@ -142,3 +144,18 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle_spread_over_many_tasks(spa
 
 def test_a_graph_without_edges_has_no_components(spark):
     assert rows_of(connected_components(frame(spark, [], "a string, b string"))) == []
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_entries_are_carried_across_chunks_and_slices(spark, request, split):
+    if split:
+        request.getfixturevalue("eager_splitting")
+    chance, steps, rows, expected = random.Random(3), [], defaultdict(dict), {}
+    for position in range(4000):
+        key = chance.choice(["hot"] * 8 + ["a", f"cold{position % 300}"])
+        written = {name: position for name in chance.choices("abcdef", [200, 50, 5, 1, 1, 1], k=chance.randrange(3))}
+        steps.append((key, position, list(written.items())))
+        rows[key] = expected[position] = rows[key] | written
+    table = frame(spark, steps, "key string, position int, written array<struct<key:string,value:int>>")
+    found = with_entries_so_far(table, "key", ["position"])
+    assert rows_of(found, "position", F.map_from_entries("entries")) == list(expected.items())
