@@ -34,11 +34,11 @@ def compact_log(log: DataFrame, changes: DataFrame) -> DataFrame:
     return log.join(decisive_changes(changes), list(COORDINATES))
 
 
-def initial_load_records(cells: DataFrame, key_column: str = KEY_COLUMN) -> DataFrame:
+def initial_load_records(cells: DataFrame, source_table: str, key_column: str = KEY_COLUMN) -> DataFrame:
     """Keyed change envelopes that recreate one family's current cells, to publish ahead of live changes.
 
-    Every row becomes an insert, with null for the null mark. A soft-deleted row also gets a delete,
-    whose ``step`` of 1 says that it must be published after the insert.
+    Every row becomes an insert into ``source_table``, with null for the null mark. A soft-deleted row
+    also gets a delete, whose ``step`` of 1 says that it must be published after the insert.
     """
     row_key, qualifier, value = F.col("row_key"), F.col("qualifier"), F.col("cell_value")
     is_flag = (qualifier == DELETE_FLAG) & (value == FLAG_SET)
@@ -46,7 +46,7 @@ def initial_load_records(cells: DataFrame, key_column: str = KEY_COLUMN) -> Data
     rows = cells.groupBy("row_key").agg(F.collect_list(column).alias("columns"), F.bool_or(is_flag).alias("deleted"))
 
     def envelope(op_type: str, side: str, image: Column) -> Column:
-        return record_json(F.lit(op_type).alias("op_type"), image.alias(side))
+        return record_json(F.lit(source_table).alias("table"), F.lit(op_type).alias("op_type"), image.alias(side))
 
     whole_row = F.map_from_entries(F.sort_array(F.array_append("columns", entry(key_column, row_key))))
     insert = envelope(INSERT, "after", whole_row)

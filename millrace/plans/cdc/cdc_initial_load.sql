@@ -10,6 +10,10 @@ WITH cells AS (
 ), images AS (
     SELECT row_key, map_from_entries(list_sort(list((qualifier, cell_value)))) AS image FROM image_columns GROUP BY ALL
 )
-SELECT row_key AS record_key, 0 AS step, to_json({'op_type': 'I', 'after': image})::VARCHAR AS record_json FROM images
+SELECT row_key AS record_key, 0 AS step,
+       to_json({'table': 'RISK.SCREENING', 'op_type': 'I', 'after': image})::VARCHAR AS record_json
+FROM images
 UNION ALL
-SELECT row_key, 1, to_json({'op_type': 'D', 'before': {'seq_no': row_key}})::VARCHAR FROM cells WHERE is_flag
+SELECT row_key, 1, to_json({'table': 'RISK.SCREENING', 'op_type': 'D', 'before': {'seq_no': row_key}})::VARCHAR
+FROM cells
+WHERE is_flag

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.cdc.replays import compact_log, initial_load_records
 from millrace.operators.common.frames import COORDINATES
 from millrace.operators.store.cells import DEFAULT_FAMILY, current_cells
+from millrace.plans.cdc.snapshots import SCREENINGS
 from millrace.plans.inputs import read_changes
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_table
@@ -19,7 +20,9 @@ def cdc_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.select(*COORDINATES, "row_key", "op_type", "columns_decided")
 
 
-def cdc_initial_load(spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY) -> DataFrame:
+def cdc_initial_load(
+    spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, source_table: str = SCREENINGS.name
+) -> DataFrame:
     """Write the stored rows as change records, so that replication can fill a target that joins late."""
     cells = current_cells(read_table(spark, data_dir, "store_cells"), family)
-    return save_table(initial_load_records(cells), scratch_folder(spark, "initial-load"))
+    return save_table(initial_load_records(cells, source_table), scratch_folder(spark, "initial-load"))

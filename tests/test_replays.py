@@ -38,8 +38,9 @@ def test_replicating_an_initial_load_recreates_the_stored_rows(spark):
         ("4", "cf1", "name", at(0), "elsewhere"),
     ]
     cells = current_cells(frame(spark, versions * 2, TABLES["store_cells"]), "info")
-    published = rows_of(initial_load_records(cells), "step", "record_key", "record_json")
+    published = rows_of(initial_load_records(cells, "T"), "step", "record_key", "record_json")
     assert [row[:2] for row in published] == [(0, "1"), (0, "2"), (0, "é 3"), (1, "2")]
+    assert all(text.startswith('{"table":"T",') for *_, text in published)
 
     replica = Replica(records(*[text for *_, text in published]))
     assert replica.store == {
