@@ -26,11 +26,14 @@ class Files:
         """The bytes of a file, or of all files under a folder."""
         return self.system.getContentSummary(self.java_path(path)).getLength()
 
-    def names(self, folder: str, spelling: str) -> list[str]:
-        """The names in a folder that match the regex ``spelling``, fetched from the JVM in one piece."""
-        if not self.exists(folder):
+    def names(self, folder: str, spelling: str, pattern: str = "*") -> list[str]:
+        """The paths under a folder that match both a glob ``pattern`` and the regex ``spelling``.
+
+        They are fetched from the JVM in one piece.
+        """
+        entries = self.system.globStatus(self.java_path(f"{escape_glob(folder)}/{pattern}"))
+        if entries is None:
             return []
-        entries = self.system.listStatus(self.java_path(folder))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [match[1] for match in re.finditer(rf"/({spelling})[,}}]", listing)]
@@ -54,12 +57,16 @@ class Files:
         if self.exists(path):
             raise FileExistsError(path)
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self.system.create(self.java_path(draft), False)
+        self.write_text(draft, text)
+        self.rename(draft, path)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Give a small file new content."""
+        stream = self.system.create(self.java_path(path), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.rename(draft, path)
 
 
 def escape_glob(path: str) -> str:

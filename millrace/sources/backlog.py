@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.files import Files
-from millrace.functions.numbers import doubles
-from millrace.operators.common.frames import with_range_number
+from millrace.operators.common.frames import LOG_ORDER, SEQ_TYPE, log_seq, with_range_number
 from millrace.scratch import TemporaryFolder
 from millrace.sources.parquet import ParquetSource, decode_tasks, useful_tasks
 from millrace.sources.topics import FolderTopic
+from millrace.streaming.batches import await_batch
 
 # A micro-batch is cached while its targets are written, so it gets at most this much stored input per core.
 BATCH_BYTES_PER_CORE = 512 << 20
 
 _SMALL_BACKLOG_BYTES = 128 << 20
 
+# How many records are looked at for each place where a log is to be cut.
+_PROBES_PER_BATCH = 200
+
 
 class CatchingUp(Protocol):
     """A job that can work off whatever its source holds and then stop."""
@@ -31,7 +35,11 @@ class CatchingUp(Protocol):
 
 
 class Backlog:
-    """A stored table as a ``source`` that yields it in micro-batches of bounded size."""
+    """A stored table as a ``source`` that yields it in micro-batches.
+
+    There are ``min_batches`` or as many more as keep their size bounded. A job whose result depends on
+    where batches end, or that reads a whole target for each batch, should fix their number with ``max_batches``.
+    """
 
     def __init__(
         self,
@@ -51,9 +59,11 @@ class Backlog:
         return cls(spark, replace(table, tasks=decode_tasks(spark, table.size(spark))))
 
     @classmethod
-    def in_any_order(cls, spark: SparkSession, table: ParquetSource, min_batches: int = 1) -> Backlog:
+    def in_any_order(
+        cls, spark: SparkSession, table: ParquetSource, min_batches: int = 1, max_batches: int | None = None
+    ) -> Backlog:
         """Batches of whole files, read in place. Only a table with too few files is rewritten first."""
-        batches, batch_size = _batches_and_their_size(spark, table, min_batches)
+        batches, batch_size = _batches_and_their_size(spark, table, min_batches, max_batches)
         if batches == 1:
             return cls.at_once(spark, table)
         rows, copy = table.stored(spark), None
@@ -66,24 +76,22 @@ class Backlog:
         return cls(spark, replace(table, files_per_batch=files_per_batch), copy)
 
     @classmethod
-    def in_log_order(cls, spark: SparkSession, log: ParquetSource, min_batches: int = 1) -> Backlog:
-        """Batches of rising offsets, as a broker would deliver them, whatever the order of the files.
+    def in_log_order(
+        cls, spark: SparkSession, log: ParquetSource, min_batches: int = 1, max_batches: int | None = None
+    ) -> Backlog:
+        """Batches in log order, as a broker would deliver them, whatever the order of the files.
 
-        The log is rewritten once into ranges of offsets, which ``deliver`` moves into the source.
+        The log is shuffled once into ranges, which ``deliver`` moves into the source. That makes
+        no more files than there are tasks and ranges together.
         """
-        batches, batch_size = _batches_and_their_size(spark, log, min_batches)
+        batches, batch_size = _batches_and_their_size(spark, log, min_batches, max_batches)
         if batches == 1:
             return cls.at_once(spark, log)
         rows, copy = log.stored(spark), TemporaryFolder(spark, "backlog")
         waiting, delivered = f"{copy.path}/waiting", f"{copy.path}/delivered"
-        shares = doubles([number / batches for number in range(1, batches)])
-        count, cuts = rows.agg(F.count("*"), F.percentile_approx("log_offset", shares)).first()
-        (
-            with_range_number(rows, "range", F.col("log_offset"), cuts or [])
-            .write.partitionBy("range")
-            .option("maxRecordsPerFile", math.ceil(count / (batches * useful_tasks(spark, batch_size))))
-            .parquet(waiting)
-        )
+        in_order = rows.repartitionByRange(batches * useful_tasks(spark, batch_size), *LOG_ORDER)
+        ranged = with_range_number(in_order, "range", log_seq(), _batch_ends(rows, batches), SEQ_TYPE)
+        ranged.write.partitionBy("range").parquet(waiting)
 
         files = Files(spark, copy.path)
         files.make_folder(delivered)
@@ -116,16 +124,42 @@ class Backlog:
         job.catch_up(self._spark)
         while self.deliver():
             job.catch_up(self._spark)
+        self._discard()
+
+    def play_live(self, start: Callable[[SparkSession], StreamingQuery]) -> None:
+        """Start a query once the first range is there, deliver one more after each of its batches, and stop it."""
+        ranges = len(self._deliveries)
+        self.deliver()
+        query = start(self._spark)
+        try:
+            for number in range(ranges):
+                await_batch(query, number)
+                self.deliver()
+        finally:
+            query.stop()
+        self._discard()
+
+    def _discard(self) -> None:
         if self._copy:
             self._copy.discard()
 
 
-def _batches_and_their_size(spark: SparkSession, table: ParquetSource, min_batches: int) -> tuple[int, int]:
+def _batches_and_their_size(
+    spark: SparkSession, table: ParquetSource, min_batches: int, max_batches: int | None
+) -> tuple[int, int]:
     size = table.size(spark)
-    batches = max(min_batches, math.ceil(size / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    needed = math.ceil(size / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    batches = max(min_batches, min(needed, max_batches or needed))
     return batches, size // batches
 
 
+def _batch_ends(log: DataFrame, batches: int) -> list[dict]:
+    """The last record of every batch but the last. They depend on the log's coordinates, not on its files."""
+    stride = max(1, log.count() // (_PROBES_PER_BATCH * batches))
+    probes = sorted(place for (place,) in log.where(F.xxhash64(*LOG_ORDER) % stride == 0).select(log_seq()).collect())
+    return [probes[(len(probes) * number - 1) // batches].asDict() for number in range(1, batches) if probes]
+
+
 def _share(count: int, parts: int) -> int:
     """How many things to put into each part so that there are exactly ``parts`` if possible, and otherwise more."""
     rounded_up = math.ceil(count / parts)

@@ -1,25 +1,77 @@
-"""Columnar archives in ORC."""
+"""Columnar archives in ORC.
+
+ORC's timestamp turns the last second before 1970 into the first one after. So instants are stored
+without a zone, as UTC, which keeps them all, and the archive notes its true schema for the reader.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StructType, TimestampType
 
-from millrace.files import escape_glob
+from millrace.files import Files, escape_glob
 from millrace.operators.common.frames import column
 
+_SCHEMA_FILE = "_schema.json"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+# The days that the Gregorian reform skipped. ORC's calendar lacks them and would store the day after.
+_MISSING_DAYS = "1582-10-05", "1582-10-14"
+
+Conversions = dict[DataType, Callable[[Column], Column]]
+
 
 def write_orc(rows: DataFrame, path: str) -> None:
-    """Store rows, unchanged, as a new archive."""
-    rows.write.mode("errorifexists").orc(path)
+    """Store rows, unchanged, as a new archive. Fails on the ten dates in October 1582 that ORC can't hold."""
+    stored = _converted(rows, rows.schema, {TimestampType(): _without_zone, DateType(): _storable})
+    stored.write.mode("errorifexists").orc(path)
+    Files(rows.sparkSession, path).create_text(f"{path}/{_SCHEMA_FILE}", rows.schema.json())
 
 
 def read_orc(spark: SparkSession, path: str, columns: Sequence[str | int] | None = None) -> DataFrame:
     """Read the columns with these names or positions, in the order asked. Names and types come from the files."""
-    archive = spark.read.orc(escape_glob(path))
+    archive, files, noted = spark.read.orc(escape_glob(path)), Files(spark, path), f"{path}/{_SCHEMA_FILE}"
+    if not files.is_file(path) and files.exists(noted):
+        schema = StructType.fromJson(json.loads(files.read_text(noted)))
+        archive = _converted(archive, schema, {TimestampType(): _as_instant})
     if columns is None:
         return archive
     return archive.select(
         *[column(archive.columns[wanted] if isinstance(wanted, int) else wanted) for wanted in columns]
     )
+
+
+def _without_zone(instant: Column) -> Column:
+    return F.timestamp_add("microsecond", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def _as_instant(utc: Column) -> Column:
+    return F.timestamp_seconds((utc - F.expr(_EPOCH)).cast("decimal(20,6)"))
+
+
+def _storable(day: Column) -> Column:
+    refusal = F.raise_error(F.concat(F.lit("an ORC archive can't hold the date "), day.cast("string")))
+    return F.when(day.between(*_MISSING_DAYS), refusal).otherwise(day)
+
+
+def _converted(rows: DataFrame, schema: StructType, conversions: Conversions) -> DataFrame:
+    return rows.select(*[_convert(column(own.name), own.dataType, conversions).alias(own.name) for own in schema])
+
+
+def _convert(value: Column, kind: DataType, conversions: Conversions) -> Column:
+    """Convert the values of some types, at any depth. Containers without them stay as they are."""
+    if not any(leaf.json() in kind.json() for leaf in conversions):
+        return value
+    if isinstance(kind, StructType):
+        fields = [_convert(value[own.name], own.dataType, conversions).alias(own.name) for own in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _convert(element, kind.elementType, conversions))
+    if isinstance(kind, MapType):
+        rekeyed = F.transform_keys(value, lambda key, _: _convert(key, kind.keyType, conversions))
+        return F.transform_values(rekeyed, lambda _, held: _convert(held, kind.valueType, conversions))
+    return conversions[kind](value)

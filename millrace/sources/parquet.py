@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,14 @@ class ParquetSource:
     """A Parquet file, or a folder in which files keep arriving.
 
     ``files_per_batch`` bounds a micro-batch. ``tasks`` spreads input that has too few files.
+    ``options`` are handed on to the stream's reader.
     """
 
     path: str
     schema: str
     files_per_batch: int | None = None
     tasks: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     name: ClassVar[str] = "files"
 
@@ -37,6 +40,11 @@ class ParquetSource:
         """The rows that are there now."""
         return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(escape_glob(self.path))
 
+    def to_decode(self, spark: SparkSession) -> DataFrame:
+        """The same for costly work on each row. Only a table too small to keep the cores busy is shuffled."""
+        rows, tasks = self.stored(spark), decode_tasks(spark, self.size(spark))
+        return rows.repartition(tasks) if tasks else rows
+
     def size(self, spark: SparkSession) -> int:
         """The bytes that they take."""
         return Files(spark, self.path).size(self.path)
@@ -51,7 +59,7 @@ class ParquetSource:
             # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
-        rows = reader.parquet(pattern)
+        rows = reader.options(**self.options).parquet(pattern)
         return rows.repartition(self.tasks) if self.tasks else rows
 
     def subscribe(self, spark: SparkSession, start_at: StartPosition, progress: str) -> DataFrame:
@@ -83,8 +91,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a declared table that is about to be decoded. Only a small table is shuffled to spread it."""
-    source = table_source(data_dir, name)
-    tasks = decode_tasks(spark, source.size(spark))
-    rows = source.stored(spark)
-    return rows.repartition(tasks) if tasks else rows
+    """All rows of a declared table that is about to be decoded."""
+    return table_source(data_dir, name).to_decode(spark)

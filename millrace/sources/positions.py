@@ -5,6 +5,7 @@ A start position counts only the first time. Once a job has saved progress, that
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
@@ -13,17 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import WIDE_INTEGER
+from millrace.operators.common.frames import any_of
 from millrace.operators.logs.records import PARTITION, first_offset_from, group_positions
 
 # The first offset to read, by topic and partition. It has one entry per partition, however long the log is.
 Offsets = dict[tuple[str, int], int]
 
+_LAST_OFFSET = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class StartPosition:
     """A rule that gives some partitions an offset. The others start at their end, or at their beginning."""
 
     others_start_at_end: ClassVar[bool] = True
+    knows_offsets: ClassVar[bool] = False
 
     def known_offsets(self, topics: set[str]) -> Offsets:
         """The offsets in these topics that can be told without looking at the log."""
@@ -35,11 +40,14 @@ class StartPosition:
 
     def resolve(self, log: DataFrame) -> Offsets:
         """The offsets in a stored log. A partition that is left out is read from its beginning."""
+        known = self.known_offsets(_topics(log)) if self.knows_offsets else {}
+        if known:
+            names = [f"{partition} {topic}" for topic, partition in known]
+            log = log.where(~F.concat_ws(" ", "log_partition", "topic").isin(names))
         offset = F.col("log_offset")
         fallback = F.max(offset).cast(WIDE_INTEGER) + 1 if self.others_start_at_end else F.min(offset)
         partitions = log.groupBy(*PARTITION).agg(F.coalesce(self.found_offset(), fallback)).collect()
-        found = {(topic, partition): int(start) for topic, partition, start in partitions}
-        return found | self.known_offsets({topic for topic, _ in found})
+        return {(topic, partition): int(start) for topic, partition, start in partitions} | known
 
 
 @dataclass(frozen=True)
@@ -63,6 +71,8 @@ class AtOffsets(StartPosition):
 
     offsets: Mapping[int, int]
 
+    knows_offsets: ClassVar[bool] = True
+
     def known_offsets(self, topics: set[str]) -> Offsets:
         return {(topic, partition): offset for topic in topics for partition, offset in self.offsets.items()}
 
@@ -74,6 +84,8 @@ class AtGroup(StartPosition):
     name: str
     commits: DataFrame
 
+    knows_offsets: ClassVar[bool] = True
+
     def known_offsets(self, topics: set[str]) -> Offsets:
         own = self.commits.where((F.col("group_name") == self.name) & F.col("topic").isin(*topics))
         return {(row.topic, row.log_partition): row.next_offset for row in group_positions(own).collect()}
@@ -87,3 +99,22 @@ class AtTime(StartPosition):
 
     def found_offset(self) -> Column:
         return first_offset_from(F.timestamp_millis(F.lit(self.epoch_ms)))
+
+
+def from_offsets_on(offsets: Offsets) -> Column:
+    """Whether a record is at or beyond its partition's offset, or its partition has none.
+
+    It is made of plain comparisons, so that a file scan can skip the older records by their statistics.
+    """
+    partition, offset, wanted = F.col("log_partition"), F.col("log_offset"), F.lit(True)
+    for topic in sorted({topic for topic, _ in offsets}):
+        starts = {number: start for (own, number), start in sorted(offsets.items()) if own == topic}
+        gaps = [partition.between(low + 1, high - 1) for low, high in itertools.pairwise(starts) if high > low + 1]
+        unlisted = [F.col("topic") != topic, partition < min(starts), partition > max(starts), *gaps]
+        reached = [(partition == own) & (offset >= start) for own, start in starts.items() if start <= _LAST_OFFSET]
+        wanted &= any_of(unlisted + reached)
+    return wanted
+
+
+def _topics(log: DataFrame) -> set[str]:
+    return {topic for (topic,) in log.select("topic").distinct().collect()}

@@ -14,7 +14,7 @@ from millrace.files import Files
 from millrace.functions.numbers import WIDE_INTEGER
 from millrace.functions.text import utf8_text
 from millrace.sources.parquet import ParquetSource
-from millrace.sources.positions import AtTime, Offsets, StartPosition
+from millrace.sources.positions import AtTime, Offsets, StartPosition, from_offsets_on
 from millrace.sources.schemas import LOG
 
 # How Spark's Kafka source spells a partition's end.
@@ -50,7 +50,7 @@ class FolderTopic:
         # The end of a partition lies one beyond its last offset, which 64 bits may not hold.
         by_topic = F.from_json(F.lit(offsets), f"map<string,map<string,{WIDE_INTEGER}>>")
         start = by_topic[F.col("topic")][F.col("log_partition").cast("string")]
-        records = self._own(self.files.stream(spark)).where(F.coalesce(F.col("log_offset") >= start, F.lit(True)))
+        records = self._own(self.files.stream(spark)).where(from_offsets_on(_offsets_in(offsets)))
         return records.withColumn("start_offset", start.try_cast("bigint"))
 
     def _own(self, records: DataFrame) -> DataFrame:
@@ -133,3 +133,7 @@ def offsets_json(offsets: Offsets) -> str:
     for (topic, partition), offset in sorted(offsets.items()):
         by_topic.setdefault(topic, {})[partition] = offset
     return json.dumps(by_topic)
+
+
+def _offsets_in(text: str) -> Offsets:
+    return {(topic, int(number)): offset for topic, own in json.loads(text).items() for number, offset in own.items()}

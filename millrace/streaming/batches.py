@@ -69,6 +69,13 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(name, value)
 
 
+def await_batch(query: StreamingQuery, number: int, poll_seconds: float = 0.2) -> None:
+    """Wait until a running query has finished the batch with this number."""
+    while not any(own.batchId >= number and "addBatch" in own.durationMs for own in query.recentProgress):
+        if query.awaitTermination(poll_seconds):
+            raise RuntimeError(f"the query was stopped before batch {number}")
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
     """A writer that calls ``apply`` with each micro-batch and its name."""
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.jobs.archiving import ArchiveJob
 from millrace.jobs.base import Job
@@ -15,7 +16,7 @@ from millrace.operators.common.nested import flatten_leaves
 from millrace.sources.backlog import Backlog
 from millrace.sources.orc import read_orc, write_orc
 from millrace.sources.parquet import ParquetSource, table_source
-from millrace.sources.positions import AtGroup, AtOffsets, AtTime, Earliest, Latest
+from millrace.sources.positions import AtGroup, AtOffsets, AtTime, Earliest, Latest, from_offsets_on
 from millrace.sources.schemas import LOG, RECORDS, TABLES
 from millrace.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from millrace.streaming.sinks import KafkaSink
@@ -126,6 +127,30 @@ def test_playing_a_backlog_removes_its_own_copy_and_nothing_else(spark, tmp_path
     assert len(list((tmp_path / "log").iterdir())) == files
 
 
+def test_an_ordered_backlog_has_few_files_and_the_same_batches_however_the_log_is_stored(spark, tmp_path):
+    log, batches = [record(7, None, partition) for partition in range(120)], []
+    for files in (1, 24):
+        for number in range(files):
+            folder = add_file(tmp_path / f"log{files}", log[number::files])
+        backlog = Backlog.in_log_order(spark, ParquetSource(folder, LOG), 5, 5)
+        assert len(list(Path(backlog.source.path).parent.rglob("*.parquet"))) <= 5 + 5
+        job = Recorder(source=backlog.topic, progress=str(tmp_path / f"progress{files}"))
+        backlog.play(job)
+        batches.append(job.batches)
+    assert batches[0] == batches[1] and list(map(len, batches[0])) == [24] * 5
+
+
+def test_start_offsets_reach_the_file_scan(spark, tmp_path, capsys):
+    last = 2**63 - 1
+    log = [record(offset, None, partition) for offset in (-last - 1, 5, last) for partition in range(5)]
+    stored = ParquetSource(add_file(tmp_path, [*log, record(0, None, 1, topic="other")]), LOG).stored(spark)
+    wanted = stored.where(from_offsets_on({("t", 0): 5, ("t", 1): last, ("t", 3): last + 1}))
+    unlisted = [(partition, offset) for partition in (2, 4) for offset in (-last - 1, 5, last)]
+    assert rows_of(wanted, "log_partition", "log_offset") == [(0, 5), (0, last), (1, 0), (1, last), *unlisted]
+    wanted.explain("formatted")
+    assert "GreaterThanOrEqual(log_offset,5)" in capsys.readouterr().out.partition("PushedFilters")[2]
+
+
 def test_an_archive_holds_each_record_once_and_can_be_replayed(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     topic.send(None, b"", b"\x00\xff")
@@ -172,6 +197,14 @@ def test_kafka_columns_are_mapped_both_ways(spark):
     assert rows_of(messages, "key", "value", "topic", "partition") == [(None, b"{}", "out", 3), (b"k", b"{}", "out", 3)]
 
 
+def test_a_keys_records_are_published_by_one_task_in_log_order(spark):
+    rows = [(f"key{offset % 3}", str(offset), 0, offset) for offset in reversed(range(60))]
+    scattered = frame(spark, rows, f"{RECORDS}, log_partition int, log_offset bigint").repartition(5)
+    sent = KafkaSink("broker:9092", "out").messages(scattered).withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.key, row.task) for row in sent}) == 3
+    assert [int(row.value) for row in sent if row.key == b"key1"] == list(range(1, 60, 3))
+
+
 def test_orc_keeps_every_flat_type_and_the_order_asked(spark, tmp_path):
     schema = (
         "a boolean, b tinyint, c smallint, d int, e bigint, f float, g double, "
@@ -181,6 +214,11 @@ def test_orc_keeps_every_flat_type_and_the_order_asked(spark, tmp_path):
         datetime(2025, 11, 2, 5, 30, 0, 1, UTC),
         datetime(1960, 1, 1, 0, 0, 0, 999_999, UTC),
         datetime(1969, 12, 31, 23, 59, 58, 500_000, UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC),
+        datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
+        datetime(1582, 10, 10, tzinfo=UTC),
+        datetime(9999, 12, 30, 23, 59, 59, 999_999, UTC),
     ]
     rows = [
         (True, -128, 32767, -(2**31), 2**63 - 1, math.nan, -0.0, b"", "é", date(1901, 2, 3), own, Decimal("-999.90"))
@@ -192,6 +230,16 @@ def test_orc_keeps_every_flat_type_and_the_order_asked(spark, tmp_path):
     assert read_orc(spark, str(tmp_path / "orc"), ["l", 0, "c"]).columns == ["l", "a", "c"]
 
 
+def test_orc_keeps_nested_instants_and_refuses_a_date_that_it_would_change(spark, tmp_path):
+    schema = "m map<timestamp,array<struct<t:timestamp,d:date>>>"
+    instant = datetime(1969, 12, 31, 23, 59, 59, 7000, UTC)
+    rows = frame(spark, [([(instant, [{"t": instant, "d": date(1582, 10, 4)}, None])],), (None,)], schema)
+    write_orc(rows, str(tmp_path / "orc"))
+    assert read_orc(spark, str(tmp_path / "orc")).dropna().collect() == rows.dropna().collect()
+    with pytest.raises(Exception, match="can't hold the date 1582-10-10"):
+        write_orc(frame(spark, [(date(1582, 10, 10),)], "d date"), str(tmp_path / "refused"))
+
+
 def test_null_and_empty_containers_are_different_leaves(spark):
     schema = "id int, s struct<a:int>, l array<struct<w:array<int>>>, m map<string,int>"
     rows = frame(spark, [(1, None, [], None), (2, {"a": None}, [None, {"w": [7, None]}, {"w": []}], {"": 3})], schema)
