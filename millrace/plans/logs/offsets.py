@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import utf8_text
 from millrace.jobs.archiving import ArchiveJob
+from millrace.jobs.maintenance import RepartitionTask
 from millrace.operators.common.frames import COORDINATES, union_all
 from millrace.operators.logs import records
 from millrace.scratch import scratch_folder
@@ -71,5 +72,19 @@ def log_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.consumer_lag(read_table(spark, data_dir, "group_offsets"), _both_logs(spark, data_dir))
 
 
+def log_repartition_job(spark: SparkSession, data_dir: str, partitions: int = 24) -> DataFrame:
+    """Move the change log to more partitions, by row key, and carry the position of the group ``replicator`` over."""
+    task = RepartitionTask(
+        log=table_source(data_dir, "change_log"),
+        group_commits=table_source(data_dir, "group_offsets"),
+        group="replicator",
+        new_topic="changes-by-key",
+        new_partitions=partitions,
+        output=scratch_folder(spark, "repartitioned"),
+    )
+    task.run(spark)
+    return task.result(spark)
+
+
 def _both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(read_table(spark, data_dir, log).withColumn("source_log", F.lit(log)) for log in LOGS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.store.cells import compact_versions, concatenate_rows, current_cells, in_key_range
+from millrace.operators.store.versions import rows_as_of
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_table
 
@@ -22,6 +23,12 @@ def store_row_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return concatenate_rows(current_cells(read_table(spark, data_dir, "store_cells")))
 
 
+def store_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived check with the stored row that it checked, as that row stood at the time."""
+    checks = read_table(spark, data_dir, "archive_rows").select("archive_id", "seq_no", "checked_at")
+    return rows_as_of(checks, read_table(spark, data_dir, "store_cells"), "seq_no", "checked_at")
+
+
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new copy of the table with only the newest version of each cell."""
     return save_table(compact_versions(read_table(spark, data_dir, "store_cells")), scratch_folder(spark, "compacted"))
