@@ -13,7 +13,7 @@ from millrace.llm.mixing.mixture import Mixture, fit_mixture, tempered
 from millrace.llm.quality.additive_model import AdditiveModel
 from millrace.llm.quality.classifier import train_classifier
 from millrace.llm.tokens.merge_replay import Vocabulary
-from millrace.sources.parquet import ParquetSource, decode_tasks
+from millrace.sources.parquet import ParquetSource
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -31,10 +31,8 @@ SOURCE_EXPONENT = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of one of the ``TABLES``. Only a table that is too small to keep the cores busy is shuffled."""
-    source = ParquetSource(f"{str(data_dir).rstrip('/')}/{name}.parquet", TABLES[name])
-    rows, tasks = source.stored(spark), decode_tasks(spark, source.size(spark))
-    return rows.repartition(tasks) if tasks else rows
+    """All rows of one of the ``TABLES``."""
+    return ParquetSource(f"{str(data_dir).rstrip('/')}/{name}.parquet", TABLES[name]).to_decode(spark)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

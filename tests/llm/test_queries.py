@@ -5,15 +5,13 @@ import itertools
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from millrace.llm.plans import inputs, queries
 from millrace.plans.equivalent_sql import equivalent_sql
-from tests.comparing import assert_same_result
+from tests.comparing import assert_same_result, run_sql
 from tests.llm import test_simhash
 from tests.llm.corpora import tuples
 from tests.llm.test_bpe import library_encoder
@@ -37,9 +35,7 @@ def sha256(text):
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.repeated_passages, queries.trigram_scores])
 def test_a_query_gives_the_result_of_its_sql(spark, small_tables, query):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{small_tables}/documents.parquet").create_view("documents")
-        assert_same_result(query(spark, small_tables), pa.table(database.sql(equivalent_sql(query))))
+    assert_same_result(query(spark, small_tables), run_sql(equivalent_sql(query), small_tables))
 
 
 def test_bpe_digests(spark, small_tables, corpus):
