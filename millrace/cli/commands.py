@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.cli.jobs import JOBS, add_job_options, build_job
+from millrace.cli.jobs import JOBS, TASKS, add_job_options, add_setting_options, build_job, build_task
 from millrace.files import Files
 from millrace.plans.catalog import all_plans
 from millrace.session import build_session
@@ -53,6 +53,11 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("kind", choices=TABLE_KINDS)
     export.add_argument("path")
     export.add_argument("--output", help=_OUTPUT_HELP)
+    part = export.add_mutually_exclusive_group()
+    part.add_argument("--key", action="append", help="of a store, only the row with this key; may be repeated")
+    part.add_argument("--family", help="of a store, only this family")
+    export.add_argument("--start", help="of that family, only the keys from this one on")
+    export.add_argument("--stop", help="of that family, only the keys before this one")
     export.set_defaults(run=_export_table)
 
     unused = commands.add_parser("unused", help="List the folders of such a table that may be expired.")
@@ -65,6 +70,11 @@ def build_parser() -> argparse.ArgumentParser:
         if hasattr(job_class, "result"):
             options.add_argument("--result", help="don't run, but write the job's current result to this new folder")
         options.set_defaults(run=_run_job, result=None)
+
+    for command, task_class in TASKS.items():
+        options = commands.add_parser(command, help=_purpose(task_class), description=task_class.__doc__)
+        add_setting_options(options, task_class)
+        options.set_defaults(run=_run_task)
     return parser
 
 
@@ -86,13 +96,25 @@ def _run_query(arguments: argparse.Namespace) -> None:
 def _export_table(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     path = _existing(spark, arguments.path)
-    if arguments.kind == "index":
+    if any(vars(arguments)[name] is not None for name in ("key", "family", "start", "stop")):
+        rows = _part_of_store(spark, TABLE_KINDS[arguments.kind](path), arguments)
+    elif arguments.kind == "index":
         rows = targets.DocumentIndex.found_at(spark, path).documents(spark)
     else:
         rows = TABLE_KINDS[arguments.kind](path).read(spark)
     _hand_over(rows, arguments.output)
 
 
+def _part_of_store(spark: SparkSession, store: BatchTable, arguments: argparse.Namespace) -> DataFrame:
+    if not isinstance(store, targets.CellStore):
+        raise SystemExit("only a store can be read by key or family")
+    if arguments.family is not None:
+        return store.scan(spark, arguments.family, arguments.start, arguments.stop)
+    if arguments.start is not None or arguments.stop is not None:
+        raise SystemExit("a range of keys needs --family")
+    return store.get(spark.createDataFrame([(key,) for key in arguments.key], "row_key string"))
+
+
 def _list_unused_folders(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     for folder in BatchTable(_existing(spark, arguments.path), "struct<>").unused_folders(spark):
@@ -115,6 +137,10 @@ def _run_job(arguments: argparse.Namespace) -> None:
         supervise(lambda: job.start(spark, arguments.until_caught_up), arguments.restarts)
 
 
+def _run_task(arguments: argparse.Namespace) -> None:
+    build_task(arguments).run(_session(arguments))
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"millrace {arguments.command}", arguments.local_cores)
 

@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import json
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,14 @@ from millrace.jobs import (
     event_time,
     flights,
     loading,
+    maintenance,
     metrics,
     replication,
     summaries,
 )
 from millrace.jobs.base import Job
 from millrace.operators.cdc.live_rows import SourceTable, Totals
+from millrace.operators.index.bulk import REQUEST_SIZE
 from millrace.sources import schemas
 from millrace.sources.parquet import ParquetSource
 from millrace.sources.positions import AtGroup, AtOffsets, AtTime, Earliest, Latest, StartPosition
@@ -34,6 +37,7 @@ from millrace.streaming.sinks import KafkaSink, Sink
 JOBS: dict[str, type[Job]] = {
     "replicate": replication.ReplicationJob,
     "replicate-routed": replication.RoutedReplicationJob,
+    "land-history": replication.HistoryTablesJob,
     "look-up": replication.LookupJob,
     "filter-resends": deduplication.ResendFilterJob,
     "consume-changelog": deduplication.ChangelogConsumerJob,
@@ -51,12 +55,27 @@ JOBS: dict[str, type[Job]] = {
     "monotonic-time": event_time.MonotonicTimeJob,
     "late-split": event_time.LateSplitJob,
     "daily-altitude": flights.DailyAltitudeJob,
+    "load-rows": loading.TypedUpsertJob,
     "load-students": loading.StudentLoadJob,
     "load-lines": loading.DelimitedLoadJob,
 }
 
+# The jobs that run once over stored data.
+TASKS: dict[str, type[maintenance.Task]] = {
+    "purge": maintenance.PurgeTask,
+    "bulk-load": maintenance.BulkLoadTask,
+    "repartition": maintenance.RepartitionTask,
+}
+
 # The declared table that the files behind each of these settings must look like.
-_TABLE_SETTINGS = {"routes": "table_routes", "stored_cells": "store_cells", "failures": "index_failures"}
+_TABLE_SETTINGS = {
+    "routes": "table_routes",
+    "stored_cells": "store_cells",
+    "stored_documents": "index_docs",
+    "failures": "index_failures",
+    "log": "change_log",
+    "group_commits": "group_offsets",
+}
 
 # How the text of an option is read, by the declared type of the job's setting.
 _READERS: dict[str, Callable[[str], object]] = {
@@ -64,6 +83,7 @@ _READERS: dict[str, Callable[[str], object]] = {
     "str | Sink": str,
     "int": int,
     "float": float,
+    "datetime": datetime.fromisoformat,
     "Sequence[str]": lambda text: text.split(","),
     "SourceTable": lambda text: SourceTable(**json.loads(text)),
     "Totals": lambda text: Totals(**json.loads(text)),
@@ -81,6 +101,7 @@ _MEANINGS = {
     "index": "the search index",
     "changelog": "the flat changelog",
     "key_columns": "the columns that make up a row's key",
+    "key_separator": "what stands between the parts of a key",
     "family": "the column family to write",
     "index_fields": "the fields of the index's documents",
 }
@@ -88,7 +109,7 @@ _SERVICES = {"store": "http(s)://HOST/TABLE", "index": "http(s)://HOST/INDEX"}
 
 
 def add_job_options(options: argparse.ArgumentParser, job_class: type[Job]) -> None:
-    """Add the options that choose a source, and one for each of the job's settings that text can spell."""
+    """Add the options that choose a source and tune connectors, and those for the job's own settings."""
     place = options.add_mutually_exclusive_group(required=True)
     place.add_argument("--folder", help="read the Parquet files that arrive in this folder")
     place.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka brokers")
@@ -99,7 +120,15 @@ def add_job_options(options: argparse.ArgumentParser, job_class: type[Job]) -> N
     options.add_argument("--commits", help="the table of consumer groups' commits")
     options.add_argument("--until-caught-up", action="store_true", help="stop after the input that is there now")
     options.add_argument("--restarts", type=int, default=4, help="how often a failed job is started again")
+    handed_on = {"action": "append", "default": [], "type": _connector_setting, "metavar": "NAME=VALUE"}
+    options.add_argument("--source-option", help="a setting to hand on to the source's connector", **handed_on)
+    options.add_argument("--sink-option", help="a setting to hand on to the connector of a Kafka target", **handed_on)
+    options.add_argument("--bulk-size", type=int, default=REQUEST_SIZE, help="the actions in a request to an index")
+    add_setting_options(options, job_class)
 
+
+def add_setting_options(options: argparse.ArgumentParser, job_class: type[Job | maintenance.Task]) -> None:
+    """Add an option for each of a job's or task's settings that text can spell."""
     for setting in dataclasses.fields(job_class):
         add = partial(options.add_argument, f"--{setting.name.replace('_', '-')}", help=_help(setting))
         kind = setting.type.removesuffix(" | None")
@@ -113,6 +142,13 @@ def add_job_options(options: argparse.ArgumentParser, job_class: type[Job]) -> N
             add(type=_READERS[kind], default=setting.default, required=setting.default is dataclasses.MISSING)
 
 
+def _connector_setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _help(setting: dataclasses.Field) -> str:
     remarks = [_MEANINGS.get(setting.name)]
     if "Sink" in setting.type:
@@ -132,13 +168,24 @@ def build_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
             settings[setting.name] = _target(setting.name, arguments) if takes_sink else given[setting.name]
     if arguments.start:
         settings["start_at"] = _start_position(spark, arguments.start, arguments.commits, given.get("group"))
-    schema = job_class.record_schema
+    schema = arguments.schema if job_class is loading.TypedUpsertJob else job_class.record_schema
     if "summary" in settings:
         settings["summary"] = summaries.SUMMARIES[arguments.summary]
         schema = settings["summary"].input_schema
+    return _unless_refused(job_class, source=_source(arguments, schema), **settings)
+
+
+def build_task(arguments: argparse.Namespace) -> maintenance.Task:
+    """The task that parsed arguments describe."""
+    task_class = TASKS[arguments.command]
+    settings = {setting.name: getattr(arguments, setting.name) for setting in dataclasses.fields(task_class)}
+    return _unless_refused(task_class, **settings)
+
+
+def _unless_refused(job_class: type, /, **settings):
     try:
-        return job_class(source=_source(arguments, schema), **settings)
-    except ValueError as refusal:
+        return job_class(**settings)
+    except (ValueError, TypeError) as refusal:
         raise SystemExit(str(refusal)) from None
 
 
@@ -150,11 +197,10 @@ def _target(setting: str, arguments: argparse.Namespace) -> str | Sink:
         case "http" | "https", "store":
             return WideColumnGateway(HttpEndpoint(service), name)
         case "http" | "https", "index":
-            return SearchCluster(
-                HttpEndpoint(service), f"{arguments.quarantine}/undelivered", name, arguments.index_fields
-            )
+            undelivered, fields = f"{arguments.quarantine}/undelivered", arguments.index_fields
+            return SearchCluster(HttpEndpoint(service), undelivered, name, fields, request_size=arguments.bulk_size)
         case "kafka", "changelog" | "output":
-            return KafkaSink(service.removeprefix("kafka://"), name)
+            return KafkaSink(service.removeprefix("kafka://"), name, options=dict(arguments.sink_option))
         case "http" | "https" | "kafka", _:
             raise SystemExit(f"--{setting} can't be written to {text}")
     return text
@@ -162,12 +208,12 @@ def _target(setting: str, arguments: argparse.Namespace) -> str | Sink:
 
 def _source(arguments: argparse.Namespace, schema: str) -> Source:
     if arguments.folder:
-        files = ParquetSource(arguments.folder, schema, arguments.batch_limit)
+        files = ParquetSource(arguments.folder, schema, arguments.batch_limit, options=dict(arguments.source_option))
         return FolderTopic(files, arguments.topic) if schema == schemas.LOG else files
     if not arguments.topic:
         raise SystemExit("--kafka needs --topic")
     options = {"maxOffsetsPerTrigger": str(arguments.batch_limit)} if arguments.batch_limit else {}
-    return KafkaTopic(arguments.kafka, arguments.topic, arguments.partitions, options)
+    return KafkaTopic(arguments.kafka, arguments.topic, arguments.partitions, options | dict(arguments.source_option))
 
 
 def _start_position(spark: SparkSession, text: str, commits: str | None, own_group: str | None) -> StartPosition:

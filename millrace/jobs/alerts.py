@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from millrace.files import escape_glob
 from millrace.jobs.base import FanOutJob, Job
 from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.common.frames import COORDINATES
 from millrace.operators.index.failures import match_failure_stream
 from millrace.operators.metrics.events import metric_events
 from millrace.operators.metrics.models import SCORE_THRESHOLD, observations, score_spikes
@@ -54,13 +55,15 @@ class FailureMatchJob(Job):
     """Appends to ``output`` each of the streamed ``failures`` that follows its change within ``within_seconds``.
 
     The source is the change log. Rows of either stream that are delivered more than ``lateness``
-    behind the newest are no longer matched, which keeps the join's state bounded.
+    behind the newest are no longer matched, which keeps the join's state bounded. For a backlog,
+    say that the ``failures_are_complete``: only the records that they name are then decoded and kept as state.
     """
 
     failures: ParquetSource
     output: str
     within_seconds: int = 600
     lateness: str = "1 day"
+    failures_are_complete: bool = False
 
     # An inner join has nothing to emit when only the watermark moves, so old state can wait for the next batch.
     query_defaults: ClassVar[Mapping[str, str]] = {
@@ -69,6 +72,9 @@ class FailureMatchJob(Job):
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if self.failures_are_complete:
+            named = self.failures.stored(stream.sparkSession).select(*COORDINATES).dropna().distinct()
+            stream = stream.join(named, list(COORDINATES), "left_semi")
         return match_failure_stream(
             self.failures.stream(stream.sparkSession), valid_changes(stream), self.within_seconds, self.lateness
         )

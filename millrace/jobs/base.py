@@ -18,6 +18,7 @@ from millrace.sources.positions import Earliest, StartPosition
 from millrace.sources.schemas import LOG
 from millrace.sources.topics import Source
 from millrace.streaming.batches import QUERY_DEFAULTS, Batch, cached, for_each_batch, run_together, start_query
+from millrace.streaming.order import require_log_order
 from millrace.streaming.targets import GroupCommits, Quarantine
 
 
@@ -40,9 +41,14 @@ class Job(ABC):
     record_schema: ClassVar[str] = LOG
     query_defaults: ClassVar[Mapping[str, str]] = QUERY_DEFAULTS
 
+    @property
+    def progress_folder(self) -> str:
+        """Where the progress on this job's topic is saved."""
+        return f"{self.progress}/{folder_name(self.source.name or 'all-topics')}"
+
     def start(self, spark: SparkSession, until_caught_up: bool = False) -> StreamingQuery:
         """Start in the background; with ``until_caught_up``, stop after the input that is there now."""
-        folder = f"{self.progress}/{folder_name(self.source.name or 'all-topics')}"
+        folder = self.progress_folder
         stream = self.prepare(self.source.subscribe(spark, self.first_position(), folder))
         interval = None if until_caught_up else self.interval
         return start_query(
@@ -102,6 +108,22 @@ class FanOutJob(Job):
             self.apply(kept, batch)
 
 
+@dataclass(frozen=True, kw_only=True)
+class OrderedJob(FanOutJob):
+    """A job that is right only if each partition is delivered in offset order, as a broker does.
+
+    A folder delivers files by age instead, so the job fails on a batch that reaches back behind an earlier one.
+    """
+
+    @abstractmethod
+    def apply_in_order(self, rows: DataFrame, batch: Batch) -> None:
+        """Write a batch whose records all follow those of the earlier batches."""
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        require_log_order(rows, batch, self.progress_folder)
+        self.apply_in_order(rows, batch)
+
+
 @dataclass(frozen=True, kw_only=True)
 class ValidatingJob(FanOutJob):
     """A job that judges every record and sets the rejected ones aside at ``quarantine``.
@@ -122,7 +144,7 @@ class ValidatingJob(FanOutJob):
         return super().writer(stream.observe("verdicts", *counts))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # This write comes first and alone, which also fills the cache for all the others.
+        # This step comes first and alone, which also fills the cache for all the others.
         quarantine = Quarantine(self.quarantine, self.record_schema, self.strict)
         self.write_targets(rows.sparkSession, batch, quarantine=partial(quarantine.write, rows, batch))
         self.apply_accepted(accepted(rows), batch)

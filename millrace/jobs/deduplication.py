@@ -14,7 +14,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from millrace.functions.numbers import WIDE_INTEGER
-from millrace.jobs.base import FanOutJob
+from millrace.jobs.base import FanOutJob, OrderedJob
 from millrace.operators.cdc.changelog import merge_record_writes, read_records, record_writes
 from millrace.operators.cdc.changes import KEY_COLUMN, source_position, valid_changes
 from millrace.operators.cdc.resends import first_deliveries, seen_among
@@ -22,29 +22,30 @@ from millrace.operators.common.frames import COORDINATES, SEQ_TYPE
 from millrace.sources.schemas import LOG, LOG_COLUMNS, RECORDS
 from millrace.sources.topics import as_records
 from millrace.streaming.batches import Batch
-from millrace.streaming.tables import BatchTable, MergeTable
+from millrace.streaming.tables import MergeTable
 
 _RECORD_IDENTITY = ["topic", *COORDINATES]
 
 
 @dataclass(frozen=True, kw_only=True)
-class ResendFilterJob(FanOutJob):
+class ResendFilterJob(OrderedJob):
     """Copies the first delivery of every valid change, unchanged, to the log at ``output``."""
 
     output: str
     key_columns: Sequence[str] = (KEY_COLUMN,)
 
     @property
-    def cleaned_log(self) -> BatchTable:
+    def cleaned_log(self) -> MergeTable:
         """The kept records, each beside the decoded columns by which its resends are recognised."""
-        return BatchTable(self.output, f"{LOG}, row_key string, op_type string, source_pos {WIDE_INTEGER}")
+        schema = f"{LOG}, row_key string, op_type string, source_pos {WIDE_INTEGER}"
+        return MergeTable(self.output, schema, key="source_pos")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_changes(stream, self.key_columns).select(
             *LOG_COLUMNS, "row_key", "op_type", source_position().alias("source_pos")
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply_in_order(self, rows: DataFrame, batch: Batch) -> None:
         history = self.cleaned_log.read(rows.sparkSession, before=batch)
         kept = first_deliveries(rows, history)
         self.write_targets(rows.sparkSession, batch, output=partial(self.cleaned_log.write, kept, batch))
@@ -76,7 +77,7 @@ class ChangelogConsumerJob(FanOutJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
-        ledger = BatchTable(self.ledger, "topic string, log_partition int, log_offset bigint")
+        ledger = MergeTable(self.ledger, "topic string, log_partition int, log_offset bigint", key="log_offset")
         seen = seen_among(ledger.read(spark, before=batch), rows, "log_offset")
         new = rows.join(seen, _RECORD_IDENTITY, "left_anti")
         self.write_targets(

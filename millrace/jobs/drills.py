@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from millrace.jobs.base import FanOutJob
+from millrace.sources.backlog import Backlog
 from millrace.sources.positions import StartPosition
 from millrace.streaming.batches import Batch
 
@@ -30,6 +31,12 @@ class RestartDrill:
     restart_at: StartPosition
     stopped: bool = False
 
+    def run(self, backlog: Backlog) -> None:
+        """Play a backlog to the job. Fails if the drill never came to its stop, for then it has shown nothing."""
+        backlog.play(self)
+        if not self.stopped:
+            raise RuntimeError(f"the drill never stopped: there was no batch {self.batch_number} for {self.target}")
+
     def catch_up(self, spark: SparkSession) -> None:
         if not self.stopped:
             try:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.files import escape_glob
 from millrace.functions.numbers import WIDE_INTEGER
-from millrace.jobs.base import FanOutJob, Job
+from millrace.jobs.base import Job, OrderedJob
 from millrace.operators.metrics import event_time
 from millrace.operators.metrics.events import metric_events, timed
 from millrace.streaming.batches import Batch, cached
@@ -45,11 +45,8 @@ class ClosedWindowJob(Job):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ClockedJob(FanOutJob):
-    """A job that judges events by their partition's clock, which it keeps at ``clocks`` between batches.
-
-    Each partition must be delivered in offset order, as a broker does.
-    """
+class ClockedJob(OrderedJob):
+    """A job that judges events by their partition's clock, which it keeps at ``clocks`` between batches."""
 
     clocks: str
     delay_ms: int = event_time.WATERMARK_DELAY_MS
@@ -58,7 +55,7 @@ class ClockedJob(FanOutJob):
     def apply_clocked(self, events: DataFrame, batch: Batch) -> None:
         """Write a batch of events that have their ``clock_ms``."""
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply_in_order(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         clocks = MergeTable(self.clocks, event_time.CLOCK_SCHEMA, event_time.partition_clocks)
         clocked = event_time.with_clock(rows, clocks.read_parts(spark, before=batch))

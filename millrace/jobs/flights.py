@@ -8,41 +8,47 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.jobs.base import Job
+from millrace.jobs.base import FanOutJob
 from millrace.operators.common.frames import latest
 from millrace.operators.common.json_rows import decode_rows, unkeyed_records
 from millrace.operators.common.rejects import accepted
-from millrace.operators.flights import daily_max_altitude
+from millrace.operators.flights import FLIGHT_DAY, daily_max_altitude, merge_daily_maxima
 from millrace.sources.schemas import FLIGHT_REPORTS
-from millrace.streaming.batches import for_each_batch
-from millrace.streaming.sinks import Sink, as_sink, write_with_state
+from millrace.streaming.batches import Batch
+from millrace.streaming.sinks import Sink, as_sink
+from millrace.streaming.tables import MergeTable
 from millrace.streaming.targets import RecordLog
 
 
 @dataclass(frozen=True, kw_only=True)
-class DailyAltitudeJob(Job):
+class DailyAltitudeJob(FanOutJob):
     """Publishes a flight's greatest altitude of a day to ``output`` whenever a batch has reports for it.
 
-    The source holds typed reports, or is a topic of JSON reports. One value per flight and day is
-    kept as state, for ever unless ``lateness`` says after how long a day's reports may be dropped.
+    The source holds typed reports, or is a topic of JSON reports. The maxima so far are a table beside
+    the saved progress, so the job holds no state, and a report counts however late it comes.
     """
 
     output: str | Sink
     numeric: bool = False
-    lateness: str | None = None
 
     record_schema: ClassVar[str] = FLIGHT_REPORTS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reports = accepted(decode_rows(stream, FLIGHT_REPORTS)) if "payload" in stream.columns else stream
-        if self.lateness:
-            reports = reports.withWatermark("timestamp_verbose", self.lateness)
-        return unkeyed_records(daily_max_altitude(reports, self.numeric))
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stream, partial(write_with_state, as_sink(self.output, RecordLog))).outputMode("update")
+        return accepted(decode_rows(stream, FLIGHT_REPORTS)) if "payload" in stream.columns else stream
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return daily_max_altitude(rows, self.numeric)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        maxima = MergeTable(f"{self.progress_folder}/maxima", rows.schema, merge_daily_maxima, key=FLIGHT_DAY[0])
+        so_far = merge_daily_maxima(rows.unionByName(maxima.parts_of(rows.select(*FLIGHT_DAY), before=batch)))
+        self.write_targets(
+            rows.sparkSession,
+            batch,
+            maxima=partial(maxima.write, rows, batch),
+            output=partial(as_sink(self.output, RecordLog).write, unkeyed_records(so_far), batch),
+        )
 
 
 def last_published_altitudes(records: DataFrame) -> DataFrame:

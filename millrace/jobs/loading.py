@@ -8,17 +8,64 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, StructType
 
+from millrace.functions.cell_bytes import plain_types
 from millrace.jobs.base import ValidatingJob
+from millrace.operators.common.frames import column, seq
+from millrace.operators.common.json_rows import decode_rows
 from millrace.operators.common.rejects import shed_payloads
 from millrace.operators.store import loaders
-from millrace.operators.store.cells import DEFAULT_FAMILY
-from millrace.sources.schemas import NUMBERED_TEXT
+from millrace.operators.store.cells import DEFAULT_FAMILY, require_key, typed_cells
+from millrace.sources.parquet import ParquetSource
+from millrace.sources.schemas import LOG, NUMBERED_TEXT
 from millrace.sources.topics import as_numbered_text
 from millrace.streaming.batches import Batch
+from millrace.streaming.sinks import Sink, as_sink
 from millrace.streaming.targets import CellStore
 
 
+@dataclass(frozen=True, kw_only=True)
+class TypedUpsertJob(ValidatingJob):
+    """Upserts rows of any ``schema`` by their ``key`` column into a ``family`` of ``store``, as binary cells.
+
+    The source holds such rows, or is a topic of them as JSON. The listed ``columns``, by default all,
+    are stored and must be int, long, float, double or string. For each cell the highest value of
+    the integer column ``order`` wins, and a null keeps the old cell. Keyless rows are quarantined.
+    """
+
+    store: str | Sink
+    schema: str
+    key: str
+    order: str
+    columns: Sequence[str] | None = None
+    family: str = DEFAULT_FAMILY
+
+    def __post_init__(self) -> None:
+        declared = StructType.fromDDL(self.schema)
+        plain_types(declared, [self.key, *self._stored_columns])
+        if self.order not in declared.names or not isinstance(declared[self.order].dataType, IntegralType):
+            raise ValueError(f"the order {self.order!r} must be an integer column of the rows")
+
+    @property
+    def record_schema(self) -> str:
+        return self.schema if isinstance(self.source, ParquetSource) else LOG
+
+    @property
+    def _stored_columns(self) -> Sequence[str]:
+        return self.columns or StructType.fromDDL(self.schema).names
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if isinstance(self.source, ParquetSource):
+            return require_key(stream, self.key)
+        return shed_payloads(require_key(decode_rows(stream, self.schema), self.key))
+
+    def apply_accepted(self, rows: DataFrame, batch: Batch) -> None:
+        cells = typed_cells(rows, self.key, self._stored_columns, seq(column(self.order)), self.family)
+        store = as_sink(self.store, partial(CellStore, value_type="binary"))
+        self.write_targets(rows.sparkSession, batch, store=partial(store.write, cells, batch))
+
+
 @dataclass(frozen=True, kw_only=True)
 class StudentLoadJob(ValidatingJob):
     """Upserts JSON student records by their id into a ``family`` of ``store``, as binary cells."""

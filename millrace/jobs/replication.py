@@ -12,16 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.jobs.base import ConsumerJob, Job, folder_name
 from millrace.operators.cdc.changelog import changelog_records, enrich_with_stored_rows
-from millrace.operators.cdc.changes import KEY_COLUMN, family_writes, judge_changes, valid_changes
+from millrace.operators.cdc.changes import KEY_COLUMN, KEY_SEPARATOR, family_writes, judge_changes, valid_changes
 from millrace.operators.cdc.routing import route_changes
 from millrace.operators.common.frames import COORDINATES, union_all
+from millrace.operators.common.keyed import rows_with_keys
 from millrace.operators.common.rejects import REASON, shed_payloads
 from millrace.operators.index.documents import DEFAULT_FIELDS, checked_fields, index_actions
 from millrace.operators.store.cells import DEFAULT_FAMILY, stored_rows
-from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetSource
 from millrace.sources.schemas import LOG_COLUMNS
 from millrace.streaming.batches import Batch, cached, for_each_batch
+from millrace.streaming.history import HistoryTables
 from millrace.streaming.sinks import Sink, as_sink
 from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, EnrichedChanges, RefusedUpdates
 
@@ -44,6 +45,7 @@ class ReplicationJob(ConsumerJob):
     missing_documents: str | None = None
     enriched: str | None = None
     key_columns: Sequence[str] = (KEY_COLUMN,)
+    key_separator: str = KEY_SEPARATOR
     family: str = DEFAULT_FAMILY
     index_fields: Sequence[str] = DEFAULT_FIELDS
     interval: str = "20 seconds"
@@ -58,7 +60,7 @@ class ReplicationJob(ConsumerJob):
             raise ValueError("enriching changes needs a store at a path")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return shed_payloads(judge_changes(stream, self.key_columns).select(*_JUDGED_COLUMNS))
+        return shed_payloads(judge_changes(stream, self.key_columns, self.key_separator).select(*_JUDGED_COLUMNS))
 
     def apply_accepted(self, changes: DataFrame, batch: Batch) -> None:
         spark = changes.sparkSession
@@ -81,12 +83,15 @@ class ReplicationJob(ConsumerJob):
         index.write(index_actions(changes, self.index_fields), batch)
 
     def _report_missing_documents(self, changes: DataFrame, batch: Batch) -> None:
-        refused = DocumentIndex(self.index, self.index_fields).refused(index_actions(changes, self.index_fields), batch)
-        RefusedUpdates(self.missing_documents).write(refused, batch)
+        refused = RefusedUpdates(self.missing_documents)
+        if batch.number == 0 and (existing := DocumentIndex(self.index).loaded_ids(changes.sparkSession)) is not None:
+            refused.load_existing(existing)
+        refused.write(index_actions(changes, self.index_fields), batch)
 
     def _publish_changelog(self, changes: DataFrame, batch: Batch) -> None:
         clock = F.current_timestamp() if self.wall_clock else None
-        as_sink(self.changelog, Changelog).write(changelog_records(changes, self.key_columns, clock), batch)
+        records = changelog_records(changes, self.key_columns, clock, self.key_separator)
+        as_sink(self.changelog, Changelog).write(records, batch)
 
     def _enrich(self, changes: DataFrame, batch: Batch) -> None:
         rows = stored_rows(CellStore(self.store).parts_of(changes.select("row_key")), "seq")
@@ -127,27 +132,45 @@ class RoutedReplicationJob(ConsumerJob):
         self.store(target_name).write(family_writes(own, self.family), batch)
 
 
+@dataclass(frozen=True, kw_only=True)
+class HistoryTablesJob(ConsumerJob):
+    """Appends each change to its source table's history under ``output``, taking on new tables and columns."""
+
+    output: str
+    key_columns: Sequence[str] = (KEY_COLUMN,)
+    interval: str = "20 seconds"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return shed_payloads(judge_changes(stream, self.key_columns).select(*_JUDGED_COLUMNS, "source_table"))
+
+    def apply_accepted(self, changes: DataFrame, batch: Batch) -> None:
+        land = partial(HistoryTables(self.output).write, changes, batch)
+        self.write_targets(changes.sparkSession, batch, output=land)
+
+
 @dataclass(frozen=True, kw_only=True)
 class LookupJob(Job):
     """Appends to ``output``, for each change, its key's row among ``stored_cells``, which the job doesn't alter.
 
-    The versioned cells are reduced to rows once, when the job starts.
+    A batch fetches only the cells of its own keys, and reduces their versions to rows.
     """
 
     stored_cells: ParquetSource
     output: str
     key_columns: Sequence[str] = (KEY_COLUMN,)
+    key_separator: str = KEY_SEPARATOR
     interval: str = "20 seconds"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_changes(stream, self.key_columns).select(*COORDINATES, "row_key", "topic", "msg_key", "log_time")
+        changes = valid_changes(stream, self.key_columns, self.key_separator)
+        return changes.select(*COORDINATES, "row_key", "topic", "msg_key", "log_time")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = materialize(stored_rows(self.stored_cells.stored(stream.sparkSession), "written_at"), "stored-rows")
-
         def enrich(changes: DataFrame, batch: Batch) -> None:
             with cached(changes):
-                EnrichedChanges(self.output).write(enrich_with_stored_rows(changes, rows), batch)
+                versions = rows_with_keys(self.stored_cells.stored(changes.sparkSession), changes.select("row_key"))
+                enriched = enrich_with_stored_rows(changes, stored_rows(versions, "written_at"))
+                EnrichedChanges(self.output).write(enriched, batch)
 
         return for_each_batch(stream, enrich)
 

@@ -42,8 +42,8 @@ class Summary:
 CHANGE_ACTIVITY = Summary(LOG, lambda log: profiles.activity_of(judge_changes(log)), profiles.merge_activity)
 CHANGE_BATCHES = Summary(
     LOG,
-    lambda log: batching.single_pages(valid_changes(log), CHANGE_BATCH_SECONDS, "op_type"),
-    batching.merge_pages,
+    lambda log: batching.single_pages(valid_changes(log), CHANGE_BATCH_SECONDS, "op_type").drop("page_start"),
+    partial(batching.merge_pages, keys=batching.PARTITION_BATCH),
     partial(batching.describe_partition_batches, window_seconds=CHANGE_BATCH_SECONDS),
 )
 METRIC_BATCHES = Summary(
@@ -122,7 +122,7 @@ class TotalsJob(FanOutJob):
         return self.source_table.merge(rows)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        states = MergeTable(self.row_states, self.source_table.state_schema, self.source_table.merge)
+        states = MergeTable(self.row_states, self.source_table.state_schema, self.source_table.merge, key="row_key")
         adjustments = self._adjustments(states.parts_of(rows.select("row_key"), before=batch), rows)
         self.write_targets(
             rows.sparkSession,

@@ -11,7 +11,7 @@ from millrace.functions.json_text import entries_json
 from millrace.functions.maps import TEXT_MAP, entry, or_empty
 from millrace.functions.text import mark_blank, utf8_text
 from millrace.functions.times import format_time
-from millrace.operators.cdc.changes import KEY_COLUMN, key_of, written_entries
+from millrace.operators.cdc.changes import KEY_COLUMN, KEY_SEPARATOR, key_of, written_entries
 from millrace.operators.common.frames import COORDINATES, log_seq, with_computed
 from millrace.operators.common.skew import lookup
 
@@ -37,7 +37,10 @@ def _lineage(clock: Column) -> dict[str, Column]:
 
 
 def changelog_records(
-    changes: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), clock: Column | None = None
+    changes: DataFrame,
+    key_columns: Sequence[str] = (KEY_COLUMN,),
+    clock: Column | None = None,
+    separator: str = KEY_SEPARATOR,
 ) -> DataFrame:
     """Each valid change as ``record_key`` and ``record_json``, with its coordinates and ``row_key``.
 
@@ -46,7 +49,7 @@ def changelog_records(
     """
     image = F.col("image")
     shown = {name: F.when(F.map_contains_key(image, name), mark_blank(image[name])) for name in key_columns}
-    key = key_of(shown, key_columns) if key_columns else F.lit(None).cast("string")
+    key = key_of(shown, key_columns, separator) if key_columns else F.lit(None).cast("string")
     text = _with_lineage(written_entries(), F.col("log_time") if clock is None else clock)
     return changes.select(*COORDINATES, "row_key", key.alias("record_key"), text.alias("record_json"))
 

@@ -92,9 +92,11 @@ def judge_changes(
     return with_row_key(decode_changes(log), key_of(F.col("image"), key_columns, separator))
 
 
-def valid_changes(log: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
+def valid_changes(
+    log: DataFrame, key_columns: Sequence[str] = (KEY_COLUMN,), separator: str = KEY_SEPARATOR
+) -> DataFrame:
     """The changes that can be applied."""
-    return accepted(judge_changes(log, key_columns))
+    return accepted(judge_changes(log, key_columns, separator))
 
 
 def written_columns() -> Column:

@@ -102,7 +102,7 @@ def _typed(text: Column, data_type: DataType) -> Column:
 class Totals:
     """Per value of the ``groups`` columns, ``live_rows`` and the named ``sums`` of exact SQL expressions.
 
-    Totals are kept as signed adjustments, so a batch costs as much as the rows that it touches.
+    Totals are kept as signed adjustments, so a batch needs only the states of the rows that it touches.
     """
 
     groups: Sequence[str]

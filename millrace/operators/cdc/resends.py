@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common.frames import latest
+from millrace.operators.common.frames import any_of, latest
 
 # Deliveries of one change agree in these columns.
 CHANGE_IDENTITY = ("log_partition", "row_key", "source_pos")
@@ -28,8 +28,12 @@ def seen_among(history: DataFrame, rows: DataFrame, position: str) -> DataFrame:
     """The part of ``history`` that the cached ``rows`` might repeat.
 
     ``position`` is a part of the rows' identity that grows over time. Only history within their
-    range of positions can match, and file statistics let the scan skip all the rest.
+    ranges of positions can match, and file statistics let the scan skip all the rest. There is one
+    range for each power of two of age, so a few very old rows don't drag in everything since.
     """
-    bounds = rows.agg(F.min(position), F.max(position)).first()
-    low, high = (F.lit(bound).cast(history.schema[position].dataType) for bound in bounds)
-    return history.where(F.col(position).between(low, high))
+    place, kind = F.col(position), history.schema[position].dataType
+    (newest,) = rows.agg(F.max(place.cast("double"))).first()
+    age = F.floor(F.log2(F.lit(newest).cast("double") - place.cast("double") + 1))
+    ranges = rows.where(place.isNotNull()).groupBy(age).agg(F.min(place), F.max(place)).collect()
+    bounds = [[F.lit(bound).cast(kind) for bound in own] for _, *own in ranges]
+    return history.where(any_of([place.between(*own) for own in bounds]))

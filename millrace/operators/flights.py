@@ -10,6 +10,7 @@ from millrace.functions.text import has_text
 from millrace.functions.times import day_of, plus_seconds, window_start
 
 REPORTED_AT = "timestamp_verbose"
+FLIGHT_DAY = ("w_start", "flight")
 
 # A silence longer than this ends a leg.
 LEG_GAP_SECONDS = 30 * 60
@@ -46,6 +47,11 @@ def daily_max_altitude(reports: DataFrame, numeric: bool = False) -> DataFrame:
     )
 
 
+def merge_daily_maxima(maxima: DataFrame) -> DataFrame:
+    """One row per flight and day from any number of results of ``daily_max_altitude``."""
+    return maxima.groupBy("flight", "w_start").agg(F.max("max_altitude").alias("max_altitude"))
+
+
 def daily_peaks(reports: DataFrame) -> DataFrame:
     """Each flight's highest readable altitude per UTC day and when it was first reached. Copies count once."""
     feet = F.col("feet")

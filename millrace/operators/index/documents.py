@@ -135,6 +135,16 @@ def apply_actions(actions: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, pe
     return current_documents(merge_states(action_states(actions, *per), fields, per), *per)
 
 
+def until_created(actions: DataFrame) -> DataFrame:
+    """Of cached or stored actions, each document's first insert and the updates before it.
+
+    It gives the same for any parts of a log, reduced in any order. An insert without coordinates comes first.
+    """
+    created = actions.where(is_op(INSERT)).groupBy("doc_id").agg(F.min(log_seq()).alias("created_at"))
+    in_time = F.coalesce(log_seq() <= F.col("created_at"), F.lit(True))
+    return lookup(actions, created, ["doc_id"], COORDINATES).where(in_time).select(*actions.columns)
+
+
 def missing_documents(actions: DataFrame, existing: DataFrame) -> DataFrame:
     """The updates, among cached or stored actions, that come before their document exists.
 

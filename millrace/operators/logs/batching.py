@@ -6,6 +6,8 @@ A page holds the records of one partition within a fixed range of offsets, in of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from millrace.operators.common.ordered import OrderedGroups, Span, total
 from millrace.scratch import materialize
 
 PAGE_OFFSETS = 4096
-PAGE = ("window_start", "log_partition", "page_start")
+PARTITION_BATCH = ("window_start", "log_partition")
+PAGE = (*PARTITION_BATCH, "page_start")
 
 
 def single_pages(records: DataFrame, window_seconds: int, *carry: str) -> DataFrame:
@@ -28,13 +31,9 @@ def single_pages(records: DataFrame, window_seconds: int, *carry: str) -> DataFr
     )
 
 
-def merge_pages(pages: DataFrame) -> DataFrame:
-    """Join the parts of each page, whenever they arrived."""
-    in_order = F.array_sort(
-        F.flatten(F.collect_list("items")),
-        lambda left, right: F.sign(left["log_offset"] - right["log_offset"]).cast("int"),
-    )
-    return pages.groupBy(*PAGE).agg(in_order.alias("items"))
+def merge_pages(pages: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """Join the parts of each page, whenever they arrived. With other ``keys``, pages are joined too."""
+    return pages.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("items"))
 
 
 def unpack_batches(pages: DataFrame) -> DataFrame:
@@ -50,21 +49,13 @@ def unpack_batches(pages: DataFrame) -> DataFrame:
     )
 
 
-def describe_partition_batches(pages: DataFrame, window_seconds: int) -> DataFrame:
-    """One row per partition and window of merged pages of changes, listing their offsets and operations."""
-    page_text = F.struct(
-        "page_start",
-        F.array_join(F.col("items.log_offset").cast("array<string>"), ",").alias("offsets"),
-        F.array_join("items.op_type", "").alias("ops"),
-    )
-    batches = pages.groupBy("log_partition", "window_start").agg(
-        F.sum(F.size("items")).alias("changes"), F.sort_array(F.collect_list(page_text)).alias("texts")
-    )
+def describe_partition_batches(batches: DataFrame, window_seconds: int) -> DataFrame:
+    """List the offsets and operations of the changes in each partition's merged batch for a window."""
     return batches.select(
         "log_partition",
         "window_start",
         plus_seconds(F.col("window_start"), window_seconds).alias("window_end"),
-        "changes",
-        F.array_join("texts.offsets", ",").alias("offsets"),
-        F.array_join("texts.ops", "").alias("ops"),
+        F.size("items").cast("bigint").alias("changes"),
+        F.array_join(F.col("items.log_offset").cast("array<string>"), ",").alias("offsets"),
+        F.array_join("items.op_type", "").alias("ops"),
     )

@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.deduplication import ResendFilterJob
 from millrace.jobs.drills import RestartDrill
-from millrace.jobs.replication import LookupJob, ReplicationJob, RoutedReplicationJob
+from millrace.jobs.replication import HistoryTablesJob, LookupJob, ReplicationJob, RoutedReplicationJob
 from millrace.jobs.summaries import TotalsJob
 from millrace.operators.cdc.changelog import read_records
-from millrace.operators.cdc.changes import DELETE_FLAG
+from millrace.operators.cdc.changes import DELETE_FLAG, FLAG_SET
 from millrace.operators.cdc.live_rows import Totals
 from millrace.operators.common.frames import COORDINATES, union_all
 from millrace.operators.store.cells import CELL, current_cells
 from millrace.plans.cdc.snapshots import SCREENINGS
-from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of
+from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, lookup_backlog_of, ordered_backlog_of
+from millrace.scratch import materialize
 from millrace.sources.parquet import read_table, table_source
 from millrace.sources.positions import Latest
+from millrace.streaming.history import HistoryTables
 from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, EnrichedChanges
 
 _ALL_TARGETS = ("quarantine", "store", "index", "missing_documents", "changelog")
 
 
-def cdc_replication_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_replication_job(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """Replicate the stream into a store, an index and a changelog, and list every field of all three."""
-    backlog = ordered_backlog_of(spark, data_dir, "change_log")
+    backlog = backlog_of(spark, data_dir, "change_log", min_batches)
     job = ReplicationJob(source=backlog.topic, **locations(spark, "replication", *_ALL_TARGETS))
     backlog.play(job)
 
@@ -42,9 +44,9 @@ def cdc_replication_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_replication_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break replication between two target writes, restart it, and compare the three targets per row."""
-    backlog = ordered_backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    backlog = backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
     job = ReplicationJob(source=backlog.topic, **locations(spark, "replication", *_ALL_TARGETS))
-    backlog.play(RestartDrill(job, target="index", batch_number=1, restart_at=Latest()))
+    RestartDrill(job, target="index", batch_number=1, restart_at=Latest()).run(backlog)
 
     qualifier = F.col("qualifier")
     in_store = (
@@ -87,7 +89,7 @@ def cdc_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stream to an index that already holds documents, and list every field."""
-    backlog = ordered_backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    backlog = backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
     job = ReplicationJob(
         source=backlog.topic, **locations(spark, "replication", "quarantine", "index", "missing_documents")
     )
@@ -97,6 +99,32 @@ def cdc_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.documents(spark).select("doc_id", F.explode("doc").alias("field", "field_value"))
 
 
+def store_keyed_reads(spark: SparkSession, data_dir: str, start: str = "100", stop: str = "107") -> DataFrame:
+    """Replicate into a filled store and index, then fetch the rows of a search's hits and scan a key range."""
+    backlog = backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    job = ReplicationJob(source=backlog.topic, **locations(spark, "replication", "quarantine", "store", "index"))
+    store, index = CellStore(job.store), DocumentIndex(job.index)
+    store.load_cells(current_cells(read_table(spark, data_dir, "store_cells")))
+    index.load_export(read_table(spark, data_dir, "index_docs"))
+    backlog.play(job)
+
+    doc = F.col("doc")
+    hits = index.documents(spark).where((doc["is_hit"] == "Y") & ~doc[DELETE_FLAG].eqNullSafe(FLAG_SET))
+    reads = {
+        "get": store.get(materialize(hits.select(F.col("doc_id").alias("row_key")), "hits")),
+        "scan": store.scan(spark, job.family, start, stop),
+    }
+    return union_all(cells.select(F.lit(kind).alias("read_kind"), *CELL, "cell_value") for kind, cells in reads.items())
+
+
+def cdc_evolving_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the stream in one history table per source table, which gains columns as the source does."""
+    backlog = backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    job = HistoryTablesJob(source=backlog.topic, **locations(spark, "history", "output", "quarantine"))
+    backlog.play(job)
+    return HistoryTables(job.output).read_as_json(spark)
+
+
 def cdc_routed_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate each source table into its own target under its own, possibly composite, key."""
     backlog = backlog_of(spark, data_dir, "change_log")
@@ -110,20 +138,20 @@ def cdc_routed_replication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each streamed change, its key's row in a store that stays as it is."""
-    backlog = backlog_of(spark, data_dir, "change_log")
+    backlog = lookup_backlog_of(spark, data_dir, "change_log")
     cells = table_source(data_dir, "store_cells")
     job = LookupJob(source=backlog.topic, stored_cells=cells, **locations(spark, "lookup", "output"))
     backlog.play(job)
     return EnrichedChanges(job.output).read(spark)
 
 
-def cdc_lookup_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_lookup_live_store(spark: SparkSession, data_dir: str, batches: int = SEVERAL_BATCHES) -> DataFrame:
     """For each streamed change, its key's row in the store that is being replicated to.
 
     A change sees the store as it is after the change's own batch, so every key is found. Which
-    later changes are already in that row depends on where the batches end.
+    later changes are already in that row depends on the number of ``batches``, and on nothing else.
     """
-    backlog = ordered_backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    backlog = ordered_backlog_of(spark, data_dir, "change_log", batches)
     job = ReplicationJob(source=backlog.topic, **locations(spark, "replication", "quarantine", "store", "enriched"))
     CellStore(job.store).load_cells(current_cells(read_table(spark, data_dir, "store_cells")))
     backlog.play(job)
@@ -132,7 +160,7 @@ def cdc_lookup_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_maintained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screenings, hits and amounts per branch and stage, adjusted as streamed changes move rows about."""
-    backlog = backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    backlog = lookup_backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
     job = TotalsJob(
         source=backlog.topic,
         source_table=SCREENINGS,
@@ -145,7 +173,7 @@ def cdc_maintained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream without the changes that the capture side sent again."""
-    backlog = ordered_backlog_of(spark, data_dir, "change_log", SEVERAL_BATCHES)
+    backlog = ordered_backlog_of(spark, data_dir, "change_log")
     job = ResendFilterJob(source=backlog.topic, **locations(spark, "resends", "output"))
     backlog.play(job)
     return job.cleaned_log.read(spark).select(*COORDINATES, "row_key", "op_type", F.col("source_pos").cast("string"))

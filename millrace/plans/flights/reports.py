@@ -7,19 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs.flights import DailyAltitudeJob, last_published_altitudes
 from millrace.jobs.summaries import AIRCRAFT_STATES, FLIGHT_LEGS
 from millrace.operators.flights import daily_peaks
-from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, summarise
+from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, lookup_backlog_of, summarise
 from millrace.sources.parquet import read_table
 from millrace.streaming.targets import RecordLog
 
 
 def flight_daily_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each flight's greatest altitude text per day from the stream, and read the last records back."""
-    backlog = backlog_of(spark, data_dir, "flight_reports")
-    job = DailyAltitudeJob(
-        source=backlog.source,
-        shuffle_partitions=backlog.state_partitions,
-        **locations(spark, "daily-altitude", "output"),
-    )
+    backlog = lookup_backlog_of(spark, data_dir, "flight_reports")
+    job = DailyAltitudeJob(source=backlog.source, **locations(spark, "daily-altitude", "output"))
     backlog.play(job)
     return last_published_altitudes(RecordLog(job.output).read(spark))
 

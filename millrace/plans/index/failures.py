@@ -46,6 +46,7 @@ def index_failure_stream_match(spark: SparkSession, data_dir: str) -> DataFrame:
     job = FailureMatchJob(
         source=changes.topic,
         failures=failed.source,
+        failures_are_complete=True,
         shuffle_partitions=changes.state_partitions,
         **locations(spark, "failure-match", "output"),
     )

@@ -30,9 +30,17 @@ def backlog_of(spark: SparkSession, data_dir: str, table: str, min_batches: int
     return Backlog.in_any_order(spark, table_source(data_dir, table), min_batches)
 
 
-def ordered_backlog_of(spark: SparkSession, data_dir: str, log: str, min_batches: int = 1) -> Backlog:
-    """A log as a backlog that delivers each partition in offset order."""
-    return Backlog.in_log_order(spark, table_source(data_dir, log), min_batches)
+def lookup_backlog_of(spark: SparkSession, data_dir: str, table: str, min_batches: int = 1) -> Backlog:
+    """The same for a job that looks each batch's keys up in a table.
+
+    A backlog's keys lie all over that table, so a few batches at any size keep the total work linear.
+    """
+    return Backlog.in_any_order(spark, table_source(data_dir, table), min_batches, SEVERAL_BATCHES)
+
+
+def ordered_backlog_of(spark: SparkSession, data_dir: str, log: str, batches: int | None = None) -> Backlog:
+    """A log as several batches in log order. A given number of ``batches`` end at the same records on any cluster."""
+    return Backlog.in_log_order(spark, table_source(data_dir, log), batches or SEVERAL_BATCHES, batches)
 
 
 def locations(spark: SparkSession, label: str, *targets: str) -> dict[str, str]:

@@ -18,7 +18,7 @@ from millrace.jobs.metrics import (
 from millrace.operators.common.frames import COORDINATES
 from millrace.operators.common.rejects import REASON, sort_out
 from millrace.operators.metrics.events import INCREMENTED_NUM, METRIC_SCHEMA, METRIC_TABLE, decode_metrics
-from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of
+from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, lookup_backlog_of, ordered_backlog_of
 from millrace.scratch import scratch_folder
 from millrace.sources.parquet import read_payloads, read_table
 from millrace.sources.positions import AtGroup, Earliest
@@ -55,15 +55,15 @@ def metric_replay_job(spark: SparkSession, data_dir: str, moment: datetime = REP
     return job.metrics.read(spark).select(*COORDINATES, *_metric_columns())
 
 
-def metric_tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to a topic at its end, then hand on the whole metric log batch by batch as it arrives there.
+def metric_tail_from_latest(spark: SparkSession, data_dir: str, arrivals: int = 2, **settings) -> DataFrame:
+    """Follow a topic from its end while the metric log goes on, and hand on what arrives every ten seconds.
 
-    The plan takes each delivery as it comes, where a running job waits for its ten-second interval.
+    The log is cut in offset order. Its first part is in the topic before the job starts and is
+    skipped; the other parts are the ``arrivals``. ``settings`` replace those of the job.
     """
-    backlog = ordered_backlog_of(spark, data_dir, "metric_log", SEVERAL_BATCHES)
-    job = MetricTailJob(source=backlog.topic, **locations(spark, "tail", "output", "quarantine"))
-    job.catch_up(spark)
-    backlog.play(job)
+    backlog = ordered_backlog_of(spark, data_dir, "metric_log", 1 + arrivals)
+    job = MetricTailJob(source=backlog.topic, **locations(spark, "tail", "output", "quarantine"), **settings)
+    backlog.play_live(job.start)
     return job.metrics.read(spark).select(*COORDINATES, *_metric_columns(), "batch_no")
 
 
@@ -85,14 +85,14 @@ def metric_dual_sink_restart(spark: SparkSession, data_dir: str, group: str = "m
         start_at=AtGroup(group, read_table(spark, data_dir, "group_offsets")),
         **locations(spark, "dual-sink", "store", "index", "quarantine"),
     )
-    backlog.play(RestartDrill(job, target="store", batch_number=1, restart_at=Earliest()))
+    RestartDrill(job, target="store", batch_number=1, restart_at=Earliest()).run(backlog)
     documents = DocumentLog(job.index).read(spark).groupBy("id").agg(F.count("*").alias("documents"))
     return job.stored_metrics(spark).join(documents, "id", "full").select(*_metric_columns(), "documents")
 
 
 def metric_windowed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert incremented metrics batch by batch, publish each one's stored row, and sum up what was published."""
-    backlog = backlog_of(spark, data_dir, "metric_log")
+    backlog = lookup_backlog_of(spark, data_dir, "metric_log")
     job = MetricUpsertPublishJob(
         source=backlog.topic, **locations(spark, "upsert-publish", "store", "output", "quarantine")
     )

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.loading import DelimitedLoadJob, StudentLoadJob
-from millrace.operators.common.frames import log_seq, seq
+from millrace.jobs.loading import DelimitedLoadJob, StudentLoadJob, TypedUpsertJob
+from millrace.operators.common.frames import log_seq, seq, union_all
 from millrace.operators.common.rejects import accepted, rejected, sort_out
 from millrace.operators.metrics.events import decode_metrics
-from millrace.operators.store.cells import current_cells, require_key, typed_cells, typed_rows
+from millrace.operators.store.cells import CELL, current_cells, require_key, typed_cells, typed_rows
 from millrace.operators.store.loaders import POSITIONAL_QUALIFIERS, judge_whole_rows, whole_row_cells
-from millrace.plans.inputs import backlog_of, locations
+from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations
 from millrace.scratch import save_table, scratch_folder
 from millrace.sources.parquet import read_payloads, read_table
 from millrace.streaming.targets import CellStore
@@ -32,6 +32,24 @@ def store_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rows(_load_checks(spark, data_dir, CHECK_COLUMNS), CHECK_SCHEMA)
 
 
+def store_typed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archived checks into two stores, one keyed by the checked row and one by the check."""
+    targets = {
+        "by_source": {"key": "seq_no", "family": "info", "columns": CHECK_COLUMNS},
+        "by_check": {"key": "archive_id", "family": "cf1", "columns": ("exposure", "archive_id", "seq_no")},
+    }
+
+    def upserted(name: str) -> DataFrame:
+        backlog = backlog_of(spark, data_dir, "archive_rows", SEVERAL_BATCHES)
+        settings = targets[name] | locations(spark, "typed-upsert", "store", "quarantine")
+        job = TypedUpsertJob(source=backlog.source, schema=backlog.source.schema, order="archive_id", **settings)
+        backlog.play(job)
+        cells = CellStore(job.store, "binary").read(spark)
+        return cells.select(F.lit(name).alias("target_name"), *CELL, F.hex("cell_value").alias("value_hex"))
+
+    return union_all(map(upserted, targets))
+
+
 def store_mapped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert metrics by position: the id is the row key, and the next two fields go to fixed qualifiers."""
     folder = scratch_folder(spark, "mapped-load")

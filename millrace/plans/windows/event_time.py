@@ -10,7 +10,7 @@ from millrace.jobs.event_time import ClosedWindowJob, LateSplitJob, MonotonicTim
 from millrace.jobs.summaries import CHANGE_BATCHES, METRIC_BATCHES
 from millrace.operators.common.frames import COORDINATES
 from millrace.operators.metrics.event_time import delay_profile
-from millrace.plans.inputs import SEVERAL_BATCHES, backlog_of, locations, ordered_backlog_of, read_metrics, summarise
+from millrace.plans.inputs import backlog_of, locations, ordered_backlog_of, read_metrics, summarise
 from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import table_source
 
@@ -30,7 +30,7 @@ def window_partition_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monotonic_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each streamed metric with the highest time seen so far in its partition."""
-    backlog = ordered_backlog_of(spark, data_dir, "metric_log", SEVERAL_BATCHES)
+    backlog = ordered_backlog_of(spark, data_dir, "metric_log")
     job = MonotonicTimeJob(source=backlog.topic, **locations(spark, "monotonic-time", "clocks", "output"))
     backlog.play(job)
     return job.stamped.read(spark).select(*COORDINATES, "timestamp_op", "event_ms", "watermark_ms", "moved")
@@ -50,7 +50,7 @@ def watermark_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timely and late metrics per partition and window, keeping the late ones in a side output."""
-    backlog = ordered_backlog_of(spark, data_dir, "metric_log", SEVERAL_BATCHES)
+    backlog = ordered_backlog_of(spark, data_dir, "metric_log")
     job = LateSplitJob(source=backlog.topic, **locations(spark, "late-split", "clocks", "output", "late_output"))
     backlog.play(job)
     return job.windows.read(spark)

@@ -1,8 +1,9 @@
 """Parquet tables that a stream writes batch by batch, exactly once.
 
-Every batch goes to a folder of its own, which counts once Spark has marked it complete. A batch
-that is run again finds its folder and is skipped; a broken write leaves a folder that no reader
-looks at. Nothing is ever overwritten or removed, so readers need no locks.
+Every batch has a folder named after its version, and every attempt to write it a folder in there,
+which counts once Spark has marked it complete. A batch that is run again finds its folder and is
+skipped; a broken write leaves a folder that no reader looks at. A writer never lists the whole table.
+Nothing is ever overwritten or removed, so readers need no locks.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql.types import StructType
 
 from millrace.files import Files, escape_glob
 from millrace.operators.common.frames import column, no_rows, quoted
+from millrace.operators.common.keyed import rows_with_keys
 from millrace.streaming.batches import Batch
 
 INITIAL_LOAD = Batch("initial", -1)
 
-_FOLDER_NAME = r"v(\d+)-from(\d+)-(\w+)-\w+"
+_FOLDER_NAME = r"v(\d+)/from(\d+)-\w+"
+_COMPLETE = "/_SUCCESS"
+_STREAMS = "_streams"
 
 
 class _Folder(NamedTuple):
@@ -29,7 +33,6 @@ class _Folder(NamedTuple):
 
     last: int
     first: int
-    stream: str
     path: str
 
 
@@ -46,13 +49,13 @@ class BatchTable:
             self._save(rows, batch, batches_covered=1)
 
     def has(self, spark: SparkSession, batch: Batch) -> bool:
-        """Whether a batch is completely written. Refuses a table that a different stream has written to."""
-        files = Files(spark, self.path)
-        folders = self._folders(files)
-        other_streams = {folder.stream for folder in folders} - {batch.stream, INITIAL_LOAD.stream}
-        if other_streams and batch != INITIAL_LOAD:
-            raise RuntimeError(f"{self.path} was written with other saved progress; new progress needs new targets")
-        return any(folder.last == batch.number + 1 and _is_complete(files, folder) for folder in folders)
+        """Whether a batch is completely written. The first stream to ask claims the table, and others are refused."""
+        files, streams = Files(spark, self.path), f"{self.path}/{_STREAMS}"
+        if batch != INITIAL_LOAD and not files.exists(f"{streams}/{batch.stream}"):
+            if files.names(streams, r"\w+"):
+                raise RuntimeError(f"{self.path} was written with other saved progress; new progress needs new targets")
+            files.make_folder(f"{streams}/{batch.stream}")
+        return bool(self._complete(files, _version_name(batch.number + 1)))
 
     def read(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch, which is what a batch that is run again must see."""
@@ -68,11 +71,10 @@ class BatchTable:
         current = self._current(files, None)
         if not current:
             return []
-        newest = current[0]
-        needed = {*current, *self._current(files, Batch(newest.stream, newest.last - 1))}
-        return sorted(
-            folder.path for folder in self._folders(files) if folder.last <= newest.last and folder not in needed
-        )
+        newest = current[0].last
+        needed = {*current, *self._between(files, 0, newest - 1)}
+        folders = map(self._folder, files.names(self.path, _FOLDER_NAME, "v*/from*"))
+        return sorted(folder.path for folder in folders if folder.last <= newest and folder not in needed)
 
     def _rows(self, spark: SparkSession, folders: list[_Folder]) -> DataFrame:
         if not folders:
@@ -81,25 +83,36 @@ class BatchTable:
 
     def _save(self, rows: DataFrame, batch: Batch, batches_covered: int) -> None:
         version = batch.number + 1
-        name = f"v{version:09d}-from{version - batches_covered + 1}-{batch.stream}-{uuid.uuid4().hex[:8]}"
+        name = f"{_version_name(version)}/from{version - batches_covered + 1}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*map(quoted, self.schema.names)).write.mode("errorifexists")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
 
-    def _folders(self, files: Files) -> list[_Folder]:
-        folders = []
-        for name in files.names(self.path, _FOLDER_NAME):
-            last, first, stream = re.fullmatch(_FOLDER_NAME, name).groups()
-            folders.append(_Folder(int(last), int(first), stream, f"{self.path}/{name}"))
-        return folders
+    def _folder(self, name: str) -> _Folder:
+        match = re.match(_FOLDER_NAME, name)
+        return _Folder(int(match[1]), int(match[2]), f"{self.path}/{match[0]}")
+
+    def _complete(self, files: Files, versions: str) -> list[_Folder]:
+        """The complete folders of the versions whose names match a pattern, newest first."""
+        names = files.names(self.path, _FOLDER_NAME + _COMPLETE, f"{versions}/from*{_COMPLETE}")
+        return sorted(map(self._folder, names), reverse=True)
 
     def _current(self, files: Files, before: Batch | None) -> list[_Folder]:
         """Complete folders that hold every version exactly once, newest first."""
+        if before is not None:
+            return self._between(files, 0, before.number)
         chosen = []
-        newest_wanted = float("inf") if before is None else before.number
-        for folder in sorted(self._folders(files), reverse=True):
-            if folder.last <= newest_wanted and _is_complete(files, folder):
+        for folder in self._complete(files, "v*"):
+            if not chosen or folder.last < chosen[-1].first:
                 chosen.append(folder)
-                newest_wanted = folder.first - 1
+        return chosen
+
+    def _between(self, files: Files, oldest: int, newest: int) -> list[_Folder]:
+        """The same for a range of versions, found by stepping back from one folder to the next."""
+        chosen = []
+        while newest >= oldest:
+            found = self._complete(files, _version_name(newest))[:1]
+            chosen += found
+            newest = (found[0].first if found else newest) - 1
         return chosen
 
 
@@ -109,14 +122,26 @@ class MergeTable(BatchTable):
     A batch writes only its own merged rows, and readers merge across batches. To keep reading
     cheap, every ``fan_in``-th batch also takes in the batches since the last such one, and so on in
     tiers. Both the folders to read and the rewrites of a row grow with the logarithm of the batches.
+    Without a ``merge``, all rows stay, and only the tiers set the table apart from a plain one.
+
+    Every file is sorted by the ``key`` column, if there is one, and the files of the initial load and of
+    the tiers each hold a range of keys. A lookup of a few keys or a narrow range then reads a few pages.
     """
 
-    def __init__(self, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame], fan_in: int = 16):
+    def __init__(
+        self,
+        path: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = 16,
+        key: str | None = None,
+    ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         super().__init__(path, schema)
         self.merge = merge
         self.fan_in = fan_in
+        self.key = key
 
     def load(self, rows: DataFrame) -> None:
         """Give the table its content from before the stream, already merged. Only the first load counts."""
@@ -130,13 +155,9 @@ class MergeTable(BatchTable):
         while version and version % (covered * self.fan_in) == 0:
             covered *= self.fan_in
         rows = rows.select(*map(quoted, self.schema.names))
-        if covered > 1:
-            earlier = [
-                folder for folder in self._current(Files(spark, self.path), batch) if folder.last > version - covered
-            ]
-            if earlier:
-                rows = rows.unionByName(self._rows(spark, earlier))
-                covered = version - earlier[-1].first + 1
+        if earlier := self._between(Files(spark, self.path), version - covered + 1, version - 1):
+            rows = rows.unionByName(self._rows(spark, earlier))
+            covered = version - earlier[-1].first + 1
         self._save(self.merge(rows), batch, covered)
 
     def read(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
@@ -145,13 +166,20 @@ class MergeTable(BatchTable):
         return self.merge(rows).select(*map(quoted, self.schema.names)) if len(folders) > 1 else rows
 
     def read_keys(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
-        """The merged rows that match ``keys``. The rest of the table is dropped before it is merged."""
+        """The merged rows that match the cached or stored ``keys``. The rest is dropped before it is merged."""
         return self.merge(self.parts_of(keys, before))
 
     def parts_of(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
         """The same rows unmerged, for a reader that is about to aggregate them anyway."""
-        return self.read_parts(keys.sparkSession, before).join(keys.distinct(), keys.columns, "left_semi")
+        folders = self._current(Files(keys.sparkSession, self.path), before)
+        rows = self._rows(keys.sparkSession, folders)
+        return rows_with_keys(rows, keys) if folders else rows
+
+    def _save(self, rows: DataFrame, batch: Batch, batches_covered: int) -> None:
+        if self.key and (batches_covered > 1 or batch == INITIAL_LOAD):
+            rows = rows.repartitionByRange(column(self.key))
+        super()._save(rows.sortWithinPartitions(column(self.key)) if self.key else rows, batch, batches_covered)
 
 
-def _is_complete(files: Files, folder: _Folder) -> bool:
-    return files.exists(f"{folder.path}/_SUCCESS")
+def _version_name(version: int) -> str:
+    return f"v{version:09d}"

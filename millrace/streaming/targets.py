@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import Files
+from millrace.operators.cdc.changes import INSERT, is_op
 from millrace.operators.common.frames import SEQ_TYPE, initial_seq, latest
 from millrace.operators.common.rejects import REASON, rejected
 from millrace.operators.index import documents
 from millrace.operators.logs.records import PARTITION
-from millrace.operators.store.cells import CELL
+from millrace.operators.store.cells import CELL, in_key_range
 from millrace.sources.schemas import LOG, RECORDS
 from millrace.streaming.batches import Batch
-from millrace.streaming.tables import BatchTable, MergeTable
+from millrace.streaming.tables import INITIAL_LOAD, BatchTable, MergeTable
 
 _FIELDS_FILE = "_fields.json"
 
@@ -35,9 +36,10 @@ class Quarantine(BatchTable):
         self.strict = strict
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Keep the rejected among judged rows. If strict, then fail if there was any."""
-        super().write(rejected(rows), batch)
-        if self.strict and (count := rejected(rows).count()):
+        """Keep the rejected among cached, judged rows, and if strict, then fail. A clean batch leaves no trace."""
+        if count := rejected(rows).count():
+            super().write(rejected(rows), batch)
+        if count and self.strict:
             raise RejectedRecordError(f"batch {batch.number} has {count} rejected records; see {self.path}")
 
 
@@ -59,12 +61,21 @@ class CellStore(MergeTable):
 
     def __init__(self, path: str, value_type: str = "string"):
         schema = f"row_key string, cell_family string, qualifier string, cell_value {value_type}, seq {SEQ_TYPE}"
-        super().__init__(path, schema, partial(latest, keys=CELL, order="seq"))
+        super().__init__(path, schema, partial(latest, keys=CELL, order="seq"), key="row_key")
 
     def load_cells(self, cells: DataFrame) -> None:
         """Start from existing current cells, which any write beats."""
         self.load(cells.withColumn("seq", initial_seq()))
 
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The current cells of each cached or stored ``row_key``, and one row of nulls for a key that has none."""
+        keys = keys.select("row_key")
+        return keys.distinct().join(self.read_keys(keys), "row_key", "left")
+
+    def scan(self, spark: SparkSession, family: str, start: str | None = None, stop: str | None = None) -> DataFrame:
+        """One family's current cells from key ``start`` up to but excluding ``stop``, in byte order."""
+        return self.merge(in_key_range(self.read_parts(spark), family, start, stop))
+
 
 class DocumentIndex(MergeTable):
     """A search index in which documents are replaced or partly updated.
@@ -95,11 +106,11 @@ class DocumentIndex(MergeTable):
             raise ValueError(f"the index at {self.path} has the fields {saved}; other fields need a rebuilt index")
         super().write(documents.action_states(rows), batch)
 
-    def refused(self, actions: DataFrame, batch: Batch) -> DataFrame:
-        """The updates of a cached batch that find no document. Batches must come in log order."""
-        created = self.read_parts(actions.sparkSession, before=batch).where(F.col("replaced_at").isNotNull())
-        existing = created.select("doc_id").join(actions.select("doc_id").distinct(), "doc_id", "left_semi")
-        return documents.missing_documents(actions, existing)
+    def loaded_ids(self, spark: SparkSession) -> DataFrame | None:
+        """The ``doc_id`` of the documents that the index started from; None if it started empty."""
+        if not self.has(spark, INITIAL_LOAD):
+            return None
+        return self.read_parts(spark, before=INITIAL_LOAD._replace(number=0)).select("doc_id")
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Every document as ``doc_id`` and the map ``doc``."""
@@ -113,14 +124,23 @@ class DocumentLog(BatchTable):
         super().__init__(path, "id string, doc_json string")
 
 
-class RefusedUpdates(BatchTable):
-    """The changes that an index skipped because their document didn't exist."""
+class RefusedUpdates(MergeTable):
+    """The changes that an index skips because their document doesn't exist yet.
+
+    Batches note each document's first insert and the updates before it, and merging drops the updates
+    that another batch's insert precedes. So batches may come in any order, and none reads the index.
+    """
 
     def __init__(self, path: str):
-        super().__init__(path, f"log_partition int, log_offset bigint, doc_id string, op_type string, {REASON} string")
+        schema = "log_partition int, log_offset bigint, doc_id string, op_type string"
+        super().__init__(path, schema, documents.until_created)
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        super().write(rows.withColumn(REASON, F.lit("document_missing")), batch)
+    def load_existing(self, ids: DataFrame) -> None:
+        """Start from the ``doc_id`` of the documents that were there before any change."""
+        self.load(ids.withColumns({"log_partition": F.lit(None), "log_offset": F.lit(None), "op_type": F.lit(INSERT)}))
+
+    def read(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
+        return super().read(spark, before).where(~is_op(INSERT)).withColumn(REASON, F.lit("document_missing"))
 
 
 class Changelog(BatchTable):

@@ -10,16 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.sources.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement over the declared tables that a folder holds."""
+    """Run a statement over the tables that a folder holds."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -38,6 +40,13 @@ def eager_splitting(spark):
     spark.conf.unset(MIN_ROWS_SETTING)
 
 
+@pytest.fixture
+def written(spark):
+    """The folder that the latest plan made in the shared one under a label."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "millrace")
+    return lambda label: max(shared.glob(f"{label}-{'?' * 16}"), key=lambda folder: folder.stat().st_mtime_ns)
+
+
 @pytest.fixture
 def places(tmp_path):
     """Job settings that put the progress and the named targets into the test's folder."""

@@ -1,5 +1,9 @@
 """The command line, from arguments to written tables."""
 
+import json
+import subprocess
+import sys
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -13,7 +17,8 @@ from millrace.sources.topics import KafkaTopic
 from millrace.streaming.services import HttpEndpoint, SearchCluster, WideColumnGateway
 from millrace.streaming.sinks import KafkaSink
 from millrace.streaming.targets import CellStore
-from tests.building import add_file, change, data_folder, records, rows_of
+from tests.building import START, START_MS, add_file, change, data_folder, records, rows_of
+from tests.conftest import PROJECT
 
 
 def test_every_plan_is_listed_with_its_purpose(capsys):
@@ -69,6 +74,17 @@ def test_services_can_be_named_by_their_addresses(spark):
         cli.build_job(spark, cli.build_parser().parse_args([*options.split(), "--store", "kafka://out:9092/t"]))
 
 
+def test_connector_settings_the_bulk_size_and_the_key_separator_are_handed_on(spark):
+    options = (
+        "replicate --kafka in:9092 --topic t --progress p --quarantine q --key-separator | --bulk-size 500 "
+        "--source-option kafka.security.protocol=SSL --source-option kafka.client.id=a=b --sink-option kafka.acks=all "
+        "--changelog kafka://out:9092/flat --index http://search.invalid/hits"
+    )
+    job = cli.build_job(spark, cli.build_parser().parse_args(options.split()))
+    assert job.source.options == {"kafka.security.protocol": "SSL", "kafka.client.id": "a=b"}
+    assert (job.changelog.options, job.index.request_size, job.key_separator) == ({"kafka.acks": "all"}, 500, "|")
+
+
 def test_a_job_whose_own_group_has_never_committed_starts_at_the_end(spark, tmp_path):
     options = f"replicate --folder in --progress p --quarantine q --commits {tmp_path}/none --start group:g".split()
     assert cli.build_job(spark, cli.build_parser().parse_args([*options, "--group", "g"])).start_at == Latest()
@@ -88,13 +104,43 @@ def test_a_target_can_be_exported_and_its_broken_folders_listed(spark, tmp_path,
     cli.main(["export", "index", settings["index"], f"--output={tmp_path / 'out'}"])
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("1", {"code": "b"})]
 
-    broken = add_file(tmp_path / "index" / "v000000001-from1-s-broken", [])
+    broken = add_file(tmp_path / "index" / "v000000001" / "from1-broken", [])
     cli.main(["unused", settings["index"]])
     assert capsys.readouterr().out.split() == [broken]
     with pytest.raises(SystemExit, match="no table at"):
         cli.main(["export", "store", str(tmp_path / "mistyped")])
 
 
+def test_typed_rows_are_loaded_and_read_back_by_key_or_range(spark, tmp_path, places):
+    schema = "id int, version bigint, note string"
+    folder = add_file(tmp_path / "rows", [(1, 1, "a"), (10, 1, "b"), (2, 1, "c")], schema)
+    settings = places("store", "quarantine") | {"folder": folder, "schema": schema, "key": "id", "order": "version"}
+    cli.main(["load-rows", *as_options(settings), "--columns=note", "--until-caught-up"])
+    reads = {"--key=2 --key=7": [("2", b"c"), ("7", None)], "--family=info --start=10 --stop=2": [("10", b"b")]}
+    for number, (options, expected) in enumerate(reads.items()):
+        cli.main(["export", "binary-store", settings["store"], *options.split(), f"--output={tmp_path}/{number}"])
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{number}"), "row_key", "cell_value") == expected
+    with pytest.raises(SystemExit, match="unknown column"):
+        cli.main(["load-rows", *as_options(settings), "--key=nothing"])
+
+
+def test_a_task_runs_once_over_its_tables(spark, tmp_path):
+    tables = data_folder(tmp_path, store_cells=[(key, "info", "note", START, "text") for key in "abcd"])
+    cli.main(["bulk-load", f"--stored-cells={tables}/store_cells.parquet", "--regions=2", f"--output={tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/split_keys")) == [(0, "a"), (1, "c")]
+    with pytest.raises(SystemExit, match="time zone"):
+        cli.main("purge --stored-cells=c --stored-documents=d --log=l --output=o --cutoff=2025-01-01".split())
+
+
+def test_a_replay_prints_every_row_from_its_time_on(tmp_path, places):
+    folder = add_file(tmp_path / "log", records(*[{"id": "m", "num": number} for number in range(700)]))
+    settings = places("output", "quarantine") | {"folder": folder, "replay_from_ms": START_MS + 100_000}
+    command = ["-m", "millrace", "--local-cores=2", "metric-replay", *as_options(settings), "--until-caught-up"]
+    ended = subprocess.run([sys.executable, *command], cwd=PROJECT, capture_output=True, text=True, timeout=600)
+    printed = [json.loads(line) for line in (ended.stdout + ended.stderr).splitlines() if line.startswith("{")]
+    assert printed == [{"id": "m", "timestampOp": None, "num": number + 1, "ts": None} for number in range(100, 700)]
+
+
 def test_totals_are_described_in_json_and_their_result_is_written_on_request(spark, tmp_path, places):
     log = records(*[{"table": "T", **change("I", key, stage="new", n="2")} for key in "12"])
     settings = places("row_states", "output") | {

@@ -27,7 +27,9 @@ def reports_in(tmp_path):
 def test_a_late_report_republishes_its_day_and_altitudes_compare_as_text(spark, tmp_path, places):
     job = DailyAltitudeJob(source=reports_in(tmp_path), **places("output"))
     first = [report(1, altitude="35000"), report(2, altitude=""), report(5 * 86_400, altitude=" ")]
-    play(spark, job, tmp_path, first, [report(3, altitude="9000")])
+    play(spark, job, tmp_path, first, [report(3, altitude="9000")], [report(4, altitude="100")])
+    assert rows_of(RecordLog(job.output).read(spark), "batch_no") == [(0,), (0,), (1,), (2,)]
+    assert not list(tmp_path.glob("progress/*/checkpoint/state"))
     assert rows_of(last_published_altitudes(RecordLog(job.output).read(spark))) == [
         (None, at(0), "9000"),
         (None, at(5 * 86_400), " "),
@@ -42,7 +44,7 @@ def test_json_reports_from_a_topic_can_be_compared_as_numbers(spark, tmp_path, p
             for own in ("9000", "35000", "ground")
         ]
     )
-    job = DailyAltitudeJob(source=topic.source, numeric=True, lateness="2 days", **places("output"))
+    job = DailyAltitudeJob(source=topic.source, numeric=True, **places("output"))
     job.catch_up(spark)
     assert rows_of(RecordLog(job.output).read(spark), "record_key", "record_json") == [
         (None, '{"flight":7,"w_start":"2025-03-09T00:00:00.000000Z","max_altitude":35000}')

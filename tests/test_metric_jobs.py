@@ -24,10 +24,11 @@ from millrace.operators.metrics.events import decode_metrics, increment
 from millrace.plans.metrics.etl import metric_tail_from_latest
 from millrace.plans.windows.event_time import window_global_batch
 from millrace.sources.positions import Earliest, Latest
+from millrace.sources.topics import FolderTopic
 from millrace.streaming.batches import Batch
 from millrace.streaming.sinks import Console
 from millrace.streaming.targets import DocumentLog, Quarantine, RecordLog
-from tests.building import START_MS, GrowingTopic, at, data_folder, log_of, record, records, rows_of
+from tests.building import START_MS, GrowingTopic, add_file, at, data_folder, log_of, record, records, rows_of
 
 
 def timed_at(*seconds):
@@ -97,20 +98,41 @@ def test_a_windowed_statement_keeps_its_state_when_a_written_batch_is_run_again(
     assert rows_of(RecordLog(job.output).read(spark), "record_json") == [('{"id":"a","total":7}',)]
 
 
-def test_a_replay_prints_from_its_time_and_a_time_of_zero_turns_it_off(spark, tmp_path, places, capsys):
+def test_a_replay_starts_at_its_time_and_a_time_of_zero_turns_it_off(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     topic.send({"id": "old", "num": 1}, {"id": "new", "num": 1})
     job = MetricReplayJob(source=topic.source, replay_from_ms=START_MS + 1, **places("output", "quarantine"))
     job.catch_up(spark)
-    printed = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if line.strip("+-")]
-    assert printed == ["batch0", "|id|timestampOp|num|ts|", "|new|NULL|2|NULL|"]
+    assert rows_of(job.metrics.read(spark), "id", "num") == [("new", 2)]
     assert replace(job, replay_from_ms=0).first_position() == Latest()
 
 
 def test_printing_every_row_is_left_to_the_executors(spark, capsys):
     seen = Observation()
-    Console(preview=None).write(spark.range(50).observe(seen, F.count("*").alias("rows")), Batch("s", 3))
-    assert (capsys.readouterr().out, seen.get) == ("batch 3\n", {"rows": 50})
+    Console().write(spark.range(50).observe(seen, F.count("*").alias("rows")), Batch("s", 3))
+    assert (capsys.readouterr().out, seen.get) == ("", {"rows": 50})
+
+
+def test_sql_over_metrics_leaves_the_views_of_the_session_alone(spark):
+    spark.range(3).createTempView("metrics")
+    try:
+        assert rows_of(increment(decode_metrics(log_of(spark, {"num": 1}))), "num") == [(2,)]
+        assert [view.viewName for view in spark.sql("SHOW VIEWS").collect()] == ["metrics"]
+        assert spark.table("metrics").count() == 3
+    finally:
+        spark.catalog.dropTempView("metrics")
+
+
+def test_a_job_that_needs_log_order_fails_when_a_partition_goes_back(spark, tmp_path, places):
+    folder = add_file(tmp_path / "log", [record(2, {"timestampOp": 9000})])
+    job = MonotonicTimeJob(source=FolderTopic.at(folder), **places("clocks", "output"))
+    job.catch_up(spark)
+    add_file(tmp_path / "log", [record(0, {"timestampOp": 5}, partition=1)])
+    job.catch_up(spark)
+    add_file(tmp_path / "log", [record(1, {"timestampOp": 1000})])
+    with pytest.raises(StreamingQueryException, match="partition 0 delivered offset 1 after offset 2"):
+        job.catch_up(spark)
+    assert rows_of(job.stamped.read(spark), "event_ms") == [(5,), (9000,)]
 
 
 def test_a_running_tail_hands_on_new_metrics_in_timed_batches(spark, tmp_path, places):
@@ -129,10 +151,11 @@ def test_a_running_tail_hands_on_new_metrics_in_timed_batches(spark, tmp_path, p
     assert rows_of(job.metrics.read(spark), "id", "batch_no") == [("a", 1), ("b", 1), ("c", 2)]
 
 
-def test_the_tail_plan_hands_on_the_whole_log_in_the_batches_of_its_arrival(spark, tmp_path):
+@pytest.mark.parametrize("start, first", [({}, 10), ({"start_at": Earliest()}, 0)])
+def test_the_tail_plan_skips_what_was_there_and_hands_on_each_arrival(spark, tmp_path, start, first):
     log = records(*[None if offset == 20 else {"id": "m", "num": offset} for offset in range(30)])
-    handed_on = rows_of(metric_tail_from_latest(spark, data_folder(tmp_path, metric_log=log)), "num", "batch_no")
-    assert handed_on == [(offset, offset // 10) for offset in range(30) if offset != 20]
+    handed_on = metric_tail_from_latest(spark, data_folder(tmp_path, metric_log=log), interval="1 second", **start)
+    assert rows_of(handed_on, "num", "batch_no") == [(own, own // 10) for own in range(first, 30) if own != 20]
 
 
 def test_a_stop_between_the_two_targets_doubles_nothing(spark, tmp_path, places):

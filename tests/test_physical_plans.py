@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from millrace.jobs.summaries import CHANGE_BATCHES
 from millrace.operators.cdc.changes import valid_changes
 from millrace.operators.cdc.profiles import capture_lag, hot_keys
 from millrace.operators.cdc.snapshots import snapshot
@@ -11,6 +12,7 @@ from millrace.operators.index.documents import apply_actions, index_actions
 from millrace.operators.metrics.events import metric_events
 from millrace.operators.metrics.stats import value_quantiles
 from millrace.plans.archive.rows import orc_nested_scan
+from millrace.plans.cdc.snapshots import cdc_full_row_changelog
 from millrace.plans.store.scans import store_range_scan
 from millrace.plans.times.columns import time_format
 from millrace.sources.parquet import read_table
@@ -66,3 +68,13 @@ def test_a_key_range_reaches_the_file_scan(spark, small_tables, plan_of):
 def test_scans_read_only_the_columns_that_they_need(spark, small_tables, plan_of):
     assert "payload" not in plan_of(time_format(spark, small_tables), "formatted")
     assert "remark" not in plan_of(orc_nested_scan(spark, small_tables), "formatted")
+
+
+def test_whole_rows_are_carried_forward_in_the_jvm_behind_one_shuffle(spark, small_tables, plan_of):
+    plan = plan_of(cdc_full_row_changelog(spark, small_tables))
+    assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_partitions_batches_take_one_shuffle(spark, small_tables, plan_of):
+    parts = CHANGE_BATCHES.parts(read_table(spark, small_tables, "change_log"))
+    assert plan_of(CHANGE_BATCHES.finish(CHANGE_BATCHES.merge(parts))).count("Exchange") == 1

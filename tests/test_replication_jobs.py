@@ -11,20 +11,21 @@ from pyspark.errors import StreamingQueryException
 from millrace.jobs.alerts import FailureMatchJob
 from millrace.jobs.deduplication import ChangelogConsumerJob, ResendFilterJob
 from millrace.jobs.drills import RestartDrill
-from millrace.jobs.replication import ReplicationJob
+from millrace.jobs.replication import HistoryTablesJob, ReplicationJob
 from millrace.jobs.summaries import TotalsJob
 from millrace.operators.cdc.changelog import changelog_records
 from millrace.operators.cdc.changes import valid_changes
 from millrace.operators.cdc.live_rows import SourceTable, Totals
 from millrace.operators.common.frames import COORDINATES
 from millrace.operators.logs.records import consumer_lag
-from millrace.plans.cdc.replication import cdc_lookup_live_store
+from millrace.plans.cdc.replication import cdc_lookup_live_store, cdc_replication_restart
 from millrace.sources.backlog import Backlog
 from millrace.sources.parquet import ParquetSource, table_source
 from millrace.sources.positions import AtGroup, Latest
 from millrace.sources.schemas import RECORDS, TABLES
 from millrace.sources.topics import FolderTopic
 from millrace.streaming.batches import supervise
+from millrace.streaming.history import HistoryTables, stored_name
 from millrace.streaming.targets import CellStore, Changelog, DocumentIndex, Quarantine, RefusedUpdates
 from tests.building import (
     START_MS,
@@ -41,12 +42,12 @@ from tests.building import (
 from tests.replica import Replica, changes_of
 
 
-@pytest.mark.parametrize("broken_target", ["store", "missing_documents"])
-def test_a_broken_and_restarted_job_matches_a_replica(spark, tmp_path, places, broken_target):
+@pytest.mark.parametrize(
+    "broken_target, cut", [("store", Backlog.in_log_order), ("missing_documents", Backlog.in_any_order)]
+)
+def test_a_broken_and_restarted_job_matches_a_replica(spark, tmp_path, places, broken_target, cut):
     log = random_change_log(seed=7)
-    backlog = Backlog.in_log_order(
-        spark, table_source(data_folder(tmp_path, change_log=log), "change_log"), min_batches=3
-    )
+    backlog = cut(spark, table_source(data_folder(tmp_path, change_log=log), "change_log"), min_batches=3)
     attempts = []
     job = ReplicationJob(
         source=backlog.topic,
@@ -54,7 +55,7 @@ def test_a_broken_and_restarted_job_matches_a_replica(spark, tmp_path, places, b
         **places("quarantine", "store", "index", "changelog", "missing_documents"),
     )
     drill = RestartDrill(job, broken_target, batch_number=1, restart_at=Latest())
-    backlog.play(drill)
+    drill.run(backlog)
 
     replica = Replica(log)
     assert drill.stopped
@@ -68,6 +69,46 @@ def test_a_broken_and_restarted_job_matches_a_replica(spark, tmp_path, places, b
     )
 
 
+def test_the_drill_stops_even_if_all_records_share_an_offset_and_fails_if_it_cannot(spark, tmp_path):
+    log = [record(5, change("I", str(partition)), partition) for partition in range(12)]
+    assert cdc_replication_restart(spark, data_folder(tmp_path, change_log=log)).count() == 12
+    with pytest.raises(RuntimeError, match="never stopped"):
+        cdc_replication_restart(spark, data_folder(tmp_path, change_log=log[:1]))
+
+
+def test_documents_that_the_index_started_with_are_not_reported_missing(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    topic.send(change("U", "loaded"), change("D", "unknown"))
+    job = ReplicationJob(source=topic.source, **places("quarantine", "index", "missing_documents"))
+    DocumentIndex(job.index).load_export(spark.createDataFrame([("loaded", "{}")], TABLES["index_docs"]))
+    job.catch_up(spark)
+    assert rows_of(RefusedUpdates(job.missing_documents).read(spark)) == [(0, 1, "unknown", "D", "document_missing")]
+    assert not (tmp_path / "quarantine").exists()
+
+
+def test_history_tables_gain_columns_without_rewriting_what_has_landed(spark, tmp_path, places):
+    topic = GrowingTopic(tmp_path)
+    topic.send({"table": "T", **change("I", "1", note=" ")}, None)
+    job = HistoryTablesJob(source=topic.source, **places("output", "quarantine"))
+    job.catch_up(spark)
+    landed = {file: file.read_bytes() for file in (tmp_path / "output/tables").rglob("*.parquet")}
+    odd_names = {"Note": "x", "": None, "op_type": "y", "a.b `c`": "z"}
+    topic.send({"table": "T", **change("D", "1", **odd_names)}, {"table": "t" * 300, **change("U", "2")})
+    topic.send(change("U", "3"))
+    job.catch_up(spark)
+
+    tables = HistoryTables(job.output)
+    assert rows_of(tables.read_as_json(spark), "log_offset", "source_table", "op_type", "row_json") == [
+        (0, "T", "I", r'{"":null,"Note":null,"a.b `c`":null,"note":"\\N","op_type":null,"seq_no":"1"}'),
+        (2, "T", "D", r'{"":"\\N","Note":"x","a.b `c`":"z","note":null,"op_type":"y","seq_no":"1"}'),
+        (3, "t" * 300, "U", '{"seq_no":"2"}'),
+        (4, None, "U", '{"seq_no":"3"}'),
+    ]
+    assert rows_of(tables.read(spark, "T"), "note", stored_name("Note")) == [(None, "x"), ("\\N", None)]
+    assert landed and all(file.read_bytes() == content for file, content in landed.items())
+    assert rows_of(Quarantine(job.quarantine).read(spark), "reject_reason") == [("tombstone",)]
+
+
 def test_a_strict_job_stops_before_any_target_and_is_restarted_only_so_often(spark, tmp_path, places):
     topic = GrowingTopic(tmp_path)
     topic.send(change("I", "1"), change("I", None))

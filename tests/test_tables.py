@@ -6,13 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.files import Files
 from millrace.jobs.base import folder_name
 from millrace.operators.cdc.changes import valid_changes
+from millrace.operators.common.frames import seq
 from millrace.operators.index.documents import index_actions
+from millrace.operators.store.cells import CELL
 from millrace.scratch import scratch_folder, shared_folder
 from millrace.streaming.batches import Batch
 from millrace.streaming.tables import BatchTable, MergeTable
-from millrace.streaming.targets import DocumentIndex
+from millrace.streaming.targets import CellStore, DocumentIndex
 from tests.building import add_file, change, frame, log_of, rows_of
 
 SCHEMA = "key string, amount bigint"
@@ -37,7 +40,7 @@ def test_a_repeated_batch_is_written_once(spark, tmp_path):
 
 def test_a_half_written_batch_is_ignored_and_written_again(spark, tmp_path):
     table = BatchTable(str(tmp_path), SCHEMA)
-    broken = add_file(tmp_path / "v000000001-from1-s-broken", [("half", 1)], SCHEMA)
+    broken = add_file(tmp_path / "v000000001" / "from1-broken", [("half", 1)], SCHEMA)
     assert rows_of(table.read(spark)) == []
     table.write(amounts(spark, half=1, rest=2), Batch("s", 0))
     assert rows_of(table.read(spark)) == [("half", 1), ("rest", 2)]
@@ -71,12 +74,46 @@ def test_tiers_keep_the_totals_and_bound_the_folders(spark, tmp_path):
     assert rows_of(table.read(spark)) == [("a", 1000 + sum(written)), ("untouched", 5)]
     assert rows_of(table.read_keys(amounts(spark, untouched=0, unknown=0).select("key"))) == [("untouched", 5)]
 
-    read = {Path(file).parent.name for file in table.read_parts(spark).inputFiles()}
+    read = {Path(file.removeprefix("file://")).parent for file in table.read_parts(spark).inputFiles()}
     assert len(read) == 3
-    assert (
-        {Path(folder).name for folder in table.unused_folders(spark)}
-        == {folder.name for folder in tmp_path.iterdir()} - read
-    )
+    assert set(map(Path, table.unused_folders(spark))) == set(tmp_path.glob("v*/from*")) - read
+
+
+def test_a_write_looks_only_at_its_own_version_and_those_that_it_takes_in(spark, tmp_path, monkeypatch):
+    table, patterns, names = MergeTable(str(tmp_path), SCHEMA, add_up, fan_in=4), [], Files.names
+    table.write(amounts(spark, a=1), Batch("s", 998))
+    monkeypatch.setattr(Files, "names", lambda *arguments: patterns.append(arguments[-1]) or names(*arguments))
+    table.write(amounts(spark, a=2), Batch("s", 999))
+    assert [int(pattern[1:10]) for pattern in patterns] == [1000, 999, 998, 997]
+    assert rows_of(table.read(spark)) == [("a", 3)]
+
+
+def rows_scanned(rows):
+    """Compute rows, and count those that the file scans handed on."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_few_keys_or_a_narrow_range_read_a_small_part_of_a_large_store(spark, tmp_path):
+    key = F.format_string("%07d", F.col("id") * 7919 % 1_000_000).alias("row_key")
+    texts = [F.lit(text) for text in ("info", "note", "old")]
+    cells = spark.range(1_000_000).select(key, *texts).toDF(*CELL, "cell_value")
+    store = CellStore(str(tmp_path))
+    store.load_cells(cells)
+    newer = cells.where("row_key = '0000002'").withColumns({"cell_value": F.lit("new"), "seq": seq(F.lit(1))})
+    store.write(newer, Batch("s", 0))
+
+    keys = frame(spark, [("0000002",), ("0999998",), ("unknown",)], "row_key string")
+    fetched, scanned = store.get(keys), store.scan(spark, "info", "0000001", "0000003")
+    assert rows_of(fetched, "row_key", "cell_value") == [("0000002", "new"), ("0999998", "old"), ("unknown", None)]
+    assert rows_of(scanned, "row_key", "cell_value") == [("0000001", "old"), ("0000002", "new")]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert 0 < rows_scanned(fetched) <= 50_000 and 0 < rows_scanned(scanned) <= 25_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 def test_names_from_data_stay_inside_their_folder():
