@@ -25,7 +25,8 @@ from millrace.llm.tokens.merge_replay import MergeReplay, Vocabulary
 # The pattern that cuts a text into the words within which tokens merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REPLAY_BYTES = 12 << 20
+# A worker needs about twenty times this much memory for a replay.
+REPLAY_BYTES = 8 << 20
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _STRETCHES_AT_ONCE = 1 << 12
