@@ -45,9 +45,9 @@ def test_pair_tables_learn_what_single_features_cannot():
     def held_out_accuracy(fitted):
         return ((fitted.probabilities(rows[4000:]) >= 0.5) == truth[4000:]).mean()
 
-    paired = AdditiveModel.fit(rows[:4000], truth[:4000], pairs=1)
+    plain, paired = (AdditiveModel.fit(rows[:4000], truth[:4000], pairs=pairs) for pairs in (0, 1))
     assert paired.terms[-1].features == (1, 3)
-    assert held_out_accuracy(paired) > 0.95 > 0.6 > held_out_accuracy(AdditiveModel.fit(rows[:4000], truth[:4000], pairs=0))
+    assert held_out_accuracy(paired) > 0.95 > 0.6 > held_out_accuracy(plain)
 
 
 def test_unseen_documents_are_classified_correctly(spark, model):

@@ -30,7 +30,8 @@ def test_statistics_agree_with_brute_force(spark):
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [round(chi_square_quantile(*case), 3) for case in [(0.95, 1), (0.975, 4), (0.5, 2)]] == [3.841, 11.143, 1.386]
+    tabulated = {(0.95, 1): 3.841, (0.975, 4): 11.143, (0.5, 2): 1.386}
+    assert {case: round(chi_square_quantile(*case), 3) for case in tabulated} == tabulated
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])

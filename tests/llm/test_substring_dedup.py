@@ -14,7 +14,8 @@ def brute_force(rows, length):
     counts, results = Counter(itertools.chain(*windows)), Counter()
     for row, words, own in zip(rows, texts, windows):
         gone = {at + word for at, window in enumerate(own) if counts[window] > 1 for word in range(length)}
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        edges = sorted(gone ^ {at + 1 for at in gone})
+        spans = zip(edges[0::2], edges[1::2])
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         results[row[0], len(words), len(gone), tuple(spans), kept] += 1
     return results
@@ -48,7 +49,8 @@ def test_common_and_overlapping_passages_agree_with_brute_force(spark):
     for number in range(150):
         start = chance.randrange(550) if number % 3 else 100
         borrowed = source[start : start + chance.randrange(20, 70)]
-        rows.append((number, " ".join([prose(number + 1, chance.randrange(60)), *borrowed, prose(-number, number % 50)])))
+        before, after = prose(number + 1, chance.randrange(60)), prose(number + 1000, number % 50)
+        rows.append((number, " ".join([before, *borrowed, after])))
     assert cleaned(documents(spark, rows, partitions=5)) == brute_force(rows, 35)
 
 
