@@ -155,7 +155,8 @@ class ConsumerJob(ValidatingJob):
     """A validating job on a topic that can report its progress as the consumer ``group``.
 
     Once a batch has reached all targets, its offsets are appended to the table at ``commits``. From
-    there the job's lag can be measured and a successor can start. Batches must come in log order.
+    there the job's lag can be measured and a successor can start. That needs batches in log order,
+    so a job with a group fails on one that reaches back behind an earlier one.
     """
 
     group: str | None = None
@@ -166,6 +167,8 @@ class ConsumerJob(ValidatingJob):
             raise ValueError("a consumer group needs a table for its commits")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        if self.group:
+            require_log_order(rows, batch, self.progress_folder)
         super().apply(rows, batch)
         if self.group:
             commits = GroupCommits(self.commits, self.group)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from millrace.operators.common.frames import column
+from millrace.operators.common.frames import any_of, column
 
 # Up to about this many keys are handed to the scan one by one. Of more, only the lowest and the highest are.
 MAX_LISTED_KEYS = 250
@@ -18,7 +18,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     The first column, a text, number or instant, also becomes a filter of the scan. In files that are
     sorted by it, their statistics then rule out all pages but those that may hold the keys.
     """
-    first = column(keys.columns[0])
+    first, *_ = parts = list(map(column, keys.columns))
     # Instants make the trip through Python as numbers, which no time zone can shift.
     is_instant = isinstance(keys.schema[0].dataType, TimestampType)
     plain = F.unix_micros(first) if is_instant else first
@@ -26,12 +26,19 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     def literal(value: str | float | None) -> Column:
         return F.timestamp_micros(F.lit(value).cast("bigint")) if is_instant else F.lit(value)
 
-    low, high, estimate = keys.agg(F.min(plain), F.max(plain), F.approx_count_distinct(plain, 0.2)).first()
+    low, high, estimate, has_nulls = keys.agg(
+        F.min(plain),
+        F.max(plain),
+        F.approx_count_distinct(plain, rsd=0.2),
+        F.bool_or(any_of([part.isNull() for part in parts])),
+    ).first()
     wanted = first.between(literal(low), literal(high))
     if estimate <= MAX_LISTED_KEYS:
         listed = keys.select(plain.alias("key")).dropna().distinct().take(2 * MAX_LISTED_KEYS)
         if len(listed) < 2 * MAX_LISTED_KEYS:
             wanted = first.isin([literal(value) for (value,) in listed])
-    key = F.struct(*map(column, keys.columns))
-    sought = keys.select(key.alias("_key")).distinct()
-    return table.where(wanted | first.isNull()).join(sought, key == F.col("_key"), "left_semi")
+
+    if not has_nulls:
+        return table.where(wanted).join(keys.distinct(), keys.columns, "left_semi")
+    sought = keys.select(F.struct(*parts).alias("_key")).distinct()
+    return table.where(wanted | first.isNull()).join(sought, F.struct(*parts) == F.col("_key"), "left_semi")

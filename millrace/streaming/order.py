@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.files import Files
+from millrace.operators.logs.records import PARTITION
 from millrace.streaming.batches import Batch
 
 
@@ -23,9 +24,10 @@ def require_log_order(rows: DataFrame, batch: Batch, folder: str) -> None:
     """
     files = Files(rows.sparkSession, folder)
     earlier, own = (f"{folder}/highest-offsets-{number % 2}.json" for number in (batch.number - 1, batch.number))
-    highest = dict(json.loads(files.read_text(earlier))) if files.exists(earlier) else {}
-    for partition, low, high in rows.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset")).collect():
+    highest = json.loads(files.read_text(earlier)) if files.exists(earlier) else {}
+    name = F.concat_ws("-", *[part for part in PARTITION if part in rows.columns])
+    for partition, low, high in rows.groupBy(name).agg(F.min("log_offset"), F.max("log_offset")).collect():
         if partition in highest and low <= highest[partition]:
             raise OutOfOrderError(f"partition {partition} delivered offset {low} after offset {highest[partition]}")
         highest[partition] = high
-    files.write_text(own, json.dumps(list(highest.items())))
+    files.write_text(own, json.dumps(highest))
