@@ -123,7 +123,7 @@ class _Windows:
         pack = self._compressor().compress
         unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary)).decompress
         for portion, is_whole in _portions(batches, self.bucket_bytes):
-            yield portion.filter(portion["packed"].is_null())
+            yield _repeated(portion.filter(portion["packed"].is_null()).select(["doc_key", "first", "end"]))
             runs = portion.filter(portion["packed"].is_valid())
             if not len(runs):
                 continue

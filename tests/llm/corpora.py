@@ -48,7 +48,7 @@ def odd_rows() -> list[tuple]:
         (5, prose(4, 40_000), "en", "books"),
         (6, "x" * 30_000, "en", "books"),
         (7, "la " * 3000, "fr", "books"),
-        (8, "Ünï cödé ÀB 漢字 😀 it's \x00 nul line\x1c <|endoftext|> ΟΔΟΣ é 12 3", "fr", "books"),
+        (8, "Ünï\u00a0cödé ÀB 漢字 😀 it's \x00 nul\u2028line\x1c <|endoftext|> ΟΔΟΣ e\u0301 12 3", "fr", "books"),
         (-(2**63), "one", "en", "web"),
         (2**63 - 1, "One two three", "en", "web"),
     ]

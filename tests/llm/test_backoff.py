@@ -37,8 +37,7 @@ def brute_force(rows, order=3, training=None):
 
 def assert_same_scores(found, expected):
     found, expected = (sorted(map(tuple, rows), key=lambda row: repr(row[:2])) for rows in (found.collect(), expected))
-    assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert all(mine[2:] == pytest.approx(theirs[2:], rel=1e-9) for mine, theirs in zip(found, expected))
+    assert found == [(*row[:2], *[value and pytest.approx(value, rel=1e-9) for value in row[2:]]) for row in expected]
 
 
 @settings(deadline=None, database=None)
@@ -63,6 +62,7 @@ def test_many_blocks_agree_with_brute_force_at_any_fan_out(spark, order, fan_out
 
 
 def test_a_text_cannot_vouch_for_itself(spark):
+    # The spam is made up for the test.
     rows = [(number, prose(number, 300)) for number in range(30)] + [(99, "buy these pills now " * 100)]
     scores = backoff_scores(documents(spark, rows), order=2).collect()
     assert max(scores, key=lambda row: row.perplexity).doc_id == 99

@@ -44,7 +44,7 @@ def test_a_vocabulary_must_have_every_byte():
 @pytest.mark.parametrize("ranks", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_awkward_texts_get_the_ids_of_the_library(spark, ranks):
     vocabulary, chance = Vocabulary.from_rank_file(tokenizer_file(ranks)), random.Random(1)
-    parts = [*" \t\n\r 　\x85\x1c'aZé1٣.!漢😀", " ", " ", "'s", "'ll", " the", "====", "aaaa", "é"]
+    parts = [*" \t\n\r\u00a0\u3000\x85\x1c'aZé1٣.!漢😀", " ", " ", "'s", "'ll", " the", "====", "aaaa", "e\u0301"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(4000)]
     texts += [f"a{chr(code)}1 {chr(code)}{chr(code)}  b" for code in range(0x800)]
     ids = encode(F.col("text"), vocabulary, replay_bytes=60_000)
@@ -63,7 +63,7 @@ def test_unknown_ids_decode_to_the_replacement_character(spark):
     letters = Vocabulary(BYTES | {b"ab": 257})
     ids = spark.createDataFrame([([257, 99],), (None,), ([],), ([256, None, -1, 9999],)], "ids array<int>")
     found = [text for (text,) in ids.select(decode(F.col("ids"), letters).cast("string")).collect()]
-    assert found == ["abc", "", "", "�" * 4]
+    assert found == ["abc", "", "", "\ufffd" * 4]
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):

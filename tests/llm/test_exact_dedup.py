@@ -22,7 +22,7 @@ def expected_report(rows):
 
 
 def test_only_runs_of_white_space_are_evened_out(spark):
-    texts = ["a b", "a \t\n b", "a\x0bb", " a b", "a b ", "A b", "a b", "\r\na  b", "a b\n", "ab"]
+    texts = ["a b", "a \t\n b", "a\x0bb", " a b", "a b ", "A b", "a\u00a0b", "\r\na  b", "a b\n", "ab"]
     report = exact_duplicates(documents(spark, enumerate(texts)))
     assert [keep_id for _, keep_id in sorted(tuples(report, "doc_id", "keep_id"))] == [0, 0, 0, 3, 4, 5, 6, 3, 4, 9]
     assert_no_python(report)

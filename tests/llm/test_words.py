@@ -11,7 +11,7 @@ from millrace.llm.common.words import Words, byte_slices, window_hashes, window_
 from millrace.scratch import TemporaryFolder
 from tests.llm.corpora import documents, odd_rows, words_of
 
-TEXTS = st.lists(st.text("ab é\t\n\x0b\x00 ", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("ab é\t\n\x0b\x00\u00a0", max_size=40), max_size=6)
 
 
 @settings(deadline=None, database=None)
