@@ -6,7 +6,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The arrays made from this much text still fit a core's cache.
@@ -24,6 +24,18 @@ LARGE_ROWS = {
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python two megabytes at a time, unless the session has a size of its own.
+
+    A default batch is tens of megabytes, of which each task holds several copies outside the JVM's
+    heap. Spark reads the setting when a plan runs, so it stays in force.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in order, in batches that end with the row that brings their ``text`` to ``block_bytes``."""
@@ -56,6 +68,7 @@ def over_blocks(
         for block in text_blocks(map(pa.RecordBatch.from_struct_array, batches), block_bytes):
             yield compute(*block.columns)
 
+    prefer_small_batches(SparkSession.active())
     inputs = {"text": F.coalesce(text, F.lit("")), **more}
     # Catalyst would copy a deterministic function into each expression that uses its result.
     return per_block.asNondeterministic()(F.struct(*[value.alias(name) for name, value in inputs.items()]))

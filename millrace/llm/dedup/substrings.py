@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.blocks import text_blocks
+from millrace.llm.common.blocks import prefer_small_batches, text_blocks
 from millrace.llm.common.columns import doc_id, doc_key, doc_text, sample_of
 from millrace.llm.common.key_filter import KeyFilter
 from millrace.llm.common.words import Words, byte_slices, cut_bytes, offsets_of, ranges, window_hashes, window_starts
@@ -62,6 +62,7 @@ def remove_repeated_passages(
     are joined by one space. A text shorter than a window keeps all its words. A task counts about
     ``bucket_bytes`` of text at a time.
     """
+    prefer_small_batches(docs.sparkSession)
     folder = TemporaryFolder(docs.sparkSession, "spans")
     rows = docs.select(doc_id(), doc_key(), doc_text())
     spans = _repeated_spans(rows, _windows_for(rows, window_words, bucket_bytes), folder)

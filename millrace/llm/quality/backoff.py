@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.blocks import LARGE_ROWS, text_blocks
+from millrace.llm.common.blocks import LARGE_ROWS, prefer_small_batches, text_blocks
 from millrace.llm.common.columns import doc_id, doc_text
 from millrace.llm.common.words import Words, owners, window_hashes, window_starts
 from millrace.llm.quality.ngram_counts import (
@@ -62,6 +62,7 @@ def backoff_scores(
     the counts of all the other rows, so that a text can't vouch for itself, though a copy of it can.
     """
     spark, leave_out = docs.sparkSession, training is None
+    prefer_small_batches(spark)
     blocks = _blocks(docs, block_bytes, scored=True, counted=leave_out)
     if not leave_out:
         blocks = blocks.union(_blocks(training, block_bytes, scored=False, counted=True))

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.blocks import over_blocks, text_blocks
+from millrace.llm.common.blocks import over_blocks, prefer_small_batches, text_blocks
 from millrace.llm.common.columns import doc_id, doc_text
 from millrace.llm.common.words import cut_bytes, offsets_of, raw_bytes
 from millrace.llm.tokens.merge_replay import MergeReplay, Vocabulary
@@ -26,7 +26,7 @@ from millrace.llm.tokens.merge_replay import MergeReplay, Vocabulary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker needs about twenty times this much memory for a replay.
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 6 << 20
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _STRETCHES_AT_ONCE = 1 << 12
@@ -59,6 +59,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPL
             for part in text_blocks([encoded]):
                 yield part.select(["doc_id", "ids"]).append_column("decoded", _decode(part["ids"], vocabulary))
 
+    prefer_small_batches(docs.sparkSession)
     return docs.select(doc_id(), doc_text()).mapInArrow(both_ways, "doc_id bigint, ids array<int>, decoded binary")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.files import escape_glob
-from millrace.llm.common.blocks import LARGE_ROWS, text_blocks
+from millrace.llm.common.blocks import LARGE_ROWS, prefer_small_batches, text_blocks
 from millrace.llm.common.columns import doc_id, doc_text
 from millrace.llm.common.words import cut_bytes, offsets_of
 from millrace.llm.tokens.simple8b import BLOCK_VALUES, pack, unpack
@@ -55,6 +55,7 @@ class TokenStore:
         A null or empty text is stored as the end id alone. Null ids come first, and rows with one id
         follow each other in the order of their texts' hashes. A segment takes ``segment_bytes`` of text.
         """
+        prefer_small_batches(docs.sparkSession)
         order = F.col("doc_id"), F.xxhash64("text")
         packed = (
             docs.select(doc_id(), doc_text())
