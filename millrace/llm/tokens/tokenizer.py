@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,29 +17,35 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from millrace.llm.common.words import raw_bytes
+from millrace.llm.common.words import cut_bytes, raw_bytes
 
 _ID_BYTES = 4
 _MAX_KNOWN_WORDS, _MAX_KNOWN_BYTES = 1_000_000, 32
 _TEXTS_AT_ONCE = _WORDS_AT_ONCE = 128
 _PROBE = " One  two,\tthree\n\n4 5 "
 
+# Latin-1 letters, which Unicode normalisation leaves alone, and perhaps some closing punctuation.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
+
 
 class SharedTokenizer:
     """A tokenizer file, read where the job starts and broadcast from there.
 
     ``by_word`` is for tokenizers that drop white space, whose ids for a text are those of its words
     in a row. Each distinct word of a block is then encoded once, and a worker remembers up to a
-    million short words from block to block and task to task.
+    million short words from block to block and task to task. If the tokenizer also proves to ignore
+    case and to cut off punctuation, as in "Word," and "word ,", such variants count as one word.
     """
 
     def __init__(self, spark: SparkSession, path: str | Path, by_word: bool = False):
         definition = Path(path).read_text(encoding="utf-8")
-        if by_word:
-            whole, *words = _encode_each(_load(definition), [_PROBE.encode(), *_PROBE.encode().split()])
-            if whole != b"".join(words):
-                raise ValueError(f"{path} doesn't encode a text word by word")
+        tokenizer = _load(definition)
+        whole, *words = _encode_each(tokenizer, pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        if by_word and whole != b"".join(words):
+            raise ValueError(f"{path} doesn't encode a text word by word")
+        variants = pa.array([f"{word}{mark * 2}" for word in ("The", "ÉTÉ", "groß") for mark in string.punctuation])
         self._by_word = by_word
+        self._folds = _encode_each(tokenizer, variants) == _encode_each(tokenizer, _folded(variants))
         self._per_worker = spark.sparkContext.broadcast({"definition": definition, "known": {}})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,14 +55,14 @@ class SharedTokenizer:
             # A task has one core, so the library shouldn't start a thread for each of the machine's.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["tokenizer"] = _load(state["definition"])
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.values.dictionary_encode()
-            spelled = _encode_words(state["tokenizer"], _as_bytes(coded.dictionary), state["known"])
-            data, bounds = raw_bytes(pa.array(spelled, pa.large_binary()).take(coded.indices))
-            bounds = bounds[words.offsets.to_numpy()]
+        remembered = partial(_word_by_word, encode=partial(_encode_words, state["tokenizer"], state["known"]))
+        if not self._by_word:
+            spelled = _encode_each(state["tokenizer"], texts)
+        elif self._folds:
+            spelled = _word_by_word(texts, lambda words: remembered(_folded(words)))
         else:
-            data, bounds = raw_bytes(pa.array(_encode_each(state["tokenizer"], _as_bytes(texts)), pa.large_binary()))
+            spelled = remembered(texts)
+        data, bounds = raw_bytes(spelled)
         return data.view(np.uint32), bounds // _ID_BYTES
 
 
@@ -69,14 +77,30 @@ def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes], known: dict[bytes, bytes]) -> list[bytes]:
+def _folded(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and with a space before their punctuation; others as they are."""
+    apart = pc.replace_substring_regex(words, "[[:punct:]]+", r" \0")
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    return pc.coalesce(pc.utf8_lower(pc.if_else(is_plain, apart, None)), words)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """What ``encode`` gives for each text's words, in a row. It sees each distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.values.dictionary_encode()
+    data, bounds = raw_bytes(encode(coded.dictionary).take(coded.indices))
+    return cut_bytes(data, bounds[words.offsets.to_numpy()])
+
+
+def _encode_words(tokenizer: Tokenizer, known: dict[bytes, bytes], distinct: pa.Array) -> pa.Array:
+    words = _as_bytes(distinct)
     spelled = list(map(known.get, words))
     new = [at for at, ids in enumerate(spelled) if ids is None]
     for at, ids in zip(new, _encode_in_a_row(tokenizer, [words[at] for at in new])):
         spelled[at] = ids
         if len(known) < _MAX_KNOWN_WORDS and len(words[at]) <= _MAX_KNOWN_BYTES:
             known[words[at]] = ids
-    return spelled
+    return pa.array(spelled, pa.large_binary())
 
 
 def _encode_in_a_row(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
@@ -90,11 +114,11 @@ def _encode_in_a_row(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes
         yield from [ids[low:high] for low, high in itertools.pairwise(cuts)]
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     """Each text's ids as the bytes of 32-bit integers."""
     spelled = []
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
+        some = [text.decode(errors="replace") for text in _as_bytes(texts.slice(start, _TEXTS_AT_ONCE))]
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         spelled += [array("I", encoding.ids).tobytes() for encoding in encodings]
-    return spelled
+    return pa.array(spelled, pa.large_binary())

@@ -1,6 +1,9 @@
 import itertools
+import random
+import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -70,6 +73,15 @@ def test_a_range_of_the_stream_is_read_across_blocks_segments_and_shards(spark,
         assert list(itertools.chain(*map(ids_of, pieces))) == stream[first:end]
 
 
+def test_encoding_word_by_word_changes_no_id_of_awkward_texts(spark):
+    chance, letters = random.Random(1), [chr(code) for code in range(0xA0, 0x100)]
+    parts = [*string.punctuation, *letters, *"aJsZ " * 20, *"1İẞΣ漢😀\x85\x1c\x00\u0301\u030c\n", "'s", "'LL"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    ids, bounds = SharedTokenizer(spark, tokenizer_file(WORD_TOKENIZER), by_word=True).encode(pa.array(texts))
+    assert [[*ids[start:end], 1] for start, end in itertools.pairwise(bounds)] == library_ids(WORD_TOKENIZER, texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_word_by_word(spark):
     with pytest.raises(ValueError, match="word by word"):
         SharedTokenizer(spark, tokenizer_file("byte_bpe_50k.json"), by_word=True)
