@@ -13,21 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.columns import doc_id, doc_text, id_order
+from millrace.llm.common.columns import doc_id, doc_text, id_order, normalised
 from millrace.llm.common.key_filter import KeyFilter
 from millrace.operators.common.skew import lookup
 from millrace.scratch import TemporaryFolder, materialize
 
 PREFIX_CHARS = 256
 
-# A run of white space other than a lone space, which is by far the most common run and needs no replacing.
-_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
-
-
-def normalised(text: Column) -> Column:
-    """The text with each run of white space replaced by one space. Its ends are not trimmed."""
-    return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
-
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of the normalised text, in hex."""
