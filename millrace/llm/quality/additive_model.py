@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013).
 
 The log-odds are a sum of lookup tables: one over the bins of each feature, and one over the bins of
-each of a few feature pairs. Boosting goes round the tables and adds one shallow tree to each in turn.
+each of a few feature pairs. Boosting cycles through the tables and adds one shallow tree to each in turn.
 """
 
 from __future__ import annotations
