@@ -26,36 +26,45 @@ def with_entries_so_far(steps: DataFrame, key: str, order: Sequence[str]) -> Dat
     if groups.splits_groups:
         rows = rows.unionByName(_slice_openings(rows, key, order, groups.last_slice()), allowMissingColumns=True)
 
-    part, chunk, last_chunk = [key, "_slice"], F.col("_chunk"), F.col("_last_chunk")
-    numbered = rows.withColumn("_number", F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1)
-    chunks = (
-        numbered.groupBy(*part, F.floor(F.col("_number") / _CHUNK_STEPS).alias("_chunk"))
+    part, kind = [key, "_slice"], steps.schema["written"].dataType.simpleString()
+    chunks = _with_openings(_chunks(rows, part, order), part, kind)
+
+    def advance(states: Column, written: Column) -> Column:
+        return F.array_append(states, _overlaid(F.element_at(states, -1), written))
+
+    states = F.aggregate("_steps.written", F.array("_opening").cast(f"array<{kind}>"), advance)
+    after_each = F.arrays_zip(F.col("_steps._own").alias("_own"), F.slice(states, 2, _CHUNK_STEPS).alias("entries"))
+    return chunks.select(key, F.inline(after_each)).where(F.col("_own").isNotNull()).select(key, "_own.*", "entries")
+
+
+def _chunks(rows: DataFrame, part: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each part's consecutive ``_steps`` by ``_chunk``, with the number of its ``_last_chunk``."""
+    return (
+        rows.withColumn("_number", F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1)
+        .groupBy(*part, F.floor(F.col("_number") / _CHUNK_STEPS).alias("_chunk"))
         .agg(F.sort_array(F.collect_list(F.struct("_number", "written", "_own"))).alias("_steps"))
-        .withColumn("_last_chunk", F.max(chunk).over(Window.partitionBy(*part)))
+        .withColumn("_last_chunk", F.max("_chunk").over(Window.partitionBy(*part)))
     )
 
-    # A chunk becomes one row with its steps and one for each entry that it leaves, which go on to later chunks.
-    nothing = F.array().cast(steps.schema["written"].dataType.simpleString())
+
+def _with_openings(chunks: DataFrame, part: Sequence[str], kind: str) -> DataFrame:
+    """Give each chunk the ``_opening`` entries that the chunks before it leave.
+
+    A chunk becomes one row with its steps and one for each entry that it leaves, and those go on to later chunks.
+    """
+    chunk, last_chunk, nothing = F.col("_chunk"), F.col("_last_chunk"), F.array().cast(kind)
     left = F.when(chunk < last_chunk, F.aggregate("_steps.written", nothing, _overlaid)).otherwise(nothing)
     is_steps = F.col("_entry").isNull()
-    pieces = chunks.withColumn("_entry", F.explode(F.array_append(left, F.lit(None))))
-    pieces = pieces.withColumn("_steps", F.when(is_steps, F.col("_steps")))
     reach = F.when(is_steps, F.array(chunk)).otherwise(_lasts_through([*part, "_entry.key"], chunk, last_chunk))
-    opened = (
-        pieces.withColumn("_reach", reach)
+    return (
+        chunks.withColumn("_entry", F.explode(F.array_append(left, F.lit(None))))
+        .withColumn("_steps", F.when(is_steps, F.col("_steps")))
+        .withColumn("_reach", reach)
         .withColumn("_chunk", F.explode("_reach"))
         .groupBy(*part, "_chunk")
         .agg(F.collect_list("_entry").alias("_opening"), F.any_value("_steps", F.lit(True)).alias("_steps"))
     )
 
-    def advance(states: Column, written: Column) -> Column:
-        return F.array_append(states, _overlaid(F.element_at(states, -1), written))
-
-    first = F.array(F.concat(nothing, "_opening")).cast(f"array<{steps.schema['written'].dataType.simpleString()}>")
-    states = F.slice(F.aggregate("_steps.written", first, advance), 2, _CHUNK_STEPS)
-    folded = opened.select(key, F.inline(F.arrays_zip(F.col("_steps._own").alias("_own"), states.alias("entries"))))
-    return folded.where(F.col("_own").isNotNull()).select(key, "_own.*", "entries")
-
 
 def _overlaid(entries: Column, written: Column) -> Column:
     return F.concat(written, F.filter(entries, lambda old: ~F.array_contains(written["key"], old["key"])))
