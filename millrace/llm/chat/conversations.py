@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.chat.quotations import link_replies
+from millrace.llm.chat.quotations import MESSAGE, find_parents, parse_messages
 from millrace.operators.common.frames import union_all
 from millrace.scratch import TemporaryFolder
 
 MAX_MESSAGES = 64
 
-_MESSAGE = ["thread", "number"]
-
 
 def reply_conversations(
     messages: DataFrame, follow_previous: bool = True, max_messages: int = MAX_MESSAGES
@@ -28,11 +26,13 @@ def reply_conversations(
     answers; the ``messages`` in reply order, without quotations; and their ``text`` in the ChatML format.
     A message that only quotes stays, with an empty text. Odd rows are treated as in ``link_replies``.
     """
-    replies = link_replies(messages, follow_previous).withColumn("thread", F.struct("conv_id"))
+    parsed = parse_messages(messages)
+    replies = find_parents(parsed, follow_previous)
     message = F.struct("number", "turn", "role", "text", "parent", "quote_level")
     return (
-        replies.join(_places_in_branches(replies), _MESSAGE)
-        .groupBy("conv_id", "branch", F.floor(F.col("depth") / max_messages).alias("part"))
+        parsed.join(replies, MESSAGE)
+        .join(_places_in_branches(replies), MESSAGE)
+        .groupBy("thread.conv_id", "branch", F.floor(F.col("depth") / max_messages).alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
         .select(
             "conv_id",
@@ -68,10 +68,10 @@ def _places_in_branches(replies: DataFrame) -> DataFrame:
     first_replies = replies.dropna(subset="parent").groupBy("thread", "parent").agg(F.min("number").alias("number"))
     opens = F.col("parent").isNull()
     pointers = folder.save(
-        replies.select(*_MESSAGE)
-        .join(first_replies, _MESSAGE, "left")
-        .select(*_MESSAGE, F.coalesce("parent", "number"), (~opens).cast("bigint"), opens)
-        .toDF(*_MESSAGE, "branch", "depth", "at_top")
+        replies.select(*MESSAGE)
+        .join(first_replies, MESSAGE, "left")
+        .select(*MESSAGE, F.coalesce("parent", "number"), (~opens).cast("bigint"), opens)
+        .toDF(*MESSAGE, "branch", "depth", "at_top")
     )
     settled = []
     while not (climbing := pointers.where(~F.col("at_top"))).isEmpty():
@@ -79,7 +79,7 @@ def _places_in_branches(replies: DataFrame) -> DataFrame:
         settled.append(pointers.where("at_top"))
         pointers = folder.save(
             climbing.join(above, ["thread", "branch"])
-            .select(*_MESSAGE, "next_branch", F.col("depth") + F.col("next_depth"), "next_at_top")
+            .select(*MESSAGE, "next_branch", F.col("depth") + F.col("next_depth"), "next_at_top")
             .toDF(*pointers.columns)
         )
     return union_all([*settled, pointers]).drop("at_top")

@@ -3,7 +3,8 @@
 Quoted text is cut into passages, by quote level, and these are normalised and hashed. So is what each
 author wrote themselves. A join on the hashes leads from a quotation to its original. Passages are
 both sentences and lines, so a quotation is found whether it was wrapped anew or cut short. Only
-built-in Spark functions are used, and a conversation too large for one task is split.
+built-in Spark functions are used. Quoted text is hashed before the first shuffle, and a conversation
+too large for one task is split.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.common.columns import normalised
 from millrace.operators.common.ordered import OrderedGroups, Span, total
 from millrace.operators.common.skew import lookup
-from millrace.scratch import TemporaryFolder, materialize
+from millrace.scratch import TemporaryFolder, materialize, releasing_shuffles
+
+MESSAGE = ["thread", "number"]
 
 # The marks that open a quoted line, one for each level.
 _MARKS = r"(?:[ \t]*+>)++"
@@ -29,7 +33,7 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s++|\n[ \t]*+\n"
 
 
 def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame:
-    """Store ``conv_id``, ``number``, ``turn``, ``role``, ``text``, ``parent`` and ``quote_level`` of each message.
+    """Report ``conv_id``, ``number``, ``turn``, ``role``, ``text``, ``parent`` and ``quote_level`` of each message.
 
     The input has ``conv_id``, ``turn``, ``role`` and ``text``. ``number`` counts a conversation's messages
     from 1, by turn, null first, then by role and text. ``text`` loses its quotations and their attribution
@@ -39,23 +43,51 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
 
     Repeated rows are one message, a null text is empty, and all rows without a ``conv_id`` form one conversation.
     """
+    parsed = parse_messages(messages)
+    linked = parsed.join(find_parents(parsed, follow_previous), MESSAGE)
+    return linked.select("thread.conv_id", "number", "turn", "role", "text", "parent", "quote_level")
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Store each distinct message by ``thread`` and ``number``, with its own ``text`` and what it ``quoted``."""
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
-    given = messages.select(F.struct("conv_id"), F.col("turn").cast("bigint"), F.col("role").cast("string"), text)
-
-    with TemporaryFolder(messages.sparkSession, "messages") as work:
-        distinct = work.save(given.toDF("thread", "turn", "role", "text").distinct())
-        ordered = OrderedGroups(distinct, ["thread"], ["turn", "role", "text"])
-        body = F.regexp_replace("text", _ATTRIBUTION, "")
-        parsed = work.save(
-            ordered.scan(distinct, number=total(F.lit(1), Span.THROUGH)).withColumns(
-                {"text": _own_text(body), "quotations": F.regexp_extract_all(body, F.lit(_QUOTATION), 0)}
-            )
+    body = F.regexp_replace(text, _ATTRIBUTION, "")
+    given = messages.select(F.struct("conv_id"), F.col("turn").cast("bigint"), F.col("role").cast("string"), body)
+    rows = given.toDF("thread", "turn", "role", "body").select(
+        "thread",
+        "turn",
+        "role",
+        _own_text(F.col("body")).alias("text"),
+        F.xxhash64("body").alias("body_hash"),
+        F.transform(F.regexp_extract_all("body", F.lit(_QUOTATION), 0), _quotation).alias("quoted"),
+    )
+    ordered = OrderedGroups(rows, ["thread"], ["turn", "role", "text", "body_hash"])
+    # Unless a conversation has to be split, one shuffle serves both to drop repeats and to number the rest.
+    distinct = (rows if ordered.splits_groups else rows.repartition("thread")).distinct()
+    with releasing_shuffles(messages.sparkSession):
+        return materialize(ordered.scan(distinct, number=total(F.lit(1), Span.THROUGH)), "messages")
+
+
+def find_parents(parsed: DataFrame, follow_previous: bool) -> DataFrame:
+    """Store the ``parent`` and ``quote_level`` of each parsed message."""
+    spark, number = parsed.sparkSession, F.col("number")
+    said = parsed.select(*MESSAGE, F.inline(_passages(F.col("text"))))
+    originals = said.groupBy("thread", "hash").agg(F.min(number).alias("original"))
+    quotations = parsed.select(*MESSAGE, F.inline("quoted"))
+    strength = F.struct(-F.col("level"), "chars", "original")
+    with TemporaryFolder(spark, "quotations") as work, releasing_shuffles(spark):
+        quoted = work.save(quotations.select(*MESSAGE, "level", F.inline("passages")))
+        answered = (
+            lookup(quoted, originals, ["thread", "hash"], ["number"], "inner")
+            .where(F.col("original") < number)
+            .groupBy(*MESSAGE, "level", "original")
+            .agg(F.sum("chars").alias("chars"))
+            .groupBy(*MESSAGE)
+            .agg(F.max_by("original", strength).alias("original"), F.min("level").alias("quote_level"))
         )
-        previous = F.when(F.lit(follow_previous) & (F.col("number") > 1), F.col("number") - 1)
-        linked = parsed.join(_quoted_parents(parsed, work), ["thread", "number"], "left")
-        parent = F.coalesce("original", previous).alias("parent")
-        columns = ["thread.conv_id", "number", "turn", "role", "text", parent, F.col("level").alias("quote_level")]
-        return materialize(linked.select(*columns), "replies")
+        parent = F.coalesce("original", F.when(F.lit(follow_previous) & (number > 1), number - 1)).alias("parent")
+        linked = parsed.select(*MESSAGE).join(answered, MESSAGE, "left")
+        return materialize(linked.select(*MESSAGE, parent, "quote_level"), "parents")
 
 
 def _own_text(body: Column) -> Column:
@@ -64,30 +96,14 @@ def _own_text(body: Column) -> Column:
     return F.btrim(unquoted, F.lit(" \t\n"))
 
 
-def _passages(rows: DataFrame, *kept: str) -> DataFrame:
-    """The ``hash`` and ``chars`` of each distinct sentence and line of ``text``, without regard to case and spacing."""
-    parts = F.concat(F.split("text", _SENTENCE_BREAK), F.split("text", "\n"))
-    passages = F.array_distinct(F.transform(parts, lambda part: F.lower(F.trim(F.regexp_replace(part, r"\s+", " ")))))
-    exploded = rows.select(*kept, F.explode(F.array_remove(passages, "")).alias("passage"))
-    return exploded.select(*kept, F.xxhash64("passage").alias("hash"), F.length("passage").alias("chars"))
+def _quotation(lines: Column) -> Column:
+    """The ``level`` and the ``passages`` of consecutive lines that have the same marks."""
+    level = F.regexp_count(F.regexp_extract(lines, f"^{_MARKS}", 0), F.lit(">"))
+    return F.struct(level.alias("level"), _passages(F.regexp_replace(lines, f"(?md)^{_MARKS}", "")).alias("passages"))
 
 
-def _quoted_parents(parsed: DataFrame, work: TemporaryFolder) -> DataFrame:
-    """The ``original`` that each quoting message answers, and the ``level`` at which it is quoted."""
-    originals = _passages(parsed, "thread", "number").groupBy("thread", "hash").agg(F.min("number").alias("original"))
-    quotations = parsed.select("thread", "number", F.explode("quotations").alias("quotation")).select(
-        "thread",
-        "number",
-        F.regexp_count(F.regexp_extract("quotation", f"^{_MARKS}", 0), F.lit(">")).alias("level"),
-        F.regexp_replace("quotation", f"(?md)^{_MARKS}", "").alias("text"),
-    )
-    quoted = work.save(_passages(quotations, "thread", "number", "level"))
-    strength = F.struct(-F.col("level"), "chars", "original")
-    return (
-        lookup(quoted, originals, ["thread", "hash"], ["number"], "inner")
-        .where(F.col("original") < F.col("number"))
-        .groupBy("thread", "number", "level", "original")
-        .agg(F.sum("chars").alias("chars"))
-        .groupBy("thread", "number")
-        .agg(F.max_by("original", strength).alias("original"), F.min("level").alias("level"))
-    )
+def _passages(text: Column) -> Column:
+    """The ``hash`` and ``chars`` of each distinct sentence and line of a text, without regard to case and spacing."""
+    parts = F.concat(F.split(text, _SENTENCE_BREAK), F.split(text, "\n"))
+    passages = F.array_remove(F.array_distinct(F.transform(parts, lambda part: F.lower(F.trim(normalised(part))))), "")
+    return F.transform(passages, lambda own: F.struct(F.xxhash64(own).alias("hash"), F.length(own).alias("chars")))
