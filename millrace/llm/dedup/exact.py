@@ -44,8 +44,9 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, **carrie
         F.min_by(own, id_order(F.col("doc_id"), F.col("_row"))).alias("_keeper"), F.count("*").alias("_size")
     )
     alone = hashed.where(F.col("_digest").isNull()).withColumns({"_keeper": own, "_size": F.lit(1).cast("bigint")})
+    # Joined straight from their aggregation, groups too small to be salted couldn't be split by adaptive execution.
     return (
-        lookup(survivors, groups, ["_digest"], ["_row"], "inner")
+        lookup(survivors, materialize(groups, "groups"), ["_digest"], ["_row"], "inner")
         .unionByName(alone)
         .select(
             "doc_id",
