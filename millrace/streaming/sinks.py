@@ -17,6 +17,9 @@ from millrace.operators.common.frames import LOG_ORDER
 from millrace.streaming.batches import Batch, drain
 from millrace.streaming.tables import BatchTable
 
+# An executor's tasks print to one pipe, which keeps a write in one piece only up to this size.
+_WHOLE_WRITE_BYTES = 4096
+
 
 class Sink(Protocol):
     """Anything that takes micro-batches. After a restart it may get its last batch again."""
@@ -32,8 +35,12 @@ class Console:
         def print_all(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks:
                 lines = pa.ListArray.from_arrays([0, len(chunk)], chunk["line"])
-                sys.stdout.write(pc.binary_join(lines, "\n")[0].as_py() + "\n")
-                sys.stdout.flush()
+                text, start = pc.binary_join(lines, "\n")[0].as_buffer().to_pybytes() + b"\n", 0
+                while start < len(text):
+                    end = text.rfind(b"\n", start, start + _WHOLE_WRITE_BYTES) + 1 or text.index(b"\n", start) + 1
+                    sys.stdout.buffer.write(text[start:end])
+                    sys.stdout.buffer.flush()
+                    start = end
                 yield pa.record_batch({"printed": [len(chunk)]})
 
         lines = rows.select(F.make_valid_utf8(record_json("*", keep_nulls=True)).alias("line"))
