@@ -7,7 +7,7 @@ distinct words, and replays the merges once over all of them. Nothing is shuffle
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,9 +21,7 @@ from millrace.llm.common.blocks import over_blocks, prefer_small_batches, text_b
 from millrace.llm.common.columns import doc_id, doc_text
 from millrace.llm.common.words import cut_bytes, offsets_of, raw_bytes
 from millrace.llm.tokens.merge_replay import MergeReplay, Vocabulary
-
-# The pattern that cuts a text into the words within which tokens merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from millrace.llm.tokens.splitting import portable_split_pattern
 
 # A worker needs about twenty times this much memory for a replay.
 REPLAY_BYTES = 6 << 20
@@ -34,7 +32,7 @@ _STRETCHES_AT_ONCE = 1 << 12
 
 def encode(text: Column, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES) -> Column:
     """The array of a text's token ids, as tiktoken gives them without special tokens. A null text has none."""
-    return over_blocks(text, partial(_encode, vocabulary=vocabulary), "array<int>", replay_bytes)
+    return over_blocks(text, _encoder(vocabulary), "array<int>", replay_bytes)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -52,10 +50,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPL
 
     A null or empty text has no ids and no bytes. Repeated rows and null ids are encoded like any other.
     """
+    encode_block = _encoder(vocabulary)
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, replay_bytes):
-            encoded = block.append_column("ids", _encode(block["text"], vocabulary))
+            encoded = block.append_column("ids", encode_block(block["text"]))
             for part in text_blocks([encoded]):
                 yield part.select(["doc_id", "ids"]).append_column("decoded", _decode(part["ids"], vocabulary))
 
@@ -63,9 +62,13 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPL
     return docs.select(doc_id(), doc_text()).mapInArrow(both_ways, "doc_id bigint, ids array<int>, decoded binary")
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    return partial(_encode, vocabulary=vocabulary, pattern=portable_split_pattern())
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
     stretches, per_text = _stretches(texts)
-    words, per_stretch = _words(stretches.dictionary)
+    words, per_stretch = _words(stretches.dictionary, pattern)
     word_ids = MergeReplay(vocabulary, words.dictionary).token_ids()
     stretch_ids = _concatenated(word_ids.take(words.indices), per_stretch)
     return _concatenated(stretch_ids.take(stretches.indices), per_text)
@@ -85,9 +88,9 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def _words(stretches: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _words(stretches: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The matches of the split pattern, and each stretch's bounds in them."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    split = regex.compile(pattern).findall
     words, counts = [pa.array([], pa.binary())], []
     for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
         some = stretches.slice(start, _STRETCHES_AT_ONCE).to_numpy(zero_copy_only=False)

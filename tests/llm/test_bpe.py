@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.llm.plans.inputs import byte_vocabulary, tokenizer_file
-from millrace.llm.tokens.bpe import SPLIT_PATTERN, decode, encode, round_trip
+from millrace.llm.tokens.bpe import decode, encode, round_trip
 from millrace.llm.tokens.merge_replay import MergeReplay, Vocabulary
+from millrace.llm.tokens.splitting import SPLIT_PATTERN
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -52,6 +53,15 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, ranks):
     assert dict(found) == dict(enumerate(map(library_encoder(vocabulary), texts)))
 
 
+def test_every_character_ends_a_word_where_the_library_says(spark, vocabulary):
+    # An apostrophe starts a token of its own after a letter or digit, but joins any other visible character.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    texts = ["".join(f"{chr(code)}'s " for code in codes[start : start + 64]) for start in range(0, len(codes), 64)]
+    found = dict(documents(spark, enumerate(texts), 8).select("doc_id", encode(F.col("text"), vocabulary)).collect())
+    library = library_encoder(vocabulary)
+    assert [hex(ord(text[0])) for number, text in enumerate(texts) if found[number] != library(text)] == []
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     found = round_trip(with_clashing_columns(documents(spark, odd_rows())), vocabulary).collect()
     library = library_encoder(vocabulary)
