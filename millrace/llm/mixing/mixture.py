@@ -6,108 +6,96 @@ divided by the total that the corpus has. They are fitted by projected gradient
 
 Each step is one aggregation over a narrow table. The gradient at a document is its memberships times
 the step's misses, so the misses of all steps are the whole model: any rate can be replayed from them,
-and no table of rates has to be rewritten or joined.
+and no table of rates has to be rewritten. Those of the sources stay in a table, so there may be any number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import doubles
 from millrace.llm.common.blocks import over_blocks
 from millrace.llm.common.columns import doc_id, doc_key, doc_text, draw
 from millrace.llm.common.words import Words
 from millrace.llm.mixing.domains import DomainClassifier
-from millrace.scratch import TemporaryFolder
+from millrace.operators.common.skew import BROADCAST_BYTES, lookup
+from millrace.scratch import TemporaryFolder, materialize
 
 MAX_RATE = 4.0
 
-# A rule for the weights of sources is shown this many of the largest. The others keep their share together.
-MAX_RULED_SOURCES = 10_000
+# Target weights by name, or a rule that gives a weight for a total of tokens, be it a number or a column.
+Weights = Mapping[str, float] | Callable[[Any], Any]
 
-# Target weights by name, or a rule that makes them from the tokens that each name has.
-Weights = Mapping[str, float] | Callable[[Mapping[str, float]], Mapping[str, float]]
+# Domains and sources each contribute at most 1 to the curvature, so any step below 1 descends.
+_STEP_SIZE = 2 / 3
 
-_RATED = "struct<n_tokens:bigint,posteriors:array<double>,rate:double>"
+# What a broadcast source takes besides its name and its steps.
+_SOURCE_BYTES = 64
 
 
 def tempered(exponent: float) -> Weights:
     """Weights in proportion to a power of the tokens: 1 changes nothing, and 0 makes all equal."""
-    return lambda tokens: {name: count**exponent for name, count in tokens.items()}
+    return lambda tokens: tokens**exponent
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates.
 
-    ``targets``, ``expected`` and each of the ``steps`` have an entry for each of the classifier's
-    domains, then for each of the ``sources``, and last for all other sources together.
+    ``targets``, ``expected`` and each of the ``steps`` have an entry for each of the classifier's domains.
+    ``sources`` is a stored table with the ``target``, ``expected`` and ``steps`` of each ``origin.source``.
+    It is broadcast if it has no more than ``broadcast_steps`` steps, which its measured size decides.
     """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...] = ()
+    sources: DataFrame
+    targets: np.ndarray
+    expected: np.ndarray
+    broadcast_steps: int
     max_rate: float = MAX_RATE
     steps: tuple[np.ndarray, ...] = ()
-    targets: np.ndarray | None = None
-    expected: np.ndarray | None = None
 
     def report(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Report ``doc_id``, ``source``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies`` of every row.
 
         ``copies`` is the rate, rounded up or down by a draw that depends only on the seed, the id and
         the text, so repeated rows fare alike. A null or empty text has no tokens but still a rate.
+        A source that the fit didn't see is rated by its documents' domains alone.
         """
-        rows = docs.select(doc_id(), _source(), draw(seed, doc_key()).alias("draw"), self.rated())
-        return rows.select("doc_id", "source", "rated.*", _copies().alias("copies"))
+        rows = self.with_rate(docs.select(doc_id(), _draw(seed), *_memberships(self.classifier)), "draw")
+        return rows.select("doc_id", "origin.source", "member.*", "rate", _copies().alias("copies"))
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Each row as often as ``report`` gives it ``copies``. Nothing is shuffled."""
-        rows = docs.select(F.struct("*").alias("row"), draw(seed, doc_key()).alias("draw"), self.rated())
-        return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
+        """Each row as often as ``report`` gives it ``copies``. Nothing is shuffled if the sources can be broadcast."""
+        rows = docs.select(F.struct("*").alias("row"), _draw(seed), *_memberships(self.classifier))
+        repeats = F.explode(F.array_repeat(F.lit(0), _copies()))
+        return self.with_rate(rows, "draw").select("row", repeats).select("row.*")
 
-    def rated(self) -> Column:
-        """A document's ``n_tokens``, ``posteriors`` and ``rate``, from its ``text`` and ``source``."""
+    def with_rate(self, members: DataFrame, identity: str) -> DataFrame:
+        """Add the ``rate`` to rows with ``origin`` and ``member``. A join spreads a hot source by ``identity``."""
+        own_steps = self.sources.select("origin", "steps")
+        if len(self.steps) <= self.broadcast_steps:
+            rows = members.join(F.broadcast(own_steps), "origin", "left")
+        else:
+            rows = lookup(members, own_steps, ["origin"], [identity])
 
-        def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
-            words = Words(texts)
-            posteriors = self.classifier.posteriors(words)
-            lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * posteriors.shape[1], posteriors.ravel())
-            rates = self._rates(posteriors, self._source_numbers(sources))
-            return pa.StructArray.from_arrays([words.counts, lists, rates], ["n_tokens", "posteriors", "rate"])
+        def change(of_domains: Column, of_source: Column) -> Column:
+            terms = F.zip_with("member.posteriors", of_domains, lambda share, step: share * step)
+            return F.aggregate(terms, F.coalesce(of_source, F.lit(0.0)), lambda total, term: total + term)
 
-        return over_blocks(doc_text(), rate, _RATED, source=_source()).alias("rated")
+        def projected(rate: Column, step: Column) -> Column:
+            return F.least(F.greatest(rate + step, F.lit(0.0)), F.lit(float(self.max_rate)))
 
-    def expected_tokens(self, members: DataFrame) -> np.ndarray:
-        """What each domain and source can expect of rows with ``source``, ``n_tokens`` and ``posteriors``."""
-        domains, sources = len(self.classifier.domains), len(self.sources) + 1
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(domains + sources)
-            for batch in batches:
-                posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
-                numbers = self._source_numbers(batch["source"])
-                tokens = batch["n_tokens"].to_numpy() * self._rates(posteriors, numbers)
-                sums += np.concatenate([tokens @ posteriors, np.bincount(numbers, tokens, sources)])
-            yield pa.record_batch({"entry": np.arange(len(sums)), "tokens": sums})
-
-        sums = members.mapInArrow(partial_sums, "entry bigint, tokens double").groupBy("entry").sum("tokens")
-        found = dict(sums.collect())
-        return np.array([found.get(entry, 0.0) for entry in range(domains + sources)])
-
-    def _source_numbers(self, sources: pa.Array) -> np.ndarray:
-        return pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources)).to_numpy()
-
-    def _rates(self, posteriors: np.ndarray, source_numbers: np.ndarray) -> np.ndarray:
-        rates, domains = np.ones(len(posteriors)), posteriors.shape[1]
-        for step in self.steps:
-            rates = np.clip(rates + posteriors @ step[:domains] + step[domains + source_numbers], 0, self.max_rate)
-        return rates
+        steps = F.array(*[doubles(step.tolist()) for step in self.steps]).cast("array<array<double>>")
+        changes = F.zip_with(steps, F.coalesce("steps", doubles([])), change)
+        return rows.withColumn("rate", F.aggregate(changes, F.lit(1.0), projected))
 
 
 def fit_mixture(
@@ -119,59 +107,123 @@ def fit_mixture(
     max_rate: float = MAX_RATE,
     tolerance: float = 0.001,
     max_steps: int = 200,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` that give ``total_tokens``, by default as many as there are.
 
     The domains that have a weight divide their joint share of the tokens by those weights, and the
-    others keep theirs. The same goes for sources, where null never has a weight. A weight for a name
+    others each keep theirs. The same goes for sources, where null never has a weight. A weight for a name
     without tokens is ignored. The fit ends when every total is within ``tolerance`` of its target,
     relative to what the corpus has, or else as near as the bounds on the rates allow.
+    Sources that take more than ``broadcast_bytes`` are joined by a salted shuffle, with the same result.
     """
+    domains = len(classifier.domains)
     with TemporaryFolder(docs.sparkSession, "memberships") as work:
-        members = work.save(docs.select(_source(), Mixture(classifier).rated()).select("source", "rated.*"))
-        mixture = Mixture(classifier, _weighted_sources(members, source_weights), max_rate)
-        natural, domains = mixture.expected_tokens(members), len(classifier.domains)
-        shares = [
-            _targets(classifier.domains, natural[:domains], domain_weights),
-            _targets(mixture.sources, natural[domains:], source_weights or {}),
-        ]
-        scale = 1 if total_tokens is None else total_tokens / max(natural[:domains].sum(), 1)
-        targets, sizes = scale * np.concatenate(shares), np.maximum(natural, 1)
-
-        expected, loss = natural, np.inf
-        while len(mixture.steps) < max_steps:
-            # Domains and sources each contribute at most 1 to the curvature, so any step below 1 descends.
-            mixture = replace(mixture, steps=(*mixture.steps, 2 / 3 * (targets - expected) / sizes))
-            expected, before = mixture.expected_tokens(members), loss
-            loss = float(((targets - expected) ** 2 / sizes).sum())
-            if (abs(targets - expected) <= tolerance * sizes).all() or loss >= before * (1 - tolerance):
+        members = work.save(docs.select(*_memberships(classifier), F.monotonically_increasing_id().alias("place")))
+        natural = work.save(_source_totals(members.withColumn("rate", F.lit(1.0)), domains))
+        source_bytes = F.sum(F.coalesce(F.octet_length("origin.source"), F.lit(0)) + _SOURCE_BYTES)
+        tokens, count, size = natural.agg(_domain_totals(domains), F.count("*"), source_bytes).first()
+
+        tokens = np.array(tokens)
+        scale = 1.0 if total_tokens is None else total_tokens / max(float(tokens.sum()), 1.0)
+        mixture = Mixture(
+            classifier,
+            sources=_source_targets(natural, source_weights or {}, scale),
+            targets=scale * _domain_targets(classifier.domains, tokens, domain_weights),
+            expected=tokens,
+            broadcast_steps=(broadcast_bytes - (size or 0)) // (8 * max(count, 1)),
+            max_rate=max_rate,
+        )
+        sizes, before = np.maximum(tokens, 1), np.inf
+        for _ in range(max_steps):
+            mixture, loss, worst_miss = _descend(mixture, members, sizes, work)
+            if worst_miss <= tolerance or loss >= before * (1 - tolerance):
                 break
-    return replace(mixture, targets=targets, expected=expected)
+            before = loss
+        return replace(mixture, sources=materialize(mixture.sources.drop("by_domain"), "sources"))
+
+
+def _descend(
+    mixture: Mixture, members: DataFrame, sizes: np.ndarray, work: TemporaryFolder
+) -> tuple[Mixture, float, float]:
+    """The mixture one step further, with its loss and its largest relative miss."""
+    miss = (F.col("target") - F.col("expected")) / F.col("size")
+    own_steps = F.array_append("steps", _STEP_SIZE * miss).alias("steps")
+    sources = mixture.sources.select("origin", "size", "target", own_steps)
+    step = _STEP_SIZE * (mixture.targets - mixture.expected) / sizes
+    mixture = replace(mixture, sources=sources, steps=(*mixture.steps, step))
+
+    sources = work.save(_source_totals(mixture.with_rate(members, "place"), len(sizes)).join(sources, "origin"))
+    fit = _domain_totals(len(sizes)), F.sum(miss * miss * F.col("size")), F.max(F.abs(miss))
+    expected, loss, worst_miss = sources.agg(*fit).first()
+    misses = (mixture.targets - expected) / sizes
+    mixture = replace(mixture, sources=sources, expected=np.array(expected))
+    return mixture, (loss or 0) + float(misses**2 @ sizes), max(worst_miss or 0, float(abs(misses).max()))
+
+
+def _memberships(classifier: DomainClassifier) -> list[Column]:
+    """A document's source as a key that is never null, its ``origin``; as ``member``, its tokens and posteriors."""
 
+    def classify(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        posteriors = classifier.posteriors(words)
+        lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * posteriors.shape[1], posteriors.ravel())
+        return pa.StructArray.from_arrays([words.counts, lists], ["n_tokens", "posteriors"])
 
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+    member = over_blocks(doc_text(), classify, "struct<n_tokens:bigint,posteriors:array<double>>")
+    return [F.struct(F.col("source").cast("string").alias("source")).alias("origin"), member.alias("member")]
+
+
+def _draw(seed: int) -> Column:
+    return draw(seed, doc_key()).alias("draw")
 
 
 def _copies() -> Column:
-    return F.floor(F.col("rated.rate") + F.col("draw")).cast("int")
+    return F.floor(F.col("rate") + F.col("draw")).cast("int")
 
 
-def _weighted_sources(members: DataFrame, weights: Weights | None) -> tuple[str, ...]:
-    if not callable(weights):
-        return tuple(weights or ())
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    return tuple(row["source"] for row in sizes.orderBy(F.desc("tokens"), "source").limit(MAX_RULED_SOURCES).collect())
+def _source_totals(rated: DataFrame, domains: int) -> DataFrame:
+    """The tokens that each ``origin`` has ``expected`` at its documents' rates, in all and ``by_domain``."""
+    rows = rated.select("origin", "member.posteriors", (F.col("member.n_tokens") * F.col("rate")).alias("tokens"))
+    by_domain = F.array(*[F.expr(f"sum(tokens * posteriors[{domain}])") for domain in range(domains)])
+    return rows.groupBy("origin").agg(F.sum("tokens").alias("expected"), by_domain.alias("by_domain"))
 
 
-def _targets(names: tuple[str, ...], tokens: np.ndarray, weights: Weights) -> np.ndarray:
-    """Deal the tokens of the names that have a weight out anew among them."""
-    present = {name: count for name, count in zip(names, tokens) if count >= 1}
-    weights = weights(present) if callable(weights) else weights
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights can't be negative")
-    listed = [entry for entry, name in enumerate(names) if name in present and name in weights]
-    shares = np.array([weights[names[entry]] for entry in listed], float)
+def _domain_totals(domains: int) -> Column:
+    return F.array(*[F.expr(f"coalesce(sum(by_domain[{domain}]), 0d)") for domain in range(domains)])
+
+
+def _domain_targets(names: tuple[str, ...], tokens: np.ndarray, weights: Weights) -> np.ndarray:
+    """Deal the tokens of the domains that have a weight out anew among them."""
+    listed = [at for at, name in enumerate(names) if tokens[at] >= 1 and (callable(weights) or name in weights)]
+    shares = np.array([weights(tokens[at]) if callable(weights) else weights[names[at]] for at in listed], float)
+    _refuse_negative(shares.min(initial=0))
     targets = tokens.copy()
     targets[listed] = tokens[listed].sum() * shares / (shares.sum() or 1)
     return targets
+
+
+def _source_targets(natural: DataFrame, weights: Weights, scale: float) -> DataFrame:
+    """The same for the table of the sources, which gains their ``target``, their ``size`` and no ``steps`` yet."""
+    tokens, sources = F.col("expected"), natural.withColumn("source", F.col("origin.source"))
+    if callable(weights):
+        sources = sources.withColumn("weight", F.lit(weights(tokens)).cast("double"))
+    else:
+        schema = pa.schema({"source": pa.string(), "weight": pa.float64()})
+        named = pa.table([list(weights), list(weights.values())], schema=schema)
+        sources = sources.join(natural.sparkSession.createDataFrame(named), "source", "left")
+    weight = F.when(F.col("source").isNotNull() & (tokens >= 1), F.col("weight"))
+    pool, total, least = sources.agg(F.sum(F.when(weight.isNotNull(), tokens)), F.sum(weight), F.min(weight)).first()
+    _refuse_negative(least or 0)
+    return sources.select(
+        "origin",
+        "expected",
+        (scale * F.coalesce(weight * ((pool or 0) / (total or 1)), tokens)).alias("target"),
+        F.greatest(tokens, F.lit(1.0)).alias("size"),
+        doubles([]).alias("steps"),
+    )
+
+
+def _refuse_negative(least_weight: float) -> None:
+    if least_weight < 0:
+        raise ValueError("weights can't be negative")

@@ -71,6 +71,29 @@ def test_targets_out_of_reach_are_met_as_far_as_the_rates_allow(classifier, corp
     assert mixture.expected[0] < mixture.targets[0] / 2 and len(mixture.steps) < 20
 
 
+def test_each_of_very_many_sources_gets_its_own_weight(spark, classifier):
+    rows = [(n, "day may " * (3 + n % 5), None, f"host-{n}") for n in range(12_000)]
+    docs = documents(spark, rows)
+    rates = fit_mixture(docs, classifier, {}, tempered(0)).report(docs).toPandas()
+    assert (rates.n_tokens * rates.rate).to_numpy() == pytest.approx(np.full(len(rows), 10), abs=0.1)
+
+
+def test_sources_too_many_to_broadcast_give_the_same_rates(classifier, corpus, eager_splitting):
+    def rates(**limit):
+        mixture = fit_mixture(corpus, classifier, {"code": 1, "law": 2}, {"web": 1, "books": 1}, max_steps=3, **limit)
+        return dict(mixture.report(corpus).select("doc_id", "rate").collect())
+
+    joined = rates(broadcast_bytes=0)
+    assert len(joined) == corpus.count() and joined == pytest.approx(rates())
+
+
+def test_a_source_that_the_fit_did_not_see_is_rated_by_its_domains(spark, classifier, corpus):
+    mixture = fit_mixture(corpus, classifier, {"code": 1, "news": 1}, max_steps=2)
+    later = documents(spark, [(1, text_of(1, "code"), None, "new"), (2, text_of(2, "news"), None, "new")])
+    code, news = mixture.report(later).orderBy("doc_id").collect()
+    assert code.rate > 2 and 0 < news.rate < 1
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     languages = DomainClassifier.fit(docs.withColumn("domain", docs.lang))
