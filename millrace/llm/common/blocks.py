@@ -37,6 +37,11 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Its allocator would keep that from NumPy, and hold it while the worker idles."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in order, in batches that end with the row that brings their ``text`` to ``block_bytes``."""
     held, room = [], block_bytes
@@ -67,6 +72,7 @@ def over_blocks(
     def per_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in text_blocks(map(pa.RecordBatch.from_struct_array, batches), block_bytes):
             yield compute(*block.columns)
+        release_memory()
 
     prefer_small_batches(SparkSession.active())
     inputs = {"text": F.coalesce(text, F.lit("")), **more}

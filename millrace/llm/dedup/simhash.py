@@ -117,7 +117,9 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     with TemporaryFolder(docs.sparkSession, "links") as work:
         singles = prints.select("fingerprint", F.col("doc_key").alias("keeper"), F.lit(1).alias("size"))
         distinct = work.save(singles.groupBy("fingerprint").agg(*totals))
-        labels = connected_components(fingerprint_links(distinct, radius)).toDF("fingerprint", "component")
+        # Unless the links are stored, each task starts a second Python worker, which its executor then keeps.
+        links = work.save(fingerprint_links(distinct, radius))
+        labels = connected_components(links).toDF("fingerprint", "component")
         shared = work.save(
             distinct.join(labels, "fingerprint", "left")
             .where(F.col("component").isNotNull() | (F.col("size") > 1))

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.blocks import over_blocks, prefer_small_batches, text_blocks
+from millrace.llm.common.blocks import over_blocks, prefer_small_batches, release_memory, text_blocks
 from millrace.llm.common.columns import doc_id, doc_text
 from millrace.llm.common.words import cut_bytes, offsets_of, raw_bytes
 from millrace.llm.tokens.merge_replay import MergeReplay, Vocabulary
@@ -57,6 +57,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPL
             encoded = block.append_column("ids", encode_block(block["text"]))
             for part in text_blocks([encoded]):
                 yield part.select(["doc_id", "ids"]).append_column("decoded", _decode(part["ids"], vocabulary))
+        release_memory()
 
     prefer_small_batches(docs.sparkSession)
     return docs.select(doc_id(), doc_text()).mapInArrow(both_ways, "doc_id bigint, ids array<int>, decoded binary")
@@ -67,8 +68,11 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
+    release_memory()
     stretches, per_text = _stretches(texts)
+    release_memory()
     words, per_stretch = _words(stretches.dictionary, pattern)
+    release_memory()
     word_ids = MergeReplay(vocabulary, words.dictionary).token_ids()
     stretch_ids = _concatenated(word_ids.take(words.indices), per_stretch)
     return _concatenated(stretch_ids.take(stretches.indices), per_text)
