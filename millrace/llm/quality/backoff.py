@@ -22,11 +22,12 @@ from millrace.llm.common.columns import doc_id, doc_text
 from millrace.llm.common.words import Words, owners, window_hashes, window_starts
 from millrace.llm.quality.ngram_counts import (
     FAN_OUT,
-    LISTS,
+    SortedKeys,
     answered_counts,
-    list_row,
+    begins_run,
     pack,
     pack_keys,
+    run_numbers,
     total_counts,
     unpack,
     unpack_keys,
@@ -42,6 +43,9 @@ BLOCK_BYTES = 6 << 20
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, n_words bigint, vocabulary binary, codes binary"
 _SCORES = "doc_id bigint, n_words bigint, log_score double"
 
+# Most n-grams occur once, so stored counts shrink to a fraction.
+_COMPRESSED = {**LARGE_ROWS, "compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def backoff_scores(
     docs: DataFrame,
@@ -72,10 +76,8 @@ def backoff_scores(
         n_blocks, n_words = blocks.agg(F.count("*"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
         answers = []
         for length in range(1, order + 1):
-            lists = blocks.drop("doc_ids").mapInArrow(partial(_explode, length=length), LISTS)
-            # An n-gram that occurs once is unseen for the only document that asks for it.
-            totals = total_counts(lists, n_blocks, 2 if leave_out else 1, work, fan_out)
-            answers.append(work.save(totals.withColumn("length", F.lit(length)), LARGE_ROWS))
+            totals = total_counts(blocks.drop("doc_ids"), partial(_explode, length=length), n_blocks, fan_out)
+            answers.append(work.save(totals.withColumn("length", F.lit(length)), _COMPRESSED))
 
         def score(block: pa.Table, counts: pa.Table) -> pa.Table:
             return _score(block, counts, order, backoff, n_words or 0)
@@ -90,7 +92,8 @@ def _blocks(docs: DataFrame, block_bytes: int, scored: bool, counted: bool) -> D
         for block in text_blocks(batches, block_bytes):
             parts = (Words(part["text"]) for part in text_blocks([block]))
             lengths, hashes = map(np.concatenate, zip(*[(words.counts, words.hashes()) for words in parts]))
-            vocabulary, codes = np.unique(hashes, return_inverse=True)
+            keys = SortedKeys(hashes)
+            vocabulary, codes = keys.distinct, keys.spread(np.arange(len(keys.distinct)))
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
@@ -111,13 +114,11 @@ def _words_of(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     return vocabulary[codes.view(np.int64)], block["lengths"].values.to_numpy()
 
 
-def _explode(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams, and what it adds to their counts."""
-    for batch in batches:
-        for block in batch.to_struct_array():
-            hashes, lengths = _words_of(block)
-            keys, counts = np.unique(window_hashes(hashes, length)[window_starts(lengths, length)], return_counts=True)
-            yield list_row(block["owner"].as_py(), 0, keys, counts * block["counted"].as_py())
+def _explode(block: pa.StructScalar, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct n-grams, and what it adds to their counts."""
+    hashes, lengths = _words_of(block)
+    keys, counts = np.unique(window_hashes(hashes, length)[window_starts(lengths, length)], return_counts=True)
+    return keys, counts * block["counted"].as_py()
 
 
 def _score(blocks: pa.Table, answers: pa.Table, order: int, backoff: float, n_words: int) -> pa.Table:
@@ -125,19 +126,23 @@ def _score(blocks: pa.Table, answers: pa.Table, order: int, backoff: float, n_wo
         return pa.table({"doc_id": np.empty(0, np.int64), "n_words": np.empty(0, np.int64), "log_score": np.empty(0)})
     (block,) = blocks.to_struct_array()
     (hashes, lengths), is_counted = _words_of(block), block["counted"].as_py()
-    doc = owners(lengths)
+    doc = owners(lengths).astype(np.min_scalar_type(len(lengths)))
 
     def counts_ending_here(length: int) -> tuple[np.ndarray, np.ndarray]:
         """The words at which n-grams end, and for every word the count of that n-gram outside its document."""
         starts = window_starts(lengths, length)
-        _, entry = np.unique(window_hashes(hashes, length)[starts], return_inverse=True)
-        totals = answered_counts(answers.filter(pc.equal(answers["length"], length))).view(np.int64)[entry]
+        keys = SortedKeys(window_hashes(hashes, length)[starts])
+        totals = answered_counts(answers.filter(pc.equal(answers["length"], length))).view(np.int64)
+        ends, counts, entry = starts + length - 1, np.zeros(len(hashes)), run_numbers(keys.is_first)
+        # An n-gram that occurs once is unseen for the only counted document that asks for it.
+        seen = (totals > int(is_counted))[entry]
+        seen_ends, entry = ends[keys.order[seen]], entry[seen]
+        totals = totals[entry]
         if is_counted:
-            seen = np.flatnonzero(totals)
-            _, kind, own = np.unique(doc[starts[seen]] << 32 | entry[seen], return_inverse=True, return_counts=True)
-            totals[seen] -= own[kind]
-        ends, counts = starts + length - 1, np.zeros(len(hashes))
-        counts[ends] = totals
+            # The order is stable, so a document's own occurrences of an n-gram are next to each other.
+            own_run = run_numbers(keys.is_first[seen] | begins_run(doc[seen_ends]))
+            totals -= np.bincount(own_run)[own_run]
+        counts[seen_ends] = totals
         return ends, counts
 
     _, shorter = counts_ending_here(1)

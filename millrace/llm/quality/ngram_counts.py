@@ -1,64 +1,108 @@
 """Hash-partitioned n-gram count tables, and their join to the n-grams of many documents.
 
 A corpus has about as many distinct n-grams as words, and a row for each would shuffle many times
-its size. So the tables here are columnar: a row holds a sorted run of 64-bit n-gram ``keys`` and
-their ``counts``, at about six bytes an entry. A row belongs to an ``owner`` and covers one ``shard``
-of the hash range. An owner lists each n-gram once, so that even the most frequent one is no hot key.
+its size. So the rows here are parcels: a sorted run of 64-bit n-gram keys and their counts, at about
+seven bytes an entry. A parcel covers one ``part`` of the hash range, and is cut from the list that an
+``owner`` has for a wider ``shard`` of it. An owner lists each n-gram once, so that even the most frequent
+one is no hot key. Parcels get shorter as the corpus grows, so they are never packed or read one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.blocks import LARGE_ROWS
-from millrace.scratch import TemporaryFolder
+from millrace.llm.common.words import cut_bytes, raw_bytes
 
-LISTS = "owner bigint, shard bigint, keys binary, counts binary"
-ANSWERS = "owner bigint, shard bigint, part bigint, counts binary"
+# A list is cut into at most this many parcels, so that they outweigh their rows however large the corpus is.
+FAN_OUT = 4096
 
-# A list is cut into at most this many parcels, so that they stay long however large the corpus is.
-FAN_OUT = 512
+# The parcels that are summed together hold about as much as this many lists, however large the corpus is.
+_LISTS_PER_GROUP = 3
 
-_PARCELS = "owner bigint, shard bigint, part bigint, keys binary, counts binary"
+# Integers of a few bytes each. The highest such number stands for the next of the eight-byte ones.
+_RUN = "struct<narrow: binary, wide: binary>"
+_STEP_BYTES, _COUNT_BYTES = 6, 1
+
+ANSWERS = f"owner bigint, shard bigint, part bigint, counts {_RUN}"
+_PARCELS = f"{ANSWERS}, steps {_RUN}"
+
+
+class SortedKeys:
+    """Hashes in a stable ascending ``order``, in which ``is_first`` marks the first of each ``distinct`` one."""
+
+    def __init__(self, keys: np.ndarray):
+        # Sorting values is several times faster than an argsort, so each key carries its place in its low bits.
+        place_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+        tagged = keys & ~place_mask
+        tagged |= np.arange(len(keys), dtype=np.uint64)
+        tagged.sort()
+        tagged &= place_mask
+        self.order = tagged.view(np.int64)
+        keys = keys[self.order]
+        # The few keys that differ in those low bits alone may still be out of order.
+        if (keys[1:] < keys[:-1]).any():
+            settled = np.argsort(keys, kind="stable")
+            self.order, keys = self.order[settled], keys[settled]
+        self.is_first = begins_run(keys)
+        self.distinct = keys[self.is_first]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each key as given, the sum for each distinct key."""
+        ends_run = np.roll(self.is_first, -1)
+        return np.diff(np.cumsum(values[self.order])[ends_run], prepend=values.dtype.type(0))
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each distinct key, the value for each key as given."""
+        spread = np.empty(len(self.order), values.dtype)
+        spread[self.order] = values[run_numbers(self.is_first)]
+        return spread
+
+
+def begins_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    begins = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:])
+    return begins
+
+
+def run_numbers(begins: np.ndarray) -> np.ndarray:
+    """The run that each element is in, given which of them begin one."""
+    numbers = begins.astype(np.int64)
+    numbers[:1] = 0
+    return np.cumsum(numbers, out=numbers)
 
 
 def total_counts(
-    lists: DataFrame, owners: int, min_count: int, work: TemporaryFolder, fan_out: int = FAN_OUT, shards: int = 1
+    rows: DataFrame,
+    list_of: Callable[[pa.StructScalar], tuple[np.ndarray, np.ndarray]],
+    owners: int,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """For the ``LISTS`` of some owners, the sum of all owners' counts of each entry, as ``ANSWERS``.
+    """For each entry of some owners' lists, the sum of all owners' counts, as ``ANSWERS``.
 
-    A list's answers, in the order of their ``part``, line up with its keys. A sum below ``min_count``
-    reads as 0. With more than ``fan_out`` owners, teams of them first pool their lists, and the pooled
-    lists are answered in the same way. Every group then holds about as much as one list.
+    There is one row for each ``owner``, from which ``list_of`` makes ascending, distinct keys and their
+    counts. A list's answers, in the order of their ``part``, line up with its keys.
     """
-    ways = min(max(owners, 1), fan_out)
-    teams, parts = math.ceil(max(owners, 1) / ways), shards * ways
-    parcels = lists.mapInArrow(partial(_parcels, parts=parts), _PARCELS)
-    cells = parcels.withColumn("team", F.pmod(F.xxhash64("owner"), F.lit(teams))).groupBy("team", "part")
-    table = cells.applyInArrow(lambda rows: _summed(rows, min_count if teams == 1 else 0), LISTS)
-    if teams > 1:
-        pooled = work.save(table, LARGE_ROWS)
-        answers = total_counts(pooled, teams, min_count, work, fan_out, parts)
-        table = _by_list(pooled).cogroup(_by_list(answers)).applyInArrow(_with_answers, LISTS)
-    return cells.cogroup(_by_list(table)).applyInArrow(_joined, ANSWERS)
+    parts = _ways(owners, fan_out)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield _parcels(row["owner"].as_py(), 0, *list_of(row), parts)
 
-def list_row(owner: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """The row of ``LISTS`` for ascending, distinct keys."""
-    return pa.record_batch({"owner": [owner], "shard": [shard], "keys": [pack_keys(keys)], "counts": [pack(counts)]})
+    return _answers(rows.mapInArrow(cut, _PARCELS), owners, parts, fan_out)
 
 
 def answered_counts(answers: pa.Table) -> np.ndarray:
     """The counts in one list's ``ANSWERS``, in the order of its keys."""
-    return np.concatenate([np.empty(0, np.uint64), *map(unpack, answers.sort_by("part")["counts"].to_pylist())])
+    return _unpack_runs(answers.sort_by("part")["counts"], _COUNT_BYTES)[0]
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -89,54 +133,84 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
-def _by_list(rows: DataFrame) -> GroupedData:
-    return rows.groupBy("owner", "shard")
-
-
-def _parcels(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Cut each list where the hash range is cut into equal parts."""
-    for batch in batches:
-        for owner, shard, keys, counts in zip(*batch.columns):
-            keys, counts = unpack_keys(keys.as_py()), unpack(counts.as_py())
-            part = ((keys >> 32) * np.uint64(parts) >> 32).view(np.int64)
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            if len(starts):
-                yield pa.record_batch(
-                    {
-                        "owner": pa.repeat(owner, len(starts)),
-                        "shard": pa.repeat(shard, len(starts)),
-                        "part": part[starts],
-                        "keys": list(map(pack_keys, np.split(keys, starts[1:]))),
-                        "counts": list(map(pack, np.split(counts, starts[1:]))),
-                    }
-                )
-
-
-def _summed(parcels: pa.Table, min_count: int) -> pa.Table:
-    """One partition of a count table."""
-    keys = np.concatenate([*map(unpack_keys, parcels["keys"].to_pylist())])
-    counts = np.concatenate([*map(unpack, parcels["counts"].to_pylist())])
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    sums = np.add.reduceat(counts[order], starts)
-    kept = sums >= min_count
-    return pa.table(list_row(parcels["team"][0].as_py(), parcels["part"][0].as_py(), keys[starts[kept]], sums[kept]))
-
-
-def _with_answers(pooled: pa.Table, answers: pa.Table) -> pa.Table:
-    return pooled.drop_columns("counts").append_column("counts", pa.array([pack(answered_counts(answers))]))
-
-
-def _joined(parcels: pa.Table, partition: pa.Table) -> pa.Table:
-    """Look up each parcel's n-grams in the count table's partition for them."""
-    known = np.append(unpack_keys(partition["keys"][0].as_py()), np.uint64(np.iinfo(np.uint64).max))
-    counts = np.append(unpack(partition["counts"][0].as_py()), np.uint64(0))
-
-    def answer(packed: bytes) -> bytes:
-        keys = unpack_keys(packed)
-        at = np.searchsorted(known, keys)
-        return pack(counts[at] * (known[at] == keys))
-
-    answers = pa.array(map(answer, parcels["keys"].to_pylist()), pa.binary())
-    return parcels.select(["owner", "shard", "part"]).append_column("counts", answers)
+def _ways(owners: int, fan_out: int) -> int:
+    """Into how many parcels each of these owners cuts a list."""
+    return min(math.ceil(max(owners, 1) / _LISTS_PER_GROUP), fan_out)
+
+
+def _answers(parcels: DataFrame, owners: int, parts: int, fan_out: int) -> DataFrame:
+    """Answer each parcel. Where a part's parcels are too many for one group, teams of owners first pool theirs."""
+    teams = math.ceil(owners / (fan_out * _LISTS_PER_GROUP))
+    if teams <= 1:
+        return parcels.groupBy("part").applyInArrow(_summed_and_joined, ANSWERS)
+    cells = parcels.withColumn("team", F.pmod(F.xxhash64("owner"), F.lit(teams))).groupBy("team", "part")
+    finer_parts = parts * _ways(teams, fan_out)
+    pooled = cells.applyInArrow(lambda cell: _pooled(cell, finer_parts), _PARCELS)
+    totals = _answers(pooled, teams, finer_parts, fan_out)
+    return cells.cogroup(totals.groupBy("owner", "shard")).applyInArrow(_joined, ANSWERS)
+
+
+def _summed_and_joined(parcels: pa.Table) -> pa.Table:
+    """Sum one partition of the count table, and join it to its parcels while both are at hand."""
+    keys, counts, bounds = _entries(parcels)
+    return _answer_rows(parcels, keys.spread(keys.sums(counts)), bounds)
+
+
+def _pooled(parcels: pa.Table, parts: int) -> pa.Table:
+    """The parcels of the list that sums up a team's."""
+    keys, counts, _ = _entries(parcels)
+    team, shard = parcels["team"][0].as_py(), parcels["part"][0].as_py()
+    return pa.table(_parcels(team, shard, keys.distinct, keys.sums(counts), parts))
+
+
+def _joined(parcels: pa.Table, totals: pa.Table) -> pa.Table:
+    """Join a team's parcels to the answers for its pooled list."""
+    keys, _, bounds = _entries(parcels)
+    return _answer_rows(parcels, keys.spread(answered_counts(totals)), bounds)
+
+
+def _answer_rows(parcels: pa.Table, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return parcels.select(["owner", "shard", "part"]).append_column("counts", _pack_runs(counts, bounds, _COUNT_BYTES))
+
+
+def _parcels(owner: int, shard: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Cut a list where the hash range is cut into equal parts. A parcel holds the steps from 0 through its keys."""
+    part = ((keys >> 32) * np.uint64(parts) >> 32).view(np.int64)
+    starts = np.flatnonzero(begins_run(part))
+    steps, bounds = np.diff(keys, prepend=np.uint64(0)), np.append(starts, len(keys))
+    steps[starts] = keys[starts]
+    return pa.record_batch(
+        {
+            "owner": np.full(len(starts), owner),
+            "shard": np.full(len(starts), shard),
+            "part": part[starts],
+            "counts": _pack_runs(counts, bounds, _COUNT_BYTES),
+            "steps": _pack_runs(steps, bounds, _STEP_BYTES),
+        }
+    )
+
+
+def _entries(parcels: pa.Table) -> tuple[SortedKeys, np.ndarray, np.ndarray]:
+    """The keys and counts of some parcels, end to end, and the bounds between the parcels."""
+    steps, bounds = _unpack_runs(parcels["steps"], _STEP_BYTES)
+    steps[bounds[1:-1]] -= np.add.reduceat(steps, bounds[:-1])[:-1]
+    return SortedKeys(np.cumsum(steps, out=steps)), _unpack_runs(parcels["counts"], _COUNT_BYTES)[0], bounds
+
+
+def _pack_runs(values: np.ndarray, bounds: np.ndarray, width: int) -> pa.StructArray:
+    """A ``_RUN`` of the unsigned integers between each two bounds, most of which should fit ``width`` bytes."""
+    values, escape = values.astype("<u8", copy=False), np.uint64((1 << 8 * width) - 1)
+    escaped = np.flatnonzero(values >= escape)
+    low_bytes = np.ndarray(len(values), f"V{width}", np.minimum(values, escape), strides=8).copy()
+    narrow = cut_bytes(low_bytes.view(np.uint8), bounds * width)
+    wide = cut_bytes(values[escaped].view(np.uint8), np.searchsorted(escaped, bounds) * 8)
+    return pa.StructArray.from_arrays([narrow, wide], ["narrow", "wide"])
+
+
+def _unpack_runs(runs: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``_pack_runs``."""
+    (narrow, bounds), (wide, _) = (raw_bytes(field.combine_chunks()) for field in runs.flatten())
+    escape = np.uint64((1 << 8 * width) - 1)
+    values = np.ndarray(len(narrow) // width, "<u8", np.pad(narrow, (0, 8)), strides=width) & escape
+    values[values == escape] = wide.view("<u8")
+    return values, bounds // width

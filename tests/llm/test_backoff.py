@@ -6,8 +6,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from millrace.llm.quality import backoff
 from millrace.llm.quality.backoff import backoff_scores
-from millrace.llm.quality.ngram_counts import pack, pack_keys, unpack, unpack_keys
+from millrace.llm.quality.ngram_counts import (
+    SortedKeys,
+    answered_counts,
+    pack,
+    pack_keys,
+    total_counts,
+    unpack,
+    unpack_keys,
+)
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 
 
@@ -61,6 +70,50 @@ def test_many_blocks_agree_with_brute_force_at_any_fan_out(spark, order, fan_out
     assert_same_scores(found, brute_force(rows, order))
 
 
+def test_each_block_is_exploded_once_even_if_teams_pool_their_lists(spark, monkeypatch):
+    explosions, explode = spark.sparkContext.accumulator(0), backoff._explode
+
+    def counted(*arguments, **options):
+        explosions.add(1)
+        return explode(*arguments, **options)
+
+    monkeypatch.setattr(backoff, "_explode", counted)
+    rows, calls = [(number, prose(number, 40, "ka lo mi")) for number in range(30)], []
+    for fan_out in (512, 2):
+        explosions.value = 0
+        found = backoff_scores(documents(spark, rows), order=1, block_bytes=1, fan_out=fan_out)
+        assert_same_scores(found, brute_force(rows, 1))
+        calls.append(explosions.value)
+    assert calls[0] == calls[1] > 0
+
+
+@pytest.mark.parametrize("fan_out", [512, 2])
+def test_totals_of_any_size_line_up_with_their_lists(spark, fan_out):
+    def entries(owner):
+        keys = [0, 1, 2**48 - 1, 2**48, 2**63, 2**64 - 1, *range(2, 2**64, 2**59 + 1)]
+        counts = [0, 1, 254, 255, 256, 2**40]
+        return {key: counts[at % 6] for at, key in enumerate(sorted(keys)) if owner and (at * owner + at // 5) % 3}
+
+    def list_of(row):
+        own = entries(row["owner"].as_py())
+        return np.array(list(own), np.uint64), np.array(list(own.values()), np.uint64)
+
+    totals = sum((Counter(entries(owner)) for owner in range(40)), Counter())
+    answers = total_counts(spark.range(40).toDF("owner"), list_of, 40, fan_out).toArrow()
+    for owner in range(40):
+        own = answers.filter(answers["owner"].to_numpy() == owner)
+        assert answered_counts(own).tolist() == [totals[key] for key in entries(owner)]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_sorted_stably_by_all_their_bits(values):
+    keys, counts = SortedKeys(np.array(values, np.uint64)), Counter(values)
+    assert keys.order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert keys.distinct.tolist() == sorted(counts)
+    assert keys.spread(keys.sums(np.ones(len(values), np.uint64))).tolist() == [counts[value] for value in values]
+
+
 def test_a_text_cannot_vouch_for_itself(spark):
     # The spam is made up for the test.
     rows = [(number, prose(number, 300)) for number in range(30)] + [(99, "buy these pills now " * 100)]
