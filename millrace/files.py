@@ -22,6 +22,11 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self.system.isFile(self.java_path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The operating system's name for a path; None if only Hadoop's clients can reach it."""
+        address = self.system.makeQualified(self.java_path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files under a folder."""
         return self.system.getContentSummary(self.java_path(path)).getLength()

@@ -12,6 +12,7 @@ from millrace.operators.common.frames import COORDINATES
 from millrace.operators.common.ordered import OrderedGroups, Span, total
 from millrace.operators.index.documents import DEFAULT_INDEX, replaces
 from millrace.scratch import materialize
+from millrace.text_files import write_text_files
 
 # How many actions one bulk request holds at most.
 REQUEST_SIZE = 40
@@ -62,12 +63,10 @@ def write_bulk_files(
     folders = ("log_partition", "folder_no")
     # The cost lies in the files rather than the bytes, so adaptive execution mustn't merge these tasks.
     tasks = min(math.ceil(request_count / per_folder), 4 * requests.sparkSession.sparkContext.defaultParallelism)
-    (
+    in_order = (
         requests.withColumn("folder_no", floor_div(F.col("request_no"), per_folder))
         .repartition(tasks, *folders)
         .sortWithinPartitions(*folders, "log_offset")
         .select(*folders, F.concat_ws("\n", "action_line", "body_line").alias("lines"))
-        .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", request_size * requests_per_file)
-        .text(path)
     )
+    write_text_files(in_order, path, folders, request_size * requests_per_file)

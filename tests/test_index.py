@@ -12,6 +12,7 @@ from millrace.operators.index.failures import RETRY, failures_marked, retry_acti
 from millrace.operators.index.reconciling import reconcile, repair_actions
 from millrace.sources.parquet import read_table
 from millrace.sources.schemas import TABLES
+from millrace.text_files import write_text_files
 from tests.building import at, change, frame, log_of, random_change_log, rows_of
 from tests.replica import Replica, changes_of
 
@@ -47,6 +48,59 @@ def test_bulk_files_are_full_requests_in_offset_order(spark, tmp_path, eager_spl
         ]
 
 
+def numbered_requests(spark, actions):
+    """Requests of two actions each, in the log partitions 7 and null."""
+    return spark.range(actions).selectExpr(
+        "explode(array(7, null)) AS log_partition",
+        "3 * id AS log_offset",
+        "id div 2 AS request_no",
+        "concat('action ', id) AS action_line",
+        "concat('bödy ', id) AS body_line",
+    )
+
+
+def contents(folder):
+    return [(str(file.parent.relative_to(folder)), file.read_bytes()) for file in sorted(folder.rglob("part-*"))]
+
+
+def test_a_request_costs_one_file_on_a_mounted_file_system(spark, tmp_path):
+    bulk.write_bulk_files(numbered_requests(spark, 503), f"file:{tmp_path}/a b", request_size=2)
+    actions = [f"action {number}\nbödy {number}\n".encode() for number in range(503)]
+    assert contents(tmp_path / "a b") == [
+        (f"log_partition={partition}/folder_no={first // 500}", b"".join(actions[first : first + 2]))
+        for partition in (7, "__HIVE_DEFAULT_PARTITION__")
+        for first in range(0, 503, 2)
+    ]
+    assert [file.name for file in tmp_path.rglob("*") if file.is_file() and not file.match("part-*")] == ["_SUCCESS"]
+
+
+def test_bulk_files_are_the_same_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bulk.link./out", tmp_path.as_uri())
+    for path in ("viewfs://bulk/out/remote", str(tmp_path / "mounted")):
+        bulk.write_bulk_files(numbered_requests(spark, 25), path, request_size=2)
+    assert len(contents(tmp_path / "remote")) == 26
+    assert contents(tmp_path / "remote") == contents(tmp_path / "mounted")
+
+
+def test_a_failed_export_leaves_nothing_and_a_finished_one_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "bulk")
+    failing = spark.range(8).selectExpr("id", "if(id = 7, raise_error('broken'), 'line') AS lines")
+    with pytest.raises(Exception, match="broken"):
+        write_text_files(failing, path, ["id"], 1)
+    assert not (tmp_path / "bulk").exists()
+    bulk.write_bulk_files(numbered_requests(spark, 0), path)
+    with pytest.raises(PySparkException, match="already exists"):
+        bulk.write_bulk_files(numbered_requests(spark, 1), path)
+    assert [file.name for file in (tmp_path / "bulk").iterdir()] == ["_SUCCESS"]
+
+
+def test_a_folder_that_two_attempts_write_is_delivered_once(spark, tmp_path):
+    attempt = spark.range(0, 3, 1, 1).selectExpr("0 AS slot", "string(id) AS lines")
+    twice = spark.sparkContext.parallelize(attempt.collect() * 2, 2).toDF()
+    write_text_files(twice, str(tmp_path / "out"), ["slot"], 2)
+    assert contents(tmp_path) == [("out/slot=0", b"0\n1\n"), ("out/slot=0", b"2\n")]
+
+
 def test_a_full_queue_outranks_a_timeout_and_the_rest_must_fail(spark):
     kinds = [["socket_timeout", None, "queue_rejected"], ["io_error", "socket_timeout"], ["Queue_Rejected"], [], None]
     failures = frame(spark, [failure(number, 0, own) for number, own in enumerate(kinds)] * 2, TABLES["index_failures"])
